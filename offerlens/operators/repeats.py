@@ -1,0 +1,21 @@
+"""Turn counted rows back into single, numbered rows without overloading one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CHUNK_ROWS = 4096
+
+
+def expand_copies(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Repeat each row `copies` times, counting the column `number` upwards from its value.
+
+    A row may stand for billions, so it is first cut into chunks, and the chunks are spread over the
+    cluster by `keys` and number before any of them is written out.
+    """
+    chunks = rows.withColumn("last_copy", F.expr(f"{number} + copies - 1")).withColumn(
+        number, F.expr(f"explode(sequence({number}, last_copy, {CHUNK_ROWS}))")
+    )
+    single = F.expr(f"explode(sequence({number}, least({number} + {CHUNK_ROWS - 1}, last_copy)))")
+    return chunks.repartition(*keys, number).withColumn(number, single).drop("copies", "last_copy")
