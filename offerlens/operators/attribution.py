@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 from offerlens.functions.events import expiry, is_event, is_offer_event, offer_clock
 from offerlens.functions.numbers import indicator, or_zero
-from offerlens.operators.repeats import expand_copies
+from offerlens.operators.skew import expand_copies
 
 PAIR = ["person", "id"]
 TIMES = ("offer_received_time", "offer_viewed_time", "offer_completed_time")

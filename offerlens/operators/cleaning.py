@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.events import is_event
 from offerlens.functions.numbers import indicator, nan_to_null
-from offerlens.schemas import COMPLETED, OFFER_TYPES, RECEIVED, TRANSACTION, UNKNOWN_AGE, VIEWED
+from offerlens.operators.skew import look_up
+from offerlens.schemas import OFFER_EVENTS, OFFER_TYPES, TRANSACTION, UNKNOWN_AGE
 
 
 def clean_profiles(member_profile: DataFrame, *keep: str) -> DataFrame:
@@ -45,27 +46,22 @@ def normalize_events(transcript: DataFrame, *keep: str) -> DataFrame:
 def enrich_events(events: DataFrame, profiles: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Every event with its member's profile, its offer's terms and 0/1 event and type indicators.
 
-    Events of unknown people and offers are kept. The join on `person` comes last, with no
-    aggregate above it, so that adaptive execution is free to split a dominant person's partition.
+    Events of unknown people and offers are kept.
     """
     terms = portfolio.select("id", "offer_type", "duration", "reward")
-    event_names = (COMPLETED, RECEIVED, VIEWED, TRANSACTION)
-    return (
-        events.join(terms, "id", "left")
-        .join(profiles, "person", "left")
-        .select(
-            "person",
-            "became_member_on",
-            "age",
-            "gender",
-            "income",
-            "time",
-            F.col("id").alias("offer_id"),
-            F.col("duration").alias("offer_duration"),
-            F.col("reward").alias("offer_reward"),
-            "amount",
-            "rewarded",
-            *[indicator(is_event(name)).alias(name.replace(" ", "_")) for name in event_names],
-            *[indicator(F.col("offer_type") == kind).alias(kind) for kind in OFFER_TYPES],
-        )
+    enriched = look_up(events, profiles, "person").join(terms, "id", "left")
+    return enriched.select(
+        "person",
+        "became_member_on",
+        "age",
+        "gender",
+        "income",
+        "time",
+        F.col("id").alias("offer_id"),
+        F.col("duration").alias("offer_duration"),
+        F.col("reward").alias("offer_reward"),
+        "amount",
+        "rewarded",
+        *[indicator(is_event(name)).alias(name.replace(" ", "_")) for name in sorted([*OFFER_EVENTS, TRANSACTION])],
+        *[indicator(F.col("offer_type") == kind).alias(kind) for kind in OFFER_TYPES],
     )

@@ -7,6 +7,7 @@ from offerlens import schemas
 from offerlens.operators import attribution
 from offerlens.operators.attribution import PAIR, TIMES
 from offerlens.operators.cleaning import clean_profiles
+from offerlens.sources.tables import latest_per_key
 from offerlens.sources.versioned import AppendTable, KeyedTable
 
 
@@ -54,6 +55,7 @@ class OfferStore:
         instance = {"person": "string", "id_unique": "string", "id": "string", **dict.fromkeys(TIMES, "double")}
         self._tallies = AppendTable(spark, f"{folder}/tallies", {**attribution.TALLIES, "line_id": "bigint"})
         self._instances = KeyedTable(spark, f"{folder}/instances", instance, ["person", "id_unique"])
+        self._terms = AppendTable(spark, f"{folder}/delivered_offers", {**schemas.PORTFOLIO, "line_id": "bigint"})
 
     def create(self, events: DataFrame) -> None:
         """Store the instances of an event log as the starting table, unless there already is one."""
@@ -72,6 +74,10 @@ class OfferStore:
         lines = attribution.offer_stages(events, "line_id").dropDuplicates(["line_id"])
         self._tallies.write(lines.join(recorded, "line_id", "left_anti").withColumn("events", F.expr("1L")))
 
+    def record_offers(self, records: DataFrame) -> None:
+        """Record delivered offer terms, which apply to the ids that the catalogue lacks."""
+        self._terms.write(records)
+
     def refresh(self) -> None:
         """Bring the instances up to date with everything recorded."""
         applied, latest = self._instances.latest_version(), self._tallies.latest_version()
@@ -85,7 +91,10 @@ class OfferStore:
         self._instances.write(attribution.single_instances(runs), latest)
 
     def read(self, portfolio: DataFrame) -> DataFrame:
-        """The current offer table under the given catalogue."""
+        """The current offer table, under the catalogue's terms or else the latest delivered ones."""
+        if self._terms.latest_version() >= 0:
+            delivered = latest_per_key(self._terms.batches(), ["id"], "line_id").select(*schemas.PORTFOLIO)
+            portfolio = portfolio.select(*schemas.PORTFOLIO).unionByName(delivered.join(portfolio, "id", "left_anti"))
         return attribution.offer_table(self._instances.read(), portfolio)
 
 
@@ -101,8 +110,3 @@ def revised_runs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     before = [f"{name}_before" for name in TIMES]
     runs = attribution.pair_by_ordinal(attribution.add_tallies(now_and_before.unionByName(arrived)), [*TIMES, *before])
     return runs.where(" OR ".join(f"{name} != {name}_before" for name in TIMES)).drop(*before)
-
-
-def extend_catalogue(portfolio: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The catalogue with the delivered offers that it lacks. Terms of known offers stay as they are."""
-    return portfolio.unionByName(delivered.select(*schemas.PORTFOLIO).join(portfolio, "id", "left_anti"))

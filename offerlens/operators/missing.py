@@ -41,8 +41,11 @@ class Imputer:
         return customers.withColumns({name: F.coalesce(known[name], F.lit(value)) for name, value in stand_ins.items()})
 
 
-def handle_missing(customers: DataFrame, how: str = "impute") -> DataFrame:
-    """Customers ready for modelling: 'impute' fills the gaps, 'drop' keeps complete rows only."""
+def handle_missing(customers: DataFrame, how: str = "impute", imputer: Imputer | None = None) -> DataFrame:
+    """Customers ready for modelling: 'impute' fills the gaps, 'drop' keeps complete rows only.
+
+    Without an `imputer`, the stand-ins are learned from these customers.
+    """
     if how not in MISSING_VALUE_MODES:
         raise ValueError(f"how must be one of {MISSING_VALUE_MODES}, not {how!r}")
-    return customers.dropna() if how == "drop" else Imputer.fit(customers).fill(customers)
+    return customers.dropna() if how == "drop" else (imputer or Imputer.fit(customers)).fill(customers)

@@ -1,9 +1,11 @@
 """Put each person's events in order, and look up one person's history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.operators.repeats import expand_copies
+from offerlens.operators.skew import dominant_keys, expand_copies
 from offerlens.schemas import COMPLETED, RECEIVED, TRANSACTION, VIEWED
 
 EVENT_COLUMNS = ("time", "event", "id", "amount", "rewarded")
@@ -11,31 +13,30 @@ EVENT_COLUMNS = ("time", "event", "id", "amount", "rewarded")
 # The order in which things can happen within one hour.
 _NATURAL_ORDER = (RECEIVED, VIEWED, TRANSACTION, COMPLETED)
 
-# A person with more events than this is numbered hour by hour, on many tasks.
-BUSY_PERSON_EVENTS = 20_000
-
 
 def _within_the_hour() -> list[Column]:
     cases = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(_NATURAL_ORDER))
     return [F.asc_nulls_last(key) for key in (F.expr(f"CASE event {cases} END"), *EVENT_COLUMNS[1:])]
 
 
-def customer_timelines(events: DataFrame, busy_above: int = BUSY_PERSON_EVENTS) -> DataFrame:
+def customer_timelines(events: DataFrame, busy: Sequence[str] | None = None) -> DataFrame:
     """Every event with its `position` in the person's history, from 1 and without gaps.
 
-    Ordinary histories take one shuffle and a window. `busy_above` only decides which people are
-    numbered the slower, divided way; it does not change the result.
+    Ordinary histories take one shuffle and a window. Those of the `busy` people, by default the ones
+    that dominate the log, are numbered on many tasks instead; the result is the same either way.
     """
-    busy = events.groupBy("person").count().where(F.col("count") > busy_above).select("person").dropna()
-    history = Window.partitionBy("person").orderBy("time", *_within_the_hour())
-    ordinary = events.join(busy, "person", "left_anti").withColumn("position", F.row_number().over(history))
-    divided = _number_hour_by_hour(events.join(busy, "person", "left_semi"))
-    return ordinary.unionByName(divided).select("person", "position", *EVENT_COLUMNS)
+    busy = dominant_keys(events, "person") if busy is None else busy
+    is_busy = F.col("person").isin(*busy)
+    position = F.row_number().over(Window.partitionBy("person").orderBy("time", *_within_the_hour()))
+    numbered = events.where(~is_busy).withColumn("position", position.cast("bigint"))
+    if busy:
+        numbered = numbered.unionByName(_number_hour_by_hour(events.where(is_busy)))
+    return numbered.select("person", "position", *EVENT_COLUMNS)
 
 
 def _number_hour_by_hour(events: DataFrame) -> DataFrame:
     """Number the distinct events within each hour, and shift them by the size of the earlier hours."""
-    distinct = events.dropna(subset="time").groupBy("person", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = events.dropna(subset=["person", "time"]).groupBy("person", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     through_hour = F.sum("events").over(Window.partitionBy("person").orderBy("time"))
     hours = (
         distinct.groupBy("person", "time")

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators.missing import Imputer
+from offerlens.operators.missing import Imputer, handle_missing
 from offerlens.operators.quality import joint_missingness
 from offerlens.plans.campaign import Campaign
 from offerlens.schemas import RATES
 from offerlens.segmentation import reports
-from offerlens.segmentation.audiences import label_customers, segment_labels
+from offerlens.segmentation.audiences import audience, label_customers, segment_labels
 from offerlens.segmentation.kmeans import RESTARTS
-from offerlens.segmentation.model import FeatureSpace, Segmentation, fit_segments
+from offerlens.segmentation.model import FeatureSpace, Segmentation, SegmentModel, fit_segments, refine_segments
 from offerlens.segmentation.quality import mean_silhouette
 from offerlens.segmentation.scaling import scaling_check
 from offerlens.session import concurrently
@@ -84,22 +84,41 @@ def write_segment_report(
 
 
 def _fit_and_save(customers: DataFrame, imputer: Imputer, settings: Settings, output: str) -> Segmentation:
-    result = segment(imputer.fill(customers), settings)
+    result = segment(customers, settings)
     replace(result.model, imputer=imputer).save(customers.sparkSession, output)
     return result
 
 
-def segment_campaign(campaign: Campaign, output: str, settings: Settings | None = None) -> DataFrame:
-    """From a campaign's raw inputs to imputed, segmented customers, which are saved and returned.
+def segment_campaign(
+    campaign: Campaign, output: str, settings: Settings | None = None, missing: str = "impute"
+) -> DataFrame:
+    """From a campaign's raw inputs to segmented customers, which are saved and returned.
 
-    `output` also gets the model and the segment report.
+    `missing` is 'impute' or 'drop'. `output` also gets the model and the segment report.
     """
-    result = _fit_and_save(*campaign.modelling_input(), settings or Settings(CAMPAIGN_SEGMENTS), output)
+    stored, imputer = campaign.modelling_input()
+    customers = handle_missing(stored, missing, imputer)
+    result = _fit_and_save(customers, imputer, settings or Settings(CAMPAIGN_SEGMENTS), output)
     segmented = write_table(result.customers, output, "segmented_customers")
     write_segment_report(result, output, segmented)
     return segmented
 
 
+def refine_audiences(campaign: Campaign) -> Segmentation:
+    """The members' audiences by rule, kept as `start_segment`, refined into k-means segments."""
+    stored, imputer = campaign.modelling_input()
+    customers = imputer.fill(stored)
+    started = customers.withColumn("start_segment", audience())
+    result = refine_segments(started, FeatureSpace.fit(customers), "start_segment")
+    return replace(result, model=replace(result.model, imputer=imputer))
+
+
+def assign_customers(customers: DataFrame, model_folder: str) -> DataFrame:
+    """Each customer's segment and distance to its centre under a saved model, without fitting again."""
+    model = SegmentModel.load(customers.sparkSession, model_folder)
+    return model.assign(customers).select("person", "segments", "distance")
+
+
 def segment_saved_customers(spark: SparkSession, saved: str, output: str, seed: int = 0) -> DataFrame:
     """From the saved customer table to three labelled segments, which are saved and returned.
 
@@ -107,7 +126,8 @@ def segment_saved_customers(spark: SparkSession, saved: str, output: str, seed:
     """
     customers = materialize(delimited.load_customers(spark, saved))
     settings = Settings(CAMPAIGN_SEGMENTS, seed=seed, restarts=100)
-    result = _fit_and_save(customers, Imputer.fit(customers), settings, output)
+    imputer = Imputer.fit(customers)
+    result = _fit_and_save(imputer.fill(customers), imputer, settings, output)
     labelled = write_table(label_customers(result.customers), output, "segmented_customers")
     space, by = result.model.space, "segments_labeled"
     tables = {

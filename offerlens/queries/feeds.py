@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators.cleaning import normalize_events
-from offerlens.operators.incremental import MemberStore, OfferStore, extend_catalogue
+from offerlens.plans import updates
 from offerlens.plans.campaign import Campaign
 from offerlens.plans.preparation import Delivery, delivered_lines
-from offerlens.session import concurrently
 from offerlens.sources import delimited, json_lines
 from offerlens.sources.json_lines import PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED, Feed
 from offerlens.sources.scratch import scratch_folder
-from offerlens.sources.tables import write_table
+from offerlens.sources.tables import read_input, write_table
 
 
 def _load(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -56,30 +54,11 @@ def export_offer_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored member table after taking in the profile feed, with what changed for each member."""
-    output = scratch_folder(spark, "members")
-    store = MemberStore(spark, output)
-    _, delivery = concurrently(
-        spark,
-        [
-            lambda: store.create(Campaign.load(spark, folder).profiles),
-            lambda: Delivery.land(delivered_lines(spark, folder, [PROFILE_FEED]), output),
-        ],
-    )
-    store.upsert(delivery.records(PROFILE_FEED))
-    return store.changes()
+    profiles, lines = Campaign.load(spark, folder).profiles, read_input(spark, folder, "profile_lines")
+    return updates.merge_profiles(profiles, lines, scratch_folder(spark, "members"))
 
 
 def merge_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored offer table after taking in the new and late events of the event feed."""
-    campaign, output = Campaign.load(spark, folder), scratch_folder(spark, "offers")
-    store = OfferStore(spark, output)
-    _, delivery = concurrently(
-        spark,
-        [
-            lambda: store.create(campaign.events),
-            lambda: Delivery.land(delivered_lines(spark, folder, [PORTFOLIO_FEED, TRANSCRIPT_FEED]), output),
-        ],
-    )
-    store.record_lines(normalize_events(delivery.transcript(), "line_id"))
-    store.refresh()
-    return store.read(extend_catalogue(campaign.portfolio, delivery.records(PORTFOLIO_FEED)))
+    offer_lines, event_lines = (read_input(spark, folder, name) for name in ("portfolio_lines", "transcript_lines"))
+    return updates.merge_events(Campaign.load(spark, folder), offer_lines, event_lines, scratch_folder(spark, "offers"))

@@ -1,16 +1,14 @@
 """Learned segments, audiences by rule, and the reports that describe them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators.missing import handle_missing
 from offerlens.plans.campaign import Campaign
-from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, Settings, segment
+from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, Settings, assign_customers, refine_audiences, segment
 from offerlens.plans.preparation import Delivery, delivered_lines
-from offerlens.segmentation import audiences, model, quality, reports
+from offerlens.segmentation import audiences, quality, reports
 from offerlens.segmentation.audiences import with_audiences
-from offerlens.segmentation.model import FeatureSpace, Segmentation, SegmentModel
+from offerlens.segmentation.model import FeatureSpace
 from offerlens.session import concurrently
 from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.tables import write_table
@@ -21,14 +19,6 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return FeatureSpace.fit(customers).place(customers)
 
 
-def _refined(campaign: Campaign) -> Segmentation:
-    stored, imputer = campaign.modelling_input()
-    customers = imputer.fill(stored)
-    started = customers.withColumn("start_segment", audiences.audience())
-    result = model.refine_segments(started, FeatureSpace.fit(customers), "start_segment")
-    return replace(result, model=replace(result.model, imputer=imputer))
-
-
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Five k-means segments on the leading components, with each customer's distance to their centre."""
     return segment(Campaign.load(spark, folder).imputed_customers()).assigned.select("person", "segments", "distance")
@@ -52,12 +42,13 @@ def elbow_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def refine_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The audiences refined by k-means into segments whose numbers keep their meaning between runs."""
-    return _refined(Campaign.load(spark, folder)).assigned.select("person", "start_segment", "segments", "distance")
+    result = refine_audiences(Campaign.load(spark, folder))
+    return result.assigned.select("person", "start_segment", "segments", "distance")
 
 
 def segment_vs_population(spark: SparkSession, folder: str) -> DataFrame:
     """Each refined segment's centre in original units, beside its members' mean and everyone's mean."""
-    result = _refined(Campaign.load(spark, folder))
+    result = refine_audiences(Campaign.load(spark, folder))
     return reports.segment_vs_population(result.customers, result.model)
 
 
@@ -67,12 +58,11 @@ def assign_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     _, delivery = concurrently(
         spark,
         [
-            lambda: _refined(campaign).model.save(spark, output),
+            lambda: refine_audiences(campaign).model.save(spark, output),
             lambda: Delivery.land(delivered_lines(spark, folder), output),
         ],
     )
-    newcomers = delivery.campaign().customers.join(campaign.profiles, "person", "left_anti")
-    return SegmentModel.load(spark, output).assign(newcomers).select("person", "segments", "distance")
+    return assign_customers(delivery.campaign().customers.join(campaign.profiles, "person", "left_anti"), output)
 
 
 def target_audiences(spark: SparkSession, folder: str) -> DataFrame:

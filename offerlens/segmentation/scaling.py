@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,17 @@ class Scaler:
     @classmethod
     def fit(cls, encoded: DataFrame, width: int, kind: str = "standard") -> "Scaler":
         """Measure the `features` arrays, each `width` long, in one pass."""
-        measured = (
-            encoded.select(F.posexplode("features").alias("place", "value"))
-            .groupBy("place")
-            .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-        )
-        statistics = np.zeros((width, 4))
-        for place, mean, std, low, high in measured.collect():
-            statistics[place] = (mean, std, low, high) if low < high else (low, 0, low, high)
-        if not np.isfinite(statistics).all():
+        vectors = array_to_vector(F.col("features"))
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vectors)
+        # Grouping by a constant gives no row for an empty table, where a plain aggregate would fail.
+        measured = encoded.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").collect()
+        if not measured:
+            return cls(kind, *np.zeros((4, width)).tolist())
+        count, (mean, variance, low, high) = measured[0][0], np.array(measured[0][1:])
+        if not np.isfinite([mean, variance]).all():
             raise ValueError("Features must be finite to be scaled")
-        return cls(kind, *statistics.T.tolist())
+        std = np.where(low < high, np.sqrt(variance * (count - 1) / count), 0)
+        return cls(kind, np.where(low < high, mean, low).tolist(), std.tolist(), low.tolist(), high.tolist())
 
     @property
     def offset(self) -> np.ndarray:

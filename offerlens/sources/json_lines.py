@@ -12,61 +12,43 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.sources.tables import write_table
-
-# For each declared type, how `schema_of_variant` names the JSON values that may fill it.
-_JSON_TYPES = {
-    "string": "^STRING$",
-    "int": "^BIGINT$",
-    "double": "^(BIGINT|DOUBLE|DECIMAL)",
-    "array<string>": "^ARRAY<(STRING|VOID)>$",
-    "object": "^OBJECT",
+from offerlens.sources.tables import latest_per_key, write_table
+
+# For each declared type, a test that the VARIANT {json} is of it, given that it casts to {value}.
+_TYPE_TESTS = {
+    "string": "schema_of_variant({json}) = 'STRING'",
+    "int": "schema_of_variant({json}) = 'BIGINT'",
+    "double": "schema_of_variant({json}) NOT IN ('STRING', 'BOOLEAN')",
+    "array<string>": "schema_of_variant({json}) IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND {value} = array_compact({value})",
 }
 
 
 @dataclass(frozen=True)
 class Field:
-    """A field of a feed. `path` gives its keys in the JSON object where they differ from `name`."""
+    """A column of a feed. `key` is its key in the JSON object where that differs from `name`."""
 
     name: str
     kind: str
     required: bool = False
-    path: tuple[str, ...] = ()
-
-    @property
-    def json_path(self) -> str:
-        return "$[0]" + "".join(f'["{key}"]' for key in self.path or (self.name,))
-
-    @property
-    def absent(self) -> str:
-        return f"({self.name} IS NULL OR is_variant_null({self.name}))"
-
-    @property
-    def value(self) -> str:
-        return f"try_cast({self.name} AS {self.kind})"
-
-    @property
-    def well_typed(self) -> str:
-        check = f"schema_of_variant({self.name}) RLIKE '{_JSON_TYPES[self.kind]}'"
-        if self.kind == "int":
-            return f"{check} AND {self.value} IS NOT NULL"
-        if self.kind == "array<string>":
-            return f"{check} AND forall({self.value}, item -> item IS NOT NULL)"
-        return check
+    key: str | None = None
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's name and fields. With a `key`, a later line replaces earlier ones of that key."""
+    """The fields of a feed's lines, and those of the optional object nested under "value".
+
+    With a `key`, a later line replaces the earlier ones that have the same value in that field.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    payload: tuple[Field, ...] = ()
     key: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
         """The typed columns that an accepted line gives."""
-        return {field.name: field.kind for field in self.fields if field.kind != "object"}
+        return {field.name: field.kind for field in (*self.fields, *self.payload)}
 
 
 PORTFOLIO_FEED = Feed(
@@ -98,11 +80,12 @@ TRANSCRIPT_FEED = Feed(
         Field("person", "string", required=True),
         Field("event", "string", required=True),
         Field("time", "int", required=True),
-        Field("value", "object"),
-        Field("offer_id_spaced", "string", path=("value", "offer id")),
-        Field("offer_id", "string", path=("value", "offer_id")),
-        Field("amount", "double", path=("value", "amount")),
-        Field("reward", "double", path=("value", "reward")),
+    ),
+    payload=(
+        Field("offer_id_spaced", "string", key="offer id"),
+        Field("offer_id", "string"),
+        Field("amount", "double"),
+        Field("reward", "double"),
     ),
 )
 FEEDS = (PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED)
@@ -131,40 +114,58 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     'rejected' or 'blank'). Only rejected lines keep their text and have a reason: 'malformed'
     (not exactly one JSON object with distinct keys), 'missing_field' or 'wrong_type'.
     """
-    # The JSON parser stops after the first value. Listing the line together with its own hash, and
-    # finding that hash second in the list, proves that the line held one value and nothing more.
-    # Going through `explode` keeps later filters from each being given their own copy of the parse.
-    listed = lines.selectExpr(
-        "*", "explode(array(try_parse_json(concat('[', line, ',', xxhash64(line), ']')))) AS listed"
+    json = {field: f"record.`{field.key or field.name}`" for field in feed.fields}
+    json |= {field: f"payload.`{field.key or field.name}`" for field in feed.payload}
+    typed = _json_fields(lines, feed).selectExpr(
+        "*", *[f"try_cast({json[field]} AS {field.kind}) AS {field.name}" for field in json]
     )
-    fields = listed.selectExpr(
-        "line_id",
-        "file_name",
-        "line",
-        r"line NOT RLIKE r'(?U)\S' AS blank",
-        r"line RLIKE r'^\s*\{' AND try_variant_get(listed, '$[1]', 'bigint') <=> xxhash64(line) AS is_object",
-        *[f"try_variant_get(listed, '{field.json_path}') AS {field.name}" for field in feed.fields],
-    )
-    missing = " OR ".join(field.absent for field in feed.fields if field.required)
-    well_typed = " AND ".join(f"({field.absent} OR {field.well_typed})" for field in feed.fields)
-    reason = f"""CASE WHEN blank THEN NULL
-                      WHEN NOT is_object THEN 'malformed'
-                      WHEN {missing} THEN 'missing_field'
-                      WHEN NOT ({well_typed}) THEN 'wrong_type' END"""
-    return fields.withColumn("reason", F.expr(reason)).selectExpr(
+    missing = [_absent(json[field]) for field in json if field.required]
+    fitting = [
+        f"if({field.name} IS NULL, {_absent(path)}, {_TYPE_TESTS[field.kind].format(json=path, value=field.name)})"
+        for field, path in json.items()
+    ]
+    if feed.payload:
+        fitting.append(f"(payload IS NOT NULL OR {_absent('record.value')})")
+    verdict = rf"""CASE WHEN record IS NULL THEN if(line RLIKE r'(?U)\S', 'malformed', 'blank')
+                        WHEN {" OR ".join(missing)} THEN 'missing_field'
+                        WHEN {" AND ".join(fitting)} THEN 'accepted'
+                        ELSE 'wrong_type' END"""
+    rejected = "verdict NOT IN ('accepted', 'blank')"
+    return _computed_once(typed, "verdict", verdict).selectExpr(
         "line_id",
         "file_name",
-        *[
-            f"if(reason IS NULL, {field.value}, NULL) AS {field.name}"
-            for field in feed.fields
-            if field.name in feed.columns
-        ],
-        "reason",
-        "if(reason IS NULL, NULL, line) AS line",
-        "CASE WHEN blank THEN 'blank' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
+        *[f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in feed.columns],
+        f"if({rejected}, verdict, NULL) AS reason",
+        f"if({rejected}, line, NULL) AS line",
+        f"if({rejected}, 'rejected', verdict) AS status",
     )
 
 
+def _json_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the declared keys as VARIANTs in `record` and `payload`, each null if there is no such object."""
+
+    def variants(fields: tuple[Field, ...], *more: str) -> str:
+        keys = [*(field.key or field.name for field in fields), *more]
+        return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
+
+    # The JSON parser stops after the first value. Listing the line together with its own hash, and
+    # finding that hash second in the list, proves that the line held one value and nothing more.
+    listed = _computed_once(lines, "listed", "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")
+    alone = "try_variant_get(listed, '$[1]', 'bigint') = xxhash64(line)"
+    record = f"try_variant_get(listed, '$[0]', '{variants(feed.fields, 'value')}')"
+    records = listed.selectExpr("*", f"if({alone}, {record}, NULL) AS record")
+    return records.selectExpr("*", f"try_cast(record.value AS {variants(feed.payload)}) AS payload")
+
+
+def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column by `explode`, so that the optimizer does not copy it into later filters."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def _absent(json: str) -> str:
+    return f"({json} IS NULL OR is_variant_null({json}))"
+
+
 def land_feed(lines: DataFrame, feed: Feed, folder: str) -> DataFrame:
     """Parse a feed once into `<folder>/<feed>_feed` and return it as stored.
 
@@ -183,8 +184,7 @@ def current_records(parsed: DataFrame, feed: Feed) -> DataFrame:
     accepted = accepted_lines(parsed, feed)
     if feed.key is None:
         return accepted
-    record = F.struct(*feed.columns, "line_id")
-    return accepted.groupBy(feed.key).agg(F.max_by(record, "line_id").alias("record")).select("record.*")
+    return latest_per_key(accepted, [feed.key], "line_id").select(*feed.columns, "line_id")
 
 
 def rejected_lines(parsed: Mapping[Feed, DataFrame]) -> DataFrame:

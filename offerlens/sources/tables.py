@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.session import concurrently
@@ -47,6 +48,12 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, writes), strict=True))
 
 
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's whole row with the highest `order`. An aggregate, so a much repeated key is no burden."""
+    latest = F.max_by(F.struct(*rows.columns), order)
+    return rows.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
     """A table of a few values held in Python, such as the parameters of a fitted model."""
     values = {name: [row[position] for row in rows] for position, name in enumerate(columns)}

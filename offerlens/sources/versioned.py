@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.schemas import ddl
-from offerlens.sources.tables import small_table
+from offerlens.sources.tables import latest_per_key, small_table
 
 
 class AppendTable:
@@ -86,8 +86,7 @@ class KeyedTable(AppendTable):
         if as_of <= start:
             return base.drop("version")
         later = self.batches(start + 1, as_of)
+        kept = base.join(later.select(self.key), self.key, "left_anti")
         if as_of > start + 1:
-            newest = F.max_by(F.struct(*self.columns), "version").alias("row")
-            later = later.groupBy(self.key).agg(newest).select("row.*")
-        kept = base.join(later, self.key, "left_anti")
+            later = latest_per_key(later, self.key, "version")
         return kept.select(*self.columns).unionByName(later.select(*self.columns))
