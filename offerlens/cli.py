@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators.missing import MISSING_VALUE_MODES
+from offerlens.operators.missing import MISSING_VALUE_MODES, handle_missing
 from offerlens.operators.propensity import CUTOFF_HOUR
-from offerlens.operators.timelines import customer_history
+from offerlens.operators.timelines import customer_history, offer_history
 from offerlens.plans import modelling, preparation, refinement, reporting, targeting, updates
 from offerlens.plans.campaign import Campaign
 from offerlens.queries.catalogue import QUERIES
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--missing": {"choices": MISSING_VALUE_MODES, "default": "impute"},
     "--cutoff": {"type": float, "default": CUTOFF_HOUR, "help": "hour that parts learning from scoring"},
     "--offer": {"help": "only the events of this offer"},
+    "--instances": {"action": "store_true", "help": "list attributed offers instead of events"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--output": {"help": "folder in which to save the whole result"},
 }
@@ -88,6 +89,13 @@ def segment_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return modelling.segment_saved_customers(spark, args.saved, args.output, args.seed)
 
 
+def sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure inertia and silhouette over a range of segment counts, to choose how many to use."""
+    stored, imputer = _campaign(spark, args).modelling_input()
+    scores = modelling.sweep(handle_missing(stored, args.missing, imputer), args.scaler, args.pca)
+    return write_table(scores, args.output, "elbow_sweep").orderBy("k")
+
+
 def variants(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare six segmentations across scaler, component reduction and feature set."""
     customers = _campaign(spark, args).imputed_customers()
@@ -126,9 +134,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Look up one person's events in order."""
-    events = customer_history(_campaign(spark, args).events, args.person, args.offer)
-    return write_table(events, args.output, "history") if args.output else events
+    """Look up one person's events, or their offer instances, in order."""
+    campaign = _campaign(spark, args)
+    if args.instances:
+        rows = offer_history(campaign.offers, args.person, args.offer)
+    else:
+        rows = customer_history(campaign.events, args.person, args.offer)
+    return write_table(rows, args.output, "history") if args.output else rows
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -142,13 +154,14 @@ _COMMANDS = {
     report: "input saved output --format",
     segment: "input output --format --segments --scaler --pca --missing --seed",
     segment_saved: "saved output --seed",
+    sweep: "input output --format --scaler --pca --missing",
     variants: "input output --format --segments --seed",
     assign: "saved model output",
     propensity: "input output --format --cutoff",
     merge_profiles: "input output delivery",
     merge_events: "input output delivery",
     stream: "job input output --every",
-    history: "input person --offer --format --output",
+    history: "input person --offer --instances --format --output",
     query: "name input --output",
 }
 

@@ -1,6 +1,6 @@
 """Predicates and the clock of flattened events."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerlens.schemas import OFFER_EVENTS, TRANSACTION
@@ -36,6 +36,11 @@ def expiry(received: str) -> Column:
     return F.col(received) + F.col("duration") * HOURS_PER_DAY
 
 
+def so_far(ordered: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def funnel_event_counts() -> list[Column]:
     """Aggregates: the logged `received`, `viewed` and `completed` events, before attribution."""
     return [F.count_if(is_event(name)).alias(name.removeprefix("offer ")) for name in OFFER_EVENTS]

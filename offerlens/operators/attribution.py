@@ -13,11 +13,11 @@ table itself spells out every instance.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.functions.events import expiry, is_event, is_offer_event, offer_clock
+from offerlens.functions.events import expiry, is_event, is_offer_event, offer_clock, so_far
 from offerlens.functions.numbers import indicator, or_zero
 from offerlens.operators.skew import expand_copies
 
@@ -43,6 +43,19 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*PAIR, "stage", "hour").agg(F.sum("events").alias("events"))
 
 
+def _events_so_far() -> Column:
+    """A tally's running total within its person, offer and stage: the ordinal that follows its last event."""
+    return F.sum("events").over(so_far(Window.partitionBy(*PAIR, "stage").orderBy("hour")))
+
+
+def event_ordinals(events: DataFrame) -> DataFrame:
+    """Every offer event with the instance it belongs to, to trace the offer table back to the log."""
+    tallies = tally_offer_events(events).withColumn("ordinal", _events_so_far() - F.col("events"))
+    name = F.get(F.lit(list(schemas.OFFER_EVENTS)), "stage")
+    numbered = single_instances(tallies.withColumnRenamed("events", "copies"))
+    return numbered.select(*PAIR, name.alias("event"), "hour", "id_unique")
+
+
 def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES) -> DataFrame:
     """Line up the n-th event of every stage, per person and offer.
 
@@ -52,17 +65,14 @@ def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES) -> DataFr
     A tally covers the ordinals up to its running total, `stop`. Every `stop` of any stage ends a run,
     and the run takes from each stage the earliest hour whose tally reaches at least that far.
     """
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_time_order = Window.partitionBy(*PAIR, "stage").orderBy("hour").rowsBetween(*so_far)
     last_first = Window.partitionBy(*PAIR).orderBy(F.desc("stop"))
-    reaching = last_first.rowsBetween(*so_far)
     hours = [
-        or_zero(F.expr(f"min(if(stage = {stage}, hour, NULL))").over(reaching)).alias(name)
+        or_zero(F.expr(f"min(if(stage = {stage}, hour, NULL))").over(so_far(last_first))).alias(name)
         for stage, name in enumerate(stages)
     ]
     return (
         tallies.repartition(*PAIR)
-        .withColumn("stop", F.sum("events").over(in_time_order))
+        .withColumn("stop", _events_so_far())
         .select(*PAIR, "stop", F.lead("stop", 1, 0).over(last_first).alias("ordinal"), *hours)
         .where("ordinal < stop")
         .selectExpr(*PAIR, "ordinal", "stop - ordinal AS copies", *stages)
@@ -134,9 +144,9 @@ def latest_receipt_attribution(events: DataFrame, portfolio: DataFrame) -> DataF
         .groupBy(*PAIR, offer_clock().alias("hour"))
         .agg(*[F.bool_or(is_event(name)).alias(name.removeprefix("offer ")) for name in schemas.OFFER_EVENTS])
     )
-    so_far = Window.partitionBy(*PAIR).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_receipt = F.expr("max(if(received, hour, NULL))").over(so_far(Window.partitionBy(*PAIR).orderBy("hour")))
     sends = (
-        hourly.withColumn("received_time", F.expr("max(if(received, hour, NULL))").over(so_far))
+        hourly.withColumn("received_time", last_receipt)
         .where("received_time IS NOT NULL")
         .groupBy(*PAIR, "received_time")
         .agg(

@@ -62,6 +62,19 @@ def completion_attribution(offers: DataFrame) -> DataFrame:
     return stacked_totals(offers, "offer_type", rows)
 
 
+def misattribution_reasons(offers: DataFrame) -> DataFrame:
+    """Why recorded completions were not earned, per offer type, with the reward that each reason wasted."""
+    reason = F.expr(
+        """CASE WHEN offer_end_time IS NULL THEN 'unknown_offer'
+                WHEN viewed_binary = 0 THEN 'never_viewed'
+                WHEN offer_viewed_time > offer_completed_time THEN 'viewed_afterwards'
+                WHEN offer_viewed_time = offer_completed_time THEN 'viewed_in_same_hour'
+                ELSE 'expired' END AS reason"""
+    )
+    unearned = offers.where("completed_binary = 1 AND completed_after_viewing = 0")
+    return unearned.groupBy("offer_type", reason).agg(*Funnel(offers).measures("misattributed", "reward_wasted"))
+
+
 def customer_misattribution(offers: DataFrame, spend: DataFrame) -> DataFrame:
     """Per person with an offer: the completions and rewards that were recorded but not earned."""
     funnel = Funnel(offers)

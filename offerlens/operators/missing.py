@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.numbers import nan_to_null
@@ -41,6 +41,17 @@ class Imputer:
         return customers.withColumns({name: F.coalesce(known[name], F.lit(value)) for name, value in stand_ins.items()})
 
 
+def incomplete_customers(customers: DataFrame) -> DataFrame:
+    """One row per member and withheld value, with the stand-in that imputation gives it, as text."""
+
+    def gap(name: str, stand_in) -> Column:
+        entry = F.struct(F.lit(name).alias("column_name"), F.lit(stand_in).cast("string").alias("stand_in"))
+        return F.when(F.isnull(name), entry)
+
+    gaps = [gap(name, stand_in) for name, stand_in in asdict(Imputer.fit(customers)).items()]
+    return customers.select("person", F.inline(F.array_compact(F.array(*gaps))))
+
+
 def handle_missing(customers: DataFrame, how: str = "impute", imputer: Imputer | None = None) -> DataFrame:
     """Customers ready for modelling: 'impute' fills the gaps, 'drop' keeps complete rows only.
 

@@ -44,7 +44,8 @@ def demographic_response(customers: DataFrame) -> DataFrame:
     A withheld value reads 'unknown'; a column that a subtotal adds up reads 'all'.
     """
     groups = {"gender": "gender", "age_decade": "string(floor(age / 10) * 10)", "member_year": "became_member_on"}
-    cells = customers.groupBy([F.expr(f"coalesce({value}, 'unknown') AS {name}") for name, value in groups.items()]).agg(
+    keys = [F.expr(f"coalesce({value}, 'unknown') AS {name}") for name, value in groups.items()]
+    cells = customers.groupBy(keys).agg(
         F.count("*").alias("customers"),
         *[F.sum(f"offers_{step}").alias(step) for step in _STEPS],
         money_sum("total_amount").alias("revenue"),

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.events import funnel_event_counts, is_purchase, offer_clock
+from offerlens.functions.events import funnel_event_counts, is_purchase, offer_clock, so_far
 from offerlens.functions.numbers import cents, or_zero
 from offerlens.operators.attribution import single_instances
 from offerlens.operators.quantiles import rank_values, value_counts
@@ -66,8 +66,13 @@ class Propensity:
         return ranked.selectExpr(
             "coalesce(sum(copies), 0) AS cases",
             "coalesce(sum(hits), 0) AS converted",
-            "try_divide(try_divide(sum(hits * (below + copies / 2)), sum(hits)) - sum(hits) / 2, sum(copies - hits)) AS auc",
-            "sum(hits * pow(1 - value, 2) + (copies - hits) * pow(value, 2)) / sum(copies) AS brier",
+            "sum(hits * (below + copies / 2)) AS rank_sum",
+            "sum(hits * pow(1 - value, 2) + (copies - hits) * pow(value, 2)) AS squared_error",
+        ).selectExpr(
+            "cases",
+            "converted",
+            "try_divide(try_divide(rank_sum, converted) - converted / 2, cases - converted) AS auc",
+            "try_divide(squared_error, cases) AS brier",
         )
 
 
@@ -78,15 +83,17 @@ def conversion_cases(runs: DataFrame, events: DataFrame, profiles: DataFrame, po
     activity = (
         events.join(portfolio.select("id", F.col("id").alias("known_id")), "id", "left")
         .groupBy("person", F.col("known_id").alias("id"), offer_clock().alias("hour"))
-        .agg(*funnel_event_counts(), F.count_if(is_purchase()).alias("purchases"), F.sum(cents("amount")).alias("cents"))
+        .agg(
+            *funnel_event_counts(),
+            F.count_if(is_purchase()).alias("purchases"),
+            F.sum(cents("amount")).alias("cents"),
+        )
     )
-
-    def before_the_hour(*keys: str) -> Window:
-        sends_first = Window.partitionBy(*keys).orderBy("hour", F.asc_nulls_last("copies"))
-        return sends_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
+    # Within an hour the sends come first, so that they see only the activity of earlier hours.
+    order = ["hour", F.asc_nulls_last("copies")]
+    any_offer = so_far(Window.partitionBy("person").orderBy(order))
+    same_offer = so_far(Window.partitionBy("person", "id").orderBy(order))
     steps = ("received", "viewed", "completed")
-    any_offer, same_offer = before_the_hour("person"), before_the_hour("person", "id")
     history = {
         **{name: or_zero(F.sum(name).over(any_offer)) for name in (*steps, "purchases", "cents")},
         **{f"same_{name}": or_zero(F.sum(name).over(same_offer)) for name in steps},
@@ -116,14 +123,21 @@ def score_later_sends(cases: DataFrame, cutoff: float = CUTOFF_HOUR) -> Propensi
 
     If the earlier cases lack one of the outcomes, every case gets their smoothed conversion share.
     """
-    cases = materialize(cases).withColumn("features", array_to_vector(F.col("predictors")))
-    earlier, later = cases.where(F.col("hour") < cutoff), cases.where(F.col("hour") >= cutoff)
-    earlier = earlier.where(F.col("offer_end_time") <= cutoff)
-    total, hits = earlier.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(converted * copies), 0)").first()
-    if 0 < hits < total:
-        model = LogisticRegression(labelCol="converted", weightCol="copies", regParam=1e-3, tol=1e-5).fit(earlier)
-        # Six places hide the noise that the order of summation leaves in the coefficients.
-        scored = model.transform(later).withColumn("probability", F.round(vector_to_array(F.col("probability"))[1], 6))
-    else:
-        scored = later.withColumn("probability", F.lit((hits + 1) / (total + 2)))
+    cases = materialize(cases.where((F.col("offer_end_time") <= cutoff) | (F.col("hour") >= cutoff)))
+    cases = cases.withColumn("features", array_to_vector(F.col("predictors")))
+    earlier = cases.where(F.col("hour") < cutoff).select("features", "converted", "copies").persist()
+    later = cases.where(F.col("hour") >= cutoff)
+    try:
+        total, hits = earlier.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(converted * copies), 0)").first()
+        if 0 < hits < total:
+            # With so few predictors, reweighted least squares needs a tenth of the passes that L-BFGS does.
+            regression = GeneralizedLinearRegression(
+                family="binomial", labelCol="converted", weightCol="copies", regParam=1e-4, tol=1e-3
+            )
+            # Six places hide the noise that the order of summation leaves in the coefficients.
+            scored = regression.fit(earlier).transform(later).withColumn("probability", F.round("prediction", 6))
+        else:
+            scored = later.withColumn("probability", F.lit((hits + 1) / (total + 2)))
+    finally:
+        earlier.unpersist()
     return Propensity(scored.select("person", "id", "ordinal", "copies", "converted", "probability"))

@@ -5,10 +5,10 @@ totals and offer boundaries on one timeline per person instead, and read it once
 The length of a timeline depends on the hours and the catalogue, not on the number of events.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offerlens.functions.events import is_purchase, offer_clock
+from offerlens.functions.events import is_purchase, offer_clock, so_far
 from offerlens.functions.numbers import cents, or_zero, sum_if
 from offerlens.operators.attribution import single_instances
 
@@ -21,8 +21,8 @@ def _hourly_purchases(events: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(*order) -> Window:
-    return Window.partitionBy("person").orderBy("hour", *order).rowsBetween(Window.unboundedPreceding, 0)
+def _timeline(within_the_hour: Column) -> WindowSpec:
+    return so_far(Window.partitionBy("person").orderBy("hour", within_the_hour))
 
 
 def offer_window_spend(runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def null_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Present and missing (null or NaN) values in every column of the named tables, one pass each."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        known = {column: f"nanvl(`{column}`, NULL)" if kind == "double" else f"`{column}`" for column, kind in table.dtypes}
+        known = {column: f"`{column}`" for column in table.columns}
+        known |= {column: f"nanvl(`{column}`, NULL)" for column, kind in table.dtypes if kind in ("float", "double")}
         counts = ", ".join(f"'{column}', count({value})" for column, value in known.items())
         return (
             table.selectExpr("count(*) AS total", f"map({counts}) AS counts")
@@ -51,7 +52,9 @@ def joint_missingness(customers: DataFrame) -> DataFrame:
         *[f"count_if({name} IS NULL) AS {name}_missing" for name in ("gender", "age", "income")],
         "count_if(gender IS NULL AND age IS NULL AND income IS NULL) AS all_missing",
     ).selectExpr(
-        "*", "try_divide(gender_missing, customers) * 100 AS gender_missing_pct", "all_missing = gender_missing AS passed"
+        "*",
+        "try_divide(gender_missing, customers) * 100 AS gender_missing_pct",
+        "all_missing = gender_missing AS passed",
     )
 
 
@@ -67,7 +70,10 @@ def row_reconciliation(
             F.count_if(sent & F.isnull("id")).alias("sends_without_id"),
         ),
         enriched.selectExpr("count(*) AS enriched_rows"),
-        offers.selectExpr("count(*) AS instance_rows", "count_if(offer_received_time = 0) AS instances_without_receipt"),
+        offers.selectExpr(
+            "count(*) AS instance_rows",
+            "count_if(offer_received_time = 0) AS instances_without_receipt",
+        ),
         profiles.selectExpr("count(*) AS profile_rows"),
         customers.selectExpr("count(*) AS customer_rows"),
     )

@@ -21,13 +21,15 @@ def long_form(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """How often each `value` occurs in each group, as `copies`."""
+    """How often each `value` occurs in each group, as `copies`. Rows with a null key are in no group."""
     copies = F.count("*") if weight is None else F.sum(weight)
-    return rows.dropna(subset=list(keys)).groupBy(*keys, "value").agg(copies.alias("copies"))
+    keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return keyed.groupBy(*keys, "value").agg(copies.alias("copies"))
 
 
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` the number of smaller values (`below`) and the group's `n` and `mean`."""
+    # A band that cannot be null needs no filter before the join, so both levels read the same shuffle.
     banded = counts.withColumn("band", F.expr(f"coalesce({_BAND}, 0)"))
     group = Window.partitionBy(*keys)
     bands = (

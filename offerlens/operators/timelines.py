@@ -36,7 +36,9 @@ def customer_timelines(events: DataFrame, busy: Sequence[str] | None = None) ->
 
 def _number_hour_by_hour(events: DataFrame) -> DataFrame:
     """Number the distinct events within each hour, and shift them by the size of the earlier hours."""
-    distinct = events.dropna(subset=["person", "time"]).groupBy("person", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    # Neither is ever null. Saying so first keeps both sides of the join alike, so they share one shuffle.
+    keyed = events.where("person IS NOT NULL AND time IS NOT NULL")
+    distinct = keyed.groupBy("person", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     through_hour = F.sum("events").over(Window.partitionBy("person").orderBy("time"))
     hours = (
         distinct.groupBy("person", "time")
@@ -61,3 +63,11 @@ def customer_history(events: DataFrame, person: str, offer: str | None = None) -
     if offer is not None:
         history = history.where(F.col("id") == offer)
     return history.select("person", "position", *EVENT_COLUMNS).orderBy("position")
+
+
+def offer_history(offers: DataFrame, person: str, offer: str | None = None) -> DataFrame:
+    """One person's offer instances in the order they were received, optionally only those of one offer."""
+    history = offers.where(F.col("person") == person)
+    if offer is not None:
+        history = history.where(F.col("id") == offer)
+    return history.orderBy("offer_received_time", "id_unique")

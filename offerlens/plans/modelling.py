@@ -14,7 +14,7 @@ from offerlens.segmentation import reports
 from offerlens.segmentation.audiences import audience, label_customers, segment_labels
 from offerlens.segmentation.kmeans import RESTARTS
 from offerlens.segmentation.model import FeatureSpace, Segmentation, SegmentModel, fit_segments, refine_segments
-from offerlens.segmentation.quality import mean_silhouette
+from offerlens.segmentation.quality import elbow_sweep, mean_silhouette
 from offerlens.segmentation.scaling import scaling_check
 from offerlens.session import concurrently
 from offerlens.sources import delimited
@@ -52,6 +52,11 @@ def segment(customers: DataFrame, settings: Settings | None = None, report_folde
     return result
 
 
+def sweep(customers: DataFrame, scaler: str = "standard", reduce: bool = True) -> DataFrame:
+    """Inertia and silhouette of stored, complete customers over the standard range of segment counts."""
+    return elbow_sweep(FeatureSpace.fit(customers, scaler, reduce).place(customers))
+
+
 def fit_summary(result: Segmentation) -> DataFrame:
     """One row: the clustered dimensions, the share of variance they explain, inertia and silhouette."""
     space = result.model.space
@@ -59,7 +64,8 @@ def fit_summary(result: Segmentation) -> DataFrame:
     silhouette = mean_silhouette(result.assigned.selectExpr("person", "point", "segments AS group"))
     log.info("%d dimensions explain %.3f of the variance; silhouette %s", space.dimensions, explained, silhouette)
     columns = {"dimensions": "int", "explained_variance": "double", "inertia": "double", "silhouette": "double"}
-    return small_table(result.assigned.sparkSession, [(space.dimensions, explained, result.inertia, silhouette)], columns)
+    row = (space.dimensions, explained, result.inertia, silhouette)
+    return small_table(result.assigned.sparkSession, [row], columns)
 
 
 def write_segment_report(
@@ -138,5 +144,6 @@ def segment_saved_customers(spark: SparkSession, saved: str, output: str, seed:
         "segment_composition": reports.segment_composition(labelled, by),
         "segment_box_stats": reports.segment_box_stats(labelled, by),
     }
-    concurrently(spark, [partial(write_segment_report, result, output, labelled, by), partial(write_tables, tables, output)])
+    writes = [partial(write_segment_report, result, output, labelled, by), partial(write_tables, tables, output)]
+    concurrently(spark, writes)
     return labelled

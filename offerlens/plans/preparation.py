@@ -24,7 +24,7 @@ def delivered_lines(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FE
 
 def json_file_lines(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
     """The three feeds from `<feed>.json` in `folder`, each a JSON Lines file or a directory of them."""
-    return {feed: json_lines.read_lines(spark, f"{folder}/{feed.name}.json") for feed in FEEDS}
+    return {feed: json_lines.read_lines(spark, f"{folder}/{feed.name}.json", ordered=bool(feed.key)) for feed in FEEDS}
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ class Delivery:
     def land(cls, lines: Mapping[Feed, DataFrame], folder: str) -> "Delivery":
         """Parse each feed once into a typed table and a quarantine in `folder`."""
         spark = next(iter(lines.values())).sparkSession
-        landed = concurrently(spark, [partial(json_lines.land_feed, rows, feed, folder) for feed, rows in lines.items()])
-        return cls(dict(zip(lines, landed, strict=True)))
+        landings = [partial(json_lines.land_feed, rows, feed, folder) for feed, rows in lines.items()]
+        return cls(dict(zip(lines, concurrently(spark, landings), strict=True)))
 
     def records(self, feed: Feed) -> DataFrame:
         """What the feed says now, after corrections."""

@@ -26,6 +26,11 @@ def completion_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.completion_attribution(Campaign.load(spark, folder).runs)
 
 
+def misattribution_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why recorded completions were not earned, and how much reward each reason wasted."""
+    return funnels.misattribution_reasons(Campaign.load(spark, folder).runs)
+
+
 def customer_misattribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: the completions and rewards that were recorded but not earned."""
     campaign = Campaign.load(spark, folder)

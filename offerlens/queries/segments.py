@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators.missing import handle_missing
 from offerlens.plans.campaign import Campaign
-from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, Settings, assign_customers, refine_audiences, segment
+from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, Settings, assign_customers, refine_audiences, segment, sweep
 from offerlens.plans.preparation import Delivery, delivered_lines
 from offerlens.segmentation import audiences, quality, reports
 from offerlens.segmentation.audiences import with_audiences
@@ -37,7 +37,7 @@ def centroid_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def elbow_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia and silhouette over a range of segment counts, to choose how many to use."""
-    return quality.elbow_sweep(_points(spark, folder))
+    return sweep(Campaign.load(spark, folder).imputed_customers())
 
 
 def refine_segments(spark: SparkSession, folder: str) -> DataFrame:

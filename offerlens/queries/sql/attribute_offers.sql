@@ -1,18 +1,13 @@
--- uses: normalize_events
-WITH numbered AS (
-    SELECT person, id, event, if("time" = 0, 0.5, "time"::DOUBLE) AS at_hour,
-           row_number() OVER (PARTITION BY person, id, event ORDER BY "time") - 1 AS nth
-    FROM normalize_events
-    WHERE event IN ('offer received', 'offer viewed', 'offer completed') AND id IS NOT NULL
-), paired AS (
-    SELECT person, id, nth,
-           coalesce(max(at_hour) FILTER (event = 'offer received'), 0) AS r,
-           coalesce(max(at_hour) FILTER (event = 'offer viewed'), 0) AS v,
-           coalesce(max(at_hour) FILTER (event = 'offer completed'), 0) AS c
-    FROM numbered
+-- uses: event_ordinals
+WITH paired AS (
+    SELECT person, id, id_unique,
+           coalesce(max("hour") FILTER (event = 'offer received'), 0) AS r,
+           coalesce(max("hour") FILTER (event = 'offer viewed'), 0) AS v,
+           coalesce(max("hour") FILTER (event = 'offer completed'), 0) AS c
+    FROM event_ordinals
     GROUP BY ALL
 )
-SELECT person, id || '-' || nth || '.0' AS id_unique,
+SELECT person, id_unique,
        r AS offer_received_time, v AS offer_viewed_time, c AS offer_completed_time,
        id, offer_type, difficulty, reward, duration, channels,
        r + 24 * duration AS offer_end_time,

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import attribution, customers, purchases, timelines
-from offerlens.operators.missing import handle_missing
+from offerlens.operators import attribution, customers, missing, purchases, timelines
 from offerlens.plans.campaign import Campaign
 
 
@@ -27,6 +26,11 @@ def customer_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.customer_timelines(Campaign.load(spark, folder).events)
 
 
+def event_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every receipt, view and completion with the offer instance that it belongs to."""
+    return attribution.event_ordinals(Campaign.load(spark, folder).events)
+
+
 def attribute_offers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per offer sent, flagged by whether it was viewed and then completed before expiry."""
     return Campaign.load(spark, folder).offers
@@ -80,11 +84,16 @@ def customers_without_offers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customers_without_offers(Campaign.load(spark, folder).events)
 
 
+def incomplete_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a member withheld, with the stand-in that imputation gives it."""
+    return missing.incomplete_customers(Campaign.load(spark, folder).profiles)
+
+
 def impute_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features with the median age and income and the commonest gender filled in."""
-    return handle_missing(Campaign.load(spark, folder).customers, "impute")
+    return missing.handle_missing(Campaign.load(spark, folder).customers, "impute")
 
 
 def drop_incomplete_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features of the members who withheld nothing."""
-    return handle_missing(Campaign.load(spark, folder).customers, "drop")
+    return missing.handle_missing(Campaign.load(spark, folder).customers, "drop")

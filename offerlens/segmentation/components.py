@@ -31,7 +31,8 @@ class Components:
     def fit(cls, encoded: DataFrame, names: Sequence[str], scaler: Scaler) -> "Components":
         """Find the components of the scaled `features`. At least one is kept."""
         width, origin = len(names), scaler.scaled_mean
-        scatter = sum_over(encoded.select(scaler.scaled().alias("scaled")), partial(blocks.scatter, origin), (width, width))
+        scaled = encoded.select(scaler.scaled().alias("scaled"))
+        scatter = sum_over(scaled, partial(blocks.scatter, origin), (width, width))
         varying = np.flatnonzero(scaler.unit)
         variances, vectors = np.linalg.eigh(scatter[np.ix_(varying, varying)])
         ratios, directions = np.zeros(width), np.zeros((width, width))

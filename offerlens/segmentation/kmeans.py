@@ -17,7 +17,7 @@ from offerlens.segmentation import blocks
 from offerlens.segmentation.points import Cells, Points
 
 MAX_STEPS = 300
-RESTARTS = 20
+RESTARTS = 50
 SUMMARY_CELLS = 2048
 
 # A fit is settled once no centre would move by more than this share of the points' typical radius.

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.segmentation import blocks
-from offerlens.segmentation.kmeans import RESTARTS, Clustering, fit_kmeans
+from offerlens.segmentation.kmeans import Clustering, fit_kmeans
 from offerlens.segmentation.points import Points
 from offerlens.session import concurrently
 from offerlens.sources.tables import small_table
 
 MAX_SEGMENTS = 256
 
-# The segment counts and the seed of the standard sweep.
+# The segment counts, the seed and the restarts per count of the standard sweep.
 SWEEP_COUNTS = (2, 3, 5, 8, 10, 15)
 SWEEP_SEED = 120
+SWEEP_RESTARTS = 20
 
 # A sweep only compares costs, which settle long before the centres do.
 _SWEEP_TOLERANCE = 1e-2
@@ -88,7 +89,7 @@ def segment_silhouette(segmented: DataFrame, by: str = "segments") -> DataFrame:
 
 
 def elbow_sweep(
-    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = RESTARTS
+    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = SWEEP_RESTARTS
 ) -> DataFrame:
     """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points."""
     spark = placed.sparkSession

@@ -29,7 +29,7 @@ _ROWS_PER_FILE = 1_000_000
 
 # Spark's reader turns empty text into null unless the null marker is something else. Empty
 # unquoted fields still read as null. U+FFFF is reserved by Unicode for such internal use.
-_NULL_MARKER = "￿null￿"
+_NULL_MARKER = "\uffffnull\uffff"
 
 
 def _save(rows: DataFrame, path: str) -> None:
@@ -37,8 +37,15 @@ def _save(rows: DataFrame, path: str) -> None:
 
 
 def _load(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read strictly, except that whole numbers may be spelt like 3.0, as data frame tools write them."""
+    whole = {name: kind for name, kind in columns.items() if kind in ("int", "bigint")}
     strict = {"multiLine": True, "nullValue": _NULL_MARKER, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schemas.ddl(columns)).options(**_FORMAT, **strict).csv(path)
+    reader = spark.read.schema(schemas.ddl({**columns, **dict.fromkeys(whole, "double")})).options(**_FORMAT, **strict)
+    typed = {
+        name: f"if({name} != rint({name}), raise_error('{name} is not a whole number'), {kind}({name})) AS {name}"
+        for name, kind in whole.items()
+    }
+    return reader.csv(path).selectExpr([typed.get(name, name) for name in columns])
 
 
 def save_customers(customers: DataFrame, folder: str) -> None:

@@ -19,7 +19,9 @@ _TYPE_TESTS = {
     "string": "schema_of_variant({json}) = 'STRING'",
     "int": "schema_of_variant({json}) = 'BIGINT'",
     "double": "schema_of_variant({json}) NOT IN ('STRING', 'BOOLEAN')",
-    "array<string>": "schema_of_variant({json}) IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND {value} = array_compact({value})",
+    "array<string>": (
+        "schema_of_variant({json}) IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND {value} = array_compact({value})"
+    ),
 }
 
 
@@ -91,19 +93,21 @@ TRANSCRIPT_FEED = Feed(
 FEEDS = (PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (line_id, file_name, line); ids rise with the file's path and the line's place."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.col("value").alias("line"),
-        # The low 33 bits count the rows of the task, which reads each split in file order.
-        (F.monotonically_increasing_id() % 2**33).alias("place"),
-    )
+def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
+    """Text files as (line_id, file_name, line), with unique ids.
+
+    If `ordered`, ids rise with the file's path and the line's place in it, as a feed with corrections
+    needs. That takes a join, which a feed of events can do without.
+    """
+    text = spark.read.text(path)
+    columns = [F.monotonically_increasing_id().alias("line_id"), "_metadata.file_name", F.col("value").alias("line")]
+    if not ordered:
+        return text.select(columns)
+    lines = text.select(*columns, "_metadata.file_path", "_metadata.file_block_start")
     split = ["file_path", "file_block_start"]
     splits = lines.select(split).distinct().withColumn("split", F.row_number().over(Window.orderBy(split)))
-    line_id = F.col("split").cast("bigint") * 2**33 + F.col("place")
+    # The low 33 bits of an id count a task's rows, in file order; the split's rank replaces the task number.
+    line_id = F.col("split").cast("bigint") * 2**33 + F.col("line_id") % 2**33
     return lines.join(splits, split).select(line_id.alias("line_id"), "file_name", "line")
 
 

@@ -57,13 +57,11 @@ class SegmentDrift(StreamJob):
 
         `centre_shift` is how far the centre moved since the batch before, in standard deviations.
         """
-        moved = "if(previous <=> segments, 0, customers)"
+        arriving, leaving = "segments, customers, moved, 0L", "previous, 0L, 0L, moved"
         sizes = (
             self.flows()
-            .selectExpr(
-                "batch",
-                f"stack(2, segments, customers, {moved}, 0L, previous, 0L, 0L, {moved}) AS (segments, customers, gained, lost)",
-            )
+            .withColumn("moved", F.expr("if(previous <=> segments, 0, customers)"))
+            .selectExpr("batch", f"stack(2, {arriving}, {leaving}) AS (segments, customers, gained, lost)")
             .dropna()
             .groupBy("batch", "segments")
             .agg(*[F.sum(name).alias(name) for name in ("customers", "gained", "lost")])

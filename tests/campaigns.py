@@ -24,7 +24,9 @@ SCHEMAS = {
             "channels": pa.list_(_TEXT),
         }
     ),
-    "member_profile": pa.schema({"id": _TEXT, "gender": _TEXT, "age": _INT, "became_member_on": _INT, "income": _DOUBLE}),
+    "member_profile": pa.schema(
+        {"id": _TEXT, "gender": _TEXT, "age": _INT, "became_member_on": _INT, "income": _DOUBLE}
+    ),
     "transcript": pa.schema({"person": _TEXT, "event": _TEXT, "time": _INT, "value": _PAYLOAD}),
     "portfolio_lines": _LINES,
     "profile_lines": _LINES,
@@ -156,7 +158,8 @@ ODD = {
         *events("busy", "R o3 0; R o3 24; V o3 30; T 9.99 31; C o3 31; R o3 500; V o3 510; C o3 520; R o3 600") * 3,
         *events("P1", "C a-b-1.0 35; V a-b-1.0 1; R a-b-1.0 2; R silent 3; V silent 10; C silent 11; T -4.20 11"),
         *events("", "R raffle 0; V raffle 1; C raffle 2; T 0 2; V o9 719"),
-        *[("ミ", name, hour, {"offer id": id}) for id in _ODD_IDS for hour, name in enumerate(["offer received", "offer viewed"])],
+        *[("ミ", "offer received", 0, {"offer id": offer}) for offer in _ODD_IDS],
+        *[("ミ", "offer viewed", 1, {"offer id": offer}) for offer in _ODD_IDS],
         ("p1", "offer viewed", 400, {"offer id": "o4", "offer_id": "o8"}),
         ("p1", "offer completed", 401, {"offer id": "o4", "reward": 4.5}),
         ("p2", "offer received", 402, {"offer_id": "o8"}),

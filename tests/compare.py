@@ -26,6 +26,11 @@ def stated_result(query: str, folder: str) -> pa.Table:
     return run_sql(sql_of(query), folder)
 
 
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples."""
+    return sorted(map(tuple, table.collect()))
+
+
 def _plain(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
 

@@ -11,7 +11,7 @@ from offerlens.operators import attribution, funnels
 from offerlens.operators.skew import CHUNK_ROWS
 from offerlens.schemas import OFFER_EVENTS
 from tests.campaigns import PORTFOLIO, event_frame, events, frame
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, rows_of
 
 FLAGS = ["viewed_binary", "viewed_on_time", "completed_binary", "completed_on_time", "completed_after_viewing"]
 
@@ -29,7 +29,7 @@ random_logs = st.lists(
 
 def summary(offers):
     columns = ["person", "id_unique", *attribution.TIMES, "offer_end_time", F.concat(*FLAGS)]
-    return sorted(tuple(row) for row in offers.select(columns).collect())
+    return rows_of(offers.select(columns))
 
 
 def attributed(spark, log):
@@ -83,7 +83,7 @@ def test_a_busy_id_collapses_into_few_runs_and_expands_without_loss(spark):
     sends = 2 * CHUNK_ROWS + 5
     log = events("shared", "R o1 0") * sends + events("shared", "V o1 3") * CHUNK_ROWS + events("shared", "V o1 200")
     runs = attribution.pair_events(event_frame(spark, log)).select("ordinal", "copies", "offer_viewed_time")
-    assert sorted(map(tuple, runs.collect())) == [
+    assert rows_of(runs) == [
         (0, CHUNK_ROWS, 3),
         (CHUNK_ROWS, 1, 200),
         (CHUNK_ROWS + 1, CHUNK_ROWS + 4, 0),
@@ -92,7 +92,7 @@ def test_a_busy_id_collapses_into_few_runs_and_expands_without_loss(spark):
 
 
 def test_counts_beyond_32_bits_are_aggregated_without_being_expanded(spark):
-    tallies = [("shared", "o0", 0, 1.0, 9 * 10**9), ("shared", "o0", 1, 2.0, 5 * 10**9), ("shared", "o0", 2, 3.0, 6 * 10**9)]
+    tallies = [("shared", "o0", stage, stage + 1.0, billions * 10**9) for stage, billions in enumerate([9, 5, 6])]
     pairings = attribution.pair_by_ordinal(spark.createDataFrame(tallies, list(attribution.TALLIES)))
     funnel = funnels.offer_funnel(attribution.apply_terms(pairings, frame(spark, "portfolio", PORTFOLIO)))
     assert tuple(funnel.first()) == ("bogo", 9 * 10**9, 5 * 10**9, 6 * 10**9, 5 * 10**9, 5e10, 1e10)

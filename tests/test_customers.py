@@ -12,13 +12,14 @@ from offerlens.operators.customers import customers_without_offers
 from offerlens.operators.missing import Imputer, handle_missing
 from offerlens.schemas import CUSTOMERS
 from tests.campaigns import NAN, frame
+from tests.compare import rows_of
 
 
 def test_features_of_the_golden_campaign(golden):
     assert golden.customers.dtypes == list(CUSTOMERS.items())
     counts = ["offers_received", "offers_viewed", "offers_completed"]
     money = ["total_rewarded", "total_amount", "transactions_num", "avg_order_size"]
-    assert sorted(map(tuple, golden.customers.select("person", *counts, *money, "offers_rr", "offers_cvr").collect())) == [
+    assert rows_of(golden.customers.select("person", *counts, *money, "offers_rr", "offers_cvr")) == [
         ("p1", 2, 2, 1, 10, 12.5, 1, 12.5, 100, 50),
         ("p2", 2, 1, 0, 0, 13.25, 2, 6.62, 50, 0),
         ("p3", 2, 1, 0, 0, 10, 1, 10, 50, 0),
@@ -53,13 +54,13 @@ def test_join_numbers_that_spell_no_date_become_null(spark):
 def test_imputation_takes_exact_medians_and_the_smallest_of_tied_genders(golden):
     assert Imputer.fit(golden.customers) == Imputer(age=55.5, income=65000, gender="F")
     filled = handle_missing(golden.customers).where("person IN ('p2', 'p8')").select("gender", "age", "income")
-    assert sorted(map(tuple, filled.collect())) == [("F", 55.5, 65000), ("M", 40, 50000)]
+    assert rows_of(filled) == [("F", 55.5, 65000), ("M", 40, 50000)]
 
 
 def test_a_column_without_known_values_stays_null(spark):
     profiles = clean_profiles(frame(spark, "member_profile", [("a", None, 118, 0, NAN), ("b", None, None, 0, 5.0)]))
     filled = handle_missing(profiles).select("gender", "age", "income")
-    assert list(map(tuple, filled.collect())) == [(None, None, 5.0)] * 2
+    assert rows_of(filled) == [(None, None, 5.0)] * 2
 
 
 def test_dropping_keeps_complete_members_only(golden):

@@ -8,7 +8,7 @@ from offerlens.operators.incremental import OfferStore, revised_runs
 from offerlens.plans import updates
 from offerlens.sources.tables import read_input
 from tests.campaigns import event_frame, events
-from tests.compare import assert_same_table, stated_result
+from tests.compare import assert_same_table, rows_of, stated_result
 from tests.test_attribution import paired_by_hand, random_logs
 
 
@@ -49,7 +49,7 @@ def test_a_merge_stopped_halfway_leaves_the_old_table_and_can_be_finished(spark,
 def revisions(spark, earlier, arrived):
     tallies = [attribution.tally_offer_events(event_frame(spark, log)) for log in (earlier, arrived)]
     instances = attribution.single_instances(revised_runs(*tallies))
-    return sorted(map(tuple, instances.select("person", "id_unique", *attribution.TIMES).collect()))
+    return rows_of(instances.select("person", "id_unique", *attribution.TIMES))
 
 
 def test_one_late_event_of_a_busy_id_revises_few_instances(spark):

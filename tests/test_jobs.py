@@ -95,6 +95,8 @@ def test_segmenting_with_other_choices(spark, golden_folder, tmp_path):
 def test_looking_up_a_history_and_saving_a_query(spark, golden_folder, tmp_path):
     run("history", golden_folder, "p4", "--offer", "o9", "--output", tmp_path)
     assert pd.read_parquet(tmp_path / "history").position.tolist() == [5, 6, 8]
+    run("history", golden_folder, "p5", "--instances", "--output", tmp_path)
+    assert pd.read_parquet(tmp_path / "history").id_unique.tolist() == ["o6-0.0", "o6-1.0"]
     run("query", "repeat_sends", golden_folder, "--output", tmp_path)
     assert pd.read_parquet(tmp_path / "repeat_sends").values.tolist() == [[12, 10, 2, 0]]
 

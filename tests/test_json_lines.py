@@ -7,6 +7,7 @@ import pytest
 from offerlens.sources import json_lines
 from offerlens.sources.json_lines import PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED
 from tests.campaigns import frame, lines
+from tests.compare import rows_of
 
 EVENT = {"person": "p", "event": "transaction", "time": 7}
 OFFER = {"id": "o", "offer_type": "bogo", "difficulty": 5, "reward": 5, "duration": 7, "channels": ["web"]}
@@ -36,18 +37,24 @@ EVENT_VERDICTS = {
         GOOD.replace("7", "07"),
         *["null", "17", "[]", '"text"', json.dumps(GOOD), "upload interrupted", "{"],
     ],
-    "missing_field": [{}, EVENT | {"time": None}, {"Person": "p", "event": "e", "time": 1}, {"person": 5, "event": "e"}],
+    "missing_field": [
+        {},
+        EVENT | {"time": None},
+        {"Person": "p", "event": "transaction", "time": 7},
+        {"person": 5, "event": "transaction"},
+    ],
     "wrong_type": [
         *[EVENT | {"time": time} for time in ("7", 7.0, 7.5, True, 2**31, 10**30, [7])],
         *[EVENT | {"person": person} for person in (5, True, {}, ["p"])],
         *[EVENT | {"value": value} for value in ("n/a", "{}", 3, [], False)],
-        *[EVENT | {"value": value} for value in ({"amount": "3.5"}, {"reward": True}, {"offer id": 5}, {"offer_id": []})],
+        *[EVENT | {"value": value} for value in ({"amount": "3.5"}, {"reward": True})],
+        *[EVENT | {"value": value} for value in ({"offer id": 5}, {"offer_id": []})],
     ],
 }
 OFFER_VERDICTS = {
     "accepted": [OFFER, OFFER | {"duration": 1.5, "channels": []}, OFFER | {"value": "ignored"}],
     "missing_field": [OFFER | {"channels": None}, OFFER | {"duration": None}],
-    "wrong_type": [OFFER | {"channels": channels} for channels in ("web", ["web", 1], ["web", None], [None], [["web"]], {})],
+    "wrong_type": [OFFER | {"channels": bad} for bad in ("web", ["web", 1], ["web", None], [None], [["web"]], {})],
 }
 
 
@@ -71,7 +78,7 @@ def test_values_arrive_unchanged(spark):
 
 def test_the_last_accepted_line_replaces_the_whole_record(spark):
     parsed = parse(spark, PROFILE_FEED, [{"id": "a", "age": 30}, {"id": "a", "gender": "F"}, {"id": "a", "age": "?"}])
-    assert list(map(tuple, json_lines.current_records(parsed, PROFILE_FEED).collect())) == [("a", "F", None, None, None, 3)]
+    assert rows_of(json_lines.current_records(parsed, PROFILE_FEED)) == [("a", "F", None, None, None, 3)]
 
 
 def test_landing_a_feed_again_adds_no_second_copy(spark, tmp_path):

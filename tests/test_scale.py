@@ -46,14 +46,17 @@ def lopsided_events(cluster):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()]
+    # Hashing whole rows keeps the optimizer from skipping the work behind unused columns.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash("*")))
+    sizes = [task.size for task in tasks.collect()]
     assert sum(sizes) == 600_000
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("name", RELATIONAL_QUERIES)
 def test_relational_queries_need_no_python_and_no_product_of_tables(cluster, small_folder, name):
-    assert not re.findall(r"Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(QUERIES[name](cluster, small_folder)))
+    plan = plan_of(QUERIES[name](cluster, small_folder))
+    assert not re.findall(r"Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(("name", "shuffles"), [("offer_funnel", 3), ("attribute_offers", 3), ("customer_spend", 1)])
@@ -63,7 +66,9 @@ def test_the_log_is_read_once_and_shuffled_sparingly(spark, small_folder, name,
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
-@pytest.mark.parametrize(("name", "scans"), [("describe_customers", 2), ("customer_histograms", 1), ("response_latency", 1)])
+@pytest.mark.parametrize(
+    ("name", "scans"), [("describe_customers", 2), ("customer_histograms", 1), ("response_latency", 1)]
+)
 def test_two_level_statistics_compute_their_input_once(cluster, small_folder, name, scans):
     result = QUERIES[name](cluster, small_folder)
     result.collect()
@@ -96,6 +101,8 @@ def test_no_task_returns_all_rows_of_the_dominant_key(cluster, lopsided_events,
 
 def test_the_route_for_dominant_keys_gives_the_same_rows(spark, odd_folder):
     campaign, busy = Campaign.load(spark, odd_folder), ["shared", "busy", "p3", "ミ", "nobody"]
-    assert_same_table(timelines.customer_timelines(campaign.events, busy), stated_result("customer_timelines", odd_folder))
+    numbered = timelines.customer_timelines(campaign.events, busy)
+    assert_same_table(numbered, stated_result("customer_timelines", odd_folder))
     for dimension, key, dominant in [(campaign.profiles, "person", busy), (campaign.portfolio, "id", ["o0"])]:
-        assert_same_table(skew.look_up(campaign.events, dimension, key, dominant), campaign.events.join(dimension, key, "left"))
+        joined = skew.look_up(campaign.events, dimension, key, dominant)
+        assert_same_table(joined, campaign.events.join(dimension, key, "left"))

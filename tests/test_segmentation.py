@@ -52,10 +52,10 @@ def test_components_match_a_singular_value_decomposition(spark, folder, componen
     np.testing.assert_allclose(variance.explained_ratio, shares, atol=1e-9)
     np.testing.assert_allclose(variance.cumulative_ratio, shares.cumsum(), atol=1e-8)
     assert variance.kept.tolist() == [place < len(loadings) for place in range(len(shares))]
-    weights = features.pca_loadings(spark, folder).toPandas().pivot(index="component", columns="feature", values="weight")
-    np.testing.assert_allclose(weights, loadings, atol=1e-8)
-    placed = features.pca_project(spark, folder).toPandas().pivot(index="person", columns="component", values="score")
-    np.testing.assert_allclose(placed, scores, atol=1e-8)
+    weights = features.pca_loadings(spark, folder).toPandas()
+    np.testing.assert_allclose(weights.pivot(index="component", columns="feature").weight, loadings, atol=1e-8)
+    placed = features.pca_project(spark, folder).toPandas()
+    np.testing.assert_allclose(placed.pivot(index="person", columns="component").score, scores, atol=1e-8)
 
 
 def test_the_feature_matrix_has_the_encoded_values(spark, folder):
@@ -95,9 +95,11 @@ def test_centres_map_back_to_original_units(spark, folder, components, audiences
 
 def test_newcomers_are_placed_with_the_stored_members_statistics(spark, folder, components, audiences):
     _, loadings, points = components
-    encoded, members = plain_numpy.matrix("encode_features", folder), stated_result("customer_features", folder).to_pandas()
-    new = stated_result("prepare_campaign_tables", folder).to_pandas().set_index("person").drop(points.index, errors="ignore")
-    new = new.fillna({"age": members.age.median(), "income": members.income.median(), "gender": members.gender.mode()[0]})
+    encoded = plain_numpy.matrix("encode_features", folder)
+    members = stated_result("customer_features", folder).to_pandas()
+    stand_ins = {"age": members.age.median(), "income": members.income.median(), "gender": members.gender.mode()[0]}
+    delivered = stated_result("prepare_campaign_tables", folder).to_pandas().set_index("person")
+    new = delivered.drop(points.index, errors="ignore").fillna(stand_ins)
     new = pd.get_dummies(new, dtype=float).reindex(columns=encoded.columns, fill_value=0)
     placed = (new - encoded.mean()) / encoded.std(ddof=0).replace(0, np.inf) @ loadings.T
     distances = plain_numpy.distances(placed, plain_numpy.means(points, plain_numpy.lloyd(points, audiences)))
@@ -109,7 +111,8 @@ def test_newcomers_are_placed_with_the_stored_members_statistics(spark, folder,
 
 def test_inertia_and_silhouette_of_the_audiences(spark, folder, points, audiences):
     inertia = segments.segment_inertia(spark, folder).toPandas().sort_values("segments")
-    np.testing.assert_allclose(inertia.inertia, points.groupby(audiences).var(ddof=0).sum(axis=1) * inertia.customers.values)
+    variances = points.groupby(audiences).var(ddof=0).sum(axis=1)
+    np.testing.assert_allclose(inertia.inertia, variances * inertia.customers.values)
     np.testing.assert_allclose(inertia.total_inertia, plain_numpy.inertia(points, audiences))
 
     scores = pd.Series(plain_numpy.silhouettes(points, audiences), points.index)

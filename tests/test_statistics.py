@@ -11,20 +11,22 @@ from offerlens.operators.quantiles import long_form, quantile, rank_values, valu
 from offerlens.queries import reports as queries
 from offerlens.schemas import OFFER_EVENTS
 from offerlens.segmentation import audiences, reports
-from tests.compare import run_sql, stated_result
+from tests.compare import rows_of, run_sql, stated_result
 
 SHARES = [0, 0.25, 0.5, 0.9, 1]
 numbers = st.one_of(st.floats(-1e9, 1e9), st.integers(-3, 3).map(float), st.floats(1000, 1001))
 
 
 def column(spark, values):
-    return spark.createDataFrame([(0, None if value is None else float(value)) for value in values], "segments int, x double")
+    rows = [(0, None if value is None else float(value)) for value in values]
+    return spark.createDataFrame(rows, "segments int, x double")
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(groups=st.lists(st.lists(numbers, min_size=1, max_size=60), min_size=4, max_size=8))
 def test_quantiles_agree_with_numpy(spark, groups):
-    rows = spark.createDataFrame([(key, value) for key, group in enumerate(groups) for value in group], "key int, value double")
+    pairs = [(key, value) for key, group in enumerate(groups) for value in group]
+    rows = spark.createDataFrame(pairs, "key int, value double")
     found = rank_values(value_counts(rows, ["key"]), ["key"]).groupBy("key").agg(*map(quantile, SHARES))
     expected = [np.quantile(group, SHARES) for group in groups]
     np.testing.assert_allclose([row[1:] for row in sorted(found.collect())], expected, atol=1e-6)
@@ -47,7 +49,8 @@ def test_histograms_agree_with_numpy(spark, values):
 
 
 def test_correlation_is_pairwise_and_null_for_a_constant(spark):
-    table = column(spark, [1, 2, 4, 9]).selectExpr("x", "if(x < 9, -x, NULL) AS y", "0.1D AS same", "double(NULL) AS none")
+    others = ["if(x < 9, -x, NULL) AS y", "0.1D AS same", "double(NULL) AS none"]
+    table = column(spark, [1, 2, 4, 9]).selectExpr("x", *others)
     matrix = {(row.x, row.y): (row.n, row.r) for row in profiling.correlations(table, table.columns).collect()}
     assert len(matrix) == 16
     assert matrix["x", "y"] == matrix["y", "x"] == (3, pytest.approx(-1))
@@ -61,12 +64,12 @@ def test_box_statistics_set_the_outlier_apart(spark):
 
 def test_segment_percentages_take_ties_to_even(spark):
     sizes = reports.segment_sizes(spark.createDataFrame([("a",)] + [("b",)] * 7, ["label"]), by="label")
-    assert sorted(map(tuple, sizes.collect())) == [("a", 1, 12, "1 (12%)", 1), ("b", 7, 88, "7 (88%)", 2)]
+    assert rows_of(sizes) == [("a", 1, 12, "1 (12%)", 1), ("b", 7, 88, "7 (88%)", 2)]
 
 
 def test_labels_follow_the_mean_rates_also_beyond_ten_segments(spark):
     rates = [(0, 9.99, 0.0), (1, 10.0, 0.0), (2, 0.0, 30.0), (2, 20.0, 0.0), (10, 10.1, 10.3), (10, 10.2, 10.0)]
-    labelled = audiences.label_customers(spark.createDataFrame(rates, "segments int, bogo_cvr double, discount_cvr double"))
+    labelled = audiences.label_customers(spark.createDataFrame(rates, ["segments", "bogo_cvr", "discount_cvr"]))
     names = [row.segments_labeled for row in labelled.orderBy("segments").collect()]
     assert names == ["1_disinterested", "2_bogo-type", "3_discount-type", "3_discount-type", "11_mixed", "11_mixed"]
 
@@ -76,7 +79,8 @@ def test_estimated_reach_is_close_to_the_exact_count(spark, request, campaign):
     folder = request.getfixturevalue(campaign)
     log = stated_result("normalize_events", folder).to_pandas().merge(run_sql("FROM portfolio", folder).to_pandas())
     log = log[log.event.isin(OFFER_EVENTS)].assign(offer=log.id, type=log.offer_type, all="all")
-    exact = log.melt(["person", "event"], ["offer", "type", "all"], "level", "item").groupby(["level", "item", "event"]).person
+    levels = log.melt(["person", "event"], ["offer", "type", "all"], "level", "item")
+    exact = levels.groupby(["level", "item", "event"]).person
     reach = queries.approx_offer_reach(spark, folder).toPandas().set_index(["level", "item", "event"]).sort_index()
     assert reach.events.to_dict() == exact.size().to_dict()
     np.testing.assert_allclose(reach.people, exact.nunique(), rtol=0.03)

@@ -12,7 +12,7 @@ from offerlens.sources import delimited
 from offerlens.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from offerlens.sources.versioned import AppendTable, KeyedTable
 from tests.campaigns import ODD, event_frame, frame
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, rows_of
 
 COLUMNS = {"key": "string", "value": "int"}
 
@@ -25,7 +25,8 @@ def rows(spark, **values):
 
 
 def test_offers_survive_saving_whatever_their_text(spark, tmp_path):
-    log = [(text, "offer received", 0, {"offer id": offer}) for text in AWKWARD_TEXT for offer in (text, "silent", "a-b-1.0")]
+    sends = [(text, offer) for text in AWKWARD_TEXT for offer in (text, "silent", "a-b-1.0")]
+    log = [(person, "offer received", 0, {"offer id": offer}) for person, offer in sends]
     offers = attribute_offers(event_frame(spark, log), frame(spark, "portfolio", ODD["portfolio"]))
     delimited.save_offers(offers.repartition(5), str(tmp_path))
     assert_same_table(delimited.load_offers(spark, str(tmp_path)), offers, tolerance=0)
@@ -42,12 +43,24 @@ def test_customers_are_saved_with_a_header_and_replace_an_earlier_export(spark,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_tables_saved_by_pandas_can_be_loaded(spark, golden, tmp_path):
+    customers, offers = golden.customers.toPandas().astype({"offers_viewed": float}), golden.offers.toPandas()
+    customers.to_csv(tmp_path / delimited.CUSTOMER_TABLE, sep=";", index=False)
+    offers.assign(channels=offers.channels.map(list)).to_csv(tmp_path / delimited.OFFER_TABLE, sep=";", index=False)
+    assert_same_table(delimited.load_customers(spark, str(tmp_path)), golden.customers)
+    assert_same_table(delimited.load_offers(spark, str(tmp_path)), golden.offers)
+
+    customers.assign(age=55.5).to_csv(tmp_path / delimited.CUSTOMER_TABLE, sep=";", index=False)
+    with pytest.raises(PySparkException, match="age is not a whole number"):
+        delimited.load_customers(spark, str(tmp_path)).collect()
+
+
 def test_a_version_written_twice_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COLUMNS)
     assert table.latest_version() == -1 and table.batches().count() == 0
     for version in (0, 1, 1):
         table.write(rows(spark, a=version), version)
-    assert sorted(map(tuple, table.batches().collect())) == [("a", 0, 0), ("a", 1, 1)]
+    assert rows_of(table.batches()) == [("a", 0, 0), ("a", 1, 1)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
