@@ -15,7 +15,7 @@ from offerlens.queries.catalogue import QUERIES
 from offerlens.segmentation.scaling import SCALERS
 from offerlens.session import build_session
 from offerlens.sources import delimited
-from offerlens.sources.json_lines import Feed
+from offerlens.sources.json_lines import Feed, stream_lines
 from offerlens.sources.scratch import scratch_folder
 from offerlens.sources.tables import read_input, stream_input, write_table
 from offerlens.streaming.activity import OfferActivity
@@ -25,7 +25,6 @@ from offerlens.streaming.ingest import EventIngest
 from offerlens.streaming.totals import CustomerTotals
 
 _STREAM_JOBS = {
-    "ingest": lambda campaign, folder: EventIngest(campaign.portfolio.sparkSession, folder),
     "activity": lambda campaign, folder: OfferActivity(campaign.portfolio, folder),
     "attribution": lambda campaign, folder: OfferAttribution(campaign.portfolio, folder),
     "totals": lambda campaign, folder: CustomerTotals(campaign.profiles, folder),
@@ -43,7 +42,8 @@ _ARGUMENTS = {
     "job": {"choices": sorted(_STREAM_JOBS)},
     "--format": {
         "choices": ("tables", "lines", "json"),
-        "help": "typed Parquet tables (the default), Parquet tables of lines (the default of `prepare`) or JSON files",
+        "default": "tables",
+        "help": "typed Parquet tables, Parquet tables of lines, or JSON Lines files (default: %(default)s)",
     },
     "--seed": {"type": int, "default": 0},
     "--segments": {"type": int, "default": modelling.CAMPAIGN_SEGMENTS},
@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--output": {"help": "folder in which to save the whole result"},
 }
+_TEXT_FORMATS = {"choices": ("lines", "json"), "default": "lines"}
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> dict[Feed, DataFrame]:
@@ -63,7 +64,7 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> dict[Feed, DataFram
 
 
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Campaign:
-    if args.format in (None, "tables"):
+    if args.format == "tables":
         return Campaign.load(spark, args.input)
     return preparation.Delivery.land(_lines(spark, args), args.output or scratch_folder(spark, "feeds")).campaign()
 
@@ -125,10 +126,21 @@ def merge_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return updates.merge_events(Campaign.load(spark, args.input), *lines, args.output, args.delivery)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take arriving event lines into an event table and a quarantine, resuming from earlier progress."""
+    if args.format == "json":
+        source = stream_lines(spark, f"{args.input}/transcript.json")
+    else:
+        source = stream_input(spark, args.input, "transcript_lines")
+    job = EventIngest(spark, args.output)
+    job.start(source, args.every).awaitTermination()
+    return job.read()
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a streaming job, resuming from its progress in the output folder."""
+    """Keep a table current from the event log, resuming from earlier progress."""
     job = _STREAM_JOBS[args.job](Campaign.load(spark, args.input), args.output)
-    source = stream_input(spark, args.input, "transcript_lines" if args.job == "ingest" else "transcript")
+    source = stream_input(spark, args.input, "transcript")
     job.start(source, args.every).awaitTermination()
     return job.read()
 
@@ -160,6 +172,7 @@ _COMMANDS = {
     propensity: "input output --format --cutoff",
     merge_profiles: "input output delivery",
     merge_events: "input output delivery",
+    ingest: "input output --format --every",
     stream: "job input output --every",
     history: "input person --offer --instances --format --output",
     query: "name input --output",
@@ -174,7 +187,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name in arguments.split():
-            command.add_argument(name, **_ARGUMENTS[name])
+            text_only = _TEXT_FORMATS if name == "--format" and run in (prepare, ingest) else {}
+            command.add_argument(name, **_ARGUMENTS[name] | text_only)
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
     args = parser.parse_args(argv)
 

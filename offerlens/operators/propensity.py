@@ -130,7 +130,7 @@ def score_later_sends(cases: DataFrame, cutoff: float = CUTOFF_HOUR) -> Propensi
     try:
         total, hits = earlier.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(converted * copies), 0)").first()
         if 0 < hits < total:
-            # With so few predictors, reweighted least squares needs a tenth of the passes that L-BFGS does.
+            # With so few predictors, reweighted least squares needs far fewer passes than L-BFGS.
             regression = GeneralizedLinearRegression(
                 family="binomial", labelCol="converted", weightCol="copies", regParam=1e-4, tol=1e-3
             )

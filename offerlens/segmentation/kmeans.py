@@ -20,12 +20,15 @@ MAX_STEPS = 300
 RESTARTS = 50
 SUMMARY_CELLS = 2048
 
-# A fit is settled once no centre would move by more than this share of the points' typical radius.
-TOLERANCE = 1e-3
+# A fit is settled once no centre would move further than this, in the units of the scaled features.
+TOLERANCE = 0.005
 
 # A move this small is noise from the order of summation: no point has changed its centre.
 _STANDSTILL = 1e-12
 
+# A point this close to a centre coincides with it.
+_SAME_POINT = 1e-9
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -63,10 +66,8 @@ def fit_kmeans(
     if not points.groups:
         raise ValueError("There are no customers to segment")
     cells, _ = points.condense(SUMMARY_CELLS, seed)
-    starts = [_add_missed_points(points, _best_start(cells, count, seed, restarts), count) for count in counts]
-    spread = blocks.squared_norms(cells.means - np.average(cells.means, axis=0, weights=cells.sizes)) + cells.variances
-    radius = np.sqrt(np.average(spread, weights=cells.sizes))
-    return [clustering.largest_first() for clustering in settle(points, starts, tolerance * radius)]
+    fits = settle(points, [_best_start(cells, count, seed, restarts) for count in counts], tolerance)
+    return [_filled_up(points, fit, count, tolerance) for fit, count in zip(fits, counts, strict=True)]
 
 
 def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, steps: int = MAX_STEPS) -> list[Clustering]:
@@ -119,12 +120,16 @@ def _cluster_cells(cells: Cells, centres: np.ndarray) -> tuple[float, np.ndarray
     return cells.sizes @ blocks.squared_norms(cells.means - centres[places]), centres
 
 
-def _add_missed_points(points: Points, centres: np.ndarray, count: int) -> np.ndarray:
-    """Where the summary has fewer cells than segments, add the points that lie furthest from a centre."""
-    while len(centres) < count:
-        gap = blocks.distance_to("point", blocks.nearest_centre("point", centres), centres)
+def _filled_up(points: Points, fit: Clustering, count: int, tolerance: float) -> Clustering:
+    """While there are too few non-empty segments, found one on the point furthest from any centre."""
+    fit = fit.largest_first()
+    while len(fit.centres) < count:
+        gap = blocks.distance_to("point", blocks.nearest_centre("point", fit.means), fit.means)
         furthest = points.rows.select(gap.alias("gap"), "point").orderBy(F.desc("gap"), "point").first()
-        if furthest.gap <= 1e-9:
+        if furthest.gap <= _SAME_POINT:
+            break
+        grown = settle(points, [np.vstack([fit.means, furthest.point])], tolerance)[0].largest_first()
+        if len(grown.centres) <= len(fit.centres):
             break
-        centres = settle(points, [np.vstack([centres, furthest.point])])[0].means
-    return centres
+        fit = grown
+    return fit

@@ -24,7 +24,7 @@ SWEEP_SEED = 120
 SWEEP_RESTARTS = 20
 
 # A sweep only compares costs, which settle long before the centres do.
-_SWEEP_TOLERANCE = 1e-2
+_SWEEP_TOLERANCE = 0.05
 
 # The cells that stand in for the segments in a silhouette: so many in all, but at least so many each.
 _SILHOUETTE_CELLS, _SILHOUETTE_CELLS_EACH = 1024, 128
@@ -94,7 +94,8 @@ def elbow_sweep(
     """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points."""
     spark = placed.sparkSession
     with Points.cached(placed.select("person", "point")) as points:
-        distinct = points.rows.select("point").distinct().limit(max(counts) + 1).count()
+        # The sketch lists its first few hundred values one by one, so it is exact where that matters here.
+        (distinct,) = points.rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("point")))).first()
         counts = [count for count in counts if count < distinct]
 
         def summary(count: int, fit: Clustering) -> tuple:

@@ -60,8 +60,8 @@ def segment_rates(segmented: DataFrame, by: str = "segments", metrics: Sequence[
 
 def segment_composition(segmented: DataFrame, by: str = "segments") -> DataFrame:
     """The share of each gender and membership year in each segment, including shares of 0."""
-    counts = segmented.unpivot(by, ["gender", "became_member_on"], "attribute", "level")
-    counts = counts.groupBy(counts.columns).count()
+    traits = segmented.unpivot(by, ["gender", "became_member_on"], "attribute", "level")
+    counts = traits.groupBy(by, "attribute", "level").count()
     # Each level learns the list of all segments, so that it also gets a row in those that lack it.
     size = F.sum("count").over(Window.partitionBy("attribute", by))
     all_segments = F.collect_set(F.struct(by, "size")).over(Window.partitionBy("attribute"))
@@ -90,13 +90,16 @@ def segment_composition(segmented: DataFrame, by: str = "segments") -> DataFrame
 
 
 def segment_box_stats(segmented: DataFrame, by: str = "segments", metrics: Sequence[str] = BOX_METRICS) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers beyond 1.5 interquartile ranges."""
+    """Exact quartiles, whiskers and the number of outliers beyond 1.5 interquartile ranges.
+
+    A metric that has no value in a segment keeps its row, with nulls.
+    """
     keys = [by, "metric"]
     counts = value_counts(long_form(segmented, metrics, "metric", [by]), keys)
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     boxes = rank_values(counts, keys).groupBy(keys).agg(*[quantile(at).alias(name) for name, at in quartiles.items()])
     inside = "value BETWEEN q1 - 1.5D * (q3 - q1) - 1e-9 AND q3 + 1.5D * (q3 - q1) + 1e-9"
-    return (
+    found = (
         counts.join(boxes, keys)
         .groupBy(*keys, *quartiles)
         .agg(
@@ -105,6 +108,15 @@ def segment_box_stats(segmented: DataFrame, by: str = "segments", metrics: Seque
             F.expr(f"sum(if({inside}, 0, copies)) AS outliers"),
         )
     )
+    by_metric = F.map_from_entries(F.collect_list(F.struct("metric", F.struct(*found.columns[len(keys) :]))))
+    return (
+        found.groupBy(by)
+        .agg(by_metric.alias("boxes"))
+        .withColumn("metric", F.explode(F.lit(list(metrics))))
+        .withColumn("box", F.try_element_at("boxes", "metric"))
+        .select(*keys, "box.*")
+        .fillna({"outliers": 0})
+    )
 
 
 def segment_economics(segmented: DataFrame, by: str = "segments") -> DataFrame:

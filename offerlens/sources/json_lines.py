@@ -111,6 +111,15 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
     return lines.join(splits, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
+def stream_lines(spark: SparkSession, directory: str) -> DataFrame:
+    """The lines of text files as they arrive in a directory.
+
+    The stream itself takes each file once, so the lines need no id and get a null one.
+    """
+    text = spark.readStream.text(directory)
+    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Judge every line of a feed, in a batch or a stream, without a shuffle.
 

@@ -45,16 +45,21 @@ def lloyd(points, labels) -> np.ndarray:
     return labels
 
 
-def best_inertia(points, count: int, runs: int) -> float:
-    """The lowest inertia of several k-means++ runs."""
+def best_labels(points, count: int, runs: int) -> np.ndarray:
+    """The labels of the best of several k-means++ runs."""
     points, random, results = np.asarray(points), np.random.default_rng(0), []
     for _ in range(runs):
         centres = [random.choice(points)]
         while len(centres) < count:
             gaps = distances(points, centres).min(axis=1) ** 2
             centres.append(random.choice(points, p=gaps / gaps.sum()))
-        results.append(inertia(points, lloyd(points, distances(points, centres).argmin(axis=1))))
-    return min(results)
+        results.append(lloyd(points, distances(points, centres).argmin(axis=1)))
+    return min(results, key=lambda labels: inertia(points, labels))
+
+
+def best_inertia(points, count: int, runs: int) -> float:
+    """The lowest inertia of several k-means++ runs."""
+    return inertia(points, best_labels(points, count, runs))
 
 
 def silhouettes(points, labels) -> np.ndarray:

@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from offerlens import Campaign
 from offerlens.cli import main
+from offerlens.operators.incremental import MemberStore, OfferStore
 from offerlens.plans.refinement import REDUCED_FEATURES
 from offerlens.queries import jobs, segments
 from offerlens.sources import delimited
+from offerlens.streaming.ingest import EventIngest
 from tests import campaigns, plain_numpy
 from tests.compare import assert_same_table, stated_result
 
@@ -101,6 +104,31 @@ def test_looking_up_a_history_and_saving_a_query(spark, golden_folder, tmp_path)
     assert pd.read_parquet(tmp_path / "repeat_sends").values.tolist() == [[12, 10, 2, 0]]
 
 
+def test_merging_and_streaming_from_the_command_line(spark, odd_folder, tmp_path):
+    run("merge-profiles", odd_folder, tmp_path, "monday")
+    assert_same_table(MemberStore(spark, str(tmp_path)).changes(), stated_result("upsert_profiles", odd_folder))
+    portfolio = Campaign.load(spark, odd_folder).portfolio
+    run("merge-events", odd_folder, tmp_path, "monday")
+    assert_same_table(OfferStore(spark, str(tmp_path)).read(portfolio), stated_result("merge_late_events", odd_folder))
+    run("stream", "attribution", odd_folder, tmp_path / "live")
+    live = OfferStore(spark, str(tmp_path / "live")).read(portfolio)
+    assert_same_table(live, stated_result("attribute_offers", odd_folder))
+
+
+def test_json_files_are_ingested_once_as_they_arrive(spark, golden, json_folder, tmp_path):
+    inbox, lines = tmp_path / "transcript.json", (json_folder / "transcript.json").read_text().splitlines()
+    inbox.mkdir()
+    for day, part in enumerate([lines[:25], lines[25:]]):
+        (inbox / f"day{day}.json").write_text("\n".join(part))
+        run("ingest", tmp_path, tmp_path / "job", "--format", "json")
+    assert_same_table(EventIngest(spark, str(tmp_path / "job")).events().drop("line_id"), golden.events)
+
+
+def test_the_sweep_leaves_out_counts_that_the_customers_cannot_fill(spark, golden_folder, tmp_path):
+    run("sweep", golden_folder, tmp_path, "--scaler", "minmax")
+    assert sorted(pd.read_parquet(tmp_path / "elbow_sweep").k) == [2, 3, 5]
+
+
 @pytest.mark.parametrize("campaign", ["odd_folder", "small_folder"])
 def test_both_modelling_jobs_find_the_best_three_segments(spark, request, campaign):
     folder = request.getfixturevalue(campaign)
@@ -139,4 +167,6 @@ def test_every_variant_is_clustered_well_in_its_own_space(spark, small_folder):
         sizes = rows.sort_values("segments").customers
         assert sizes.sum() == len(points) and sizes.is_monotonic_decreasing
         assert set(rows.dimensions) == {points.shape[1]}
-        assert rows.inertia.iloc[0] == pytest.approx(plain_numpy.best_inertia(points, 3, runs=20), rel=0.02)
+        best = plain_numpy.best_labels(points, 3, runs=20)
+        assert rows.inertia.iloc[0] == pytest.approx(plain_numpy.inertia(points, best), rel=0.02)
+        assert rows.silhouette.iloc[0] == pytest.approx(plain_numpy.silhouettes(points, best).mean(), abs=0.01)

@@ -58,8 +58,9 @@ def test_correlation_is_pairwise_and_null_for_a_constant(spark):
 
 
 def test_box_statistics_set_the_outlier_apart(spark):
-    box = reports.segment_box_stats(column(spark, [1, 2, 3, 4, 100]), metrics=["x"]).first()
-    assert tuple(box) == (0, "x", 2, 3, 4, 1, 4, 1)
+    table = column(spark, [1, 2, 3, 4, 100]).selectExpr("*", "double(NULL) AS withheld")
+    boxes = reports.segment_box_stats(table, metrics=["x", "withheld"])
+    assert rows_of(boxes) == [(0, "withheld", *[None] * 5, 0), (0, "x", 2, 3, 4, 1, 4, 1)]
 
 
 def test_segment_percentages_take_ties_to_even(spark):
