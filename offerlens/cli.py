@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators.missing import MISSING_VALUE_MODES, handle_missing
@@ -129,7 +130,7 @@ def merge_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take arriving event lines into an event table and a quarantine, resuming from earlier progress."""
     if args.format == "json":
-        source = stream_lines(spark, f"{args.input}/transcript.json")
+        source = stream_lines(spark, args.input, "transcript.json")
     else:
         source = stream_input(spark, args.input, "transcript_lines")
     job = EventIngest(spark, args.output)
@@ -194,4 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
-    args.run(build_session(), args).show(args.show, truncate=40)
+    try:
+        args.run(build_session(), args).show(args.show, truncate=40)
+    except (ValueError, AnalysisException) as problem:
+        parser.exit(1, f"offerlens: {problem}\n")

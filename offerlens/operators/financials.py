@@ -47,6 +47,7 @@ def daily_campaign_ledger(events: DataFrame) -> DataFrame:
         money_sum("amount").alias("revenue"),
         money_sum("rewarded").alias("reward_recorded"),
     )
+    # One row per day is left by now, so the running totals fit in one task.
     to_date = Window.orderBy("day")
     return days.withColumns(
         {

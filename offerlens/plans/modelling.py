@@ -37,6 +37,10 @@ class Settings:
     seed: int = 0
     restarts: int = RESTARTS
 
+    def __post_init__(self):
+        if self.segments < 1 or self.restarts < 1:
+            raise ValueError("segments and restarts must be at least 1")
+
 
 def segment(customers: DataFrame, settings: Settings | None = None, report_folder: str | None = None) -> Segmentation:
     """Segment customers on all their columns but `person`, and write a report if a folder is given.

@@ -61,8 +61,6 @@ def fit_kmeans(
 
     A clustering has fewer segments than asked for only if there are fewer distinct points.
     """
-    if min(counts, default=1) < 1 or restarts < 1:
-        raise ValueError("Segment counts and restarts must be at least 1")
     if not points.groups:
         raise ValueError("There are no customers to segment")
     cells, _ = points.condense(SUMMARY_CELLS, seed)

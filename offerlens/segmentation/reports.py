@@ -35,6 +35,7 @@ _Z_95 = 1.96
 def segment_sizes(segmented: DataFrame, by: str = "segments") -> DataFrame:
     """Each segment's size and whole percentage, with a caption and its position from the smallest."""
     sizes = segmented.groupBy(by).agg(F.count("*").alias("customers"))
+    # The windows see one row per segment.
     return sizes.withColumn("percent", F.expr("int(rint(customers / sum(customers) OVER () * 100))")).withColumns(
         {
             "caption": F.format_string("%d (%d%%)", "customers", "percent"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
+from offerlens.sources.paths import MARK_FINISHED, is_unfinished
 
 CUSTOMER_TABLE = "customer_level.csv"
 OFFER_TABLE = "offer_level.csv"
@@ -33,11 +34,13 @@ _NULL_MARKER = "\uffffnull\uffff"
 
 
 def _save(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite")
+    rows.write.options(**_FORMAT, **MARK_FINISHED, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
 def _load(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read strictly, except that whole numbers may be spelt like 3.0, as data frame tools write them."""
+    if is_unfinished(spark, path):
+        raise ValueError(f"{path} was not saved completely; run the job that writes it again")
     whole = {name: kind for name, kind in columns.items() if kind in ("int", "bigint")}
     strict = {"multiLine": True, "nullValue": _NULL_MARKER, "enforceSchema": False, "mode": "FAILFAST"}
     reader = spark.read.schema(schemas.ddl({**columns, **dict.fromkeys(whole, "double")})).options(**_FORMAT, **strict)

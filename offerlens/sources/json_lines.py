@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlens.sources.paths import stream_path
 from offerlens.sources.tables import latest_per_key, write_table
 
 # For each declared type, a test that the VARIANT {json} is of it, given that it casts to {value}.
@@ -111,12 +112,12 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = True) -> DataFram
     return lines.join(splits, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
-def stream_lines(spark: SparkSession, directory: str) -> DataFrame:
-    """The lines of text files as they arrive in a directory.
+def stream_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The lines of text files as they arrive in `<folder>/<name>`.
 
     The stream itself takes each file once, so the lines need no id and get a null one.
     """
-    text = spark.readStream.text(directory)
+    text = spark.readStream.text(stream_path(folder, name))
     return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
 
 

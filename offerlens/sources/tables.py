@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.session import concurrently
+from offerlens.sources.paths import stream_path
 
 INPUTS = {
     "portfolio": schemas.PORTFOLIO,
@@ -30,8 +31,7 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(schemas.ddl(INPUTS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a directory; a pattern matches a directory and a single file alike.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(stream_path(folder, f"{name}.parquet"))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

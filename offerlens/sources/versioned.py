@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.schemas import ddl
+from offerlens.sources.paths import FINISHED, MARK_FINISHED, matching_paths
 from offerlens.sources.tables import latest_per_key, small_table
 
 
@@ -36,13 +37,11 @@ class AppendTable:
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias("version"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{kind}-{version:08d}-{uuid.uuid4().hex}")
+        stamped.write.options(**MARK_FINISHED).parquet(f"{self.folder}/{kind}-{version:08d}-{uuid.uuid4().hex}")
 
     def _finished(self, kind: str) -> dict[int, str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}-*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        folders = sorted(marker.getPath().getParent().toString() for marker in found)
+        markers = matching_paths(self.spark, f"{self.folder}/{kind}-*/{FINISHED}")
+        folders = [marker.removesuffix(f"/{FINISHED}") for marker in markers]
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -95,6 +95,13 @@ def test_segmenting_with_other_choices(spark, golden_folder, tmp_path):
     np.testing.assert_allclose(centroids.loc["income"], expected, atol=0.005)
 
 
+def test_bad_arguments_are_refused_with_a_plain_message(spark, golden_folder, tmp_path, capsys):
+    for arguments, message in [((golden_folder, "--segments", 0), "at least 1"), ((tmp_path,), "does not exist")]:
+        with pytest.raises(SystemExit, match="1"):
+            run("segment", *arguments, tmp_path)
+        assert message in capsys.readouterr().err
+
+
 def test_looking_up_a_history_and_saving_a_query(spark, golden_folder, tmp_path):
     run("history", golden_folder, "p4", "--offer", "o9", "--output", tmp_path)
     assert pd.read_parquet(tmp_path / "history").position.tolist() == [5, 6, 8]

@@ -43,6 +43,12 @@ def test_customers_are_saved_with_a_header_and_replace_an_earlier_export(spark,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_that_was_cut_short_is_refused(spark, tmp_path):
+    (tmp_path / delimited.OFFER_TABLE / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not saved completely"):
+        delimited.load_offers(spark, str(tmp_path))
+
+
 def test_tables_saved_by_pandas_can_be_loaded(spark, golden, tmp_path):
     customers, offers = golden.customers.toPandas().astype({"offers_viewed": float}), golden.offers.toPandas()
     customers.to_csv(tmp_path / delimited.CUSTOMER_TABLE, sep=";", index=False)
