@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 from offerlens.functions.events import expiry, is_event, is_offer_event, offer_clock, so_far
 from offerlens.functions.numbers import indicator, or_zero
-from offerlens.operators.skew import expand_copies
+from offerlens.operators.skew import expand_copies, with_terms
 
 PAIR = ["person", "id"]
 TIMES = ("offer_received_time", "offer_viewed_time", "offer_completed_time")
@@ -92,7 +92,8 @@ def apply_terms(pairings: DataFrame, portfolio: DataFrame) -> DataFrame:
     """
     viewed, completed, end = F.col(TIMES[1]), F.col(TIMES[2]), expiry(TIMES[0])
     was_viewed, was_completed = viewed > 0, completed > 0
-    return pairings.join(portfolio.select(*schemas.PORTFOLIO), "id", "left").withColumns(
+    terms = [name for name in schemas.PORTFOLIO if name != "id"]
+    return with_terms(pairings, portfolio, *terms).withColumns(
         {
             "offer_end_time": end,
             "viewed_binary": indicator(was_viewed),
@@ -155,7 +156,7 @@ def latest_receipt_attribution(events: DataFrame, portfolio: DataFrame) -> DataF
         )
     )
     viewed, completed, end = F.col("viewed_time"), F.col("completed_time"), expiry("received_time")
-    return sends.join(portfolio.select("id", "duration"), "id").select(
+    return with_terms(sends, portfolio, "duration", how="inner").select(
         *sends.columns,
         end.alias("end_time"),
         indicator(viewed < end).alias("viewed_on_time"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.events import is_event
 from offerlens.functions.numbers import indicator, nan_to_null
-from offerlens.operators.skew import look_up
+from offerlens.operators.skew import look_up, with_terms
 from offerlens.schemas import OFFER_EVENTS, OFFER_TYPES, TRANSACTION, UNKNOWN_AGE
 
 
@@ -48,8 +48,7 @@ def enrich_events(events: DataFrame, profiles: DataFrame, portfolio: DataFrame)
 
     Events of unknown people and offers are kept.
     """
-    terms = portfolio.select("id", "offer_type", "duration", "reward")
-    enriched = look_up(events, profiles, "person").join(terms, "id", "left")
+    enriched = with_terms(look_up(events, profiles, "person"), portfolio, "offer_type", "duration", "reward")
     return enriched.select(
         "person",
         "became_member_on",

@@ -127,7 +127,8 @@ def histograms(values: DataFrame, bins: int = 10) -> DataFrame:
         F.expr("min(value) - if(min(value) = max(value), 0.5D, 0) AS lo"),
         F.expr("max(value) + if(min(value) = max(value), 0.5D, 0) AS hi"),
     )
-    filled = counts.join(ranges, "feature").selectExpr(
+    # Features are column names, so there are only as many ranges as a table can have columns.
+    filled = counts.join(F.broadcast(ranges), "feature").selectExpr(
         "feature", "lo", "hi", f"int(least(floor({bins} * (value - lo) / (hi - lo)), {bins - 1})) AS bin", "copies"
     )
     empty = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS copies")

@@ -11,6 +11,7 @@ from offerlens.functions.events import funnel_event_counts, is_purchase, offer_c
 from offerlens.functions.numbers import cents, or_zero
 from offerlens.operators.attribution import single_instances
 from offerlens.operators.quantiles import rank_values, value_counts
+from offerlens.operators.skew import with_terms
 from offerlens.schemas import REWARDED_TYPES
 from offerlens.sources.scratch import materialize
 
@@ -81,7 +82,7 @@ def conversion_cases(runs: DataFrame, events: DataFrame, profiles: DataFrame, po
     sends = runs.where(F.col("offer_type").isin(*REWARDED_TYPES) & (F.col("offer_received_time") != 0))
     # With ids outside the catalogue merged, a person has a bounded number of rows per hour.
     activity = (
-        events.join(portfolio.select("id", F.col("id").alias("known_id")), "id", "left")
+        with_terms(events, portfolio, F.col("id").alias("known_id"))
         .groupBy("person", F.col("known_id").alias("id"), offer_clock().alias("hour"))
         .agg(
             *funnel_event_counts(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.events import is_event, is_purchase
 from offerlens.functions.numbers import nan_to_null, or_zero, sum_if
+from offerlens.operators.skew import with_terms
 from offerlens.operators.summaries import side_by_side, stacked_totals
 from offerlens.schemas import COMPLETED, MEMBER_PROFILE, OFFER_EVENTS, RECEIVED
 
@@ -102,10 +103,9 @@ def event_log_audit(events: DataFrame, profiles: DataFrame, portfolio: DataFrame
         "negative_amount": is_purchase() & (F.col("amount") < 0),
         "reward_mismatch": is_event(COMPLETED) & in_catalogue & ~F.equal_null("rewarded", "reward"),
     }
+    distinct = events.groupBy(events.columns).agg(F.count("*").alias("copies"))
     people = (
-        events.groupBy(events.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(portfolio.select("id", "reward"), "id", "left")
+        with_terms(distinct, portfolio, "reward")
         .groupBy("person")
         .agg(
             F.sum("copies").alias("events"),

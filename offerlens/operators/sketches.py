@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.events import is_offer_event, is_purchase
+from offerlens.operators.skew import with_terms
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB per sketch.
 _REGISTER_BITS = 14
@@ -20,8 +21,7 @@ def approx_offer_reach(events: DataFrame, portfolio: DataFrame) -> DataFrame:
     The log is sketched once per offer and event; the two wider levels merge those sketches.
     """
     per_offer = (
-        events.where(is_offer_event())
-        .join(portfolio.select("id", "offer_type"), "id")
+        with_terms(events.where(is_offer_event()), portfolio, "offer_type", how="inner")
         .groupBy("id", "offer_type", "event")
         .agg(F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("person"), _REGISTER_BITS).alias("sketch"))
     )

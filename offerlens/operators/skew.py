@@ -1,23 +1,41 @@
 """Keep one dominant key, such as the id that all signed-out users share, from overloading a task.
 
-Most operators need none of this, as they aggregate before they shuffle. These are the tools for the
-ones that return a row per event or per instance.
+Aggregates take care of themselves, as Spark combines their rows before it shuffles them. These are
+the tools for joins, and for results that have a row per event or per instance.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 4096
 
+# The largest table, by Spark's estimate from its files, that is sent whole to every executor.
+BROADCAST_BYTES = 16 * 2**20
+
 # A key is dominant if it holds more than one in so many rows, so there are fewer such keys than this.
-MAX_DOMINANT_KEYS = 1000
+MAX_DOMINANT_KEYS = 10_000
 
 _PROBE_FRACTION = 0.002
 _MIN_SIGHTINGS = 20
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the table may be broadcast. This reads its statistics and none of its rows."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+
+
+def with_terms(rows: DataFrame, portfolio: DataFrame, *terms: Column | str, how: str = "left") -> DataFrame:
+    """Add the given catalogue columns to rows that have an offer `id`; an inner join drops unknown offers.
+
+    A few offers get most sends, so the catalogue is broadcast whenever its size allows, whatever the
+    session's own threshold. A larger one is joined by a shuffle, whose skew adaptive execution splits.
+    """
+    catalogue = portfolio.select("id", *terms)
+    return rows.join(F.broadcast(catalogue) if is_small(portfolio) else catalogue, "id", how)
+
+
 def dominant_keys(rows: DataFrame, key: str) -> list:
     """The values of `key` that hold a large share of the rows, estimated from a probe of that column.
 
@@ -29,12 +47,15 @@ def dominant_keys(rows: DataFrame, key: str) -> list:
     return [value for value, count in largest[1:] if count > max(largest[0][1] / MAX_DOMINANT_KEYS, _MIN_SIGHTINGS)]
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, dominant: Sequence | None = None) -> DataFrame:
+def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join facts to a dimension of any size that has at most one row per key.
 
-    Facts of the dominant keys are not shuffled: their few dimension rows, one per key, come to them.
+    A small dimension is broadcast. Of a large one, only the rows of the dominant keys are, so that
+    the facts of those keys stay out of the shuffle.
     """
-    dominant = dominant_keys(facts, key) if dominant is None else dominant
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), key, "left")
+    dominant = dominant_keys(facts, key)
     if not dominant:
         return facts.join(dimension, key, "left")
     is_dominant = F.col(key).isin(*dominant)

@@ -34,9 +34,13 @@ class Campaign:
         campaign.pairings = materialize(self.pairings)
         return campaign
 
+    def imputer(self) -> Imputer:
+        """The stand-ins for withheld demographics, which take only the profiles to learn."""
+        return Imputer.fit(self.profiles)
+
     def modelling_input(self) -> tuple[DataFrame, Imputer]:
         """The customer table, computed and stored, and the stand-ins for its missing demographics."""
-        steps = [partial(materialize, self.customers), partial(Imputer.fit, self.profiles)]
+        steps = [partial(materialize, self.customers), self.imputer]
         stored, imputer = concurrently(self.portfolio.sparkSession, steps)
         return stored, imputer
 

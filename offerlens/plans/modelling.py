@@ -43,7 +43,7 @@ class Settings:
 
 
 def segment(customers: DataFrame, settings: Settings | None = None, report_folder: str | None = None) -> Segmentation:
-    """Segment customers on all their columns but `person`, and write a report if a folder is given.
+    """Segment customers on their numeric and text columns, and write a report if a folder is given.
 
     Pass imputed or complete rows, with any subset of the features. The table is read several times,
     so it should be a stored one (see `materialize`).

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators.missing import handle_missing
 from offerlens.plans.campaign import Campaign
 from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, Settings, assign_customers, refine_audiences, segment, sweep
 from offerlens.plans.preparation import Delivery, delivered_lines
@@ -94,7 +93,8 @@ def segment_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_composition(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each gender and membership year within each audience."""
-    return reports.segment_composition(with_audiences(handle_missing(Campaign.load(spark, folder).customers)))
+    campaign = Campaign.load(spark, folder)
+    return reports.segment_composition(with_audiences(campaign.imputer().fill(campaign.customers)))
 
 
 def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:

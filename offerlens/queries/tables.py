@@ -91,7 +91,8 @@ def incomplete_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features with the median age and income and the commonest gender filled in."""
-    return missing.handle_missing(Campaign.load(spark, folder).customers, "impute")
+    campaign = Campaign.load(spark, folder)
+    return missing.handle_missing(campaign.customers, "impute", campaign.imputer())
 
 
 def drop_incomplete_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, customers: DataFrame, scaler: str = "standard", reduce: bool = True) -> "FeatureSpace":
-        """Learn the space from every column but `person`. The table is read up to three times."""
+        """Learn the space from the numeric and text columns but `person`, in up to three passes."""
         encoder = Encoder.fit(customers)
         encoded = customers.select(encoder.vector().alias("features"))
         scaling = Scaler.fit(encoded, len(encoder.names), scaler)

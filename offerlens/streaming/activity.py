@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerlens.functions.events import funnel_event_counts, is_event, is_offer_event
 from offerlens.functions.numbers import money_sum
 from offerlens.operators.cleaning import normalize_events
+from offerlens.operators.skew import with_terms
 from offerlens.schemas import COMPLETED
 from offerlens.sources.versioned import KeyedTable
 from offerlens.streaming.job import StreamJob
@@ -26,8 +27,7 @@ def offer_activity(events: DataFrame, portfolio: DataFrame, hours: int = 24, eve
     """Sends, views, completions and paid rewards per catalogue offer and window, of a batch or a stream."""
     window = F.window(F.expr("timestamp_seconds(time * 3600L)"), f"{hours} hours", f"{every} hours")
     return (
-        events.where(is_offer_event())
-        .join(portfolio.select("id", "offer_type"), "id")
+        with_terms(events.where(is_offer_event()), portfolio, "offer_type", how="inner")
         .groupBy(window, "id", "offer_type")
         .agg(*funnel_event_counts(), money_sum(F.when(is_event(COMPLETED), F.col("rewarded"))).alias("reward_recorded"))
         .withColumn("window_start", F.expr("int(unix_seconds(window.start) div 3600)"))

@@ -154,19 +154,23 @@ def test_both_modelling_jobs_find_the_best_three_segments(spark, request, campai
     np.testing.assert_allclose(table.T, [*centroids.values, encoded.mean()], atol=0.00501, rtol=0)
 
 
-def test_labelled_segments_average_to_the_population(spark, small_folder):
-    labels = segments.segment_labels(spark, small_folder).toPandas()
-    customers = stated_result("customer_features", small_folder).to_pandas()
+@pytest.mark.parametrize("campaign", ["odd_folder", "small_folder"])
+def test_labelled_segments_average_to_the_population(spark, request, campaign):
+    folder = request.getfixturevalue(campaign)
+    labels = segments.segment_labels(spark, folder).toPandas()
+    customers = stated_result("customer_features", folder).to_pandas()
     figures = ["bogo_cvr", "discount_cvr", "avg_discount_size"]
     assert labels.customers.sum() == len(customers)
     np.testing.assert_allclose(np.average(labels[figures], axis=0, weights=labels.customers), customers[figures].mean())
 
 
-def test_every_variant_is_clustered_well_in_its_own_space(spark, small_folder):
-    runs = jobs.segmentation_variants(spark, small_folder).toPandas().groupby(["feature_set", "scaler", "pca"])
+@pytest.mark.parametrize("campaign", ["odd_folder", "small_folder"])
+def test_every_variant_is_clustered_well_in_its_own_space(spark, request, campaign):
+    folder = request.getfixturevalue(campaign)
+    runs = jobs.segmentation_variants(spark, folder).toPandas().groupby(["feature_set", "scaler", "pca"])
     assert len(runs) == 6
     for (feature_set, scaler, pca), rows in runs:
-        points = plain_numpy.matrix(f"{scaler}_scale", small_folder)
+        points = plain_numpy.matrix(f"{scaler}_scale", folder)
         if feature_set == "reduced":
             points = points.loc[:, points.columns.str.startswith(REDUCED_FEATURES)]
         if pca:
@@ -174,6 +178,6 @@ def test_every_variant_is_clustered_well_in_its_own_space(spark, small_folder):
         sizes = rows.sort_values("segments").customers
         assert sizes.sum() == len(points) and sizes.is_monotonic_decreasing
         assert set(rows.dimensions) == {points.shape[1]}
-        best = plain_numpy.best_labels(points, 3, runs=20)
+        best = plain_numpy.best_labels(points, 3, runs=100)
         assert rows.inertia.iloc[0] == pytest.approx(plain_numpy.inertia(points, best), rel=0.02)
         assert rows.silhouette.iloc[0] == pytest.approx(plain_numpy.silhouettes(points, best).mean(), abs=0.01)

@@ -92,17 +92,32 @@ def test_only_the_dominant_key_is_singled_out(lopsided_events):
 def test_no_task_returns_all_rows_of_the_dominant_key(cluster, lopsided_events, golden_folder):
     campaign = Campaign.load(cluster, golden_folder)
     results = [
-        attribution.attribute_offers(lopsided_events, F.broadcast(campaign.portfolio)),
-        cleaning.enrich_events(lopsided_events, campaign.profiles, F.broadcast(campaign.portfolio)),
+        attribution.attribute_offers(lopsided_events, campaign.portfolio),
+        attribution.event_ordinals(lopsided_events),
+        cleaning.enrich_events(lopsided_events, campaign.profiles, campaign.portfolio),
         timelines.customer_timelines(lopsided_events),
     ]
     assert max(map(largest_task_share, results)) < 0.1
 
 
-def test_the_route_for_dominant_keys_gives_the_same_rows(spark, odd_folder):
-    campaign, busy = Campaign.load(spark, odd_folder), ["shared", "busy", "p3", "ミ", "nobody"]
-    numbered = timelines.customer_timelines(campaign.events, busy)
+def test_a_dimension_too_large_to_broadcast_is_joined_evenly_and_whole(cluster, lopsided_events):
+    members = cluster.range(3_000_000).selectExpr("if(id = 1, 'shared', string(id)) AS person", "id AS number")
+    facts = lopsided_events.withColumn("person", F.expr("nullif(person, '2')"))
+    joined = skew.look_up(facts, members, "person")
+    assert not skew.is_small(members)
+    assert largest_task_share(joined) < 0.1
+    assert joined.exceptAll(facts.join(members, "person", "left")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["attribute_offers", "enrich_events"])
+def test_results_are_the_same_when_nothing_may_be_broadcast(cluster, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    result = QUERIES[name](cluster, odd_folder)
+    assert "Broadcast" not in plan_of(result)
+    assert_same_table(result, stated_result(name, odd_folder))
+
+
+def test_busy_people_are_numbered_like_everyone_else(spark, odd_folder):
+    busy = ["shared", "busy", "p3", "ミ", "nobody"]
+    numbered = timelines.customer_timelines(Campaign.load(spark, odd_folder).events, busy)
     assert_same_table(numbered, stated_result("customer_timelines", odd_folder))
-    for dimension, key, dominant in [(campaign.profiles, "person", busy), (campaign.portfolio, "id", ["o0"])]:
-        joined = skew.look_up(campaign.events, dimension, key, dominant)
-        assert_same_table(joined, campaign.events.join(dimension, key, "left"))
