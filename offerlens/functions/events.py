@@ -21,6 +21,11 @@ def is_purchase() -> Column:
     return is_event(TRANSACTION)
 
 
+def involves_money() -> Column:
+    """Whether the event adds anything to a person's purchases, spend or rewards."""
+    return is_purchase() | F.col("amount").isNotNull() | F.col("rewarded").isNotNull()
+
+
 def is_offer_event() -> Column:
     """Whether the event is a receipt, view or completion that says which offer it is about."""
     return F.col("event").isin(*OFFER_EVENTS) & F.col("id").isNotNull()

@@ -75,7 +75,7 @@ def misattribution_reasons(offers: DataFrame) -> DataFrame:
     return unearned.groupBy("offer_type", reason).agg(*Funnel(offers).measures("misattributed", "reward_wasted"))
 
 
-def customer_misattribution(offers: DataFrame, spend: DataFrame) -> DataFrame:
+def customer_misattribution(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Per person with an offer: the completions and rewards that were recorded but not earned."""
     funnel = Funnel(offers)
     unearned = {
@@ -85,10 +85,11 @@ def customer_misattribution(offers: DataFrame, spend: DataFrame) -> DataFrame:
         **{f"total_{kind}_incorr": funnel.measure("reward_wasted", kind) for kind in REWARDED_TYPES},
     }
     rewards = {name: funnel.measure(name) for name in ("reward_attributed", "reward_wasted")}
-    return _beside_spend(offers, unearned | rewards, spend).select("person", *unearned, "reward_recorded", *rewards)
+    people = _with_paid_rewards(offers, unearned | rewards, events)
+    return people.select("person", *unearned, "reward_recorded", *rewards)
 
 
-def wasted_rewards(offers: DataFrame, spend: DataFrame) -> DataFrame:
+def wasted_rewards(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Reward earned and wasted, by rewarded type and in all.
 
     The 'all' row also has the reward that the log says was paid to people with an offer.
@@ -103,12 +104,13 @@ def wasted_rewards(offers: DataFrame, spend: DataFrame) -> DataFrame:
         }
         for label, kind in _TYPE_ROWS.items()
     }
-    return stacked_totals(_beside_spend(offers, measures, spend), "offer_type", rows)
+    return stacked_totals(_with_paid_rewards(offers, measures, events), "offer_type", rows)
 
 
-def _beside_spend(offers: DataFrame, measures: Mapping[str, Column], spend: DataFrame) -> DataFrame:
+def _with_paid_rewards(offers: DataFrame, measures: Mapping[str, Column], events: DataFrame) -> DataFrame:
     totals = offers.groupBy("person").agg(*[measure.alias(name) for name, measure in measures.items()])
-    return totals.join(spend, "person")
+    paid = events.where("rewarded IS NOT NULL").groupBy("person").agg(money_sum("rewarded").alias("reward_recorded"))
+    return totals.join(paid, "person", "left").fillna({"reward_recorded": 0})
 
 
 def recorded_vs_corrected(events: DataFrame, customers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.functions.events import involves_money
 from offerlens.operators import attribution, cleaning, customers
 from offerlens.operators.missing import Imputer
 from offerlens.session import concurrently
@@ -84,10 +85,15 @@ class Campaign:
         """Spend, purchases and paid rewards of everyone in the log."""
         return customers.customer_spend(self.events)
 
+    @cached_property
+    def _spend_of_buyers(self) -> DataFrame:
+        """The rollup gives everyone else zeros anyway, so their events need not be shuffled."""
+        return customers.customer_spend(self.events.where(involves_money()))
+
     @cached_property
     def rollup(self) -> DataFrame:
         """Counts and totals per member."""
-        return customers.customer_rollup(self.profiles, self.runs, self.spend)
+        return customers.customer_rollup(self.profiles, self.runs, self._spend_of_buyers)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -97,5 +103,5 @@ class Campaign:
     @cached_property
     def customers_with_costs(self) -> DataFrame:
         """The customer feature table with the rewards each member was paid and did not earn."""
-        rollup = customers.customer_rollup(self.profiles, self.runs, self.spend, with_costs=True)
+        rollup = customers.customer_rollup(self.profiles, self.runs, self._spend_of_buyers, with_costs=True)
         return customers.customer_features(rollup)

@@ -34,13 +34,13 @@ def misattribution_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def customer_misattribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: the completions and rewards that were recorded but not earned."""
     campaign = Campaign.load(spark, folder)
-    return funnels.customer_misattribution(campaign.runs, campaign.spend)
+    return funnels.customer_misattribution(campaign.runs, campaign.events)
 
 
 def wasted_rewards(spark: SparkSession, folder: str) -> DataFrame:
     """Reward paid, earned and wasted, in all and for bogo and discount offers."""
     campaign = Campaign.load(spark, folder)
-    return funnels.wasted_rewards(campaign.runs, campaign.spend)
+    return funnels.wasted_rewards(campaign.runs, campaign.events)
 
 
 def recorded_vs_corrected(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_features_of_the_golden_campaign(golden):
 def test_rewards_and_revenue_of_the_golden_campaign(golden):
     total = "offer_type = 'all'"
     assert tuple(funnels.completion_attribution(golden.runs).where(total).first()) == ("all", 9, 3, 6)
-    assert tuple(funnels.wasted_rewards(golden.runs, golden.spend).where(total).first()) == ("all", 55, 23, 32)
+    assert tuple(funnels.wasted_rewards(golden.runs, golden.events).where(total).first()) == ("all", 55, 23, 32)
     money = financials.campaign_financials(golden.rollup, golden.events).first()
     assert (money.revenue, money.transactions, money.true_cost, money.actual_cost) == (82, 9, 23, 55)
     assert money.true_roi == pytest.approx((82 - 23) / 23 * 100)
