@@ -39,7 +39,7 @@ _ARGUMENTS = {
     "model": {"help": "output folder of `segment` or `segment-saved`"},
     "person": {"help": "id of the person"},
     "delivery": {"help": "a name for this delivery, such as its date"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries listed below"},
     "job": {"choices": sorted(_STREAM_JOBS)},
     "--format": {
         "choices": ("tables", "lines", "json"),
@@ -187,6 +187,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        if run is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in QUERIES.items())
         for name in arguments.split():
             text_only = _TEXT_FORMATS if name == "--format" and run in (prepare, ingest) else {}
             command.add_argument(name, **_ARGUMENTS[name] | text_only)

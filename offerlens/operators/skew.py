@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.sources.tables import estimated_bytes
+
 CHUNK_ROWS = 4096
 
 # The largest table, by Spark's estimate from its files, that is sent whole to every executor.
@@ -22,8 +24,8 @@ _MIN_SIGHTINGS = 20
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table may be broadcast. This reads its statistics and none of its rows."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    """Whether the table may be broadcast."""
+    return estimated_bytes(table) <= BROADCAST_BYTES
 
 
 def with_terms(rows: DataFrame, portfolio: DataFrame, *terms: Column | str, how: str = "left") -> DataFrame:

@@ -12,14 +12,14 @@ from offerlens.plans.campaign import Campaign
 from offerlens.session import concurrently
 from offerlens.sources import delimited, json_lines
 from offerlens.sources.json_lines import FEEDS, PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED, Feed
-from offerlens.sources.tables import read_input, write_table
+from offerlens.sources.tables import across_cores, read_input, write_table
 
 log = logging.getLogger(__name__)
 
 
 def delivered_lines(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
     """The feeds from the line tables `<feed>_lines.parquet` in `folder`."""
-    return {feed: read_input(spark, folder, f"{feed.name}_lines") for feed in feeds}
+    return {feed: across_cores(read_input(spark, folder, f"{feed.name}_lines"), "line_id") for feed in feeds}
 
 
 def json_file_lines(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.plans.modelling import CAMPAIGN_SEGMENTS, write_segment_report
+from offerlens.schemas import RATES
 from offerlens.segmentation.audiences import segment_labels
 from offerlens.segmentation.model import FeatureSpace, fit_segments
 from offerlens.session import concurrently
+from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import write_table
 
 # The smaller feature set: profile, money and rates, without the raw funnel counts.
@@ -51,8 +53,9 @@ def compare_variants(customers: DataFrame, output: str, segments: int = CAMPAIGN
         features = customers if feature_set == "all" else customers.select(*REDUCED_FEATURES)
         result = fit_segments(customers, FeatureSpace.fit(features, scaler, pca), segments, seed)
         folder = f"{output}/{feature_set}_{scaler}_{'pca' if pca else 'full'}"
-        summary = write_segment_report(result, folder)["fit_summary"].first()
-        return segment_labels(result.customers).select(
+        segmented = materialize(result.customers.select("segments", *RATES))
+        summary = write_segment_report(result, folder, segmented)["fit_summary"].first()
+        return segment_labels(segmented).select(
             F.lit(feature_set).alias("feature_set"),
             F.lit(scaler).alias("scaler"),
             F.lit(pca).alias("pca"),

@@ -8,7 +8,7 @@ from offerlens.plans.preparation import Delivery, delivered_lines
 from offerlens.sources import delimited, json_lines
 from offerlens.sources.json_lines import PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED, Feed
 from offerlens.sources.scratch import scratch_folder
-from offerlens.sources.tables import read_input, write_table
+from offerlens.sources.tables import write_table
 
 
 def _load(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -54,11 +54,11 @@ def export_offer_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored member table after taking in the profile feed, with what changed for each member."""
-    profiles, lines = Campaign.load(spark, folder).profiles, read_input(spark, folder, "profile_lines")
-    return updates.merge_profiles(profiles, lines, scratch_folder(spark, "members"))
+    (lines,) = delivered_lines(spark, folder, [PROFILE_FEED]).values()
+    return updates.merge_profiles(Campaign.load(spark, folder).profiles, lines, scratch_folder(spark, "members"))
 
 
 def merge_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored offer table after taking in the new and late events of the event feed."""
-    offer_lines, event_lines = (read_input(spark, folder, name) for name in ("portfolio_lines", "transcript_lines"))
+    offer_lines, event_lines = delivered_lines(spark, folder, [PORTFOLIO_FEED, TRANSCRIPT_FEED]).values()
     return updates.merge_events(Campaign.load(spark, folder), offer_lines, event_lines, scratch_folder(spark, "offers"))

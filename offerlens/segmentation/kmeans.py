@@ -23,8 +23,8 @@ SUMMARY_CELLS = 2048
 # A fit is settled once no centre would move further than this, in the units of the scaled features.
 TOLERANCE = 0.005
 
-# A move this small is noise from the order of summation: no point has changed its centre.
-_STANDSTILL = 1e-12
+# A relative move this small is noise from the order of summation: no point has changed its centre.
+_STANDSTILL = 1e-13
 
 # A point this close to a centre coincides with it.
 _SAME_POINT = 1e-9
@@ -79,7 +79,8 @@ def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, step
         for (start, centres), part in zip(list(moving.items()), np.split(moments, ends[:-1]), strict=True):
             results[start] = Clustering(centres, Cells.from_moments(part))
             moving[start] = results[start].means
-            if np.linalg.norm(moving[start] - centres, axis=1).max() <= max(within, _STANDSTILL):
+            noise = _STANDSTILL * (1 + np.linalg.norm(centres, axis=1))
+            if (np.linalg.norm(moving[start] - centres, axis=1) <= within + noise).all():
                 del moving[start]
     return list(results.values())
 

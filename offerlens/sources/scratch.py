@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may do without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if urlparse(named).path not in (in_use or ""):
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if not in_use:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="offerlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlens-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -20,6 +20,10 @@ INPUTS = {
     "transcript_lines": schemas.LINES,
 }
 
+# By default Spark cuts files into splits of no less than 4 MB, which can hold 200,000 compressed lines.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 256 * 2**10
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table `<folder>/<name>.parquet`, a file or a directory, with its declared schema."""
@@ -34,6 +38,21 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(stream_path(folder, f"{name}.parquet"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the sizes of its files. No row is read."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def across_cores(table: DataFrame, key: str) -> DataFrame:
+    """Share out a table so small that a few tasks would read all of it, ahead of costly work per row.
+
+    A table that is large enough to occupy every core is left as it is.
+    """
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    shares = min(size // _SMALLEST_SHARE_BYTES, cores)
+    return table.repartition(shares, key) if shares > 1 and size < cores * _SMALLEST_SPLIT_BYTES else table
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save the rows as the table `<folder>/<name>`, in place of an earlier one, and read it back."""
     path = f"{folder}/{name}"

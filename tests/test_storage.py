@@ -89,13 +89,22 @@ def test_later_rows_replace_earlier_ones_before_and_after_compaction(spark, tmp_
     assert [dict(table.read(as_of=version).collect()) for version in range(-1, 6)] == expected
 
 
-def session_of(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+def session_of(master, settings, in_use=None):
+    """A stand-in for a session, as a second real one would share this one's context."""
+    folders = [in_use]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_the_working_folder_is_the_one_the_cluster_names():
-    assert shared_folder(session_of("yarn", {CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
+@pytest.mark.parametrize("in_use", [None, "file:/elsewhere/1234"])
+def test_the_working_folder_is_the_one_the_session_names(in_use):
+    session = session_of("yarn", {CHECKPOINT_SETTING: "hdfs:///work"}, in_use)
+    assert shared_folder(session) == session.sparkContext.getCheckpointDir() == "hdfs:///work"
+
+
+def test_a_local_session_without_a_named_folder_gets_one_and_keeps_it():
+    session = session_of("local[2]", {})
+    assert shared_folder(session) == shared_folder(session) != ""
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
