@@ -1,5 +1,7 @@
 """Predicates and the clock of flattened events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def is_offer_event() -> Column:
     return F.col("event").isin(*OFFER_EVENTS) & F.col("id").isNotNull()
 
 
+def event_place(names: Sequence[str]) -> Column:
+    """The place of the event's name in `names`, from 0; null for any other name."""
+    cases = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(names))
+    return F.expr(f"CASE event {cases} END")
+
+
 def offer_clock() -> Column:
     """The event's hour on the clock of the offer table, where 0 is kept for "never"."""
     return F.when(F.col("time") == 0, OPENING_HOUR).otherwise(F.col("time"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.functions.events import expiry, is_event, is_offer_event, offer_clock, so_far
+from offerlens.functions.events import event_place, expiry, is_event, is_offer_event, offer_clock, so_far
 from offerlens.functions.numbers import indicator, or_zero
 from offerlens.operators.skew import expand_copies, with_terms
 
@@ -26,16 +26,10 @@ TIMES = ("offer_received_time", "offer_viewed_time", "offer_completed_time")
 TALLIES = {"person": "string", "id": "string", "stage": "int", "hour": "double", "events": "bigint"}
 
 
-def offer_stages(events: DataFrame, *keep: str) -> DataFrame:
-    """Offer events as (person, id, stage, hour); stages 0, 1 and 2 are receipt, view and completion."""
-    cases = " ".join(f"WHEN '{name}' THEN {stage}" for stage, name in enumerate(schemas.OFFER_EVENTS))
-    stage = F.expr(f"CASE event {cases} END")
-    return events.where(is_offer_event()).select(*PAIR, stage.alias("stage"), offer_clock().alias("hour"), *keep)
-
-
 def tally_offer_events(events: DataFrame) -> DataFrame:
-    """How many `events` each person had per offer, stage and hour."""
-    return offer_stages(events).groupBy(*PAIR, "stage", "hour").agg(F.count("*").alias("events"))
+    """How many `events` each person had per offer, hour and stage: 0 receipt, 1 view or 2 completion."""
+    keys = [*PAIR, event_place(schemas.OFFER_EVENTS).alias("stage"), offer_clock().alias("hour")]
+    return events.where(is_offer_event()).groupBy(keys).agg(F.count("*").alias("events"))
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
+from offerlens.functions.events import is_offer_event
 from offerlens.operators import attribution
 from offerlens.operators.attribution import PAIR, TIMES
 from offerlens.operators.cleaning import clean_profiles
+from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import latest_per_key
 from offerlens.sources.versioned import AppendTable, KeyedTable
 
@@ -53,26 +55,28 @@ class OfferStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         instance = {"person": "string", "id_unique": "string", "id": "string", **dict.fromkeys(TIMES, "double")}
-        self._tallies = AppendTable(spark, f"{folder}/tallies", {**attribution.TALLIES, "line_id": "bigint"})
+        # A row of the journal is either a tally or the id of a counted line, so that one write commits both.
+        self._journal = AppendTable(spark, f"{folder}/journal", {**attribution.TALLIES, "line_id": "bigint"})
         self._instances = KeyedTable(spark, f"{folder}/instances", instance, ["person", "id_unique"])
         self._terms = AppendTable(spark, f"{folder}/delivered_offers", {**schemas.PORTFOLIO, "line_id": "bigint"})
 
     def create(self, events: DataFrame) -> None:
         """Store the instances of an event log as the starting table, unless there already is one."""
-        if self._tallies.latest_version() < 0:
+        if self._journal.latest_version() < 0:
             self.record_batch(events, 0)
         self.refresh()
 
     def record_batch(self, events: DataFrame, batch: int) -> None:
         """Record a numbered batch of events. Recording the same batch again counts it once."""
         tallies = attribution.tally_offer_events(events)
-        self._tallies.write(tallies.withColumn("line_id", F.lit(None).cast("bigint")), batch)
+        self._journal.write(tallies.withColumn("line_id", F.lit(None).cast("bigint")), batch)
 
     def record_lines(self, events: DataFrame) -> None:
         """Record delivered events that carry a `line_id`. Lines recorded before are skipped."""
-        recorded = self._tallies.batches().select("line_id")
-        lines = attribution.offer_stages(events, "line_id").dropDuplicates(["line_id"])
-        self._tallies.write(lines.join(recorded, "line_id", "left_anti").withColumn("events", F.expr("1L")))
+        recorded = self._journal.batches().select("line_id")
+        new = materialize(events.where(is_offer_event()).dropDuplicates(["line_id"]).join(recorded, "line_id", "anti"))
+        tallies = attribution.tally_offer_events(new)
+        self._journal.write(tallies.unionByName(new.select("line_id"), allowMissingColumns=True))
 
     def record_offers(self, records: DataFrame) -> None:
         """Record delivered offer terms, which apply to the ids that the catalogue lacks."""
@@ -80,14 +84,14 @@ class OfferStore:
 
     def refresh(self) -> None:
         """Bring the instances up to date with everything recorded."""
-        applied, latest = self._instances.latest_version(), self._tallies.latest_version()
+        applied, latest = self._instances.latest_version(), self._journal.latest_version()
         if applied == latest:
             return
-        arrived = self._tallies.batches(applied + 1, latest)
+        arrived = self._tallies(applied + 1, latest)
         if applied < 0:
             runs = attribution.pair_by_ordinal(attribution.add_tallies(arrived))
         else:
-            runs = revised_runs(self._tallies.batches(0, applied), arrived)
+            runs = revised_runs(self._tallies(0, applied), arrived)
         self._instances.write(attribution.single_instances(runs), latest)
 
     def read(self, portfolio: DataFrame) -> DataFrame:
@@ -97,6 +101,9 @@ class OfferStore:
             portfolio = portfolio.select(*schemas.PORTFOLIO).unionByName(delivered.join(portfolio, "id", "left_anti"))
         return attribution.offer_table(self._instances.read(), portfolio)
 
+    def _tallies(self, first: int, last: int) -> DataFrame:
+        return self._journal.batches(first, last).where("line_id IS NULL").select(*attribution.TALLIES)
+
 
 def revised_runs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The runs of instances that are new or different once `arrived` tallies join `earlier` ones.

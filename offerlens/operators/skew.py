@@ -14,7 +14,7 @@ from offerlens.sources.tables import estimated_bytes
 CHUNK_ROWS = 4096
 
 # The largest table, by Spark's estimate from its files, that is sent whole to every executor.
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 # A key is dominant if it holds more than one in so many rows, so there are fewer such keys than this.
 MAX_DOMINANT_KEYS = 10_000

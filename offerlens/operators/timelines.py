@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.functions.events import event_place
 from offerlens.operators.skew import dominant_keys, expand_copies
 from offerlens.schemas import COMPLETED, RECEIVED, TRANSACTION, VIEWED
 
@@ -15,8 +16,7 @@ _NATURAL_ORDER = (RECEIVED, VIEWED, TRANSACTION, COMPLETED)
 
 
 def _within_the_hour() -> list[Column]:
-    cases = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(_NATURAL_ORDER))
-    return [F.asc_nulls_last(key) for key in (F.expr(f"CASE event {cases} END"), *EVENT_COLUMNS[1:])]
+    return [F.asc_nulls_last(key) for key in (event_place(_NATURAL_ORDER), "event", "id", "amount", "rewarded")]
 
 
 def customer_timelines(events: DataFrame, busy: Sequence[str] | None = None) -> DataFrame:

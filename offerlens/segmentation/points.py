@@ -40,6 +40,7 @@ class Cells:
 
     @classmethod
     def from_moments(cls, moments: np.ndarray) -> "Cells":
+        """The cells behind the rows of `blocks.moments`."""
         sizes = moments[:, 0]
         averages = moments / np.maximum(sizes, 1)[:, None]
         means = averages[:, 2:]

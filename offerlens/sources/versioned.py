@@ -27,8 +27,14 @@ class AppendTable:
         return max(self._finished("batch"), default=-1)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store the rows as the given version, or as the next one."""
-        self._store(rows, "batch", self.latest_version() + 1 if version is None else version)
+        """Store the rows as the given version, or as the next one.
+
+        Only the latest version may be written again, and with the same rows, as when a batch is replayed.
+        """
+        latest = self.latest_version()
+        if version is not None and version < latest:
+            raise ValueError(f"{self.folder} is past version {version}; it belongs to another job or an earlier start")
+        self._store(rows, "batch", latest + 1 if version is None else version)
 
     def batches(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows as written in versions `first` to `last`, with a `version` column."""

@@ -48,4 +48,5 @@ class OfferActivity(StreamJob):
         return windows.writeStream.outputMode("update").foreachBatch(self._windows.write)
 
     def read(self) -> DataFrame:
+        """The totals of every window and offer that has had an event."""
         return self._windows.read()

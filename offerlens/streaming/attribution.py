@@ -23,6 +23,7 @@ class OfferAttribution(StreamJob):
         return normalize_events(stream).writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
+        """The offer table of all events so far."""
         return self._store.read(self._portfolio)
 
     def _take_in(self, events: DataFrame, batch: int) -> None:

@@ -36,5 +36,6 @@ class CustomerTotals(StreamJob):
         return totals.writeStream.outputMode("update").foreachBatch(self._totals.write)
 
     def read(self) -> DataFrame:
+        """The totals of everyone seen so far, and whether they are a member."""
         totals = self._totals.read().join(self._members, "person", "left").fillna({"has_profile": False})
         return totals.select("person", "has_profile", *list(TOTALS)[1:])

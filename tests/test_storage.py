@@ -69,6 +69,13 @@ def test_a_version_written_twice_counts_once(spark, tmp_path):
     assert rows_of(table.batches()) == [("a", 0, 0), ("a", 1, 1)]
 
 
+def test_a_job_that_lost_its_progress_cannot_write_under_later_versions(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COLUMNS)
+    table.write(rows(spark, a=1), 5)
+    with pytest.raises(ValueError, match="past version 0"):
+        table.write(rows(spark, a=2), 0)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
     table.write(rows(spark, a=1))
