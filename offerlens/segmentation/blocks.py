@@ -104,9 +104,15 @@ def nearest_moments(centre_sets: Sequence[np.ndarray], points: np.ndarray) -> np
     return np.vstack([moments(len(centres), points, nearest(points, centres)) for centres in centre_sets])
 
 
-def grouped_nearest_moments(centre_sets: Sequence[np.ndarray], points: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """As `nearest_moments`, where each set of centres serves only the points of its own group."""
-    return np.vstack([nearest_moments([centres], points[groups == group]) for group, centres in enumerate(centre_sets)])
+def landmark_moments(landmarks: Sequence[np.ndarray], points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Two rows of `moments` per landmark: of its group's other points nearest to it, and of its exact copies."""
+    rows = []
+    for group, marks in enumerate(landmarks):
+        members = points[groups == group]
+        places = nearest(members, marks)
+        is_copy = (members == marks[places]).all(axis=1)
+        rows.append(moments(2 * len(marks), members, 2 * places + is_copy))
+    return np.vstack(rows)
 
 
 def scatter(origin: np.ndarray, points: np.ndarray) -> np.ndarray:

@@ -86,12 +86,17 @@ class Points:
     def condense(self, cells_per_group: int, seed: int) -> tuple[Cells, np.ndarray]:
         """Sum up all points in a bounded number of cells, and give the group of each cell.
 
-        Every point joins the nearest landmark of its group. In a group of up to half as many points
-        as cells, each point is a landmark and nothing is lost.
+        Every point joins the nearest landmark of its group, but exact copies of a landmark, such as
+        idle members who withheld all, form a cell of their own. In a group of up to half as many
+        points as cells, each point is a landmark and nothing is lost.
         """
         landmarks = self._landmarks(cells_per_group, seed)
-        groups = np.repeat(np.arange(self.groups), [len(marks) for marks in landmarks])
-        moments = self.moments(partial(blocks.grouped_nearest_moments, landmarks), len(groups), "group")
+        groups = np.repeat(np.arange(self.groups), [2 * len(marks) for marks in landmarks])
+        moments = self.moments(partial(blocks.landmark_moments, landmarks), len(groups), "group")
+        neighbours, copies = moments[0::2], moments[1::2]
+        alone = copies[:, 0] == 1
+        neighbours[alone] += copies[alone]
+        copies[alone] = 0
         occupied = moments[:, 0] > 0
         return Cells.from_moments(moments[occupied]), groups[occupied]
 

@@ -194,6 +194,18 @@ def test_measures_of_two_pairs_on_a_line(spark):
     assert list(map(tuple, sweep)) == [(2, pytest.approx(1), pytest.approx(0.746032, abs=1e-6), 2, 2)]
 
 
+def test_the_silhouette_stays_accurate_with_masses_of_copies_and_far_outliers(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(3600, 6))
+    labels = (points[:, 0] > 0).astype(int)
+    points[:1200], labels[:1200] = 0.3, 1
+    points[-10:] *= 50
+    table = pd.DataFrame({"person": map(str, range(3600)), "point": points.tolist(), "segments": labels})
+    found = quality.segment_silhouette(spark.createDataFrame(table)).toPandas().sort_values("segments")
+    exact = pd.Series(plain_numpy.silhouettes(points, labels)).groupby(labels).mean()
+    np.testing.assert_allclose(found.silhouette, exact, atol=0.005)
+
+
 def test_unusable_input_is_refused(spark):
     customers = on_a_line(spark, [1, 2])
     with pytest.raises(ValueError, match="scaler"):
