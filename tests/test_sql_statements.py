@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from offerlens.queries.catalogue import QUERIES
@@ -7,8 +9,20 @@ from offerlens.queries.definitions import has_sql
 from tests.compare import assert_same_table, stated_result
 
 
-@pytest.mark.parametrize("campaign", ["odd_folder", "medium_folder"])
+@pytest.fixture(scope="module", params=["odd_folder", "medium_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries, started side by side, as one query on a small table leaves most cores idle."""
+    names = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.path == request.path)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_statement(spark, request, name, campaign):
-    folder = request.getfixturevalue(campaign)
-    assert_same_table(QUERIES[name](spark, folder), stated_result(name, folder))
+def test_query_matches_its_statement(results, folder, name):
+    assert_same_table(results[name].result(), stated_result(name, folder))
