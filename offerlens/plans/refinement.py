@@ -1,5 +1,6 @@
 """The refinement job: compare segmentations across scaler, component reduction and feature set."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -35,12 +36,8 @@ REDUCED_FEATURES = (
     "informational_rr",
 )
 
-# The models compared, as (feature set, scaler, component reduction).
-VARIANTS = tuple(
-    (feature_set, scaler, pca)
-    for feature_set, scaler in (("all", "standard"), ("all", "minmax"), ("reduced", "standard"))
-    for pca in (True, False)
-)
+# The (feature set, scaler) pairs compared, each with and without component reduction.
+SPACES = (("all", "standard"), ("all", "minmax"), ("reduced", "standard"))
 
 
 def compare_variants(customers: DataFrame, output: str, segments: int = CAMPAIGN_SEGMENTS, seed: int = 0) -> DataFrame:
@@ -49,9 +46,9 @@ def compare_variants(customers: DataFrame, output: str, segments: int = CAMPAIGN
     Each variant's own segment report goes into a folder of `output` named after it.
     """
 
-    def run(feature_set: str, scaler: str, pca: bool) -> DataFrame:
-        features = customers if feature_set == "all" else customers.select(*REDUCED_FEATURES)
-        result = fit_segments(customers, FeatureSpace.fit(features, scaler, pca), segments, seed)
+    def run(feature_set: str, space: FeatureSpace, pca: bool) -> DataFrame:
+        scaler = space.scaler.kind
+        result = fit_segments(customers, space if pca else replace(space, components=None), segments, seed)
         folder = f"{output}/{feature_set}_{scaler}_{'pca' if pca else 'full'}"
         segmented = materialize(result.customers.select("segments", *RATES))
         summary = write_segment_report(result, folder, segmented)["fit_summary"].first()
@@ -68,5 +65,9 @@ def compare_variants(customers: DataFrame, output: str, segments: int = CAMPAIGN
             F.lit(summary.silhouette).cast("double").alias("silhouette"),
         )
 
-    runs = concurrently(customers.sparkSession, [partial(run, *variant) for variant in VARIANTS])
+    spark = customers.sparkSession
+    features = {"all": customers, "reduced": customers.select(*REDUCED_FEATURES)}
+    spaces = concurrently(spark, [partial(FeatureSpace.fit, features[name], scaler) for name, scaler in SPACES])
+    variants = [(name, space, pca) for (name, _), space in zip(SPACES, spaces, strict=True) for pca in (True, False)]
+    runs = concurrently(spark, [partial(run, *variant) for variant in variants])
     return write_table(reduce(DataFrame.unionByName, runs), output, "variants")
