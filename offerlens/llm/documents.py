@@ -9,9 +9,9 @@ from offerlens.llm.bloom import BloomFilter
 MAX_FILTERED_KEYS = 4_000_000
 
 
-def whole_text() -> Column:
-    """The `text` column, empty where it is null."""
-    return F.coalesce("text", F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """The text, empty where it is null."""
+    return F.coalesce(column, F.lit(""))
 
 
 def row_key() -> Column:
@@ -24,6 +24,11 @@ def keyed_bytes(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("key"), whole_text().cast("binary").alias("data"))
 
 
+def with_key(rows: DataFrame, columns: str) -> str:
+    """The schema of a result that has the `key` of these rows and the given columns."""
+    return f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
+
+
 def packed(documents: DataFrame, **working: Column) -> DataFrame:
     """The working columns beside a struct `row` that keeps the caller's columns, whatever their names."""
     return documents.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

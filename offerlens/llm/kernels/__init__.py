@@ -1,12 +1,32 @@
 """What tasks do with the bounded share of rows that Spark hands them.
 
-These modules need only NumPy, PyArrow and the tokenizer libraries, and are sent along with the tasks,
-so executors do not need this package installed.
+These modules need only NumPy, PyArrow, xxhash and the tokenizer libraries, and are sent along with the
+tasks, so executors do not need this package installed.
 """
 
 from pyspark import cloudpickle
 
-from offerlens.llm.kernels import warc_records
+from offerlens.llm.kernels import (
+    batches,
+    burrows_wheeler,
+    chunk_codec,
+    projection_forest,
+    rolling_hash,
+    shingles,
+    signature_tree,
+    trigrams,
+    warc_records,
+)
 
-for _module in (warc_records,):
+for _module in (
+    batches,
+    burrows_wheeler,
+    chunk_codec,
+    projection_forest,
+    rolling_hash,
+    shingles,
+    signature_tree,
+    trigrams,
+    warc_records,
+):
     cloudpickle.register_pickle_by_value(_module)

@@ -1,10 +1,16 @@
 """Ready-made queries of `(spark, folder)` that run each corpus operator over a whole table."""
 
+import os
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, quality_rules, url_filter
+from offerlens.llm import language_id, mixing, quality_classifier, quality_rules, url_filter
+from offerlens.llm.bpe import ByteBpe
+from offerlens.llm.jaccard_join import JaccardJoin
+from offerlens.llm.neighbours import ForestIndex
+from offerlens.llm.repeats import RepeatFinder
 
 URL_RULES = """
 VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
@@ -12,6 +18,8 @@ VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.co
 """
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+MIN_QUALITY_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +32,64 @@ def sql_of(query: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{query}.sql").read_text()
 
 
+def default_tokenizer(tokenizer_folder: str | None = None) -> ByteBpe:
+    """The 50k byte-level tokenizer in the given folder, or else in the one that TOKENIZER_DIR names."""
+    return ByteBpe(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return ForestIndex.build(embeddings, neighbours=20).search(embeddings.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
+    tokenizer = default_tokenizer()
+    return tokenizer.encode(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "reused_bytes",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    found = RepeatFinder(window=400).find(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, under rules learned without the labels of the held-out quarter."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    scores = quality_classifier.score_quality(read_table(spark, folder, "documents"), labels)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's language, under a text model counted from all documents."""
+    model = language_id.TextModel.fit(read_table(spark, folder, "documents"))
+    return language_id.identify_languages(read_table(spark, folder, "pages"), model).drop("probabilities")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group when those that share 90% of their three-word shingles are linked."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).groups(read_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES))
