@@ -126,8 +126,10 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Returns line_id, file_name, the feed's typed columns, `reason`, `line` and `status` ('accepted',
     'rejected' or 'blank'). Only rejected lines keep their text and have a reason: 'malformed'
-    (not exactly one JSON object with distinct keys), 'missing_field' or 'wrong_type'.
+    (not exactly one JSON object, or one with a declared key twice), 'missing_field' or 'wrong_type'.
+    Unknown keys may repeat. Spark takes that only as a setting of the session, so it is turned on there.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     json = {field: f"record.`{field.key or field.name}`" for field in feed.fields}
     json |= {field: f"payload.`{field.key or field.name}`" for field in feed.payload}
     typed = _json_fields(lines, feed).selectExpr(
@@ -167,10 +169,19 @@ def _json_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     listed = _computed_once(lines, "listed", "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")
     alone = "try_variant_get(listed, '$[1]', 'bigint') = xxhash64(line)"
     record = f"try_variant_get(listed, '$[0]', '{variants(feed.fields, 'value')}')"
-    records = listed.selectExpr("*", f"if({alone}, {record}, NULL) AS record")
+    records = listed.selectExpr("*", f"if({alone} AND NOT {_repeats_a_key(feed)}, {record}, NULL) AS record")
     return records.selectExpr("*", f"try_cast(record.value AS {variants(feed.payload)}) AS payload")
 
 
+def _repeats_a_key(feed: Feed) -> str:
+    """Whether a line has a declared key twice. A quick search spares most lines the second parse."""
+    outer, inner = ([field.key or field.name for field in fields] for fields in (feed.fields, feed.payload))
+    objects = {"line": [*outer, "value"], "get_json_object(line, '$.value')": inner} if inner else {"line": outer}
+    declared = [f"filter(json_object_keys({json}), key -> key IN ({str(keys)[1:-1]}))" for json, keys in objects.items()]
+    suspect = rf'''line RLIKE r'(?s)"({"|".join([*outer, "value", *inner])})".*"\1"|\\u00[2-7]' '''
+    return f"coalesce({suspect} AND ({' OR '.join(f'{keys} != array_distinct({keys})' for keys in declared)}), false)"
+
+
 def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column by `explode`, so that the optimizer does not copy it into later filters."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -35,6 +35,9 @@ EVENT_VERDICTS = {
         GOOD.replace('"', "'"),
         GOOD.replace("7", "NaN"),
         GOOD.replace("7", "07"),
+        GOOD.replace("7", '7, "time": 8'),
+        GOOD.replace("7", r'7, "\u0074ime": 8'),
+        GOOD.replace("7", '7, "value": {"amount": 1, "amount": 2}'),
         *["null", "17", "[]", '"text"', json.dumps(GOOD), "upload interrupted", "{"],
     ],
     "missing_field": [
@@ -70,6 +73,16 @@ def test_every_line_gets_its_verdict(spark, feed, verdicts):
     assert found == [(text, verdict) for verdict, group in verdicts.items() for text in group]
 
 
+@pytest.mark.parametrize(("feed", "record"), [(TRANSCRIPT_FEED, EVENT), (PORTFOLIO_FEED, OFFER), (PROFILE_FEED, {"id": "a"})])
+def test_unknown_keys_may_repeat_on_a_session_with_default_settings(spark, feed, record):
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    extras = ['"tag": 1, "tag": 2', '"device": {"id": 1, "id": 2, "time": 3, "time": 4}', '"value": {"os": 1, "os": 2}']
+    parsed = parse(session, feed, [record, *(f"{json.dumps(record)[:-1]}, {extra}}}" for extra in extras)])
+    plain, *others = json_lines.accepted_lines(parsed, feed).drop("line_id").collect()
+    assert others == [plain] * len(extras)
+
+
 def test_values_arrive_unchanged(spark):
     value = {"offer id": " é\n", "offer_id": "", "amount": 1234567.89, "reward": 2}
     parsed = parse(spark, TRANSCRIPT_FEED, [EVENT | {"value": value}])
