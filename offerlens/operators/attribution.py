@@ -4,11 +4,11 @@ The log records a completion whenever someone spends enough, whether or not they
 and it has no key that ties a view or a completion to one send. For each person and offer, the n-th
 receipt, n-th view and n-th completion are therefore taken to be one *instance*.
 
-Numbering the raw events would put everything that a shared id did into one task. Instead, events
-are counted per hour, and the counts are lined up into *runs*: stretches of consecutive instances
-with the same three hours. A person and offer has at most three runs per hour of the campaign,
-however many events it has. Reports aggregate the runs directly, weighted by `copies`; only the offer
-table itself spells out every instance.
+Ordinary people's events are numbered after one shuffle by person. That would put everything that a
+shared id did into one task, so the events of such ids are counted per hour, and the counts are lined
+up into *runs*: stretches of consecutive instances with the same three hours. A person and offer then
+has at most three runs per hour of the campaign, however many events it has. Reports aggregate the runs
+directly, weighted by `copies`; only the offer table itself spells out every instance.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 from offerlens.functions.events import event_place, expiry, is_event, is_offer_event, offer_clock, so_far
 from offerlens.functions.numbers import indicator, or_zero
-from offerlens.operators.skew import expand_copies, with_terms
+from offerlens.operators.skew import by_route, expand_copies, with_terms
 
 PAIR = ["person", "id"]
 TIMES = ("offer_received_time", "offer_viewed_time", "offer_completed_time")
@@ -28,8 +28,12 @@ TALLIES = {"person": "string", "id": "string", "stage": "int", "hour": "double",
 
 def tally_offer_events(events: DataFrame) -> DataFrame:
     """How many `events` each person had per offer, hour and stage: 0 receipt, 1 view or 2 completion."""
-    keys = [*PAIR, event_place(schemas.OFFER_EVENTS).alias("stage"), offer_clock().alias("hour")]
-    return events.where(is_offer_event()).groupBy(keys).agg(F.count("*").alias("events"))
+    return _staged(events).groupBy(*PAIR, "stage", "hour").agg(F.count("*").alias("events"))
+
+
+def _staged(events: DataFrame) -> DataFrame:
+    stage = event_place(schemas.OFFER_EVENTS)
+    return events.where(is_offer_event()).select(*PAIR, stage.alias("stage"), offer_clock().alias("hour"))
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
@@ -73,9 +77,25 @@ def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES) -> DataFr
     )
 
 
-def pair_events(events: DataFrame) -> DataFrame:
-    """The runs of a flattened event log, before any offer terms are applied."""
-    return pair_by_ordinal(tally_offer_events(events))
+def pair_events(events: DataFrame, busy: Sequence[str] | None = None) -> DataFrame:
+    """The runs of a flattened event log, before any offer terms are applied.
+
+    The `busy` people, by default all who have very many events, are paired from their hourly tallies.
+    """
+    return by_route(events, "person", _pair_singly, lambda own: pair_by_ordinal(tally_offer_events(own)), busy)
+
+
+def _pair_singly(events: DataFrame) -> DataFrame:
+    """Runs of one instance each, partitioned by person so that totals per person need no further shuffle."""
+    ordinal = F.row_number().over(Window.partitionBy(*PAIR, "stage").orderBy("hour")).cast("bigint") - 1
+    return (
+        _staged(events)
+        .repartition("person")
+        .withColumn("ordinal", ordinal)
+        .groupBy(*PAIR, "ordinal")
+        .agg(*[F.expr(f"sum(if(stage = {stage}, hour, 0)) AS {name}") for stage, name in enumerate(TIMES)])
+        .selectExpr(*PAIR, "ordinal", "1L AS copies", *TIMES)
+    )
 
 
 def apply_terms(pairings: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -102,11 +122,12 @@ def apply_terms(pairings: DataFrame, portfolio: DataFrame) -> DataFrame:
 def single_instances(runs: DataFrame) -> DataFrame:
     """One row per instance of each run, named by `id_unique`, such as 'abc-0.0' for the first.
 
-    A table that already holds single instances is returned as it is.
+    Only runs of several instances are shuffled. A table that already holds single ones is returned as it is.
     """
     if "copies" not in runs.columns:
         return runs
-    instances = expand_copies(runs, PAIR, "ordinal")
+    spelled_out = expand_copies(runs.where("copies > 1"), PAIR, "ordinal")
+    instances = runs.where("copies = 1").drop("copies").unionByName(spelled_out)
     return instances.withColumn("id_unique", F.expr("concat(id, '-', ordinal, '.0')")).drop("ordinal")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.events import HOURS_PER_DAY, funnel_event_counts, is_purchase
 from offerlens.functions.numbers import cents, money_sum, or_zero, return_on_cost
+from offerlens.operators.customers import offer_totals
 from offerlens.operators.summaries import side_by_side
 
 COST_BASES = ("true", "actual")
@@ -23,9 +24,24 @@ def customer_totals() -> list[Column]:
     ]
 
 
-def campaign_financials(customers: DataFrame, events: DataFrame) -> DataFrame:
-    """Revenue and order size, with cost per acquisition, revenue per order and return on both costs."""
-    totals = side_by_side(customers.agg(*customer_totals()), events.agg(money_sum("rewarded").alias("actual_cost")))
+def campaign_financials(profiles: DataFrame, offers: DataFrame, spend: DataFrame) -> DataFrame:
+    """Revenue and order size, with cost per acquisition, revenue per order and return on both costs.
+
+    Revenue and true cost are those of members; the actual cost is what anyone in `spend` was paid.
+    """
+    people = profiles.selectExpr("person", "true AS member").join(offer_totals(offers), "person", "left")
+    of_members = {name: F.when(F.col("member"), F.col(name)) for name in ("total_amount", "transactions_num")}
+    everyone = people.join(spend, "person", "full").withColumns(of_members)
+    return _with_ratios(everyone.agg(*customer_totals(), money_sum("reward_recorded").alias("actual_cost")))
+
+
+def saved_financials(customers: DataFrame, events: DataFrame) -> DataFrame:
+    """The same figures from a saved customer table, with the actual cost from the log."""
+    paid = events.agg(money_sum("rewarded").alias("actual_cost"))
+    return _with_ratios(side_by_side(customers.agg(*customer_totals()), paid))
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
     order_size = F.try_divide("revenue", "transactions")
     per_order = {basis: F.try_divide(f"{basis}_cost", "transactions") for basis in COST_BASES}
     return totals.withColumns(

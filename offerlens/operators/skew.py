@@ -4,23 +4,28 @@ Aggregates take care of themselves, as Spark combines their rows before it shuff
 the tools for joins, and for results that have a row per event or per instance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.sources.tables import estimated_bytes
 
+type Route = Callable[[DataFrame], DataFrame]
+
 CHUNK_ROWS = 4096
 
 # The largest table, by Spark's estimate from its files, that is sent whole to every executor.
 BROADCAST_BYTES = 10 * 2**20
 
-# A key is dominant if it holds more than one in so many rows, so there are fewer such keys than this.
+# A key is dominant if it has more rows than this, however small its share of the table is.
+DOMINANT_ROWS = 50_000
+
+# At most so many dominant keys, the largest, are listed.
 MAX_DOMINANT_KEYS = 10_000
 
-_PROBE_FRACTION = 0.002
-_MIN_SIGHTINGS = 20
+# The probe is just dense enough to see a dominant key this often.
+_SIGHTINGS = 50
 
 
 def is_small(table: DataFrame) -> bool:
@@ -39,14 +44,30 @@ def with_terms(rows: DataFrame, portfolio: DataFrame, *terms: Column | str, how:
 
 
 def dominant_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that hold a large share of the rows, estimated from a probe of that column.
+    """The values of `key` with so many rows that they would hold up a task, from a probe of that column.
 
     The list only chooses the route that a row takes, so an error in it costs time and nothing else.
+    A table that one task could take whole is not probed.
+    """
+    if is_small(rows):
+        return []
+    sightings = rows.select(key).dropna().sample(min(_SIGHTINGS / DOMINANT_ROWS, 1.0), seed=0).groupBy(key).count()
+    largest = sightings.where(F.col("count") > _SIGHTINGS).orderBy(F.desc("count"), key).limit(MAX_DOMINANT_KEYS)
+    return [value for value, _ in largest.collect()]
+
+
+def by_route(rows: DataFrame, key: str, ordinary: Route, careful: Route, dominant: Sequence | None = None) -> DataFrame:
+    """Apply `careful` to the rows of dominant keys and the cheaper `ordinary`, which must agree with it, to the rest.
+
+    If there are more dominant keys than can be listed, all rows take the careful route.
     """
-    sightings = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).rollup(key).count()
-    # The rollup's total has a null key, and so comes first.
-    largest = sightings.orderBy(F.desc("count"), key).limit(MAX_DOMINANT_KEYS).collect()
-    return [value for value, count in largest[1:] if count > max(largest[0][1] / MAX_DOMINANT_KEYS, _MIN_SIGHTINGS)]
+    dominant = dominant_keys(rows, key) if dominant is None else dominant
+    if not dominant:
+        return ordinary(rows)
+    if len(dominant) >= MAX_DOMINANT_KEYS:
+        return careful(rows)
+    is_dominant = F.col(key).isin(*dominant)
+    return ordinary(rows.where(~is_dominant | F.isnull(key))).unionByName(careful(rows.where(is_dominant)))
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.events import event_place
-from offerlens.operators.skew import dominant_keys, expand_copies
+from offerlens.operators.skew import by_route, expand_copies
 from offerlens.schemas import COMPLETED, RECEIVED, TRANSACTION, VIEWED
 
 EVENT_COLUMNS = ("time", "event", "id", "amount", "rewarded")
@@ -22,18 +22,18 @@ def _within_the_hour() -> list[Column]:
 def customer_timelines(events: DataFrame, busy: Sequence[str] | None = None) -> DataFrame:
     """Every event with its `position` in the person's history, from 1 and without gaps.
 
-    Ordinary histories take one shuffle and a window. Those of the `busy` people, by default the ones
-    that dominate the log, are numbered on many tasks instead; the result is the same either way.
+    Ordinary histories take one shuffle and a window. Those of the `busy` people, by default all who
+    have very many events, are numbered on many tasks instead; the result is the same either way.
     """
-    busy = dominant_keys(events, "person") if busy is None else busy
-    is_busy = F.col("person").isin(*busy)
-    position = F.row_number().over(Window.partitionBy("person").orderBy("time", *_within_the_hour()))
-    numbered = events.where(~is_busy).withColumn("position", position.cast("bigint"))
-    if busy:
-        numbered = numbered.unionByName(_number_hour_by_hour(events.where(is_busy)))
+    numbered = by_route(events.select("person", *EVENT_COLUMNS), "person", _number_at_once, _number_hour_by_hour, busy)
     return numbered.select("person", "position", *EVENT_COLUMNS)
 
 
+def _number_at_once(events: DataFrame) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("person").orderBy("time", *_within_the_hour()))
+    return events.withColumn("position", position.cast("bigint"))
+
+
 def _number_hour_by_hour(events: DataFrame) -> DataFrame:
     """Number the distinct events within each hour, and shift them by the size of the earlier hours."""
     # Neither is ever null. Saying so first keeps both sides of the join alike, so they share one shuffle.

@@ -17,7 +17,7 @@ from offerlens.sources.tables import read_input
 class Campaign:
     """The offer catalogue, raw member profiles and raw event log of one campaign.
 
-    Nothing is computed until an action runs on one of the derived tables.
+    But for a probe of a large log for dominant ids, nothing is computed until an action runs on a table.
     """
 
     portfolio: DataFrame
@@ -86,14 +86,14 @@ class Campaign:
         return customers.customer_spend(self.events)
 
     @cached_property
-    def _spend_of_buyers(self) -> DataFrame:
-        """The rollup gives everyone else zeros anyway, so their events need not be shuffled."""
+    def spend_of_buyers(self) -> DataFrame:
+        """The same for those who bought or were paid. Everyone else has zeros, and need not be shuffled."""
         return customers.customer_spend(self.events.where(involves_money()))
 
     @cached_property
     def rollup(self) -> DataFrame:
         """Counts and totals per member."""
-        return customers.customer_rollup(self.profiles, self.runs, self._spend_of_buyers)
+        return customers.customer_rollup(self.profiles, self.runs, self.spend_of_buyers)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -103,5 +103,5 @@ class Campaign:
     @cached_property
     def customers_with_costs(self) -> DataFrame:
         """The customer feature table with the rewards each member was paid and did not earn."""
-        rollup = customers.customer_rollup(self.profiles, self.runs, self._spend_of_buyers, with_costs=True)
+        rollup = customers.customer_rollup(self.profiles, self.runs, self.spend_of_buyers, with_costs=True)
         return customers.customer_features(rollup)

@@ -24,7 +24,7 @@ def headline_figures(events: DataFrame, offers: DataFrame, customers: DataFrame)
         section("events", funnels.recorded_vs_corrected(events, customers), "event"),
         section("offers", funnels.offer_funnel(offers), "offer_type"),
         section("customers", funnels.customer_funnel(customers)),
-        section("money", financials.campaign_financials(customers, events)),
+        section("money", financials.saved_financials(customers, events)),
     ]
     return reduce(DataFrame.unionByName, sections)
 

@@ -57,7 +57,7 @@ def customer_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_financials(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost per acquisition, order size and return, with attributed and with recorded cost."""
     campaign = Campaign.load(spark, folder)
-    return financials.campaign_financials(campaign.rollup, campaign.events)
+    return financials.campaign_financials(campaign.profiles, campaign.runs, campaign.spend_of_buyers)
 
 
 def daily_campaign_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,16 +20,29 @@ def spark():
     return session
 
 
+def generated_folder(name: str) -> str:
+    """One of the generated campaigns in TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """A generated campaign of 250 members."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
     """A generated campaign of 2,500 members."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    """A generated campaign of 25,000 members."""
+    return generated_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -19,8 +19,8 @@ random_logs = st.lists(
     st.tuples(
         st.sampled_from(["a", "b"]),
         st.sampled_from([*OFFER_EVENTS, "transaction"]),
-        st.sampled_from([0, 1, 2, 96, 120, 121, 168, 300]),
-        st.sampled_from(["o1", "o1", "o2", "unknown", None]).map(lambda offer: {"offer id": offer}),
+        st.sampled_from([0, 1, 2, 24, 48, 49, 168, 300]),
+        st.sampled_from(["o1", "o1", "o4", "unknown", None]).map(lambda offer: {"offer id": offer}),
     ),
     min_size=20,
     max_size=120,
@@ -32,8 +32,9 @@ def summary(offers):
     return rows_of(offers.select(columns))
 
 
-def attributed(spark, log):
-    return attribution.attribute_offers(event_frame(spark, log), frame(spark, "portfolio", PORTFOLIO))
+def attributed(spark, log, busy=None):
+    pairings = attribution.pair_events(event_frame(spark, log), busy)
+    return attribution.offer_table(pairings, frame(spark, "portfolio", PORTFOLIO))
 
 
 def paired_by_hand(log):
@@ -51,19 +52,19 @@ def paired_by_hand(log):
 
 def test_each_rule_on_the_golden_campaign(golden):
     assert summary(golden.offers) == [
-        ("p1", "o0-0.0", 0.5, 6, 24, 168.5, "11111"),  # an ordinary conversion
-        ("p1", "o2-0.0", 168, 170, 0, 264, "11000"),  # an informational offer, seen
-        ("p2", "o3-0.0", 168, 0, 200, 336, "00110"),  # completed but never seen
-        ("p2", "o5-0.0", 0.5, 18, 12, 168.5, "11110"),  # seen after completing
-        ("p3", "o1-0.0", 168, 180, 180, 288, "11110"),  # seen and completed in one hour
-        ("p3", "o8-0.0", 336, 456, 0, 456, "10000"),  # seen exactly at expiry
-        ("p4", "o1-0.0", 0.5, 0.5, 120, 120.5, "11111"),  # a send in hour 0 gains the last hour
-        ("p4", "o7-0.0", 408, 0, 0, 480, "00000"),  # ignored
-        ("p4", "o9-0.0", 168, 174, 336, 336, "11100"),  # completed exactly at expiry
-        ("p5", "o6-0.0", 0.5, 342, 348, 240.5, "10100"),  # the response goes to the first send
-        ("p5", "o6-1.0", 336, 0, 0, 576, "00000"),  # which leaves the second without one
-        ("p7", "o5-0.0", 0, 10, 20, 168, "11111"),  # no receipt
-        ("p9", "o0-0.0", 24, 0, 30, 192, "00110"),  # no profile
+        ("p1", "o0-0.0", 0.5, 6, 24, 144.5, "11111"),  # an ordinary conversion
+        ("p1", "o4-0.0", 168, 170, 0, 192, "11000"),  # an informational offer, seen
+        ("p2", "o3-0.0", 168, 0, 200, 384, "00110"),  # completed but never seen
+        ("p2", "o5-0.0", 0.5, 18, 12, 60.5, "11110"),  # seen after completing
+        ("p3", "o1-0.0", 168, 180, 180, 216, "11110"),  # seen and completed in one hour
+        ("p3", "o8-0.0", 336, 372, 0, 372, "10000"),  # seen exactly at expiry
+        ("p4", "o1-0.0", 0.5, 0.5, 48, 48.5, "11111"),  # a send in hour 0 gains the last hour
+        ("p4", "o7-0.0", 408, 0, 0, 744, "00000"),  # ignored
+        ("p4", "o9-0.0", 168, 174, 276, 276, "11100"),  # completed exactly at expiry
+        ("p5", "o6-0.0", 0.5, 342, 348, 288.5, "10100"),  # the response goes to the first send
+        ("p5", "o6-1.0", 336, 0, 0, 624, "00000"),  # which leaves the second without one
+        ("p7", "o5-0.0", 0, 10, 20, 60, "11111"),  # no receipt
+        ("p9", "o0-0.0", 24, 0, 30, 168, "00110"),  # no profile
     ]
 
 
@@ -75,33 +76,33 @@ def test_an_unknown_offer_has_no_expiry_and_is_never_on_time(spark):
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(log=random_logs)
-def test_random_logs_pair_as_they_do_by_hand(spark, log):
-    assert summary(attributed(spark, log)) == sorted(paired_by_hand(log))
+def test_random_logs_pair_as_they_do_by_hand_on_either_route(spark, log):
+    assert summary(attributed(spark, log, busy=["b"])) == sorted(paired_by_hand(log))
 
 
 def test_a_busy_id_collapses_into_few_runs_and_expands_without_loss(spark):
     sends = 2 * CHUNK_ROWS + 5
     log = events("shared", "R o1 0") * sends + events("shared", "V o1 3") * CHUNK_ROWS + events("shared", "V o1 200")
-    runs = attribution.pair_events(event_frame(spark, log)).select("ordinal", "copies", "offer_viewed_time")
-    assert rows_of(runs) == [
+    runs = attribution.pair_events(event_frame(spark, log), busy=["shared"])
+    assert rows_of(runs.select("ordinal", "copies", "offer_viewed_time")) == [
         (0, CHUNK_ROWS, 3),
         (CHUNK_ROWS, 1, 200),
         (CHUNK_ROWS + 1, CHUNK_ROWS + 4, 0),
     ]
-    assert summary(attributed(spark, log)) == sorted(paired_by_hand(log))
+    assert summary(attributed(spark, log, busy=["shared"])) == sorted(paired_by_hand(log))
 
 
 def test_counts_beyond_32_bits_are_aggregated_without_being_expanded(spark):
     tallies = [("shared", "o0", stage, stage + 1.0, billions * 10**9) for stage, billions in enumerate([9, 5, 6])]
     pairings = attribution.pair_by_ordinal(spark.createDataFrame(tallies, list(attribution.TALLIES)))
     funnel = funnels.offer_funnel(attribution.apply_terms(pairings, frame(spark, "portfolio", PORTFOLIO)))
-    assert tuple(funnel.first()) == ("bogo", 9 * 10**9, 5 * 10**9, 6 * 10**9, 5 * 10**9, 5e10, 1e10)
+    assert tuple(funnel.first()) == ("discount", 9 * 10**9, 5 * 10**9, 6 * 10**9, 5 * 10**9, 2e10, 4e9)
 
 
 def test_reports_agree_on_runs_and_on_single_instances(spark):
     log = event_frame(spark, events("p", "R o0 0; V o0 1; C o0 2; R o5 3; C o5 4") * 3 + events("p", "R o0 9"))
     portfolio = frame(spark, "portfolio", PORTFOLIO)
-    runs = attribution.apply_terms(attribution.pair_events(log), portfolio)
+    runs = attribution.apply_terms(attribution.pair_events(log, busy=["p"]), portfolio)
     for report in (funnels.offer_funnel, funnels.completion_attribution, attribution.first_attributed_offers):
         assert_same_table(report(runs), report(attribution.attribute_offers(log, portfolio)))
 
@@ -109,4 +110,4 @@ def test_reports_agree_on_runs_and_on_single_instances(spark):
 def test_the_latest_receipt_takes_the_response_that_pairing_gives_to_the_first(golden):
     sends = attribution.latest_receipt_attribution(golden.events, golden.portfolio)
     rows = sends.where("person IN ('p5', 'p7')").drop("person", "id").collect()
-    assert sorted(map(tuple, rows)) == [(0.5, None, None, 240.5, 0, 0), (336, 342, 348, 576, 1, 1)]
+    assert sorted(map(tuple, rows)) == [(0.5, None, None, 288.5, 0, 0), (336, 342, 348, 624, 1, 1)]

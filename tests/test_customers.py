@@ -20,13 +20,13 @@ def test_features_of_the_golden_campaign(golden):
     counts = ["offers_received", "offers_viewed", "offers_completed"]
     money = ["total_rewarded", "total_amount", "transactions_num", "avg_order_size"]
     assert rows_of(golden.customers.select("person", *counts, *money, "offers_rr", "offers_cvr")) == [
-        ("p1", 2, 2, 1, 10, 12.5, 1, 12.5, 100, 50),
+        ("p1", 2, 2, 1, 4, 12.5, 1, 12.5, 100, 50),
         ("p2", 2, 1, 0, 0, 13.25, 2, 6.62, 50, 0),
         ("p3", 2, 1, 0, 0, 10, 1, 10, 50, 0),
-        ("p4", 3, 2, 1, 10, 21, 2, 10.5, 66.67, 50),
+        ("p4", 3, 2, 1, 6, 21, 2, 10.5, 66.67, 50),
         ("p5", 2, 0, 0, 0, 15, 1, 15, 0, 0),
         ("p6", 0, 0, 0, 0, 3.25, 1, 3.25, 0, 0),
-        ("p7", 1, 1, 1, 3, 7, 1, 7, 100, 100),
+        ("p7", 1, 1, 1, 7, 7, 1, 7, 100, 100),
         ("p8", 0, 0, 0, 0, 0, 0, 0, 0, 0),
     ]
 
@@ -34,10 +34,11 @@ def test_features_of_the_golden_campaign(golden):
 def test_rewards_and_revenue_of_the_golden_campaign(golden):
     total = "offer_type = 'all'"
     assert tuple(funnels.completion_attribution(golden.runs).where(total).first()) == ("all", 9, 3, 6)
-    assert tuple(funnels.wasted_rewards(golden.runs, golden.events).where(total).first()) == ("all", 55, 23, 32)
-    money = financials.campaign_financials(golden.rollup, golden.events).first()
-    assert (money.revenue, money.transactions, money.true_cost, money.actual_cost) == (82, 9, 23, 55)
-    assert money.true_roi == pytest.approx((82 - 23) / 23 * 100)
+    assert tuple(funnels.wasted_rewards(golden.runs, golden.events).where(total).first()) == ("all", 54, 17, 37)
+    money = financials.campaign_financials(golden.profiles, golden.runs, golden.spend).first()
+    assert (money.revenue, money.transactions, money.true_cost, money.actual_cost) == (82, 9, 17, 54)
+    assert money.true_roi == pytest.approx((82 - 17) / 17 * 100)
+    assert financials.saved_financials(golden.customers, golden.events).first() == money
 
 
 def test_only_people_in_the_log_can_be_without_offers(golden):
