@@ -10,7 +10,7 @@ from offerlens.operators.attribution import PAIR, TIMES
 from offerlens.operators.cleaning import clean_profiles
 from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import latest_per_key
-from offerlens.sources.versioned import AppendTable, KeyedTable
+from offerlens.sources.versioned import AppendTable, KeyedTable, PersonJournal, without_known_lines
 
 
 class MemberStore:
@@ -49,14 +49,16 @@ class OfferStore:
     """The offer table, kept current as new and late events arrive.
 
     Events are first recorded as hourly tallies; `refresh` then stores the instances that they add or
-    alter. A job stopped between the two picks up where it left off. Terms and flags are applied on
-    reading, so a corrected catalogue takes effect without rewriting any instance.
+    alter, for which it reads the history of their people only. A job stopped between the two picks up
+    where it left off. Terms and flags are applied on reading, so a corrected catalogue takes effect
+    without rewriting any instance.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         instance = {"person": "string", "id_unique": "string", "id": "string", **dict.fromkeys(TIMES, "double")}
         # A row of the journal is either a tally or the id of a counted line, so that one write commits both.
-        self._journal = AppendTable(spark, f"{folder}/journal", {**attribution.TALLIES, "line_id": "bigint"})
+        entry = {**attribution.TALLIES, "line_id": "bigint"}
+        self._journal = PersonJournal(spark, f"{folder}/journal", entry, sort_by=["line_id"])
         self._instances = KeyedTable(spark, f"{folder}/instances", instance, ["person", "id_unique"])
         self._terms = AppendTable(spark, f"{folder}/delivered_offers", {**schemas.PORTFOLIO, "line_id": "bigint"})
 
@@ -73,8 +75,8 @@ class OfferStore:
 
     def record_lines(self, events: DataFrame) -> None:
         """Record delivered events that carry a `line_id`. Lines recorded before are skipped."""
-        recorded = self._journal.batches().select("line_id")
-        new = materialize(events.where(is_offer_event()).dropDuplicates(["line_id"]).join(recorded, "line_id", "anti"))
+        unseen = without_known_lines(events.where(is_offer_event()), self._journal.batches().where("bucket < 0"))
+        new = materialize(unseen.dropDuplicates(["line_id"]))
         tallies = attribution.tally_offer_events(new)
         self._journal.write(tallies.unionByName(new.select("line_id"), allowMissingColumns=True))
 
@@ -87,11 +89,11 @@ class OfferStore:
         applied, latest = self._instances.latest_version(), self._journal.latest_version()
         if applied == latest:
             return
-        arrived = self._tallies(applied + 1, latest)
+        arrived = self._journal.batches(applied + 1, latest).where("bucket >= 0").select(*attribution.TALLIES)
         if applied < 0:
             runs = attribution.pair_by_ordinal(attribution.add_tallies(arrived))
         else:
-            runs = revised_runs(self._tallies(0, applied), arrived)
+            runs = revised_runs(self._journal.around(arrived, applied).select(*attribution.TALLIES), arrived)
         self._instances.write(attribution.single_instances(runs), latest)
 
     def read(self, portfolio: DataFrame) -> DataFrame:
@@ -101,9 +103,6 @@ class OfferStore:
             portfolio = portfolio.select(*schemas.PORTFOLIO).unionByName(delivered.join(portfolio, "id", "left_anti"))
         return attribution.offer_table(self._instances.read(), portfolio)
 
-    def _tallies(self, first: int, last: int) -> DataFrame:
-        return self._journal.batches(first, last).where("line_id IS NULL").select(*attribution.TALLIES)
-
 
 def revised_runs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The runs of instances that are new or different once `arrived` tallies join `earlier` ones.

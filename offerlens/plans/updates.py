@@ -1,7 +1,8 @@
 """The update jobs: take a delivery into the stored member and offer tables.
 
 Both can be stopped and run again, and take any number of deliveries into the same folder. Each
-delivery's parsed lines and quarantine are kept in `<folder>/deliveries/<delivery>`.
+delivery's parsed lines and quarantine are kept in `<folder>/deliveries/<delivery>`, so every
+delivery needs a name of its own.
 """
 
 from functools import partial
@@ -16,7 +17,7 @@ from offerlens.session import concurrently
 from offerlens.sources.json_lines import PORTFOLIO_FEED, PROFILE_FEED, TRANSCRIPT_FEED
 
 
-def merge_profiles(profiles: DataFrame, lines: DataFrame, folder: str, delivery: str = "first") -> DataFrame:
+def merge_profiles(profiles: DataFrame, lines: DataFrame, folder: str, delivery: str) -> DataFrame:
     """Merge profile lines into the member table, which starts as `profiles`; return it with each change."""
     store = MemberStore(profiles.sparkSession, folder)
     land = partial(Delivery.land, {PROFILE_FEED: lines}, f"{folder}/deliveries/{delivery}")
@@ -26,7 +27,7 @@ def merge_profiles(profiles: DataFrame, lines: DataFrame, folder: str, delivery:
 
 
 def merge_events(
-    campaign: Campaign, offer_lines: DataFrame, event_lines: DataFrame, folder: str, delivery: str = "first"
+    campaign: Campaign, offer_lines: DataFrame, event_lines: DataFrame, folder: str, delivery: str
 ) -> DataFrame:
     """Merge new offers and new or late events into the offer table, which starts as the campaign's."""
     spark = campaign.portfolio.sparkSession

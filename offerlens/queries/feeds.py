@@ -55,10 +55,12 @@ def export_offer_csv(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored member table after taking in the profile feed, with what changed for each member."""
     (lines,) = delivered_lines(spark, folder, [PROFILE_FEED]).values()
-    return updates.merge_profiles(Campaign.load(spark, folder).profiles, lines, scratch_folder(spark, "members"))
+    store = scratch_folder(spark, "members")
+    return updates.merge_profiles(Campaign.load(spark, folder).profiles, lines, store, delivery="first")
 
 
 def merge_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored offer table after taking in the new and late events of the event feed."""
     offer_lines, event_lines = delivered_lines(spark, folder, [PORTFOLIO_FEED, TRANSCRIPT_FEED]).values()
-    return updates.merge_events(Campaign.load(spark, folder), offer_lines, event_lines, scratch_folder(spark, "offers"))
+    store = scratch_folder(spark, "offers")
+    return updates.merge_events(Campaign.load(spark, folder), offer_lines, event_lines, store, delivery="first")

@@ -1,5 +1,7 @@
 """Looking at folders on whichever file system Spark is configured for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once a write has finished; the option makes sure that it does.
@@ -7,11 +9,23 @@ FINISHED = "_SUCCESS"
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
+def _statuses(spark: SparkSession, pattern: str) -> Sequence:
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return sorted(status.getPath().toString() for status in found)
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds. They are fetched as one text, as a call for each would be slow."""
+    apache, found = spark._jvm.org.apache, _statuses(spark, f"{folder}/*")
+    if not found:
+        return []
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+    return f",{listed[1:-1]}".split(f",{found[0].getPath().getParent()}/")[1:]
 
 
 def is_unfinished(spark: SparkSession, path: str) -> bool:

@@ -1,30 +1,41 @@
 """Parquet tables that grow batch by batch, for incremental and streaming jobs.
 
-Each write goes to a new folder, named after its version, and counts once Spark has marked it with
-`_SUCCESS`. A stopped write is therefore invisible, writing a version again counts it once, and
-readers are never disturbed, as no file is changed or removed. One job writes a table at a time.
+Each write goes to a new folder, named after the versions that it holds, and counts once Spark has
+marked it with `_SUCCESS`. A stopped write is therefore invisible, writing a version again counts it once,
+and readers are never disturbed, as no file is changed or removed. One job writes a table at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.schemas import ddl
-from offerlens.sources.paths import FINISHED, MARK_FINISHED, matching_paths
+from offerlens.sources.paths import FINISHED, MARK_FINISHED, matching_paths, names_in
 from offerlens.sources.tables import latest_per_key, small_table
 
+# Every 8 versions are merged into one folder, every 64 again, and so on: the kinds of folder by their span.
+_SPANS = {"batch": 1} | {f"merged{8**tier}": 8**tier for tier in range(1, 9)}
+
+# Up to so many people are looked up by name, which lets a scan skip the parts of files that lack them.
+_MAX_NAMED_PEOPLE = 1000
+
 
 class AppendTable:
-    """A table whose rows are those of all its versions together."""
+    """A table whose rows are those of all its versions together, with each file in the order of `sort_by`.
+
+    As versions are merged in tiers, a read opens at most seven folders for each power of eight.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str]):
-        self.spark, self.folder, self.columns = spark, folder, dict(columns)
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], sort_by: Sequence[str] = ()):
+        self.spark, self.folder, self.columns, self.sort_by = spark, folder, dict(columns), list(sort_by)
 
     def latest_version(self) -> int:
         """The highest finished version, or -1 for an empty table."""
-        return max(self._finished("batch"), default=-1)
+        return next((version for version, _ in self._finished({"batch": 1})), -1)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows as the given version, or as the next one.
@@ -34,21 +45,34 @@ class AppendTable:
         latest = self.latest_version()
         if version is not None and version < latest:
             raise ValueError(f"{self.folder} is past version {version}; it belongs to another job or an earlier start")
-        self._store(rows, "batch", latest + 1 if version is None else version)
+        version = latest + 1 if version is None else version
+        self._store(rows.withColumn("version", F.lit(version)), "batch", version)
+        self._compact(version)
 
-    def batches(self, first: int = 0, last: int | None = None) -> DataFrame:
+    def batches(self, first: int = 0, last: float = inf) -> DataFrame:
         """The rows as written in versions `first` to `last`, with a `version` column."""
-        folders = self._finished("batch")
-        return self._scan([folders[v] for v in sorted(folders) if first <= v and (last is None or v <= last)])
+        return self._scan([folder for _, folder in self._finished(_SPANS, first, last)])
+
+    def _compact(self, version: int) -> None:
+        span, kind = max((span, kind) for kind, span in _SPANS.items() if (version + 1) % span == 0)
+        if span > 1:
+            self._store(self.batches(version + 1 - span, version), kind, version)
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
-        stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias("version"))
-        stamped.write.options(**MARK_FINISHED).parquet(f"{self.folder}/{kind}-{version:08d}-{uuid.uuid4().hex}")
+        writer = self._writer(rows.select(*self.columns, F.col("version").cast("bigint")))
+        writer.options(**MARK_FINISHED).parquet(f"{self.folder}/{kind}-{version:08d}-{uuid.uuid4().hex}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write
 
-    def _finished(self, kind: str) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/{kind}-*/{FINISHED}")
-        folders = [marker.removesuffix(f"/{FINISHED}") for marker in markers]
-        return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+    def _finished(self, spans: Mapping[str, int], first: int = 0, last: float = inf) -> Iterator[tuple[int, str]]:
+        """The fewest finished folders of these kinds that cover the versions, newest first, each with its last."""
+        names = [name.split("-") for name in names_in(self.spark, self.folder)]
+        found = [(int(parts[1]), spans[parts[0]], "-".join(parts)) for parts in names if parts[0] in spans]
+        for version, span, name in sorted(found, reverse=True):
+            if first + span - 1 <= version <= last and matching_paths(self.spark, f"{self.folder}/{name}/{FINISHED}"):
+                last = version - span
+                yield version, f"{self.folder}/{name}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = {**self.columns, "version": "bigint"}
@@ -57,8 +81,47 @@ class AppendTable:
         return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
 
+class PersonJournal(AppendTable):
+    """An append table from which some people's rows can be read without a pass over everyone's.
+
+    Folders are partitioned by a hash `bucket` of `person`, and their files sorted by person. Rows without
+    a person are in bucket -1. The number of `buckets` must stay the same for the life of a table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Mapping[str, str],
+        sort_by: Sequence[str] = (),
+        buckets: int = 16,
+    ):
+        super().__init__(spark, folder, {**columns, "bucket": "int"}, ["bucket", "person", *sort_by])
+        self._bucket = F.expr(f"if(person IS NULL, -1, int(pmod(xxhash64(person), {buckets})))")
+
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store the rows, each in the bucket of its person."""
+        super().write(rows.withColumn("bucket", self._bucket), version)
+
+    def around(self, people: DataFrame, last: float = inf) -> DataFrame:
+        """All rows up to version `last` of everyone in `people`. If these are many, others' rows come with them."""
+        named = people.select("person", self._bucket).distinct().limit(_MAX_NAMED_PEOPLE + 1).collect()
+        if len(named) > _MAX_NAMED_PEOPLE:
+            buckets = [bucket for (bucket,) in people.select(self._bucket).distinct().collect()]
+            return self.batches(0, last).where(F.col("bucket").isin(buckets))
+        names, buckets = [name for name, _ in named], list({bucket for _, bucket in named})
+        return self.batches(0, last).where(F.col("bucket").isin(buckets) & F.col("person").isin(names))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.hint("rebalance", "bucket")).partitionBy("bucket")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        scan = super()._scan
+        return reduce(DataFrame.unionByName, [scan([folder]) for folder in folders] or [scan([])])
+
+
 class KeyedTable(AppendTable):
-    """A table in which a written row replaces the stored row of the same key.
+    """A table in which a written row replaces the stored row of the same key, which must be distinct and not null.
 
     A write costs only as much as its own rows. Reading lays the later versions over the last full
     copy, and a new full copy is made every `compact_every` versions to keep that cheap.
@@ -75,19 +138,11 @@ class KeyedTable(AppendTable):
         super().__init__(spark, folder, columns)
         self.key, self.compact_every = list(key), compact_every
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Update or insert the rows, whose keys must be distinct and not null."""
-        super().write(rows, version)
-        latest = self.latest_version()
-        if latest - max(self._finished("full"), default=0) >= self.compact_every:
-            self._store(self.read(), "full", latest)
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current row of every key, or its row as of an earlier version."""
         as_of = self.latest_version() if as_of is None else as_of
-        copies = {version: folder for version, folder in self._finished("full").items() if version <= as_of}
-        start = max(copies, default=0)
-        base = self._scan([copies[start]]) if copies else self.batches(0, min(0, as_of))
+        start, copy = next(self._finished({"full": 1}, last=as_of), (0, None))
+        base = self._scan([copy]) if copy else self.batches(0, min(0, as_of))
         if as_of <= start:
             return base.drop("version")
         later = self.batches(start + 1, as_of)
@@ -95,3 +150,14 @@ class KeyedTable(AppendTable):
         if as_of > start + 1:
             later = latest_per_key(later, self.key, "version")
         return kept.select(*self.columns).unionByName(later.select(*self.columns))
+
+    def _compact(self, version: int) -> None:
+        copied, _ = next(self._finished({"full": 1}), (0, None))
+        if version - copied >= self.compact_every:
+            self._store(self.read().withColumn("version", F.lit(version)), "full", version)
+
+
+def without_known_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines whose `line_id` is not stored yet. Only stored ids within their range are read."""
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    return lines.join(stored.select("line_id").where(F.col("line_id").between(lowest, highest)), "line_id", "left_anti")

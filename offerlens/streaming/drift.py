@@ -13,7 +13,7 @@ from offerlens.segmentation.encoding import by_feature
 from offerlens.segmentation.model import FeatureSpace, refine_segments
 from offerlens.session import concurrently
 from offerlens.sources.scratch import materialize
-from offerlens.sources.versioned import AppendTable, KeyedTable
+from offerlens.sources.versioned import AppendTable, KeyedTable, PersonJournal
 from offerlens.streaming.job import StreamJob
 
 _FLOWS = {"previous": "int", "segments": "int", "customers": "bigint"}
@@ -26,17 +26,18 @@ _SHOWN_FEATURES = ("bogo_cvr", "discount_cvr", "total_amount")
 class SegmentDrift(StreamJob):
     """Takes a stream of the event log and adjusts the members' segments after every batch.
 
-    Members start in their audience by rule. After each batch their features are brought up to date,
-    every centre moves to where its members now are, and up to `steps` k-means steps let members
-    change segment. Scaling is learned anew each time, as all counts grow while a campaign runs.
+    Members start in their audience by rule, those who join later with the next batch. After each batch
+    features are brought up to date, every centre moves to where its members now are, and k-means steps
+    follow until nobody changes segment. Stand-ins and scaling are learned anew each time, as members
+    come and all counts grow while a campaign runs.
     """
 
-    def __init__(self, portfolio: DataFrame, profiles: DataFrame, folder: str, steps: int = 3):
+    def __init__(self, portfolio: DataFrame, profiles: DataFrame, folder: str):
         super().__init__(portfolio.sparkSession, folder)
-        self._portfolio, self._profiles, self._steps = portfolio, Imputer.fit(profiles).fill(profiles), steps
-        self._tallies = AppendTable(self.spark, f"{folder}/tallies", attribution.TALLIES)
-        self._spend = AppendTable(self.spark, f"{folder}/spend", customers.SPEND)
-        self._features = KeyedTable(self.spark, f"{folder}/features", schemas.CUSTOMERS | {"age": "double"}, ["person"])
+        self._portfolio, self._profiles = portfolio, profiles
+        self._tallies = PersonJournal(self.spark, f"{folder}/tallies", attribution.TALLIES)
+        self._spend = PersonJournal(self.spark, f"{folder}/spend", customers.SPEND)
+        self._features = KeyedTable(self.spark, f"{folder}/features", schemas.CUSTOMERS, ["person"])
         self._members = KeyedTable(self.spark, f"{folder}/members", {"person": "string", "segments": "int"}, ["person"])
         self._centres = AppendTable(self.spark, f"{folder}/centres", _CENTRES)
         self._flows = AppendTable(self.spark, f"{folder}/flows", _FLOWS)
@@ -90,12 +91,12 @@ class SegmentDrift(StreamJob):
         self._adjust_segments(batch)
 
     def _update_features(self, batch: int) -> None:
-        """Store the features of the members active in this batch; of all members the first time."""
-        tables = [self._profiles, self._tallies.batches(last=batch), self._spend.batches(last=batch)]
-        if batch > 0:
-            active = self._spend.batches(batch, batch).select("person")
-            tables = [table.join(active, "person", "left_semi") for table in tables]
-        profiles, tallies, spend = tables
+        """Store the features, gaps and all, of the members who are new or active in this batch."""
+        known = self._features.read(as_of=batch - 1).select("person")
+        new = self._profiles.select("person").join(known, "person", "left_anti")
+        active = materialize(self._spend.batches(batch, batch).select("person").union(new))
+        tables = [self._profiles, self._tallies.around(active, batch), self._spend.around(active, batch)]
+        profiles, tallies, spend = (table.join(active, "person", "left_semi") for table in tables)
         runs = attribution.apply_terms(attribution.pair_by_ordinal(attribution.add_tallies(tallies)), self._portfolio)
         rollup = customers.customer_rollup(profiles, runs, customers.add_spend(spend))
         self._features.write(customers.customer_features(rollup), batch)
@@ -103,11 +104,12 @@ class SegmentDrift(StreamJob):
     def _adjust_segments(self, batch: int) -> None:
         previous = self._members.read(as_of=batch - 1).withColumnRenamed("segments", "previous")
         members = materialize(self._features.read(as_of=batch).join(previous, "person", "left"))
+        members = Imputer.fit(members).fill(members)
         space = FeatureSpace.fit(members.drop("previous"))
         # An audience that has no segment yet, as before anyone has converted, founds one.
         existing = [row.segments for row in self._flows.batches(batch - 1, batch - 1).select("segments").collect()]
         start = F.coalesce(F.when(audience().isin(existing), F.col("previous")), audience())
-        adjusted = refine_segments(members.withColumn("start", start), space, "start", self._steps)
+        adjusted = refine_segments(members.withColumn("start", start), space, "start")
         segmented = materialize(adjusted.customers)
 
         deviations = F.map_from_arrays(F.lit(space.names), F.lit(space.scaler.std))

@@ -1,40 +1,47 @@
 """Ingest the event feed into an event table and a quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlens.functions.numbers import money_sum
 from offerlens.operators.cleaning import normalize_events
-from offerlens.schemas import LINES, ddl
+from offerlens.schemas import LINES
 from offerlens.sources import json_lines
 from offerlens.sources.json_lines import TRANSCRIPT_FEED
+from offerlens.sources.versioned import AppendTable, without_known_lines
 from offerlens.streaming.job import StreamJob
 
 
 class EventIngest(StreamJob):
     """Takes a stream of (line_id, file_name, line) and stores every line once, under its verdict.
 
-    The event table and the quarantine are two partitions of one file sink, so they commit together.
+    A line_id that is delivered again stays with the file that brought it first or, within one batch, with
+    the first by name. Lines without an id are all kept. The event table and the quarantine are parts of one
+    table, so they commit together.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        columns = {**LINES, **TRANSCRIPT_FEED.columns, "reason": "string", "status": "string"}
+        self._lines = AppendTable(spark, f"{folder}/lines", columns, sort_by=["status", "line_id"])
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        parsed = json_lines.parse_lines(stream, TRANSCRIPT_FEED)
-        return parsed.writeStream.format("parquet").partitionBy("status").option("path", f"{self.folder}/lines")
+        return stream.select(*LINES).writeStream.foreachBatch(self._take_in)
 
     def events(self) -> DataFrame:
         """The accepted events, flattened, with their line_id."""
-        accepted = json_lines.accepted_lines(self._stored(), TRANSCRIPT_FEED)
+        accepted = json_lines.accepted_lines(self._lines.batches(), TRANSCRIPT_FEED)
         return normalize_events(json_lines.as_transcript(accepted), "line_id")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reason and text."""
-        return json_lines.rejected_lines({TRANSCRIPT_FEED: self._stored()})
+        return json_lines.rejected_lines({TRANSCRIPT_FEED: self._lines.batches()})
 
     def read(self) -> DataFrame:
         """Per delivered file: what became of its lines, and the hours and amount of its events."""
         return (
-            self._stored()
+            self._lines.batches()
             .groupBy("file_name")
             .agg(
                 F.count("*").alias("lines"),
@@ -45,6 +52,8 @@ class EventIngest(StreamJob):
             )
         )
 
-    def _stored(self) -> DataFrame:
-        columns = {**LINES, **TRANSCRIPT_FEED.columns, "reason": "string", "status": "string"}
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/lines")
+    def _take_in(self, lines: DataFrame, batch: int) -> None:
+        unseen = without_known_lines(lines.where("line_id IS NOT NULL"), self._lines.batches(last=batch - 1))
+        firsts = unseen.groupBy("line_id").agg(F.min(F.struct("file_name", "line")).alias("first"))
+        new = firsts.select("line_id", "first.*").unionByName(lines.where("line_id IS NULL"))
+        self._lines.write(json_lines.parse_lines(new, TRANSCRIPT_FEED), batch)

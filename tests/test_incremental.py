@@ -1,5 +1,8 @@
 """Stored tables come out the same however their deliveries are split, ordered, repeated or interrupted."""
 
+from pathlib import Path
+
+import pytest
 from hypothesis import given, settings
 
 from offerlens import Campaign
@@ -7,7 +10,8 @@ from offerlens.operators import attribution
 from offerlens.operators.incremental import OfferStore, revised_runs
 from offerlens.plans import updates
 from offerlens.sources.tables import read_input
-from tests.campaigns import event_frame, events
+from offerlens.sources.versioned import PersonJournal
+from tests.campaigns import event_frame, events, frame, lines
 from tests.compare import assert_same_table, rows_of, stated_result
 from tests.test_attribution import paired_by_hand, random_logs
 
@@ -33,6 +37,42 @@ def test_event_deliveries_in_any_order_and_repeated(spark, odd_folder, tmp_path)
     assert len(list(tmp_path.glob("deliveries/*/transcript_feed/status=rejected"))) == 2
 
 
+def test_each_delivery_needs_a_name_and_keeps_its_quarantine(spark, golden, tmp_path):
+    for name in ("monday", "tuesday"):
+        delivered = frame(spark, "profile_lines", lines([f"damaged on {name}"]))
+        updates.merge_profiles(golden.profiles, delivered, str(tmp_path), name)
+    quarantines = sorted(tmp_path.glob("deliveries/*/profile_feed/status=rejected"))
+    kept = [spark.read.parquet(str(quarantine)).first().line for quarantine in quarantines]
+    assert kept == ["damaged on monday", "damaged on tuesday"]
+    with pytest.raises(TypeError, match="delivery"):
+        updates.merge_profiles(golden.profiles, delivered, str(tmp_path))
+
+
+def rows_scanned(table) -> int:
+    table.collect()
+    scans = table._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+def test_a_small_batch_after_many_reads_few_folders_and_few_rows(spark, golden, tmp_path, monkeypatch):
+    store, histories, around = OfferStore(spark, str(tmp_path)), [], PersonJournal.around
+    for batch in range(41):
+        sends = spark.range(200, numPartitions=1).selectExpr("string(id) AS person", "'offer received' AS event")
+        store.record_batch(sends.selectExpr("*", f"{batch + 1} AS time", "'o0' AS id"), batch)
+    store.refresh()
+
+    monkeypatch.setattr(PersonJournal, "around", lambda *given: histories.append(around(*given)) or histories[-1])
+    store.record_batch(event_frame(spark, events("7", "V o0 3")), 41)
+    store.refresh()
+
+    (history,) = histories
+    assert len({Path(file).parents[1] for file in history.inputFiles()}) == 6
+    assert 41 <= rows_scanned(history) < 0.1 * 41 * 200
+    offers = store.read(golden.portfolio)
+    assert offers.count() == 41 * 200
+    assert rows_of(offers.where("viewed_binary = 1").select("person", *attribution.TIMES)) == [("7", 1, 3, 0)]
+
+
 def test_a_merge_stopped_halfway_leaves_the_old_table_and_can_be_finished(spark, golden, tmp_path):
     late = event_frame(spark, events("p5", "V o6 4; C o6 9"))
     store = OfferStore(spark, str(tmp_path))

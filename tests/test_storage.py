@@ -69,6 +69,15 @@ def test_a_version_written_twice_counts_once(spark, tmp_path):
     assert rows_of(table.batches()) == [("a", 0, 0), ("a", 1, 1)]
 
 
+def test_any_range_of_versions_reads_the_same_after_merging(spark, tmp_path):
+    table, versions = AppendTable(spark, str(tmp_path), COLUMNS), [0, 3, 7, 7, 8, 15, 20, 63, 64]
+    for version in versions:
+        table.write(spark.range(1).selectExpr("'a' AS key", f"{version} AS value"), version)
+    assert len(table.batches().inputFiles()) < len(list(tmp_path.glob("batch-*/*.parquet")))
+    for first, last in [(0, 64), (0, 62), (0, 6), (3, 15), (8, 63), (7, 7)]:
+        assert rows_of(table.batches(first, last)) == [("a", v, v) for v in sorted(set(versions)) if first <= v <= last]
+
+
 def test_a_job_that_lost_its_progress_cannot_write_under_later_versions(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COLUMNS)
     table.write(rows(spark, a=1), 5)

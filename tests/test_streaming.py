@@ -12,7 +12,8 @@ from offerlens.streaming.attribution import OfferAttribution
 from offerlens.streaming.drift import SegmentDrift
 from offerlens.streaming.ingest import EventIngest
 from offerlens.streaming.totals import CustomerTotals
-from tests.compare import assert_same_table, stated_result
+from tests import campaigns, plain_numpy
+from tests.compare import assert_same_table, rows_of, stated_result
 
 JOBS = {
     "stream_event_ingest": lambda campaign, folder: EventIngest(campaign.portfolio.sparkSession, folder),
@@ -61,6 +62,30 @@ def test_ingest_parts_events_from_the_quarantine(spark, odd_folder, tmp_path):
     assert_same_table(job.quarantine(), rejected.filter(pc.field("feed") == "transcript"))
 
 
+def test_a_line_that_is_delivered_again_counts_once_across_restarts(spark, tmp_path):
+    purchase = '{"person": "p", "event": "transaction", "time": 7, "value": {"amount": 2.5}}'
+    for delivery in [[(1, "b"), (1, "a"), (5, "b"), (None, "b")], [(1, "c"), (3, "c"), (None, "c")], [(5, "d")]]:
+        deliver(tmp_path, "transcript_lines", campaigns.table("transcript_lines", [(*row, purchase) for row in delivery]))
+        files = EventIngest(spark, str(tmp_path / "job")).catch_up(stream_input(spark, str(tmp_path), "transcript_lines"))
+    assert rows_of(files.select("file_name", "lines", "amount")) == [("a", 1, 2.5), ("b", 2, 5), ("c", 2, 5)]
+
+
+def test_drift_gives_idle_newcomers_a_segment_and_fills_all_gaps_alike(spark, golden, tmp_path):
+    for profiles, log in [
+        (golden.profiles.where("person NOT IN ('p5', 'p7', 'p8')"), campaigns.GOLDEN["transcript"]),
+        (golden.profiles, campaigns.events("p1", "T 1.00 500")),
+    ]:
+        deliver(tmp_path, "transcript", campaigns.table("transcript", log))
+        job = SegmentDrift(golden.portfolio, profiles, str(tmp_path / "job"))
+        job.start(stream_input(spark, str(tmp_path), "transcript")).awaitTermination()
+        assert rows_of(job.memberships().select("person")) == rows_of(profiles.select("person"))
+
+    centres = spark.read.parquet(str(tmp_path / "job/centres/batch-00000001-*")).join(job.memberships(), "segments")
+    totals = dict(centres.groupBy("feature").sum("mean").collect())
+    assert totals["total_amount"] == pytest.approx(83), "what newcomers bought before they joined counts"
+    assert totals["age"] == pytest.approx(331 + 2 * 55.5)
+
+
 def test_drift_accounts_for_every_member_and_ends_at_the_true_centres(spark, small_folder, tmp_path):
     campaign, log = Campaign.load(spark, small_folder), pq.read_table(f"{small_folder}/transcript.parquet")
     for batch, (first, last) in enumerate([(0, 0), (1, 400), (401, 10_000)]):
@@ -81,3 +106,7 @@ def test_drift_accounts_for_every_member_and_ends_at_the_true_centres(spark, sma
     shown = ["bogo_cvr", "discount_cvr", "total_amount"]
     means = customers.merge(job.memberships().toPandas()).groupby("segments")[shown].mean()
     np.testing.assert_allclose(report.loc[2, shown], means)
+
+    points = plain_numpy.principal_components(plain_numpy.matrix("standard_scale", small_folder))[2]
+    labels = job.memberships().toPandas().set_index("person").segments[points.index]
+    assert plain_numpy.lloyd(points, labels).tolist() == labels.tolist(), "no further step moves anyone"
