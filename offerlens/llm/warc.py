@@ -72,20 +72,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the transaction's distinct requests and metadata records. A revisit has the payload of the record it
     refers to and names its transaction as `revisited`; these are null if that record is missing.
 
-    A transaction without a response gives a row whose response is null. A repeated response gives a row
-    each time. Records of other types, damaged ones and those without an id are no part of any capture.
+    A transaction without a response gives a row whose response has only nulls. A repeated response gives
+    a row each time. Records of other types, damaged ones and those without an id are in no capture.
     """
-    spark = records.sparkSession
     usable = F.col("record_type").isin("request", "metadata", *_CONTENT_TYPES) & F.isnotnull("record_id")
     columns = ["record_id", "record_type", "url", "date", "refers_to", "concurrent_to", "http_head", *_PAYLOAD]
-    records = stage(records.where(usable).select(columns), "warc-records")
-    with Workspace(spark, "transactions") as work:
-        labels = stage(connected_components(records.select("record_id", F.explode("concurrent_to")), work), "transactions")
-
-    def placed(chosen: Column) -> DataFrame:
-        return relabel(records.where(chosen).withColumn("transaction_id", F.col("record_id")), "transaction_id", labels)
-
+    records = _with_transactions(stage(records.where(usable).select(columns), "warc-records"))
     is_content = F.col("record_type").isin(*_CONTENT_TYPES)
+    contents, companions = _with_revisited_payloads(records.where(is_content)), _companions(records.where(~is_content))
     response = F.struct(
         "record_id",
         "record_type",
@@ -94,12 +88,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         *_PAYLOAD,
         "revisited",
     )
-    captures = _with_revisited_payloads(placed(is_content)).join(_companions(placed(~is_content)), "transaction_id", "full")
-    return captures.select(
+    return contents.join(companions, "transaction_id", "full").select(
         "transaction_id",
         F.coalesce("url", "companion_url").alias("url"),
         F.coalesce("date", "companion_date").try_cast("timestamp").alias("date"),
-        F.when(F.isnotnull("record_id"), response).alias("response"),
+        response.alias("response"),
         *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
     )
 
@@ -110,6 +103,22 @@ def metadata_field(name: str) -> Column:
     return F.get(F.regexp_extract_all(lines, F.lit(rf"(?im)^\Q{name}\E:[ \t]*([^\r\n]*)")), 0)
 
 
+def _with_transactions(records: DataFrame) -> DataFrame:
+    """Add the `transaction_id`: the id that a record names, or its own if it names none.
+
+    That settles the usual transaction, in which all records name the same one. Only where a record names
+    several, or both names and is named, do the ids have to be merged into connected components.
+    """
+    named = records.withColumn("transaction_id", F.coalesce(F.array_min("concurrent_to"), "record_id"))
+    mentions = named.select(F.explode("concurrent_to").alias("record_id"), "transaction_id")
+    chained = named.where("record_id != transaction_id").join(mentions.select("record_id"), "record_id", "left_semi")
+    with Workspace(records.sparkSession, "transactions") as work:
+        labels = connected_components(mentions.union(chained.select(mentions.columns)), work)
+        if labels.isEmpty():
+            return named
+        return relabel(named, "transaction_id", stage(labels, "transactions"))
+
+
 def _companions(records: DataFrame) -> DataFrame:
     def of_type(record_type: str, *content: Column | str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("record_type") == record_type, F.struct("record_id", *content))))
