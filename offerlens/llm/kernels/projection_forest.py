@@ -19,10 +19,12 @@ _CALIBRATION_PROBES = 64
 
 @dataclass(frozen=True)
 class Forest:
-    """Balanced trees whose nodes halve their vectors across the line through two of them, drawn at random.
+    """Balanced trees whose nodes halve their vectors by a random projection.
 
-    Vectors are scaled into the unit ball and lifted on to the sphere by one more coordinate, after which
-    the nearest is the one with the largest inner product (Bachrach et al., 2014). Equal vectors are held once.
+    The direction starts as the line through two of them, drawn at random, and is then turned to join the
+    means of the two halves, which cuts through fewer clusters. Vectors are scaled into the unit ball and
+    lifted on to the sphere by one more coordinate, after which the nearest is the one with the largest
+    inner product (Bachrach et al., 2014). Equal vectors are held once.
 
     ids, vector_of   every row's id, and the place of its vector among the distinct `vectors`
     planes           by tree and node, a unit normal followed by minus the cut. Node n has children 2n and 2n + 1
@@ -103,9 +105,12 @@ def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> t
     for node in range(1, 2**depth):
         own = members.pop(node)
         one, other = points[random.choice(own, 2, replace=False)]
-        normal = (one - other) / (np.linalg.norm(one - other) or 1)
-        heights = points[own] @ normal
-        order, half = heights.argsort(), len(own) // 2
+        own_points, half = points[own], len(own) // 2
+        order = (own_points @ (one - other)).argsort()
+        normal = own_points[order[half:]].mean(axis=0) - own_points[order[:half]].mean(axis=0)
+        normal /= np.linalg.norm(normal) or 1
+        heights = own_points @ normal
+        order = heights.argsort()
         planes[node] = np.append(normal, -heights[order[half - 1 : half + 1]].mean())
         members[2 * node], members[2 * node + 1] = own[order[:half]], own[order[half:]]
     return planes, [np.resize(leaf, math.ceil(len(points) / 2**depth)) for leaf in members.values()]
