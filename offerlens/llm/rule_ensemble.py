@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 type Sample = Mapping[str, np.ndarray]
 
+# The lasso penalties that are tried, strongest first.
+PENALTIES = (0.008, 0.004, 0.002, 0.001, 0.0005)
+
 _LEARNING_RATE = 0.1
 _MIN_LEAF_ROWS = 2
 _RULES_ADMITTED_AT_ONCE = 16
@@ -48,9 +51,7 @@ class RuleEnsemble:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(
-        cls, sample: Sample, labels: np.ndarray, trees: int = 50, depth: int = 3, penalty: float = 0.001, seed: int = 0
-    ) -> Self:
+    def fit(cls, sample: Sample, labels: np.ndarray, trees: int = 50, depth: int = 3, seed: int = 0) -> Self:
         """Fit to labels from 0 to 1. Without rows the probability is one half, and with one class a constant."""
         if len(set(labels)) < 2:
             return cls(math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)), {})
@@ -60,8 +61,9 @@ class RuleEnsemble:
             by_rows.setdefault(np.packbits(_holds(rule, sample)).tobytes(), rule)
         rules = list(by_rows.values())
         holding = np.array([_holds(rule, sample) for rule in rules], bool).reshape(len(rules), len(labels))
-        intercept, weights = lasso_logistic(holding, labels, penalty)
-        return cls(intercept, {" AND ".join(map(str, rules[kept])): float(weights[kept]) for kept in np.flatnonzero(weights)})
+        intercept, weights = lasso_logistic(holding, labels, _validated_penalty(holding, labels))
+        kept = {" AND ".join(map(str, rules[place])): float(weights[place]) for place in np.flatnonzero(weights)}
+        return cls(intercept, kept)
 
     def probability(self) -> Column:
         """The probability of label 1, from columns named like the statistics."""
@@ -69,6 +71,18 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-F.expr(" + ".join(terms))))
 
 
+def _validated_penalty(holding: np.ndarray, labels: np.ndarray) -> float:
+    """The strongest penalty whose loss on every fourth row, left out of the fit, is within a standard error of the best."""
+    left_out, losses = np.arange(len(labels)) % 4 == 0, []
+    for penalty in PENALTIES:
+        intercept, weights = lasso_logistic(holding[:, ~left_out], labels[~left_out], penalty)
+        log_odds = intercept + weights[weights != 0] @ holding[weights != 0][:, left_out]
+        losses.append(np.logaddexp(0, log_odds) - labels[left_out] * log_odds)
+    best = min(losses, key=np.mean)
+    bar = best.mean() + best.std() / math.sqrt(len(best))
+    return next(penalty for penalty, loss in zip(PENALTIES, losses, strict=True) if loss.mean() <= bar)
+
+
 def lasso_logistic(holding: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise mean log loss plus `penalty` times the weights' absolute sum.
 
