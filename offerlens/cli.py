@@ -17,7 +17,7 @@ from offerlens.segmentation.scaling import SCALERS
 from offerlens.session import build_session
 from offerlens.sources import delimited
 from offerlens.sources.json_lines import Feed, stream_lines
-from offerlens.sources.scratch import scratch_folder
+from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.tables import read_input, stream_input, write_table
 from offerlens.streaming.activity import OfferActivity
 from offerlens.streaming.attribution import OfferAttribution
@@ -50,6 +50,8 @@ _ARGUMENTS = {
     "--segments": {"type": int, "default": modelling.CAMPAIGN_SEGMENTS},
     "--scaler": {"choices": SCALERS, "default": "standard"},
     "--pca": {"action": argparse.BooleanOptionalAction, "default": True, "help": "reduce to principal components"},
+    "--features": {"nargs": "+", "metavar": "column", "help": "the customer columns to use (default: all)"},
+    "--report": {"action": argparse.BooleanOptionalAction, "default": True, "help": "write the segment report"},
     "--missing": {"choices": MISSING_VALUE_MODES, "default": "impute"},
     "--cutoff": {"type": float, "default": CUTOFF_HOUR, "help": "hour that parts learning from scoring"},
     "--offer": {"help": "only the events of this offer"},
@@ -82,19 +84,28 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def segment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from the raw inputs to segments, a model and a segment report in one run."""
-    settings = modelling.Settings(args.segments, args.scaler, args.pca, args.seed)
-    return modelling.segment_campaign(_campaign(spark, args), args.output, settings, args.missing)
+    settings = modelling.Settings(args.segments, args.scaler, args.pca, args.seed, features=args.features)
+    return modelling.segment_campaign(_campaign(spark, args), args.output, settings, args.missing, args.report)
 
 
 def segment_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Find three labelled segments in a prepared customer table, and profile them in full."""
-    return modelling.segment_saved_customers(spark, args.saved, args.output, args.seed)
+    """Find labelled segments in a prepared customer table, and profile them in full."""
+    return modelling.segment_saved_customers(spark, args.saved, args.output, args.seed, args.segments)
 
 
 def sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure inertia and silhouette over a range of segment counts, to choose how many to use."""
     stored, imputer = _campaign(spark, args).modelling_input()
-    scores = modelling.sweep(handle_missing(stored, args.missing, imputer), args.scaler, args.pca)
+    return _sweep(handle_missing(stored, args.missing, imputer), args)
+
+
+def sweep_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure inertia and silhouette over a range of segment counts on a prepared customer table."""
+    return _sweep(handle_missing(materialize(delimited.load_customers(spark, args.saved)), args.missing), args)
+
+
+def _sweep(customers: DataFrame, args: argparse.Namespace) -> DataFrame:
+    scores = modelling.sweep(customers, args.scaler, args.pca, args.features)
     return write_table(scores, args.output, "elbow_sweep").orderBy("k")
 
 
@@ -165,9 +176,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     prepare: "input output --format",
     report: "input saved output --format",
-    segment: "input output --format --segments --scaler --pca --missing --seed",
-    segment_saved: "saved output --seed",
-    sweep: "input output --format --scaler --pca --missing",
+    segment: "input output --format --segments --scaler --pca --features --missing --seed --report",
+    segment_saved: "saved output --segments --seed",
+    sweep: "input output --format --scaler --pca --features --missing",
+    sweep_saved: "saved output --scaler --pca --features --missing",
     variants: "input output --format --segments --seed",
     assign: "saved model output",
     propensity: "input output --format --cutoff",

@@ -1,6 +1,7 @@
 """The modelling jobs: from customers to segments and the reports that validate them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +15,7 @@ from offerlens.segmentation import reports
 from offerlens.segmentation.audiences import audience, label_customers, segment_labels
 from offerlens.segmentation.kmeans import RESTARTS
 from offerlens.segmentation.model import FeatureSpace, Segmentation, SegmentModel, fit_segments, refine_segments
-from offerlens.segmentation.quality import elbow_sweep, mean_silhouette
+from offerlens.segmentation.quality import elbow_sweep
 from offerlens.segmentation.scaling import scaling_check
 from offerlens.session import concurrently
 from offerlens.sources import delimited
@@ -29,13 +30,18 @@ CAMPAIGN_SEGMENTS = 3
 
 @dataclass(frozen=True)
 class Settings:
-    """The choices of a segmentation. `reduce` projects onto the leading principal components."""
+    """The choices of a segmentation.
+
+    `reduce` projects onto the leading principal components. `features` names the columns to segment on;
+    without it, all numeric and text columns but `person` are used.
+    """
 
     segments: int = 5
     scaler: str = "standard"
     reduce: bool = True
     seed: int = 0
     restarts: int = RESTARTS
+    features: Sequence[str] | None = None
 
     def __post_init__(self):
         if self.segments < 1 or self.restarts < 1:
@@ -48,24 +54,34 @@ def segment(customers: DataFrame, settings: Settings | None = None, report_folde
     Pass imputed or complete rows, with any subset of the features. The table is read several times,
     so it should be a stored one (see `materialize`).
     """
-    settings = settings or Settings()
-    space = FeatureSpace.fit(customers, settings.scaler, settings.reduce)
-    result = fit_segments(customers, space, settings.segments, settings.seed, settings.restarts)
+    result = _fit(customers, settings or Settings(), scored=bool(report_folder))
     if report_folder:
         write_segment_report(result, report_folder)
     return result
 
 
-def sweep(customers: DataFrame, scaler: str = "standard", reduce: bool = True) -> DataFrame:
+def sweep(
+    customers: DataFrame, scaler: str = "standard", reduce: bool = True, features: Sequence[str] | None = None
+) -> DataFrame:
     """Inertia and silhouette of stored, complete customers over the standard range of segment counts."""
-    return elbow_sweep(FeatureSpace.fit(customers, scaler, reduce).place(customers))
+    return elbow_sweep(_space(customers, scaler, reduce, features).place(customers))
+
+
+def _space(customers: DataFrame, scaler: str, reduce: bool, features: Sequence[str] | None) -> FeatureSpace:
+    if unknown := [name for name in features or () if name == "person" or name not in customers.columns]:
+        raise ValueError(f"These are not features of the customers: {', '.join(unknown)}")
+    return FeatureSpace.fit(customers.select(*dict.fromkeys(features)) if features else customers, scaler, reduce)
+
+
+def _fit(customers: DataFrame, settings: Settings, scored: bool) -> Segmentation:
+    space = _space(customers, settings.scaler, settings.reduce, settings.features)
+    return fit_segments(customers, space, settings.segments, settings.seed, settings.restarts, scored)
 
 
 def fit_summary(result: Segmentation) -> DataFrame:
-    """One row: the clustered dimensions, the share of variance they explain, inertia and silhouette."""
-    space = result.model.space
+    """One row on a scored fit: its dimensions, the share of variance they explain, inertia and silhouette."""
+    space, silhouette = result.model.space, result.silhouette
     explained = sum(space.components.ratios[: space.dimensions]) if space.components else 1.0
-    silhouette = mean_silhouette(result.assigned.selectExpr("person", "point", "segments AS group"))
     log.info("%d dimensions explain %.3f of the variance; silhouette %s", space.dimensions, explained, silhouette)
     columns = {"dimensions": "int", "explained_variance": "double", "inertia": "double", "silhouette": "double"}
     row = (space.dimensions, explained, result.inertia, silhouette)
@@ -93,24 +109,27 @@ def write_segment_report(
     return written | {"fit_summary": summary}
 
 
-def _fit_and_save(customers: DataFrame, imputer: Imputer, settings: Settings, output: str) -> Segmentation:
-    result = segment(customers, settings)
+def _fit_and_save(
+    customers: DataFrame, imputer: Imputer, settings: Settings, output: str, scored: bool = True
+) -> Segmentation:
+    result = _fit(customers, settings, scored)
     replace(result.model, imputer=imputer).save(customers.sparkSession, output)
     return result
 
 
 def segment_campaign(
-    campaign: Campaign, output: str, settings: Settings | None = None, missing: str = "impute"
+    campaign: Campaign, output: str, settings: Settings | None = None, missing: str = "impute", report: bool = True
 ) -> DataFrame:
     """From a campaign's raw inputs to segmented customers, which are saved and returned.
 
-    `missing` is 'impute' or 'drop'. `output` also gets the model and the segment report.
+    `missing` is 'impute' or 'drop'. `output` also gets the model and, if wanted, the segment `report`.
     """
     stored, imputer = campaign.modelling_input()
     customers = handle_missing(stored, missing, imputer)
-    result = _fit_and_save(customers, imputer, settings or Settings(CAMPAIGN_SEGMENTS), output)
+    result = _fit_and_save(customers, imputer, settings or Settings(CAMPAIGN_SEGMENTS), output, scored=report)
     segmented = write_table(result.customers, output, "segmented_customers")
-    write_segment_report(result, output, segmented)
+    if report:
+        write_segment_report(result, output, segmented)
     return segmented
 
 
@@ -129,13 +148,15 @@ def assign_customers(customers: DataFrame, model_folder: str) -> DataFrame:
     return model.assign(customers).select("person", "segments", "distance")
 
 
-def segment_saved_customers(spark: SparkSession, saved: str, output: str, seed: int = 0) -> DataFrame:
-    """From the saved customer table to three labelled segments, which are saved and returned.
+def segment_saved_customers(
+    spark: SparkSession, saved: str, output: str, seed: int = 0, segments: int = CAMPAIGN_SEGMENTS
+) -> DataFrame:
+    """From the saved customer table to labelled segments, which are saved and returned.
 
     `output` also gets the model, the checks of its input, and a full profile of every segment.
     """
     customers = materialize(delimited.load_customers(spark, saved))
-    settings = Settings(CAMPAIGN_SEGMENTS, seed=seed, restarts=100)
+    settings = Settings(segments, seed=seed, restarts=100)
     imputer = Imputer.fit(customers)
     result = _fit_and_save(imputer.fill(customers), imputer, settings, output)
     labelled = write_table(label_customers(result.customers), output, "segmented_customers")

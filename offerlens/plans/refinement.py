@@ -48,7 +48,7 @@ def compare_variants(customers: DataFrame, output: str, segments: int = CAMPAIGN
 
     def run(feature_set: str, space: FeatureSpace, pca: bool) -> DataFrame:
         scaler = space.scaler.kind
-        result = fit_segments(customers, space if pca else replace(space, components=None), segments, seed)
+        result = fit_segments(customers, space if pca else replace(space, components=None), segments, seed, scored=True)
         folder = f"{output}/{feature_set}_{scaler}_{'pca' if pca else 'full'}"
         segmented = materialize(result.customers.select("segments", *RATES))
         summary = write_segment_report(result, folder, segmented)["fit_summary"].first()

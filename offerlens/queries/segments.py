@@ -104,7 +104,8 @@ def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_economics(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, reward cost, waste and return on investment per audience."""
-    return reports.segment_economics(with_audiences(Campaign.load(spark, folder).customers_with_costs))
+    costs = materialize(Campaign.load(spark, folder).customers_with_costs)
+    return reports.segment_economics(with_audiences(costs), costs)
 
 
 def segment_best_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,26 +55,18 @@ def projected(vector: Column, origin: np.ndarray, directions: np.ndarray) -> Col
     return project(vector)
 
 
-def nearest_centre(point: Column | str, centres: np.ndarray) -> Column:
-    """The place in `centres` of the one nearest to the point; the first of a tie."""
+def nearest_of_each(point: Column | str, centre_sets: Sequence[np.ndarray]) -> Column:
+    """The point's nearest centre in each of several sets, counting through the centres of all sets."""
+    firsts = np.cumsum([0, *map(len, centre_sets[:-1])])
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("array<int>")
     def choose(points: pa.Array) -> pa.Array:
-        return pa.array(nearest(_to_numpy(points), centres), pa.int32())
+        places = np.column_stack([nearest(_to_numpy(points), centres) for centres in centre_sets])
+        return _to_arrow((places + firsts).astype(np.int32))
 
     return choose(point)
 
 
-def distance_to(point: Column | str, place: Column | str, centres: np.ndarray) -> Column:
-    """The Euclidean distance from the point to the centre at the given place."""
-
-    @F.arrow_udf("double")
-    def measure(points: pa.Array, places: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(_to_numpy(points) - centres[_to_numpy(places)], axis=1))
-
-    return measure(point, place)
-
-
 def squared_norms(points: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.einsum("ij,ij->i", points, points)
@@ -101,7 +93,8 @@ def moments(size: int, points: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def nearest_moments(centre_sets: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
     """The `moments` of the points nearest to each centre, for one set of centres after another."""
-    return np.vstack([moments(len(centres), points, nearest(points, centres)) for centres in centre_sets])
+    terms = np.column_stack([np.ones(len(points)), squared_norms(points), points])
+    return np.vstack([np.eye(len(centres))[nearest(points, centres)].T @ terms for centres in centre_sets])
 
 
 def landmark_moments(landmarks: Sequence[np.ndarray], points: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -121,14 +114,24 @@ def scatter(origin: np.ndarray, points: np.ndarray) -> np.ndarray:
     return offsets.T @ offsets
 
 
-def silhouette_sums(
-    means: np.ndarray, variances: np.ndarray, members: np.ndarray, points: np.ndarray, groups: np.ndarray
-) -> np.ndarray:
-    """The sum of the points' silhouette scores per group, measured against summary cells.
+def silhouette_sums(segmentations: Sequence[tuple], points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The sum of the points' silhouette scores per group; groups are counted through all segmentations.
 
-    `members[cell, group]` counts the group's points in each cell. A point's distance to the points
-    of a cell is taken as their root mean square, which the cell's mean and variance give exactly.
+    A segmentation is given as the means, variances and members of its summary cells, where
+    `members[cell, group]` counts the group's points in each cell.
     """
+    sums, first = [], 0
+    for means, variances, members in segmentations:
+        own = (groups >= first) & (groups < first + members.shape[1])
+        sums.append(_silhouette_sums(means, variances, members, points[own], groups[own] - first))
+        first += members.shape[1]
+    return np.concatenate(sums)
+
+
+def _silhouette_sums(
+    means: np.ndarray, variances: np.ndarray, members: np.ndarray, points: np.ndarray, groups: np.ndarray
+) -> np.ndarray:
+    """A point's distances to those of a cell count as their root mean square, which its moments give exactly."""
     squares = points @ (-2 * means.T)
     squares += squared_norms(means) + variances
     squares += squared_norms(points)[:, None]

@@ -1,20 +1,21 @@
 """k-means over all customers in few passes.
 
 MLlib's estimator cannot start from given centres, gives results that depend on how the rows are
-partitioned, and needs a full fit for every restart and every k. Here the restarts compete on a
-fixed-size summary of all points, and the winners for all values of k are then settled together on
-the points themselves, one Spark pass per step.
+partitioned, and needs a full fit for every restart and every k. Here a fixed-size summary of all
+points only proposes where to start. All distinct starts, for all values of k, are then settled together
+on the points themselves, one Spark pass per step, and the lowest inertia on all points wins.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from offerlens.segmentation import blocks
-from offerlens.segmentation.points import Cells, Points
+from offerlens.segmentation.points import Cells, Points, distance_to, nearest_centre
 
 MAX_STEPS = 300
 RESTARTS = 50
@@ -64,8 +65,10 @@ def fit_kmeans(
     if not points.groups:
         raise ValueError("There are no customers to segment")
     cells, _ = points.condense(SUMMARY_CELLS, seed)
-    fits = settle(points, [_best_start(cells, count, seed, restarts) for count in counts], tolerance)
-    return [_filled_up(points, fit, count, tolerance) for fit, count in zip(fits, counts, strict=True)]
+    starts = [_distinct_starts(cells, count, seed, restarts) for count in counts]
+    fits = iter(settle(points, list(chain.from_iterable(starts)), tolerance))
+    winners = [_tightest(list(islice(fits, len(own)))) for own in starts]
+    return [_filled_up(points, fit, count, tolerance) for fit, count in zip(winners, counts, strict=True)]
 
 
 def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, steps: int = MAX_STEPS) -> list[Clustering]:
@@ -85,14 +88,19 @@ def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, step
     return list(results.values())
 
 
-def _best_start(cells: Cells, count: int, seed: int, restarts: int) -> np.ndarray:
-    """The best of several k-means++ runs on the summary cells, each weighted by its size."""
+def _tightest(fits: Sequence[Clustering]) -> Clustering:
+    """The first fit whose inertia is the lowest, but for noise from the order of summation."""
+    least = min(fit.inertia for fit in fits)
+    return next(fit for fit in fits if fit.inertia <= least * (1 + 1e-9))
+
+
+def _distinct_starts(cells: Cells, count: int, seed: int, restarts: int) -> list[np.ndarray]:
+    """The different outcomes of several k-means++ runs on the summary cells, each weighted by its size."""
     if len(cells.sizes) <= count:
-        return cells.means
+        return [cells.means]
     random = np.random.default_rng([abs(seed), count])
     runs = [_cluster_cells(cells, _spread_centres(cells, count, random)) for _ in range(restarts)]
-    least = min(cost for cost, _ in runs)
-    return next(centres for cost, centres in runs if cost <= least * (1 + 1e-9))
+    return list({np.unique(centres, axis=0).tobytes(): centres for centres in runs}.values())
 
 
 def _spread_centres(cells: Cells, count: int, random: np.random.Generator) -> np.ndarray:
@@ -107,23 +115,22 @@ def _spread_centres(cells: Cells, count: int, random: np.random.Generator) -> np
     return np.array(centres)
 
 
-def _cluster_cells(cells: Cells, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _cluster_cells(cells: Cells, centres: np.ndarray) -> np.ndarray:
     weighted = np.column_stack([cells.sizes, cells.means * cells.sizes[:, None]])
     for _ in range(MAX_STEPS):
-        places = blocks.nearest(cells.means, centres)
-        sums = blocks.sums_by(places, weighted, len(centres))
+        sums = blocks.sums_by(blocks.nearest(cells.means, centres), weighted, len(centres))
         moved = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return cells.sizes @ blocks.squared_norms(cells.means - centres[places]), centres
+    return centres
 
 
 def _filled_up(points: Points, fit: Clustering, count: int, tolerance: float) -> Clustering:
     """While there are too few non-empty segments, found one on the point furthest from any centre."""
     fit = fit.largest_first()
     while len(fit.centres) < count:
-        gap = blocks.distance_to("point", blocks.nearest_centre("point", fit.means), fit.means)
+        gap = distance_to("point", nearest_centre("point", fit.means), fit.means)
         furthest = points.rows.select(gap.alias("gap"), "point").orderBy(F.desc("gap"), "point").first()
         if furthest.gap <= _SAME_POINT:
             break

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.missing import Imputer
-from offerlens.segmentation import blocks
 from offerlens.segmentation.components import Components
 from offerlens.segmentation.encoding import Encoder
 from offerlens.segmentation.kmeans import MAX_STEPS, RESTARTS, fit_kmeans, settle
-from offerlens.segmentation.points import Points
-from offerlens.segmentation.quality import number_groups
+from offerlens.segmentation.points import Points, distance_to, nearest_centre
+from offerlens.segmentation.quality import fit_silhouettes, number_groups
 from offerlens.segmentation.scaling import Scaler
 
 MODEL_FILE = "segment_model.json"
@@ -96,11 +95,15 @@ class SegmentModel:
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A fitted model, its inertia, and its customers with `point`, `segments` and `distance` added."""
+    """A fitted model, its inertia, and its customers with `point`, `segments` and `distance` added.
+
+    The mean `silhouette` is None if it was not asked for, or if there is only one segment.
+    """
 
     model: SegmentModel
     inertia: float
     assigned: DataFrame
+    silhouette: float | None = None
 
     @property
     def customers(self) -> DataFrame:
@@ -109,15 +112,19 @@ class Segmentation:
 
 
 def fit_segments(
-    customers: DataFrame, space: FeatureSpace, count: int, seed: int = 0, restarts: int = RESTARTS
+    customers: DataFrame, space: FeatureSpace, count: int, seed: int = 0, restarts: int = RESTARTS, scored: bool = False
 ) -> Segmentation:
-    """Split the customers into `count` k-means segments, numbered from 0 by falling size."""
+    """Split the customers into `count` k-means segments, numbered from 0 by falling size.
+
+    If `scored`, the silhouette is measured too, while the points are still at hand.
+    """
     placed = space.place(customers)
     with Points.cached(placed.select("person", "point")) as points:
         (best,) = fit_kmeans(points, [count], seed, restarts)
+        silhouette = fit_silhouettes(points, [best])[0] if scored else None
     numbers = list(range(len(best.centres)))
     model = SegmentModel(space, best.centres.tolist(), numbers)
-    return Segmentation(model, best.inertia, _with_segments(placed, best.centres, numbers, best.centres))
+    return Segmentation(model, best.inertia, _with_segments(placed, best.centres, numbers, best.centres), silhouette)
 
 
 def refine_segments(customers: DataFrame, space: FeatureSpace, start: str, steps: int = MAX_STEPS) -> Segmentation:
@@ -130,7 +137,7 @@ def refine_segments(customers: DataFrame, space: FeatureSpace, start: str, steps
     if not numbers:
         raise ValueError("There are no customers to segment")
     with Points.cached(grouped) as points:
-        (last,) = settle(points, [points.group_cells().means], steps=steps)
+        (last,) = settle(points, [points.group_cells.means], steps=steps)
     model = SegmentModel(space, last.means.tolist(), numbers)
     return Segmentation(model, last.inertia, _with_segments(placed, last.centres, numbers, last.means))
 
@@ -138,8 +145,8 @@ def refine_segments(customers: DataFrame, space: FeatureSpace, start: str, steps
 def _with_segments(placed: DataFrame, centres: np.ndarray, numbers: Sequence[int], final: np.ndarray) -> DataFrame:
     """Add the number of the nearest of `centres`, and the distance to that segment's `final` centre."""
     return (
-        placed.withColumn("nearest", blocks.nearest_centre("point", centres))
+        placed.withColumn("nearest", nearest_centre("point", centres))
         .withColumn("segments", F.get(F.lit(list(numbers)), "nearest"))
-        .withColumn("distance", blocks.distance_to("point", "nearest", final))
+        .withColumn("distance", distance_to("point", "nearest", final))
         .drop("nearest")
     )

@@ -1,18 +1,38 @@
 """Passes over all customers' points that each return a summary of fixed size."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.segmentation import blocks
 
-# Partial sums are fetched as they are up to this many numbers (8 MB), and merged by a shuffle beyond.
-_DIRECT_FETCH_VALUES = 1_000_000
+# Partial sums are fetched as they are up to this many numbers (32 MB), and merged by a shuffle beyond.
+_DIRECT_FETCH_VALUES = 4_000_000
+
+
+def nearest_centre(point: Column | str, centres: np.ndarray) -> Column:
+    """The place in `centres` of the one nearest to the point; the first of a tie."""
+    gaps = F.transform(_constant(centres), lambda centre, at: F.struct(_squared_gap(point, centre), at.alias("at")))
+    return F.array_min(gaps)["at"]
+
+
+def distance_to(point: Column | str, place: Column | str, centres: np.ndarray) -> Column:
+    """The Euclidean distance from the point to the centre at the given place."""
+    return F.sqrt(_squared_gap(point, F.get(_constant(centres), place)))
+
+
+def _constant(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+def _squared_gap(point: Column | str, centre: Column) -> Column:
+    return F.aggregate(F.zip_with(point, centre, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
 def sum_over(
@@ -22,11 +42,10 @@ def sum_over(
     partials = rows.mapInArrow(blocks.partition_sum(summarize), "total array<double>")
     total = np.zeros(shape).ravel()
     if partitions is not None and partitions * total.size <= _DIRECT_FETCH_VALUES:
-        for (part,) in partials.collect():
-            total += part
+        total += partials.toArrow()["total"].combine_chunks().flatten().to_numpy().reshape(-1, total.size).sum(axis=0)
     else:
-        for place, value in partials.select(F.posexplode("total")).groupBy("pos").sum("col").collect():
-            total[place] = value
+        places, values = partials.select(F.posexplode("total")).groupBy("pos").sum("col").toArrow().columns
+        total[places.to_numpy()] = values.to_numpy()
     return total.reshape(shape)
 
 
@@ -79,18 +98,24 @@ class Points:
         """One pass with a summary that returns `blocks.moments` for `size` places."""
         return self.sum(summarize, (size, self.dimensions + 2), *columns)
 
+    def under(self, centre_sets: Sequence[np.ndarray]) -> "Points":
+        """A view of the same cache in which every point appears once per set, grouped by its nearest centre."""
+        rows = self.rows.withColumn("group", F.explode(blocks.nearest_of_each("point", centre_sets)))
+        return Points(rows, self.dimensions, sum(map(len, centre_sets)), self.partitions)
+
+    @cached_property
     def group_cells(self) -> Cells:
         """Every group as one cell."""
         return Cells.from_moments(self.moments(partial(blocks.moments, self.groups), self.groups, "group"))
 
-    def condense(self, cells_per_group: int, seed: int) -> tuple[Cells, np.ndarray]:
-        """Sum up all points in a bounded number of cells, and give the group of each cell.
+    def condense(self, cells_per_group: int | np.ndarray, seed: int) -> tuple[Cells, np.ndarray]:
+        """Sum up all points in about so many cells for each group, and give the group of each cell.
 
         Every point joins the nearest landmark of its group, but exact copies of a landmark, such as
         idle members who withheld all, form a cell of their own. In a group of up to half as many
         points as cells, each point is a landmark and nothing is lost.
         """
-        landmarks = self._landmarks(cells_per_group, seed)
+        landmarks = self._landmarks(np.broadcast_to(cells_per_group, self.groups), seed)
         groups = np.repeat(np.arange(self.groups), [2 * len(marks) for marks in landmarks])
         moments = self.moments(partial(blocks.landmark_moments, landmarks), len(groups), "group")
         neighbours, copies = moments[0::2], moments[1::2]
@@ -100,23 +125,23 @@ class Points:
         occupied = moments[:, 0] > 0
         return Cells.from_moments(moments[occupied]), groups[occupied]
 
-    def _landmarks(self, per_group: int, seed: int) -> list[np.ndarray]:
+    def _landmarks(self, per_group: np.ndarray, seed: int) -> list[np.ndarray]:
         """Draw about `per_group` points of each group, by a hash that is the same on any cluster.
 
         Half of the chance is spread evenly and half by squared distance from the group's mean, so
         outliers get cells of their own (Bachem, Lucic and Krause, "Lightweight Coresets", 2018).
         """
-        whole = self.group_cells()
-        size, variance = (F.get(F.lit(values.tolist()), "group") for values in (whole.sizes, whole.variances))
-        remoteness = F.try_divide(blocks.distance_to("point", "group", whole.means) ** 2, variance)
-        share = (1 + F.coalesce(remoteness, F.lit(1))) / (2 * size)
+        whole = self.group_cells
+        size, variance, quota = (F.get(_constant(each), "group") for each in (whole.sizes, whole.variances, per_group))
+        remoteness = F.try_divide(distance_to("point", "group", whole.means) ** 2, variance)
+        chance = quota * (1 + F.coalesce(remoteness, F.lit(1))) / (2 * size)
         draw = F.xxhash64("person", F.lit(seed)) / 2.0**64 + 0.5
         drawn = (
-            self.rows.select("group", "point", (draw / share).alias("priority"))
-            .where(F.col("priority") <= per_group)
+            self.rows.select("group", "point", (draw / chance).alias("priority"))
+            .where("priority <= 1")
             .orderBy("priority")
-            .limit(2 * per_group * self.groups)
-            .collect()
+            .limit(2 * int(per_group.sum()))
+            .toArrow()
         )
-        groups, points = np.array([row.group for row in drawn]), np.array([row.point for row in drawn])
+        groups, points = drawn["group"].to_numpy(), np.stack(drawn["point"].to_numpy())
         return [np.unique(points[groups == group], axis=0) for group in range(self.groups)]

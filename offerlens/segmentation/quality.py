@@ -5,29 +5,28 @@ The measures take any table with `person`, `point` and a segment column, learned
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.segmentation import blocks
-from offerlens.segmentation.kmeans import Clustering, fit_kmeans
+from offerlens.segmentation.kmeans import RESTARTS, Clustering, fit_kmeans
 from offerlens.segmentation.points import Points
-from offerlens.session import concurrently
 from offerlens.sources.tables import small_table
 
 MAX_SEGMENTS = 256
 
-# The segment counts, the seed and the restarts per count of the standard sweep.
+# The segment counts and the seed of the standard sweep.
 SWEEP_COUNTS = (2, 3, 5, 8, 10, 15)
 SWEEP_SEED = 120
-SWEEP_RESTARTS = 20
 
-# A sweep only compares costs, which settle long before the centres do.
-_SWEEP_TOLERANCE = 0.05
+# A silhouette is refined until four times as many cells move no reported mean by more than this.
+SILHOUETTE_TOLERANCE = 0.003
 
-# The cells that stand in for the segments in a silhouette: so many in all, but at least so many each.
-_SILHOUETTE_CELLS, _SILHOUETTE_CELLS_EACH = 1024, 128
+# The cells of a segmentation's first estimate: so many in all, but at least so many per segment.
+_FIRST_CELLS, _FIRST_CELLS_EACH = 768, 96
 
 
 def number_groups(segmented: DataFrame, by: str) -> tuple[DataFrame, list]:
@@ -52,57 +51,86 @@ def segment_inertia(segmented: DataFrame, by: str = "segments") -> DataFrame:
     )
 
 
-def silhouette_sums(points: Points) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each of two or more groups, and the sum of its members' silhouette scores.
-
-    The definition (Rousseeuw, 1987) needs the distance between every two customers. Here each
-    customer is scored against cells that sum up all customers, which takes linear time. The result
-    is exact for small segments and within a few thousandths for large ones.
-    """
-    cells, groups = points.condense(max(_SILHOUETTE_CELLS // points.groups, _SILHOUETTE_CELLS_EACH), seed=0)
-    members = np.eye(points.groups)[groups] * cells.sizes[:, None]
-    scores = partial(blocks.silhouette_sums, cells.means, cells.variances, members)
-    return members.sum(axis=0), points.sum(scores, (points.groups,), "group")
-
-
-def mean_silhouette(grouped: DataFrame) -> float | None:
-    """The mean silhouette of rows whose `group` runs from 0 without gaps; None for a single group."""
-    with Points.cached(grouped) as points:
-        if points.groups < 2:
-            return None
-        sizes, sums = silhouette_sums(points)
-    return float(sums.sum() / sizes.sum())
+def mean_silhouettes(points: Points, counts: Sequence[int], pooled: bool, tolerance: float) -> np.ndarray:
+    """The mean silhouette of every group or, if `pooled`, of every segmentation.
 
+    The groups form segmentations of two or more, `counts` at a time.
 
-def segment_silhouette(segmented: DataFrame, by: str = "segments") -> DataFrame:
+    The definition (Rousseeuw, 1987) needs the distance between every two customers. Here every customer
+    is scored against cells that sum up all customers, which takes linear time and is exact for small
+    segments. The cells are made finer until the result is stable within `tolerance`; their number depends
+    on that and on the shape of the data, not on its size. All segmentations share the same passes.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
+    sizes = points.group_cells.sizes
+    firsts = np.cumsum([0, *counts[:-1]]) if pooled else np.arange(points.groups)
+
+    def estimate_with(budgets: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(_silhouette_sums(points, counts, budgets), firsts) / np.add.reduceat(sizes, firsts)
+
+    budgets = np.repeat([max(_FIRST_CELLS // count, _FIRST_CELLS_EACH) for count in counts], counts)
+    estimate = estimate_with(budgets)
+    while (budgets < 2 * sizes).any():
+        budgets, coarser = 4 * budgets, estimate
+        estimate = estimate_with(budgets)
+        if np.abs(estimate - coarser).max() <= tolerance:
+            break
+    return estimate
+
+
+def _silhouette_sums(points: Points, counts: Sequence[int], budgets: np.ndarray) -> np.ndarray:
+    cells, groups = points.condense(budgets, seed=0)
+    segmentations = []
+    for first, stop in pairwise(np.cumsum([0, *counts])):
+        own = (groups >= first) & (groups < stop)
+        members = np.eye(stop - first)[groups[own] - first] * cells.sizes[own, None]
+        segmentations.append((cells.means[own], cells.variances[own], members))
+    return points.sum(partial(blocks.silhouette_sums, segmentations), (points.groups,), "group")
+
+
+def fit_silhouettes(
+    points: Points, fits: Sequence[Clustering], tolerance: float = SILHOUETTE_TOLERANCE
+) -> list[float | None]:
+    """The mean silhouette of each clustering of the same points; None for one with a single segment."""
+    centre_sets = [fit.centres for fit in fits if len(fit.centres) > 1]
+    if not centre_sets:
+        return [None] * len(fits)
+    means = iter(mean_silhouettes(points.under(centre_sets), list(map(len, centre_sets)), True, tolerance).tolist())
+    return [next(means) if len(fit.centres) > 1 else None for fit in fits]
+
+
+def segment_silhouette(
+    segmented: DataFrame, by: str = "segments", tolerance: float = SILHOUETTE_TOLERANCE
+) -> DataFrame:
     """The mean Euclidean silhouette of each segment and of all customers; null for a single segment."""
     grouped, segments = number_groups(segmented, by)
     if len(segments) < 2:
         unscored = dict.fromkeys(["silhouette", "overall_silhouette"], F.lit(None).cast("double"))
         return grouped.groupBy(by).agg(F.count("*").alias("customers")).withColumns(unscored)
     with Points.cached(grouped) as points:
-        sizes, sums = silhouette_sums(points)
-    overall = sums.sum() / sizes.sum()
-    rows = [(name, int(size), total / size, overall) for name, size, total in zip(segments, sizes, sums, strict=True)]
+        sizes, means = points.group_cells.sizes, mean_silhouettes(points, [len(segments)], False, tolerance)
+    overall = np.average(means, weights=sizes)
+    rows = [(name, int(size), mean, overall) for name, size, mean in zip(segments, sizes, means, strict=True)]
     columns = {by: dict(segmented.dtypes)[by], "customers": "bigint", "silhouette": "double"}
     return small_table(segmented.sparkSession, rows, columns | {"overall_silhouette": "double"})
 
 
 def elbow_sweep(
-    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = SWEEP_RESTARTS
+    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = RESTARTS
 ) -> DataFrame:
-    """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points."""
-    spark = placed.sparkSession
+    """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points.
+
+    Every count gets the very fit that segmenting with this seed gives it.
+    """
     with Points.cached(placed.select("person", "point")) as points:
         # The sketch lists its first few hundred values one by one, so it is exact where that matters here.
         (distinct,) = points.rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("point")))).first()
         counts = [count for count in counts if count < distinct]
-
-        def summary(count: int, fit: Clustering) -> tuple:
-            silhouette = mean_silhouette(points.rows.withColumn("group", blocks.nearest_centre("point", fit.centres)))
-            return count, fit.inertia, silhouette, int(fit.members.sizes.min()), int(fit.members.sizes.max())
-
-        fits = fit_kmeans(points, counts, seed, restarts, _SWEEP_TOLERANCE) if counts else []
-        rows = concurrently(spark, [partial(summary, *run) for run in zip(counts, fits, strict=True)])
+        fits = fit_kmeans(points, counts, seed, restarts) if counts else []
+        rows = [
+            (count, fit.inertia, silhouette, int(fit.members.sizes.min()), int(fit.members.sizes.max()))
+            for count, fit, silhouette in zip(counts, fits, fit_silhouettes(points, fits), strict=True)
+        ]
     columns = {"k": "int", "inertia": "double", "silhouette": "double", "smallest": "bigint", "largest": "bigint"}
-    return small_table(spark, rows, columns)
+    return small_table(placed.sparkSession, rows, columns)

@@ -12,6 +12,7 @@ from offerlens.operators.quantiles import long_form, quantile, rank_values, valu
 from offerlens.schemas import AVERAGE_SIZES, RATES, REWARDED_TYPES
 from offerlens.segmentation.encoding import by_feature
 from offerlens.segmentation.model import SegmentModel
+from offerlens.segmentation.quality import MAX_SEGMENTS
 from offerlens.sources.tables import small_table
 
 # Demographics, spending and rewards, whose spread within segments is reported.
@@ -99,6 +100,9 @@ def segment_box_stats(segmented: DataFrame, by: str = "segments", metrics: Seque
     counts = value_counts(long_form(segmented, metrics, "metric", [by]), keys)
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     boxes = rank_values(counts, keys).groupBy(keys).agg(*[quantile(at).alias(name) for name, at in quartiles.items()])
+    # With few segments a shuffle would put all values on a few keys; with many it is even, and the boxes are large.
+    if segmented.select(by).distinct().count() <= MAX_SEGMENTS:
+        boxes = F.broadcast(boxes)
     inside = "value BETWEEN q1 - 1.5D * (q3 - q1) - 1e-9 AND q3 + 1.5D * (q3 - q1) + 1e-9"
     found = (
         counts.join(boxes, keys)
@@ -120,9 +124,13 @@ def segment_box_stats(segmented: DataFrame, by: str = "segments", metrics: Seque
     )
 
 
-def segment_economics(segmented: DataFrame, by: str = "segments") -> DataFrame:
-    """Revenue, both costs, waste and return per segment, from a rollup that was made `with_costs`."""
-    totals = segmented.groupBy(by).agg(
+def segment_economics(segmented: DataFrame, costs: DataFrame, by: str = "segments") -> DataFrame:
+    """Revenue, both costs, waste and return per segment.
+
+    `segmented` is any assignment of `person` to segment, and `costs` a rollup that was made `with_costs`.
+    """
+    members = costs.drop(by).join(segmented.select("person", by), "person")
+    totals = members.groupBy(by).agg(
         F.count("*").alias("customers"),
         *customer_totals(),
         money_sum("reward_recorded").alias("actual_cost"),

@@ -27,6 +27,11 @@ def distances(points, centres) -> np.ndarray:
     return np.stack([np.linalg.norm(np.asarray(points) - centre, axis=1) for centre in np.asarray(centres)], axis=1)
 
 
+def rough_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same to about seven digits, by a matrix product."""
+    return np.sqrt(np.abs((points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T))
+
+
 def means(points, labels) -> np.ndarray:
     """The mean of each label's points, in label order."""
     return np.array([np.asarray(points)[np.asarray(labels) == label].mean(axis=0) for label in np.unique(labels)])
@@ -64,10 +69,10 @@ def best_inertia(points, count: int, runs: int) -> float:
 
 def silhouettes(points, labels) -> np.ndarray:
     """Every point's silhouette score from all pairwise distances."""
-    labels, scores = np.asarray(labels), []
-    for label, row in zip(labels, distances(points, points), strict=True):
-        own = row[labels == label]
-        a = own.sum() / max(len(own) - 1, 1)
-        b = min(row[labels == other].mean() for other in np.unique(labels) if other != label)
-        scores.append((b - a) / max(a, b) if len(own) > 1 and max(a, b) > 0 else 0)
-    return np.array(scores)
+    points, (_, own, sizes) = np.asarray(points), np.unique(labels, return_inverse=True, return_counts=True)
+    is_own = np.eye(len(sizes))[own]
+    blocks = np.array_split(points, len(points) // 100 + 1)
+    totals = np.vstack([rough_distances(block, points) @ is_own for block in blocks])
+    a = (totals * is_own).sum(axis=1) / np.maximum(sizes[own] - 1, 1)
+    b = np.where(is_own, np.inf, totals / sizes).min(axis=1)
+    return np.where(sizes[own] > 1, (b - a) / np.maximum(a, b), 0)

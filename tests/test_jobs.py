@@ -11,6 +11,7 @@ from offerlens.cli import main
 from offerlens.operators.incremental import MemberStore, OfferStore
 from offerlens.plans.refinement import REDUCED_FEATURES
 from offerlens.queries import jobs, segments
+from offerlens.segmentation.model import SegmentModel
 from offerlens.sources import delimited
 from offerlens.streaming.ingest import EventIngest
 from tests import campaigns, plain_numpy
@@ -95,6 +96,22 @@ def test_segmenting_with_other_choices(spark, golden_folder, tmp_path):
     np.testing.assert_allclose(centroids.loc["income"], expected, atol=0.005)
 
 
+def test_segmenting_on_chosen_features_without_the_report(spark, golden, golden_folder, tmp_path):
+    run("segment", golden_folder, tmp_path, "--features", "age", "gender", "--no-report")
+    assert tables_in(tmp_path) == {"segment_model.json", "segmented_customers"}
+    assert SegmentModel.load(spark, str(tmp_path)).space.names == ["age", "gender_F", "gender_M", "gender_O"]
+    assert list(pd.read_parquet(tmp_path / "segmented_customers")) == [*golden.customers.columns, "segments"]
+
+
+def test_choosing_the_segment_count_on_the_saved_table(golden_folder, prepared, tmp_path):
+    run("sweep-saved", prepared, tmp_path / "saved")
+    run("sweep", golden_folder, tmp_path / "raw")
+    saved, raw = (pd.read_parquet(tmp_path / name / "elbow_sweep").set_index("k").sort_index() for name in ("saved", "raw"))
+    pd.testing.assert_frame_equal(saved, raw)
+    run("segment-saved", prepared, tmp_path, "--segments", 2)
+    assert pd.read_parquet(tmp_path / "fit_summary").inertia[0] == pytest.approx(saved.inertia[2])
+
+
 def test_bad_arguments_are_refused_with_a_plain_message(spark, golden_folder, tmp_path, capsys):
     for arguments, message in [((golden_folder, "--segments", 0), "at least 1"), ((tmp_path,), "does not exist")]:
         with pytest.raises(SystemExit, match="1"):

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from offerlens import Campaign
 from offerlens.operators import attribution, cleaning, skew, timelines
+from offerlens.plans.modelling import Settings, segment
 from offerlens.queries import checks, reports, tables
 from offerlens.queries.catalogue import QUERIES
+from offerlens.segmentation import reports as segment_reports
 from tests.compare import assert_same_table, stated_result
 
 RELATIONAL_QUERIES = [name for module in (tables, reports, checks) for name in vars(module) if name in QUERIES]
@@ -59,13 +61,36 @@ def test_relational_queries_need_no_python_and_no_product_of_tables(cluster, sma
     assert not re.findall(r"Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("offer_funnel", 3), ("attribute_offers", 3), ("customer_spend", 1)])
+@pytest.mark.parametrize(("name", "shuffles"), [("offer_funnel", 2), ("attribute_offers", 1), ("customer_spend", 1)])
 def test_the_log_is_read_once_and_shuffled_sparingly(spark, small_folder, name, shuffles):
     plan = plan_of(QUERIES[name](spark, small_folder))
     assert plan.count("FileScan parquet [person") == 1
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("name", ["customer_rollup", "campaign_financials"])
+def test_offers_spend_and_profiles_are_each_shuffled_once(cluster, small_folder, name):
+    plan = plan_of(QUERIES[name](cluster, small_folder))
+    assert plan.count("FileScan parquet [person") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize(("limit", "join"), [(256, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_the_boxes_of_few_segments_are_joined_without_a_shuffle(spark, monkeypatch, limit, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(segment_reports, "MAX_SEGMENTS", limit)
+    segmented = session.range(100).selectExpr("id % 3 AS segments", "id AS age")
+    plan = plan_of(segment_reports.segment_box_stats(segmented, metrics=["age"]))
+    assert re.findall(r"(\w+Join) \[segments#\w+, metric#\w+\]", plan) == [join]
+
+
+def test_assigning_customers_takes_one_python_stage(golden):
+    model = segment(golden.imputed_customers(), Settings(2)).model
+    assert plan_of(model.assign(golden.customers)).count("Python") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "scans"), [("describe_customers", 2), ("customer_histograms", 1), ("response_latency", 1)]
 )
@@ -89,6 +114,20 @@ def test_only_the_dominant_key_is_singled_out(lopsided_events):
     assert skew.dominant_keys(lopsided_events.limit(0), "person") == []
 
 
+def test_a_person_with_many_rows_but_a_tiny_share_is_singled_out(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "DOMINANT_ROWS", 2000)
+    log = cluster.range(60_000_000).selectExpr("if(id % 15000 = 0, -1, id div 400) AS person")
+    assert skew.dominant_keys(log, "person") == [-1]
+
+
+def test_everyone_takes_the_careful_route_when_dominant_keys_are_too_many_to_list(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_DOMINANT_KEYS", 1)
+    events = cluster.range(0, 600_000, numPartitions=16).selectExpr(
+        "string(id % 3) AS person", "'transaction' AS event", "0 AS time", "'' AS id", "1D AS amount", "0D AS rewarded"
+    )
+    assert largest_task_share(timelines.customer_timelines(events)) < 0.1
+
+
 def test_no_task_returns_all_rows_of_the_dominant_key(cluster, lopsided_events, golden_folder):
     campaign = Campaign.load(cluster, golden_folder)
     results = [

@@ -8,11 +8,11 @@ from offerlens import Campaign
 from offerlens.operators.missing import handle_missing
 from offerlens.plans.modelling import Settings, segment
 from offerlens.queries import features, segments
-from offerlens.segmentation import quality
+from offerlens.segmentation import quality, reports
 from offerlens.segmentation.encoding import MAX_INDICATORS, Encoder
 from offerlens.segmentation.model import FeatureSpace, SegmentModel, refine_segments
 from tests import plain_numpy
-from tests.compare import stated_result
+from tests.compare import rows_of, stated_result
 
 
 @pytest.fixture(scope="module", params=["odd_folder", "medium_folder"])
@@ -126,9 +126,10 @@ def test_the_sweep_is_near_the_best_for_every_count(spark, folder, points):
     sweep = segments.elbow_sweep(spark, folder).toPandas()
     assert sweep.k.tolist() == [k for k in (2, 3, 5, 8, 10, 15) if k < len(points.round(9).drop_duplicates())]
     for row in sweep.itertuples():
-        assert 0.9 < row.inertia / plain_numpy.best_inertia(points, row.k, runs=10) < 1.04
+        best = plain_numpy.best_labels(points, row.k, runs=30)
+        assert 0.9 < row.inertia / plain_numpy.inertia(points, best) < 1.04
         assert 1 <= row.smallest <= len(points) / row.k <= row.largest
-        assert 0 < row.silhouette < 1
+        assert row.silhouette == pytest.approx(plain_numpy.silhouettes(points, best).mean(), abs=0.02)
 
 
 def test_segments_do_not_depend_on_partitioning_or_row_order(spark, medium_folder):
@@ -163,6 +164,15 @@ def test_any_subset_of_complete_customers_can_be_segmented(golden, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"fit_summary", "centroid_table", "segment_sizes"}
 
 
+def test_economics_and_best_offers_of_a_learned_segmentation(golden):
+    # By response rate alone, p5, p6 and p8, who saw no offer in time, part from the other five.
+    learned = segment(golden.imputed_customers(), Settings(2, reduce=False, features=["offers_rr"])).customers
+    economics = reports.segment_economics(learned, golden.customers_with_costs)
+    assert [row[:7] for row in rows_of(economics)] == [(0, 5, 7, 63.75, 17, 42, 25), (1, 3, 2, 18.25, 0, 8, 8)]
+    best = reports.segment_best_offers(learned, golden.runs).select("segments", "position", "id", "success_rate")
+    assert rows_of(best) == [(0, 1, "o0", 1), (0, 2, "o1", 0.5), (0, 3, "o5", 0.5), (1, 1, "o6", 0)]
+
+
 def test_rare_points_among_masses_of_copies_still_get_their_segments(spark):
     customers = on_a_line(spark, [-100] * 40_000 + [100] * 30_000 + [-14, -14, -15])
     for count, sizes in {4: [40_000, 30_000, 2, 1], 6: [40_000, 30_000, 2, 1]}.items():
