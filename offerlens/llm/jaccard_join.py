@@ -1,9 +1,9 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles, by signature trees.
 
 A tree has to fit in a task, so documents are first put in buckets such that similar ones always share
-one. Similar sets share a token of their prefixes, and all holders of a token go to the bucket of the
-first among them; a document that shares none is never shuffled. A bucket is dealt into blocks, and a
-*tile* is one block whose tree is traversed against itself, or two whose trees are traversed together.
+one. Similar sets share several tokens of their prefixes, and the holders of a token go to the bucket of the
+first among them; a document that shares too few is never shuffled. A bucket is dealt into blocks,
+and a *tile* is one block whose tree is traversed against itself, or two whose trees are traversed together.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from offerlens.llm.components import connected_components, relabel
 from offerlens.llm.documents import join_findings, packed, whole_text
 from offerlens.llm.kernels import shingles, signature_tree
 from offerlens.llm.staging import Workspace, stage
+from offerlens.operators.skew import look_up
 
 # So many of the most frequent shingles, 12 MB, are sent to all executors and kept out of prefixes and
 # shuffles. The list only chooses the order of tokens, and any order gives the same result.
@@ -76,7 +77,7 @@ class JaccardJoin:
             copies = texts.join(firsts.selectExpr("digest", "doc_id AS representative"), "digest")
             distinct = firsts.select("doc_id", "text")
             members = _bucket_members(self._prefixes(distinct, work), work)
-            tiles = self._crossing_tiles(members.selectExpr("*", "doc_id AS component", "false AS in_core"))
+            tiles = self._crossing_tiles(members.selectExpr("*", "doc_id AS component", "false AS in_core"), work)
             links = self._links(distinct, tiles, work, unite=False).distinct()
             return stage(links, "similar-pairs"), stage(copies.select("doc_id", "representative"), "copies")
 
@@ -92,17 +93,17 @@ class JaccardJoin:
         """
         prefixes = self._prefixes(texts, work)
         members = _bucket_members(prefixes, work)
-        members = work.stage(members.join(members.groupBy("bucket").agg(self._blocks().alias("blocks")), "bucket"))
-        links = self._links(texts, _dealt_tiles(members), work, unite=True)
-        labels = connected_components(links.select("doc_id", "other_id"), work)
+        sizes = members.groupBy("bucket").agg(self._blocks().alias("blocks"), F.count("*").alias("size"))
+        members = _with_bucket_facts(members, sizes.where("size > 1"), work)
+        labels = connected_components(self._links(texts, _dealt_tiles(members), work).drop("similarity"), work)
 
         crowded = members.where("blocks > 1").withColumn("component", F.col("doc_id"))
-        unsettled = work.stage(_with_cores(relabel(crowded, "component", labels)))
+        unsettled = _with_cores(work.stage(relabel(crowded, "component", labels)), work)
         if not unsettled.isEmpty():
-            unsettled = work.stage(_with_cores(self._without_loners(texts, unsettled.drop("in_core"), work)))
+            unsettled = _with_cores(self._without_loners(texts, unsettled.drop("in_core"), work), work)
         if not unsettled.isEmpty():
-            links = self._links(texts, self._crossing_tiles(unsettled), work, unite=True)
-            labels = connected_components(labels.select("node", "component").union(links.select("doc_id", "other_id")), work)
+            links = self._links(texts, self._crossing_tiles(unsettled, work), work).drop("similarity")
+            labels = connected_components(links.union(labels.select("node", "component")), work)
         return prefixes, labels
 
     def _prefixes(self, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -140,30 +141,31 @@ class JaccardJoin:
         most_overlap = F.expr("n_shingles - if(single_text, coalesce(unshared, 0), 0)")
         threshold = self._kernel_options["threshold"]
         enough = most_overlap * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-        return members.join(unshared, "doc_id", "left").where(enough).drop("unshared")
+        return work.stage(members.join(unshared, "doc_id", "left").where(enough).drop("unshared"))
 
-    def _crossing_tiles(self, members: DataFrame) -> DataFrame:
+    def _crossing_tiles(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Tiles in which every two members of a bucket meet, unless both are `in_core`."""
         counts = [self._blocks("NOT in_core").alias("outer"), self._blocks("in_core").alias("inner")]
         block = "if(in_core, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer)) AS block"
         partner = "explode(sequence(0, if(in_core, outer, outer + inner) - 1)) AS partner"
         tile = "array(bucket, least(block, partner), greatest(block, partner)) AS tile"
         return (
-            members.join(members.groupBy("bucket").agg(*counts), "bucket")
+            _with_bucket_facts(members, members.groupBy("bucket").agg(*counts), work)
             .selectExpr("doc_id", "component", "bucket", block, partner)
             .selectExpr("doc_id", "component", tile, "block > partner AS side")
         )
 
-    def _links(self, texts: DataFrame, tiles: DataFrame, work: Workspace, unite: bool) -> DataFrame:
+    def _links(self, texts: DataFrame, tiles: DataFrame, work: Workspace, unite: bool = True) -> DataFrame:
         """Bring each text to its tiles and traverse their trees."""
         places = F.collect_list(F.struct("tile", "side", "component")).alias("places")
+        traverse = partial(signature_tree.join_tiles, unite=unite, **self._kernel_options)
         return (
             join_findings(texts, work.stage(tiles.groupBy("doc_id").agg(places)), "doc_id", "inner")
             .distinct()
             .select(F.inline("places"), "doc_id", "text")
             .repartition("tile")
             .sortWithinPartitions("tile")
-            .mapInArrow(partial(signature_tree.join_tiles, unite=unite, **self._kernel_options), signature_tree.LINK_COLUMNS)
+            .mapInArrow(traverse, signature_tree.LINK_COLUMNS)
         )
 
 
@@ -172,17 +174,34 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _bucket_members(prefixes: DataFrame, work: Workspace) -> DataFrame:
-    """Rows (doc_id, bucket, n_shingles, single_text) such that documents whose prefixes meet share a bucket."""
+    """Rows (doc_id, bucket, n_shingles, single_text) such that similar documents share a bucket.
+
+    Each document passes over its `spare` most common shared tokens. The rarest token that it has in common
+    with a similar document is never among them, while chance matches and quoted lines mostly are.
+    """
     known, holders = prefixes.where("doc_id IS NOT NULL"), Window.partitionBy("token")
-    by_token = (
+    shared = (
         known.select("doc_id", F.explode("tokens").alias("token"))
-        .select("doc_id", F.min("doc_id").over(holders).alias("bucket"))
-        .where("doc_id != bucket")
-        .select(F.explode(F.array("doc_id", "bucket")).alias("doc_id"), "bucket")
+        .select("doc_id", F.count("*").over(holders).alias("holders"), F.min("doc_id").over(holders).alias("bucket"))
+        .where("holders > 1")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "bucket"))).bucket.alias("buckets"))
+    )
+    documents = known.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.expr("count(*) = 1 AS single_text"),
+        F.expr("if(count(*) = 1, min(spare), 0) AS spare"),
+        F.flatten(F.collect_set("hubs")).alias("hubs"),
     )
-    members = by_token.union(known.select("doc_id", F.explode("hubs"))).distinct()
-    sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.expr("count(*) = 1 AS single_text"))
-    return work.stage(members.join(sizes, "doc_id"))
+    commonest_first = F.reverse(F.concat(F.coalesce("buckets", F.array()), "hubs"))
+    chosen = F.array_distinct(F.filter(commonest_first, lambda _, place: place >= F.col("spare")))
+    members = documents.join(shared, "doc_id", "left").withColumn("bucket", F.explode(chosen))
+    return work.stage(members.select("doc_id", "bucket", "n_shingles", "single_text"))
+
+
+def _with_bucket_facts(members: DataFrame, facts: DataFrame, work: Workspace) -> DataFrame:
+    """The members of the buckets that `facts` has a row for, with that row. No task has to hold a large bucket."""
+    return look_up(members, work.stage(facts), "bucket").dropna(subset=facts.columns)
 
 
 def _dealt_tiles(members: DataFrame) -> DataFrame:
@@ -192,7 +211,7 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return deals.selectExpr("doc_id", "doc_id AS component", tile, "false AS side")
 
 
-def _with_cores(members: DataFrame) -> DataFrame:
+def _with_cores(members: DataFrame, work: Workspace) -> DataFrame:
     """The members of buckets that have several components, and whether each is `in_core`, the largest of them."""
     cores = (
         members.groupBy("bucket", "component")
@@ -201,4 +220,4 @@ def _with_cores(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("components"), F.max(F.struct("count", "component")).component.alias("core"))
         .where("components > 1")
     )
-    return members.join(cores, "bucket").selectExpr(*members.columns, "component = core AS in_core")
+    return _with_bucket_facts(members, cores, work).selectExpr(*members.columns, "component = core AS in_core")

@@ -4,7 +4,6 @@ A shingle is held as a 64-bit token: its length in bytes, counted downwards, and
 tokens therefore puts long shingles first, and long shingles tend to be rare.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
@@ -18,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from offerlens.llm.kernels.batches import as_lists, in_slices, run_starts
 
 SIGHTING_COLUMNS = "token long, documents long, hub long"
-PREFIX_COLUMNS = "doc_id long, n_shingles long, tokens array<long>, hubs array<long>"
+PREFIX_COLUMNS = "doc_id long, n_shingles long, spare long, tokens array<long>, hubs array<long>"
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _MIN_SIGHTINGS = 3
@@ -64,26 +63,41 @@ def common_tokens(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         tokens, first, documents = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
         common = documents >= _MIN_SIGHTINGS
         holders = np.searchsorted(np.cumsum(list(map(len, sets))), first[common], "right")
-        yield pa.record_batch({"token": tokens[common], "documents": documents[common], "hub": batch["doc_id"].take(holders)})
+        hubs = batch["doc_id"].take(holders)
+        yield pa.record_batch({"token": tokens[common], "documents": documents[common], "hub": hubs})
 
 
 def prefixes(
     batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """The size and prefix of the set of each row (doc_id, text). Two similar sets share a token of their prefixes.
+    """The size and prefix of the set of each row (doc_id, text).
+
+    Prefixes are longer than the usual filter needs, so that a set shares more than `spare` tokens of its
+    prefix with the prefix of every similar set (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 
     `frequent` holds sorted tokens with their counts and hubs. These come last in every set, the most
     frequent at the very end. Where a prefix reaches them, it lists their `hubs` instead of the `tokens`.
     """
     listed, counts, hubs = (np.append(column, np.iinfo(np.int64).max) for column in frequent.value)
     for batch in in_slices(batches, "text"):
-        sets, rare_parts, hub_parts = shingle_sets(batch["text"], width), [], []
+        sets, spares, rare_parts, hub_parts = shingle_sets(batch["text"], width), [], [], []
         for tokens in sets:
-            length = len(tokens) - math.ceil(threshold * len(tokens)) + 1
+            # A similar set has at least this size, and at least so many tokens in common with this one.
+            least = _least_overlap(len(tokens), threshold)
+            length = len(tokens) - least + 1 + _extension(len(tokens), threshold)
+            spares.append(max(0, min(_extension(least, threshold), least - 1)))
             places = listed.searchsorted(tokens)
             is_listed = listed[places] == tokens
             rare_parts.append(tokens[~is_listed][:length])
-            places = places[is_listed]
-            hub_parts.append(np.unique(hubs[places[counts[places].argsort(stable=True)[: length - len(rare_parts[-1])]]]))
-        columns = [batch["doc_id"], pa.array(map(len, sets)), as_lists(rare_parts), as_lists(hub_parts)]
-        yield pa.record_batch(columns, ["doc_id", "n_shingles", "tokens", "hubs"])
+            rarest_first = places[is_listed][counts[places[is_listed]].argsort(stable=True)]
+            hub_parts.append(hubs[rarest_first[: length - len(rare_parts[-1])]])
+        sizes = {"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "spare": spares}
+        yield pa.record_batch(sizes | {"tokens": as_lists(rare_parts), "hubs": as_lists(hub_parts)})
+
+
+def _least_overlap(size: int, threshold: Fraction) -> int:
+    return -(-size * threshold.numerator // threshold.denominator)
+
+
+def _extension(size: int, threshold: Fraction) -> int:
+    return 3 + (size - _least_overlap(size, threshold)) // 4
