@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.operators.missing import MISSING_VALUE_MODES, handle_missing
 from offerlens.operators.propensity import CUTOFF_HOUR
 from offerlens.operators.timelines import customer_history, offer_history
-from offerlens.plans import modelling, preparation, refinement, reporting, targeting, updates
+from offerlens.plans import modelling, preparation, refinement, refresh, reporting, selection, targeting, updates
 from offerlens.plans.campaign import Campaign
 from offerlens.queries.catalogue import QUERIES
+from offerlens.segmentation.quality import SWEEP_COUNTS
 from offerlens.segmentation.scaling import SCALERS
 from offerlens.session import build_session
 from offerlens.sources import delimited
@@ -48,6 +49,8 @@ _ARGUMENTS = {
     },
     "--seed": {"type": int, "default": 0},
     "--segments": {"type": int, "default": modelling.CAMPAIGN_SEGMENTS},
+    "--counts": {"type": int, "nargs": "+", "default": SWEEP_COUNTS, "help": "the segment counts to fit"},
+    "--shortlist": {"type": int, "nargs": "+", "default": selection.SHORTLIST, "help": "the counts to choose from"},
     "--scaler": {"choices": SCALERS, "default": "standard"},
     "--pca": {"action": argparse.BooleanOptionalAction, "default": True, "help": "reduce to principal components"},
     "--features": {"nargs": "+", "metavar": "column", "help": "the customer columns to use (default: all)"},
@@ -109,6 +112,12 @@ def _sweep(customers: DataFrame, args: argparse.Namespace) -> DataFrame:
     return write_table(scores, args.output, "elbow_sweep").orderBy("k")
 
 
+def choose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit several segment counts to a prepared customer table, and keep the best of a shortlist."""
+    choices = (args.features, args.counts, args.shortlist, args.seed, args.report)
+    return selection.choose_segmentation(spark, args.saved, args.output, *choices)
+
+
 def variants(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare six segmentations across scaler, component reduction and feature set."""
     customers = _campaign(spark, args).imputed_customers()
@@ -126,6 +135,22 @@ def propensity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return targeting.score_propensity(_campaign(spark, args), args.output, args.cutoff)
 
 
+def backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn segments from the earlier events, and measure how they respond to the later sends."""
+    return targeting.backtest_segments(_campaign(spark, args), args.output, args.cutoff)
+
+
+def plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose each member's next offer, and write the send lists and what to expect of them."""
+    return targeting.plan_next_campaign(_campaign(spark, args), args.output)
+
+
+def refresh_customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a delivery of all three feeds to the stored customer table and its segments."""
+    lines = preparation.delivered_lines(spark, args.input)
+    return refresh.refresh_customer_segments(Campaign.load(spark, args.input), lines, args.output, args.delivery)
+
+
 def merge_profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge delivered profile lines into the stored member table."""
     lines = read_input(spark, args.input, "profile_lines")
@@ -180,9 +205,13 @@ _COMMANDS = {
     segment_saved: "saved output --segments --seed",
     sweep: "input output --format --scaler --pca --features --missing",
     sweep_saved: "saved output --scaler --pca --features --missing",
+    choose: "saved output --features --counts --shortlist --seed --report",
     variants: "input output --format --segments --seed",
     assign: "saved model output",
     propensity: "input output --format --cutoff",
+    backtest: "input output --format --cutoff",
+    plan: "input output --format",
+    refresh_customers: "input output delivery",
     merge_profiles: "input output delivery",
     merge_events: "input output delivery",
     ingest: "input output --format --every",
@@ -206,6 +235,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             text_only = _TEXT_FORMATS if name == "--format" and run in (prepare, ingest) else {}
             command.add_argument(name, **_ARGUMENTS[name] | text_only)
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
+    commands.choices["choose"].set_defaults(report=False)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
 
+# A 95% interval by the normal approximation reaches so many standard errors to each side.
+Z_95 = 1.96
+
 
 def _column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.events import funnel_event_counts, is_event
 from offerlens.functions.funnel import Funnel
-from offerlens.functions.numbers import money_sum, sum_if
+from offerlens.functions.numbers import money_sum, percent, sum_if
+from offerlens.operators.skew import with_terms
 from offerlens.operators.summaries import side_by_side, stacked_totals
 from offerlens.schemas import OFFER_EVENTS, RECEIVED, REWARDED_TYPES
 
@@ -42,6 +43,28 @@ def offer_funnel(offers: DataFrame) -> DataFrame:
     )
 
 
+def attribution_comparison(offers: DataFrame, latest_sends: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Per offer type: the funnel and earned reward under n-th pairing, beside those under the latest receipt."""
+    figures = ("received", "viewed", "completed", "conversion_rate", "reward")
+
+    def totals(rule: str, sends: DataFrame) -> DataFrame:
+        funnel = Funnel(sends)
+        return (
+            sends.where("offer_type IS NOT NULL")
+            .groupBy("offer_type")
+            .agg(*funnel.measures("received", "viewed", "completed"), funnel.measure("reward_attributed").alias("reward"))
+            .withColumn("conversion_rate", percent("completed", "viewed"))
+            .withColumnsRenamed({name: f"{rule}_{name}" for name in figures})
+        )
+
+    latest = totals("latest", with_terms(latest_sends, portfolio, "offer_type", "reward"))
+    return totals("nth", offers).join(latest, "offer_type", "full").fillna(0).selectExpr(
+        "offer_type",
+        *[f"{rule}_{name}" for name in figures for rule in ("nth", "latest")],
+        *[f"latest_{name} - nth_{name} AS {name}_difference" for name in ("completed", "reward")],
+    )
+
+
 def rewards_by_type(offers: DataFrame) -> DataFrame:
     """Earned reward per offer type and its share of all; types that earned no completion are absent."""
     funnel = Funnel(offers)

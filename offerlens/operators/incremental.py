@@ -45,6 +45,24 @@ class MemberStore:
         return self.read().join(first, "person", "left").select(*schemas.PROFILES, change.alias("change"))
 
 
+class TermStore:
+    """Delivered offer terms, which apply to the ids that the catalogue lacks."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = AppendTable(spark, f"{folder}/delivered_offers", {**schemas.PORTFOLIO, "line_id": "bigint"})
+
+    def record(self, records: DataFrame) -> None:
+        """Keep the feed's current records."""
+        self._table.write(records)
+
+    def catalogue(self, portfolio: DataFrame) -> DataFrame:
+        """The catalogue, with the latest delivered terms of every other offer."""
+        if self._table.latest_version() < 0:
+            return portfolio
+        delivered = latest_per_key(self._table.batches(), ["id"], "line_id").select(*schemas.PORTFOLIO)
+        return portfolio.select(*schemas.PORTFOLIO).unionByName(delivered.join(portfolio, "id", "left_anti"))
+
+
 class OfferStore:
     """The offer table, kept current as new and late events arrive.
 
@@ -60,7 +78,7 @@ class OfferStore:
         entry = {**attribution.TALLIES, "line_id": "bigint"}
         self._journal = PersonJournal(spark, f"{folder}/journal", entry, sort_by=["line_id"])
         self._instances = KeyedTable(spark, f"{folder}/instances", instance, ["person", "id_unique"])
-        self._terms = AppendTable(spark, f"{folder}/delivered_offers", {**schemas.PORTFOLIO, "line_id": "bigint"})
+        self._terms = TermStore(spark, folder)
 
     def create(self, events: DataFrame) -> None:
         """Store the instances of an event log as the starting table, unless there already is one."""
@@ -82,7 +100,7 @@ class OfferStore:
 
     def record_offers(self, records: DataFrame) -> None:
         """Record delivered offer terms, which apply to the ids that the catalogue lacks."""
-        self._terms.write(records)
+        self._terms.record(records)
 
     def refresh(self) -> None:
         """Bring the instances up to date with everything recorded."""
@@ -98,10 +116,7 @@ class OfferStore:
 
     def read(self, portfolio: DataFrame) -> DataFrame:
         """The current offer table, under the catalogue's terms or else the latest delivered ones."""
-        if self._terms.latest_version() >= 0:
-            delivered = latest_per_key(self._terms.batches(), ["id"], "line_id").select(*schemas.PORTFOLIO)
-            portfolio = portfolio.select(*schemas.PORTFOLIO).unionByName(delivered.join(portfolio, "id", "left_anti"))
-        return attribution.offer_table(self._instances.read(), portfolio)
+        return attribution.offer_table(self._instances.read(), self._terms.catalogue(portfolio))
 
 
 def revised_runs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -64,17 +64,20 @@ def sweep(
     customers: DataFrame, scaler: str = "standard", reduce: bool = True, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Inertia and silhouette of stored, complete customers over the standard range of segment counts."""
-    return elbow_sweep(_space(customers, scaler, reduce, features).place(customers))
+    return elbow_sweep(feature_space(customers, scaler, reduce, features).place(customers))
 
 
-def _space(customers: DataFrame, scaler: str, reduce: bool, features: Sequence[str] | None) -> FeatureSpace:
+def feature_space(
+    customers: DataFrame, scaler: str = "standard", reduce: bool = True, features: Sequence[str] | None = None
+) -> FeatureSpace:
+    """The space of the named features of the customers, or of all."""
     if unknown := [name for name in features or () if name == "person" or name not in customers.columns]:
         raise ValueError(f"These are not features of the customers: {', '.join(unknown)}")
     return FeatureSpace.fit(customers.select(*dict.fromkeys(features)) if features else customers, scaler, reduce)
 
 
 def _fit(customers: DataFrame, settings: Settings, scored: bool) -> Segmentation:
-    space = _space(customers, settings.scaler, settings.reduce, settings.features)
+    space = feature_space(customers, settings.scaler, settings.reduce, settings.features)
     return fit_segments(customers, space, settings.segments, settings.seed, settings.restarts, scored)
 
 

@@ -1,12 +1,20 @@
-"""The targeting job: score the later sends of a campaign by their chance of converting."""
+"""The targeting jobs: score later sends, test segments on them, and plan whom to send what next."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from offerlens.functions.funnel import Funnel
+from offerlens.functions.numbers import percent
 from offerlens.operators import propensity
+from offerlens.operators.skew import look_up, with_terms
 from offerlens.plans.campaign import Campaign
-from offerlens.sources.tables import write_tables
+from offerlens.plans.modelling import refine_audiences
+from offerlens.segmentation.audiences import label_customers
+from offerlens.segmentation.reports import segment_best_offers
+from offerlens.sources.scratch import materialize
+from offerlens.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -21,3 +29,68 @@ def score_propensity(campaign: Campaign, output: str, cutoff: float = propensity
     saved = write_tables({"propensity_scores": scored.scores(), "propensity_quality": scored.quality()}, output)
     log.info("Ranking quality: %s", saved["propensity_quality"].first())
     return saved["propensity_scores"]
+
+
+def backtest_segments(campaign: Campaign, output: str, cut: float = propensity.CUTOFF_HOUR) -> DataFrame:
+    """Learn segments from the events before hour `cut`; save them, and save and return how they responded later.
+
+    Per segment and offer type, `lift` is its earned completions per send over those of all members.
+    """
+    earlier = Campaign(campaign.portfolio, campaign.member_profile, campaign.transcript.where(F.col("time") < cut))
+    members = _labelled_members(earlier, output)
+    segment, steps = ("segments", "segments_labeled"), ("received", "viewed", "completed")
+    later = campaign.runs.where(F.isnotnull("offer_type") & (F.col("offer_received_time") >= cut))
+    everyone = Window.partitionBy("offer_type")
+    usual = F.sum("completed").over(everyone) / F.sum("received").over(everyone)
+    validation = (
+        later.groupBy("person", "offer_type")
+        .agg(*Funnel(later).measures(*steps))
+        .join(members, "person")
+        .groupBy(*segment, "offer_type")
+        .agg(*[F.sum(step).alias(step) for step in steps])
+        .join(members.groupBy("segments").agg(F.count("*").alias("customers")), "segments")
+        .select(*segment, "offer_type", "customers", *steps)
+        .withColumns({"response_rate": percent("viewed", "received"), "conversion_rate": percent("completed", "viewed")})
+        .withColumn("lift", F.try_divide(F.col("completed") / F.col("received"), usual))
+    )
+    return write_table(validation, output, "segment_validation")
+
+
+def plan_next_campaign(campaign: Campaign, output: str) -> DataFrame:
+    """Give each member the offer of their segment's kind that converts best in it and is not still open for them.
+
+    Disinterested segments get nothing. The plan is saved and returned; `output` also gets the segments and their
+    candidates, a send list per offer, and the recipients, completions and reward to expect of each offer.
+    """
+    campaign = campaign.attributed_once()
+    members = _labelled_members(campaign, output)
+    suits = "contains(segments_labeled, offer_type) OR endswith(segments_labeled, 'mixed')"
+    choice = F.struct("position", F.col("id").alias("offer_id"), "offer_type", "success_rate", "expected_reward")
+    candidates = (
+        with_terms(segment_best_offers(members, campaign.runs, top=None), campaign.portfolio, "reward")
+        .join(members.drop("person").distinct(), "segments")
+        .where(suits)
+        .withColumn("expected_reward", F.col("success_rate") * F.col("reward"))
+        .groupBy("segments")
+        .agg(F.sort_array(F.collect_list(choice)).alias("candidates"))
+    )
+    unexpired = F.col("offer_end_time") > campaign.events.agg(F.max("time")).scalar()
+    still_open = campaign.runs.where("offer_received_time > 0 AND completed_binary = 0").where(unexpired)
+    plan = (
+        look_up(members, write_table(candidates, output, "segment_candidates"), "segments")
+        .join(still_open.groupBy("person").agg(F.collect_set("id").alias("open")), "person", "left")
+        .selectExpr("*", "get(filter(candidates, c -> open IS NULL OR NOT array_contains(open, c.offer_id)), 0) AS next")
+        .select("person", "segments", "segments_labeled", "next.*")
+    )
+    plan = write_table(plan.drop("position"), output, "next_offers")
+
+    sends = plan.where("offer_id IS NOT NULL")
+    write_table(sends.select("person", "offer_id"), output, "send_lists", partition_by=["offer_id"])
+    totals = ["count(*) AS recipients", "sum(success_rate) AS expected_completions", "sum(expected_reward) AS expected_reward"]
+    write_table(sends.groupBy("offer_id").agg(*map(F.expr, totals)), output, "offer_forecast")
+    return plan
+
+
+def _labelled_members(campaign: Campaign, output: str) -> DataFrame:
+    rates = materialize(refine_audiences(campaign).customers.select("person", "segments", "bogo_cvr", "discount_cvr"))
+    return write_table(label_customers(rates).drop("bogo_cvr", "discount_cvr"), output, "member_segments")

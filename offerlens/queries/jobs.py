@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.plans import modelling, preparation, refinement, reporting, targeting
+from offerlens.plans import modelling, preparation, refinement, refresh, reporting, selection, targeting
 from offerlens.plans.campaign import Campaign
 from offerlens.sources import delimited
 from offerlens.sources.scratch import scratch_folder
@@ -39,6 +39,29 @@ def segmentation_variants(spark: SparkSession, folder: str) -> DataFrame:
     return refinement.compare_variants(customers, scratch_folder(spark, "variants"))
 
 
+def choose_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the customer table, fits six segment counts to its reduced features and chooses three or five."""
+    output = scratch_folder(spark, "selection")
+    delimited.save_customers(Campaign.load(spark, folder).customers, output)
+    return selection.choose_segmentation(spark, output, output, refinement.REDUCED_FEATURES)
+
+
+def backtest_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether segments learned from the first twenty days tell who responds to the later sends."""
+    return targeting.backtest_segments(Campaign.load(spark, folder), scratch_folder(spark, "backtest"))
+
+
+def plan_next_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's next offer, by what converts best in their segment, and the reward to expect of it."""
+    return targeting.plan_next_campaign(Campaign.load(spark, folder), scratch_folder(spark, "plan"))
+
+
+def refresh_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer table after a delivery of all three feeds, with segments before and after."""
+    lines, store = preparation.delivered_lines(spark, folder), scratch_folder(spark, "customers")
+    return refresh.refresh_customer_segments(Campaign.load(spark, folder), lines, store, delivery="first")
+
+
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each later send is to be viewed and then completed, learned from the earlier ones."""
     return targeting.score_propensity(Campaign.load(spark, folder), scratch_folder(spark, "propensity"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import financials, funnels, performance, profiling, sketches
+from offerlens.operators import attribution, financials, funnels, performance, profiling, sketches, uplift
 from offerlens.plans.campaign import Campaign
 
 
@@ -11,6 +11,19 @@ def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.offer_funnel(Campaign.load(spark, folder).runs)
 
 
+def attribution_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and earned reward per offer type under n-th pairing and under the latest receipt."""
+    campaign = Campaign.load(spark, folder)
+    latest_sends = attribution.latest_receipt_attribution(campaign.events, campaign.portfolio)
+    return funnels.attribution_comparison(campaign.runs, latest_sends, campaign.portfolio)
+
+
+def send_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """What each send day's recipients spent and cost in a week, beyond the members sent nothing that day."""
+    campaign = Campaign.load(spark, folder)
+    return uplift.send_uplift(campaign.events, campaign.profiles)
+
+
 def rewards_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The earned reward of each offer type that has any, and its share of the whole."""
     return funnels.rewards_by_type(Campaign.load(spark, folder).runs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlens.operators.missing import Imputer
 from offerlens.segmentation.components import Components
 from offerlens.segmentation.encoding import Encoder
-from offerlens.segmentation.kmeans import MAX_STEPS, RESTARTS, fit_kmeans, settle
+from offerlens.segmentation.kmeans import MAX_STEPS, RESTARTS, Clustering, fit_kmeans, settle
 from offerlens.segmentation.points import Points, distance_to, nearest_centre
 from offerlens.segmentation.quality import fit_silhouettes, number_groups
 from offerlens.segmentation.scaling import Scaler
@@ -105,6 +105,13 @@ class Segmentation:
     assigned: DataFrame
     silhouette: float | None = None
 
+    @classmethod
+    def of(cls, placed: DataFrame, space: FeatureSpace, fit: Clustering, silhouette: float | None) -> "Segmentation":
+        """The segmentation that a clustering of the placed customers stands for."""
+        numbers = list(range(len(fit.centres)))
+        model = SegmentModel(space, fit.centres.tolist(), numbers)
+        return cls(model, fit.inertia, _with_segments(placed, fit.centres, numbers, fit.centres), silhouette)
+
     @property
     def customers(self) -> DataFrame:
         """The customers as they came in, plus `segments`."""
@@ -121,10 +128,7 @@ def fit_segments(
     placed = space.place(customers)
     with Points.cached(placed.select("person", "point")) as points:
         (best,) = fit_kmeans(points, [count], seed, restarts)
-        silhouette = fit_silhouettes(points, [best])[0] if scored else None
-    numbers = list(range(len(best.centres)))
-    model = SegmentModel(space, best.centres.tolist(), numbers)
-    return Segmentation(model, best.inertia, _with_segments(placed, best.centres, numbers, best.centres), silhouette)
+        return Segmentation.of(placed, space, best, fit_silhouettes(points, [best])[0] if scored else None)
 
 
 def refine_segments(customers: DataFrame, space: FeatureSpace, start: str, steps: int = MAX_STEPS) -> Segmentation:

@@ -116,21 +116,25 @@ def segment_silhouette(
     return small_table(segmented.sparkSession, rows, columns | {"overall_silhouette": "double"})
 
 
-def elbow_sweep(
-    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = RESTARTS
-) -> DataFrame:
-    """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points.
-
-    Every count gets the very fit that segmenting with this seed gives it.
-    """
+def scored_fits(
+    placed: DataFrame, counts: Sequence[int], seed: int, restarts: int = RESTARTS
+) -> dict[int, tuple[Clustering, float | None]]:
+    """For each count below the number of distinct points: the fit that segmenting gives it, and its silhouette."""
     with Points.cached(placed.select("person", "point")) as points:
         # The sketch lists its first few hundred values one by one, so it is exact where that matters here.
         (distinct,) = points.rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("point")))).first()
         counts = [count for count in counts if count < distinct]
         fits = fit_kmeans(points, counts, seed, restarts) if counts else []
-        rows = [
-            (count, fit.inertia, silhouette, int(fit.members.sizes.min()), int(fit.members.sizes.max()))
-            for count, fit, silhouette in zip(counts, fits, fit_silhouettes(points, fits), strict=True)
-        ]
+        return dict(zip(counts, zip(fits, fit_silhouettes(points, fits), strict=True), strict=True))
+
+
+def elbow_sweep(
+    placed: DataFrame, counts: Sequence[int] = SWEEP_COUNTS, seed: int = SWEEP_SEED, restarts: int = RESTARTS
+) -> DataFrame:
+    """Inertia, silhouette and the extreme segment sizes for each count below the number of distinct points."""
+    rows = [
+        (count, fit.inertia, silhouette, int(fit.members.sizes.min()), int(fit.members.sizes.max()))
+        for count, (fit, silhouette) in scored_fits(placed, counts, seed, restarts).items()
+    ]
     columns = {"k": "int", "inertia": "double", "silhouette": "double", "smallest": "bigint", "largest": "bigint"}
     return small_table(placed.sparkSession, rows, columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.funnel import Funnel
-from offerlens.functions.numbers import money_sum, return_on_cost, two_places
+from offerlens.functions.numbers import Z_95, money_sum, return_on_cost, two_places
 from offerlens.operators.financials import COST_BASES, customer_totals
 from offerlens.operators.quantiles import long_form, quantile, rank_values, value_counts
 from offerlens.schemas import AVERAGE_SIZES, RATES, REWARDED_TYPES
@@ -30,8 +30,6 @@ BOX_METRICS = (
 # How the gender codes of the profile feed read in reports.
 GENDER_LABELS = {"F": "Female", "M": "Male", "O": "Other"}
 
-_Z_95 = 1.96
-
 
 def segment_sizes(segmented: DataFrame, by: str = "segments") -> DataFrame:
     """Each segment's size and whole percentage, with a caption and its position from the smallest."""
@@ -47,7 +45,7 @@ def segment_sizes(segmented: DataFrame, by: str = "segments") -> DataFrame:
 
 def segment_rates(segmented: DataFrame, by: str = "segments", metrics: Sequence[str] = tuple(RATES)) -> DataFrame:
     """The unweighted mean of each rate per segment, with its 95% interval by the normal approximation."""
-    margin = _Z_95 * F.stddev_samp("value") / F.sqrt(F.count("*"))
+    margin = Z_95 * F.stddev_samp("value") / F.sqrt(F.count("*"))
     return (
         long_form(segmented, metrics, "metric", [by])
         .groupBy(by, "metric")
@@ -149,8 +147,10 @@ def segment_economics(segmented: DataFrame, costs: DataFrame, by: str = "segment
     )
 
 
-def segment_best_offers(segmented: DataFrame, offers: DataFrame, by: str = "segments", top: int = 3) -> DataFrame:
-    """The rewarded offers with the most earned completions per send in each segment."""
+def segment_best_offers(
+    segmented: DataFrame, offers: DataFrame, by: str = "segments", top: int | None = 3
+) -> DataFrame:
+    """The rewarded offers with the most earned completions per send in each segment; all if `top` is None."""
     per_person = (
         offers.where(F.col("offer_type").isin(*REWARDED_TYPES))
         .groupBy("person", "id", "offer_type")
@@ -163,7 +163,7 @@ def segment_best_offers(segmented: DataFrame, offers: DataFrame, by: str = "segm
         .agg(F.sum("received").alias("received"), F.sum("completed").alias("completed"))
         .withColumn("success_rate", F.try_divide("completed", "received"))
         .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= top)
+        .where("true" if top is None else f"position <= {top}")
         .select(by, "position", "id", "offer_type", "received", "completed", "success_rate")
     )
 

@@ -10,6 +10,17 @@ from tests import campaigns
 # For each query: which rows are looked at, and what they are.
 GOLDEN = {
     "rewards_by_type": ("true", [("bogo", 1, 7, 7 / 17), ("discount", 2, 10, 10 / 17)]),
+    # Under the latest receipt, p5's second send converts, and p7, who has no receipt, drops out.
+    "attribution_comparison": (
+        "true",
+        [
+            ("bogo", 5, 4, 3, 3, 1, 1, 100 / 3, 100 / 3, 7, 8, 0, 1),
+            ("discount", 6, 6, 3, 3, 2, 2, 200 / 3, 200 / 3, 10, 10, 0, 0),
+            ("informational", 2, 2, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0),
+        ],
+    ),
+    # On day 14, p3 and p5 get offers and spend 0 and 15; nobody else buys anything that week.
+    "send_uplift": ("day >= 14", [(14, 2, 6, 7.5, 0, 7.5, -7.2, 22.2, 4, 7), (17, 1, 7, 0, 0, 0, None, None, 0, 0)]),
     "misattribution_reasons": (
         "true",
         [
