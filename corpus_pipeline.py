@@ -1,9 +1,13 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. To run them all:
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new folder for the tokens>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from offerlens.llm.quality_rules import keep_quality
 from offerlens.llm.queries import SOURCE_WEIGHTS, default_tokenizer, read_table
 from offerlens.llm.repeats import RepeatFinder
 from offerlens.llm.staging import Workspace, stage
+from offerlens.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice. Documents left without any text go."""
-    remaining = RepeatFinder(window=400).remove(docs)
+    """Cut out every passage of 200 bytes or more that occurs twice. Documents left without any text go.
+
+    Fifty words of prose take about 300 bytes, so a passage of that length is caught with room to spare.
+    """
+    remaining = RepeatFinder(window=200).remove(docs)
     return remaining.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
@@ -66,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in earlier:
             docs = work.stage(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir), "tokens")
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a table of documents.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
