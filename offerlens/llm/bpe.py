@@ -76,8 +76,8 @@ def _encoded_chunks(texts: DataFrame, tokenizer: Broadcast, chunk_bytes: int) ->
         shared = join_findings(texts, requests, "key", "inner").selectExpr(fetched).distinct()
         encode = partial(chunk_codec.encode_chunks, tokenizer=tokenizer)
         dictionary = work.stage(shared.mapInArrow(encode, "digest binary, ids array<int>"))
-        uses = chunks.distinct().join(dictionary, "digest")
-        return stage(uses.groupBy("key").agg(F.collect_list(F.struct("start", "length", "ids")).alias("chunks")), "chunk-ids")
+        uses = chunks.distinct().join(dictionary, "digest").groupBy("key")
+        return stage(uses.agg(F.collect_list(F.struct("start", "length", "ids")).alias("chunks")), "chunk-ids")
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

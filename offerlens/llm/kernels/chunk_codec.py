@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast

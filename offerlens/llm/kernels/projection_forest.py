@@ -40,7 +40,9 @@ class Forest:
     leaves_to_visit: int
 
     @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator) -> Self:
+    def grow(
+        cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator
+    ) -> Self:
         """A forest whose searches open every leaf until it is `calibrated`."""
         vectors, vector_of = np.unique(vectors, axis=0, return_inverse=True)
         scaled = vectors / np.abs(vectors).max()
@@ -140,7 +142,8 @@ def scan_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Table:
     if len(queries) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
         vectors = forest.vectors[forest.vector_of]
-        matches = [_best(*query, forest.ids, vectors, neighbours) for query in zip(*_ids_and_vectors(queries), strict=True)]
+        for query_id, query in zip(*_ids_and_vectors(queries), strict=True):
+            matches.append(_best(query_id, query, forest.ids, vectors, neighbours))
     return _as_table(matches)
 
 

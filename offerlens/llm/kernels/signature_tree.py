@@ -108,7 +108,9 @@ def similar_sets(
                     groups[groups == groups[other]] = groups[one]
 
 
-def join_tiles(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction, unite: bool) -> Iterator[pa.RecordBatch]:
+def join_tiles(
+    batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction, unite: bool
+) -> Iterator[pa.RecordBatch]:
     """The links within each tile, from rows (tile, side, component, doc_id, text) that come tile by tile."""
 
     def members() -> Iterator[tuple]:
@@ -127,7 +129,9 @@ def join_tiles(batches: Iterable[pa.RecordBatch], width: int, threshold: Fractio
         yield pa.RecordBatch.from_pylist(list(rows))
 
 
-def _traverse(left: SignatureTree, right: SignatureTree, groups: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
+def _traverse(
+    left: SignatureTree, right: SignatureTree, groups: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
     """The pairs of sets that no pair of their ancestors rules out. Depth first, as `groups` may grow meanwhile."""
     root, child_pairs = np.zeros(1, int), np.divmod(np.arange(FANOUT**2), FANOUT)
     pending = [(len(left.levels) - 1, root, root)]

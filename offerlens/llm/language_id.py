@@ -47,6 +47,7 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|
 
 # From suffix to whole host: the last one, two and three labels, then all of them if there are more.
 _SITE_PATTERNS = (r"([^.]+)$", r"([^.]+\.[^.]+)$", r"([^.]+\.[^.]+\.[^.]+)$", r"^((?:[^.]*\.){3}.+)$")
+_LONGEST_HOST = 253
 
 
 @dataclass(frozen=True)
@@ -92,31 +93,10 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    languages, size = F.lit(list(model.languages)), len(model.languages)
-    evidence = _evidence(pages, model)
-    corpus = evidence.agg(_total("vote", size), _total("declared_vote", size)).first()
-
-    # A site's prior is worked out level by level, starting from the corpus and the suffix's country.
-    sites = evidence.select(F.explode("sites").alias("site"), "vote").where("site != ''")
-    site_votes = stage(sites.groupBy("site").agg(_total("vote", size).alias("site_votes")), "site-languages")
-    countries = F.create_map(*(F.lit(part) for entry in SUFFIX_LANGUAGES.items() for part in entry))
-    corpus_prior = _normalised(F.lit([votes + smoothing / size for votes in corpus[0]]))
-    rows = evidence.withColumn("prior", _leaning(corpus_prior, countries[F.col("sites")[0]], languages))
-    for level in range(len(_SITE_PATTERNS)):
-        others = F.zip_with(F.coalesce("site_votes", "vote"), "vote", lambda site, own: F.greatest(site - own, F.lit(0.0)))
-        smoothed = _normalised(F.zip_with(others, "prior", lambda votes, above: votes + smoothing * above))
-        rows = look_up(rows.withColumn("site", F.col("sites")[level]), site_votes, "site")
-        rows = rows.withColumn("prior", smoothed).drop("site", "site_votes")
-
-    # Of the pages in each language that declare one, the smoothed share that declares this page's.
-    confusion = evidence.groupBy("declared_language").agg(_total("declared_vote", size).alias("declaring"))
-    rows = look_up(rows, stage(confusion, "declared-languages"), "declared_language")
-    declared_evidence = F.transform(
-        F.lit(corpus[1]),
-        lambda total, i: F.log((F.col("declaring")[i] + smoothing * F.col("trust")[i]) / (total + smoothing)),
-    )
-    declared_evidence = F.when(F.col("declares"), declared_evidence).otherwise(F.array_repeat(F.lit(0.0), size))
-    fused = F.zip_with(F.zip_with("text_evidence", declared_evidence, lambda a, b: a + b), "prior", _add_log)
+    languages, evidence = F.lit(list(model.languages)), _evidence(pages, model)
+    rows = _with_site_priors(evidence, model.languages, smoothing)
+    rows = _with_declaration_likelihoods(rows, evidence, len(model.languages), smoothing)
+    fused = F.zip_with(F.zip_with("text_evidence", "declaration_likelihood", _add_log), "prior", _add_log)
 
     def likeliest(column: str) -> Column:
         return languages[F.array_position(column, F.array_max(column)) - 1]
@@ -150,31 +130,61 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     )
     table = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
     columns = texts.drop("data").schema.toDDL() + ", text_evidence array<double>"
-    scored = stage(texts.mapInArrow(partial(trigrams.score_trigrams, log_probabilities=table), columns), "text-evidence")
-
+    score = partial(trigrams.score_trigrams, log_probabilities=table)
+    scored = stage(texts.mapInArrow(score, columns), "text-evidence")
+
+    name = F.right("host", F.lit(_LONGEST_HOST))
+    hints = {
+        "sites": F.array(*(F.regexp_extract(name, pattern, 1) for pattern in _SITE_PATTERNS)),
+        "has_text": F.array_min("text_evidence") < 0,
+        "declares": F.coalesce(F.array_contains(languages, F.col("declared_language")), F.lit(False)),
+        "trust": _leaning(F.array_repeat(F.lit(1 / size), size), F.col("declared_language"), languages),
+    }
+    by_text, by_both = _softmax(F.col("text_evidence")), _softmax(F.zip_with("text_evidence", "trust", _add_log))
     no_vote = F.array_repeat(F.lit(0.0), size)
-    own_view = _softmax(F.zip_with("text_evidence", "trust", _add_log))
-    return scored.withColumns(
-        {
-            "sites": F.array(*(F.regexp_extract(F.right("host", F.lit(253)), pattern, 1) for pattern in _SITE_PATTERNS)),
-            "has_text": F.array_min("text_evidence") < 0,
-            "declares": F.coalesce(F.array_contains(languages, F.col("declared_language")), F.lit(False)),
-            "trust": _leaning(F.array_repeat(F.lit(1 / size), size), F.col("declared_language"), languages),
-        }
-    ).withColumns(
-        {
-            "vote": F.when(F.expr("has_text OR declares"), own_view).otherwise(no_vote),
-            "declared_vote": F.when(F.expr("has_text AND declares"), _softmax(F.col("text_evidence"))).otherwise(no_vote),
-        }
+    votes = {
+        "vote": F.when(F.expr("has_text OR declares"), by_both).otherwise(no_vote),
+        "declared_vote": F.when(F.expr("has_text AND declares"), by_text).otherwise(no_vote),
+    }
+    return scored.withColumns(hints).withColumns(votes)
+
+
+def _with_site_priors(evidence: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
+    """Add each page's `prior`, worked out level by level from the corpus and the country of its suffix."""
+    all_votes = _total("vote", len(languages))
+    sites = evidence.select(F.explode("sites").alias("site"), "vote").where("site != ''")
+    site_votes = stage(sites.groupBy("site").agg(all_votes.alias("site_votes")), "site-languages")
+    in_corpus = F.lit([votes + smoothing / len(languages) for votes in evidence.agg(all_votes).first()[0]])
+    country = F.create_map(*(F.lit(part) for entry in SUFFIX_LANGUAGES.items() for part in entry))[F.col("sites")[0]]
+
+    others = F.zip_with(F.coalesce("site_votes", "vote"), "vote", lambda site, own: F.greatest(site - own, F.lit(0.0)))
+    smoothed = _normalised(F.zip_with(others, "prior", lambda votes, above: votes + smoothing * above))
+    rows = evidence.withColumn("prior", _leaning(_normalised(in_corpus), country, F.lit(list(languages))))
+    for level in range(len(_SITE_PATTERNS)):
+        rows = look_up(rows.withColumn("site", F.col("sites")[level]), site_votes, "site")
+        rows = rows.withColumn("prior", smoothed).drop("site", "site_votes")
+    return rows
+
+
+def _with_declaration_likelihoods(rows: DataFrame, evidence: DataFrame, size: int, smoothing: float) -> DataFrame:
+    """Add, of the pages in each language that declare one, the smoothed share that declares this page's."""
+    votes = _total("declared_vote", size)
+    confusion = stage(evidence.groupBy("declared_language").agg(votes.alias("declaring")), "declared-languages")
+    shares = F.transform(
+        F.lit(evidence.agg(votes).first()[0]),
+        lambda total, place: (F.col("declaring")[place] + smoothing * F.col("trust")[place]) / (total + smoothing),
     )
+    likelihood = F.when(F.col("declares"), shares).otherwise(F.array_repeat(F.lit(1.0), size))
+    return look_up(rows, confusion, "declared_language").withColumn("declaration_likelihood", likelihood)
 
 
 def _leaning(shares: Column, language: Column, languages: Column) -> Column:
     """The shares with most of their weight moved to `language`, if that is one of the languages."""
-    moved = F.zip_with(
-        shares, languages, lambda share, own: share * (1 - _INITIAL_TRUST) + (own == language).cast("int") * _INITIAL_TRUST
-    )
-    return F.when(F.array_contains(languages, language), moved).otherwise(shares)
+
+    def moved(share: Column, own: Column) -> Column:
+        return share * (1 - _INITIAL_TRUST) + (own == language).cast("int") * _INITIAL_TRUST
+
+    return F.when(F.array_contains(languages, language), F.zip_with(shares, languages, moved)).otherwise(shares)
 
 
 def _total(column: str, size: int) -> Column:

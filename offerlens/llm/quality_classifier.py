@@ -47,7 +47,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = 50
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, seed: int = 0) -> DataFrame:
-    """For each row (doc_id, text): doc_id and the `score`, the probability of label 1 under rules learned from `labels`.
+    """For each row (doc_id, text): doc_id and its `score`, the chance of label 1 under rules learned from `labels`.
 
     A score depends on the text alone. Null and empty texts are scored as texts without words. Repeated
     rows each get a row, and doc_id may be null. Without labels every score is one half, and an empty table

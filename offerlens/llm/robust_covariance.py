@@ -106,8 +106,8 @@ class RobustCovariance:
         medians = F.array(*(F.median(F.rint(F.col("point")[i] * 200) / 200) for i in range(self._size)))
         totals = points.groupBy("group").agg(*self._sums(), medians.alias("medians"))
         from_mean = F.col("start") == "mean"
-        starts = self._estimate(totals.selectExpr("*", "explode(array('mean', 'median')) AS start"), from_mean.cast("int"))
-        return starts.select(
+        starts = totals.selectExpr("*", "explode(array('mean', 'median')) AS start")
+        return self._estimate(starts, widening=from_mean.cast("int")).select(
             "group",
             "start",
             F.when(from_mean, F.col("centre")).otherwise(F.col("medians")).alias("centre"),

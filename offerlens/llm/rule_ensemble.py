@@ -72,7 +72,7 @@ class RuleEnsemble:
 
 
 def _validated_penalty(holding: np.ndarray, labels: np.ndarray) -> float:
-    """The strongest penalty whose loss on every fourth row, left out of the fit, is within a standard error of the best."""
+    """The strongest penalty whose loss on a left-out quarter of the rows is within a standard error of the best."""
     left_out, losses = np.arange(len(labels)) % 4 == 0, []
     for penalty in PENALTIES:
         intercept, weights = lasso_logistic(holding[:, ~left_out], labels[~left_out], penalty)
@@ -97,7 +97,8 @@ def lasso_logistic(holding: np.ndarray, labels: np.ndarray, penalty: float) -> t
         errors = (_logistic(design @ solution) - labels) / len(labels)
         excess = np.array([abs(errors @ rule) for rule in holding]) - penalty
         excess[working] = 0
-        entering = np.argsort(-excess, stable=True)[: min(_RULES_ADMITTED_AT_ONCE, np.sum(excess > _GRADIENT_TOLERANCE))]
+        steepest = np.argsort(-excess, stable=True)[:_RULES_ADMITTED_AT_ONCE]
+        entering = steepest[excess[steepest] > _GRADIENT_TOLERANCE]
         if not len(entering):
             return intercept, weights
         working = np.append(working, entering)
@@ -120,7 +121,9 @@ def _proximal_descent(design: np.ndarray, labels: np.ndarray, start: np.ndarray,
         current, ahead = following, following + run / (run + 3) * (following - current)
 
 
-def _boosted_paths(sample: Sample, labels: np.ndarray, trees: int, depth: int, random: np.random.Generator) -> Iterator[Rule]:
+def _boosted_paths(
+    sample: Sample, labels: np.ndarray, trees: int, depth: int, random: np.random.Generator
+) -> Iterator[Rule]:
     """The path to every node of regression trees, each grown on half of the rows and half of the statistics."""
     residuals = labels - labels.mean()
     for _ in range(trees):
@@ -130,7 +133,8 @@ def _boosted_paths(sample: Sample, labels: np.ndarray, trees: int, depth: int, r
         while nodes:
             path, inside = nodes.pop()
             rows = np.flatnonzero(inside & drawn)
-            split = len(path) < depth and _best_split({name: sample[name][rows] for name in statistics}, residuals[rows])
+            seen = {name: sample[name][rows] for name in statistics}
+            split = _best_split(seen, residuals[rows]) if len(path) < depth else None
             if not split:
                 residuals[inside] -= _LEARNING_RATE * residuals[rows].mean()
                 continue

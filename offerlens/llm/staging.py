@@ -37,7 +37,8 @@ class Workspace:
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        # By default Parquet buffers a hundred rows before it looks at their size, and a row here may be megabytes.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import os
 import random
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,7 +44,7 @@ def test_joins_are_repaired_wherever_a_text_was_cut(codec, library, parts, cuts)
 
 def test_characters_of_all_scripts_are_split_as_the_library_splits_them(codec, library):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
-    texts = ["".join(f"{one}'s  {one}1 " for one in characters[start : start + 256]) for start in range(0, len(characters), 256)]
+    texts = ["".join(f"{one}'s  {one}1 " for one in block) for block in batched(characters, 256)]
     for text, expected in zip(texts, library.encode_batch(texts), strict=True):
         assert codec.encode(text.encode()) == expected.ids, f"from U+{ord(text[0]):X} on"
 
@@ -65,8 +65,9 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     draw = random.Random(0)
     rows = [([draw.randrange(limit) for _ in range(40)],) for limit in (256, 600, 50_300) for _ in range(200)]
     rows += [([],), ([50256, 60_000],), ([169, 254, 222],)]
-    decoded = table(spark, [*rows, (None,)], pa.schema({"ids": pa.list_(pa.int32())})).select(ByteBpe(PATH).decode(F.col("ids")))
-    assert in_order(decoded) == in_order([*((library.decode(ids, skip_special_tokens=False),) for (ids,) in rows), (None,)])
+    arrays = table(spark, [*rows, (None,)], pa.schema({"ids": pa.list_(pa.int32())}))
+    expected = [library.decode(ids, skip_special_tokens=False) for (ids,) in rows]
+    assert in_order(arrays.select(ByteBpe(PATH).decode(F.col("ids")))) == in_order(zip([*expected, None]))
 
 
 def test_an_empty_table_and_a_tokenizer_of_another_kind(spark):

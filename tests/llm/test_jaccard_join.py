@@ -43,7 +43,12 @@ def test_the_traversal_loses_no_pair_even_when_tokens_share_bits(monkeypatch, ma
 
 def test_unlike_sets_are_pruned_at_the_root(monkeypatch):
     tried, may_reach = [], signature_tree.Level.may_reach
-    monkeypatch.setattr(signature_tree.Level, "may_reach", lambda *given: tried.append(len(given[0])) or may_reach(*given))
+
+    def counting(nodes, *others):
+        tried.append(len(nodes))
+        return may_reach(nodes, *others)
+
+    monkeypatch.setattr(signature_tree.Level, "may_reach", counting)
     sets = [np.append(np.arange(50), np.arange(50) + 100 * number) for number in range(1, 200)]
     assert not list(signature_tree.similar_sets(sets, np.zeros(199, bool), np.arange(199), Fraction(4, 5), False))
     assert sum(tried) == 1
@@ -62,6 +67,15 @@ def test_groups_are_exact_whatever_the_block_size(spark, width, percent, block_s
     assert in_order(groups) == in_order(brute_force.near_duplicate_groups(rows, width, percent))
 
 
+@pytest.mark.parametrize("percent", [50, 90])
+def test_prefixes_lose_no_pair_among_texts_of_few_different_words(spark, percent):
+    draw, words = random.Random(percent), prose(70, 0).split()
+    texts = {" ".join(draw.choices(words[: draw.randint(1, 70)], k=draw.randint(1, 150))) for _ in range(150)}
+    rows = [(n, f"{text} rare{n // 4}" if n % 2 else text) for n, text in enumerate(sorted(texts))]
+    pairs, _ = JaccardJoin(shingle_words=1, threshold=percent / 100).pairs(documents(spark, rows))
+    assert in_order(pairs.drop("similarity")) == in_order(brute_force.similar_pairs(rows, 1, percent))
+
+
 def test_pairs_hold_every_link_between_different_texts(spark):
     rows = families()
     first_with = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}

@@ -19,7 +19,8 @@ SENTENCES = {
 @pytest.fixture(scope="module")
 def model(spark) -> TextModel:
     rows = [(0, text, language, "web") for language, text in SENTENCES.items()]
-    return TextModel.fit(with_clashing_columns(documents(spark, [*rows, (1, None, "en", "web"), (2, "x", None, "web")])))
+    rows += [(1, None, "en", "web"), (2, "x", None, "web")]
+    return TextModel.fit(with_clashing_columns(documents(spark, rows)))
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model):

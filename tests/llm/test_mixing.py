@@ -35,7 +35,8 @@ def test_clamping_one_source_can_lift_another_over_its_cap(spark):
 def test_a_budget_beyond_all_caps_and_sources_without_weight(spark):
     rows = [(1, "a b", "en", "books"), (2, "c d e", "en", "web"), (3, "f", "en", "spam"), (4, "g", "en", None)]
     mix = Mix.plan(documents(spark, rows), named_weights({"books": 5, "web": 1, "spam": -1}), 100, max_epochs=2)
-    assert in_order(mix.allocation().select("doc_id", "target", "taken")) == [(1, 4, 4), (2, 6, 6), (3, 0, 0), (4, 0, 0)]
+    taken = mix.allocation().select("doc_id", "target", "taken")
+    assert in_order(taken) == [(1, 4, 4), (2, 6, 6), (3, 0, 0), (4, 0, 0)]
 
 
 def test_the_seed_alone_decides_and_a_dominant_source_meets_its_target(spark, monkeypatch):

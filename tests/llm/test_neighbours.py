@@ -71,7 +71,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_generated_embeddings(spark, medium_folder):
-    vectors = np.array([vector for _, vector in sorted(stored_rows(medium_folder, "embeddings", "vec_id", "embedding"))])
+    rows = stored_rows(medium_folder, "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in sorted(rows)])
     found = queries.nearest_neighbours(spark, medium_folder)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(found, vectors, range(0, len(vectors), 20)) >= 0.9

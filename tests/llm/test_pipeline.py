@@ -7,7 +7,7 @@ from offerlens.llm import staging
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, with_clashing_columns
 from tests.test_recovery import lose_executors
 
-PASSAGE = prose(90, 500)
+PASSAGE = prose(51, 500)
 CLEAN = [(100 + n, prose(70 + n, 1000 + n), "en", ("books", "news", "web")[n % 3]) for n in range(70)]
 PLANTED = [
     (200, prose(90, 200).replace(" ", "%%% "), "en", "web"),

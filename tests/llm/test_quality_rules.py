@@ -20,9 +20,10 @@ def test_chi_square_quantiles_match_the_tables():
 
 def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     draw, covariance = np.random.default_rng(0), np.array([[1, 0.8, 0], [0.8, 1, 0.3], [0, 0.3, 2]])
+    outliers = draw.normal([7, -7, 0], 1, (1000, 3))
     groups = {
         "clean": draw.multivariate_normal([5, 0, -5], covariance, 3000),
-        "spoilt": np.vstack([draw.multivariate_normal([0, 0, 0], covariance, 2000), draw.normal([7, -7, 0], 1, (1000, 3))]),
+        "spoilt": np.vstack([draw.multivariate_normal([0, 0, 0], covariance, 2000), outliers]),
         "constant": np.ones((40, 3)),
     }
     rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
@@ -63,12 +64,14 @@ def test_documents_are_judged_among_their_own_peers(spark):
     ]
     verdicts = {row.doc_id: row for row in judge_quality(documents(spark, rows)).collect()}
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {200, 201, 203}
-    assert [verdicts[doc_id].peers for doc_id in (100, 200, 201, 203)] == ['["en","tables"]', '["en",null]', '["en"]', "[]"]
+    peers = [verdicts[doc_id].peers for doc_id in (100, 200, 201, 203)]
+    assert peers == ['["en","tables"]', '["en",null]', '["en"]', "[]"]
 
 
 def test_keeping_returns_whole_rows(spark):
     rows = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, "too short")]))
-    assert in_order(keep_quality(rows)) == in_order(rows.where("coalesce(doc_id, 8) IN (8, 9, -10, pow(2, 62)) AND n_chars > 9"))
+    long_and_varied = rows.where("coalesce(doc_id, 8) IN (8, 9, -10, pow(2, 62)) AND text != 'too short'")
+    assert in_order(keep_quality(rows)) == in_order(long_and_varied)
 
 
 def test_an_empty_table(spark):
@@ -76,8 +79,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_rejects_generated_junk_and_keeps_the_rest(spark, medium_folder):
-    verdicts, labels = queries.quality_verdicts(spark, medium_folder), dict(stored_rows(medium_folder, "labels", "doc_id", "quality"))
+    verdicts = queries.quality_verdicts(spark, medium_folder)
+    labels = dict(stored_rows(medium_folder, "labels", "doc_id", "quality"))
     texts = stored_rows(medium_folder, "documents", "doc_id", "text")
-    assert in_order(verdicts.select(COUNTS)) == in_order((doc_id, *brute_force.text_counts(text)) for doc_id, text in texts)
+    assert in_order(verdicts.select(COUNTS)) == in_order((row[0], *brute_force.text_counts(row[1])) for row in texts)
     measured = [row for row in verdicts.collect() if not row.base_failed and row.doc_id in labels]
     assert np.mean([row.kept == labels[row.doc_id] for row in measured]) > 0.99

@@ -99,8 +99,9 @@ def test_an_empty_table_and_a_bad_window(spark):
 
 
 def test_the_query_on_generated_documents(spark, small_folder):
+    rows = stored_rows(small_folder, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force.repeats(stored_rows(small_folder, "documents", "doc_id", "text"), 400)
+        for doc_id, size, spans, kept in brute_force.repeats(rows, 400)
     ]
     assert in_order(queries.repeated_passages(spark, small_folder)) == in_order(expected)

@@ -36,7 +36,8 @@ def to(name: str) -> str:
 
 
 def fetch(number: int, payload: bytes | None) -> tuple:
-    return number, f"http://a.test/{number}", NOON, f"GET /{number} HTTP/1.1", "HTTP/1.1 404 No\n\nA: b", payload, {"n": str(number)}
+    heads = f"GET /{number} HTTP/1.1", "HTTP/1.1 404 No\n\nA: b"
+    return number, f"http://a.test/{number}", NOON, *heads, payload, {"n": str(number)}
 
 
 @given(st.lists(st.binary() | st.just(record("response", "inner", b"x")), max_size=5), st.integers(1, 200))
@@ -98,10 +99,11 @@ def test_transactions_are_joined_in_any_direction_and_across_files(spark, tmp_pa
     (tmp_path / "one.warc").write_bytes(b"".join(plain) + b"WARC/1.0\r\nWARC-Ty")
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
     records = warc.read_records(spark, str(tmp_path))
-    columns = ["response.record_id", "response.payload", "response.revisited", "requests.record_id", "metadata.record_id"]
+    columns = ["response.record_id", "response.payload", "response.revisited"]
+    columns += ["requests.record_id", "metadata.record_id", "url"]
 
     assert in_order(records.where("record_type IS NULL").select("payload")) == [(b"WARC/1.0\r\nWARC-Ty",)]
-    assert in_order(warc.assemble_captures(records).select(*columns, "url")) == [
+    assert in_order(warc.assemble_captures(records).select(columns)) == [
         ("<a2>", b"A", None, ["<a1>"], ["<a3>", "<a4>"], None),
         ("<b2>", b"B", None, ["<b1>"], ["<b3>"], None),
         ("<d1>", b"A", "<a1>", [], [], None),
