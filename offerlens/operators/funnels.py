@@ -49,10 +49,11 @@ def attribution_comparison(offers: DataFrame, latest_sends: DataFrame, portfolio
 
     def totals(rule: str, sends: DataFrame) -> DataFrame:
         funnel = Funnel(sends)
+        reward = funnel.measure("reward_attributed").alias("reward")
         return (
             sends.where("offer_type IS NOT NULL")
             .groupBy("offer_type")
-            .agg(*funnel.measures("received", "viewed", "completed"), funnel.measure("reward_attributed").alias("reward"))
+            .agg(*funnel.measures("received", "viewed", "completed"), reward)
             .withColumn("conversion_rate", percent("completed", "viewed"))
             .withColumnsRenamed({name: f"{rule}_{name}" for name in figures})
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.events import HOURS_PER_DAY, involves_money, is_event
-from offerlens.functions.numbers import Z_95, cents, or_zero
+from offerlens.functions.numbers import Z_95, cents, or_zero, ratio
 from offerlens.schemas import RECEIVED
 
 
@@ -70,6 +70,6 @@ def _moments(chosen: Column) -> Column:
 
 def _means(moments: Column, size: Column) -> tuple[Column, Column, Column]:
     """Mean spend, mean cost and the squared standard error of the first, with zeros for the members not `active`."""
-    spend = F.try_divide(moments.spent, size)
-    squares = moments.active * moments.variance + moments.spent * (or_zero(F.try_divide(moments.spent, moments.active)) - spend)
+    spend, active_spend = F.try_divide(moments.spent, size), ratio(moments.spent, moments.active)
+    squares = moments.active * moments.variance + moments.spent * (active_spend - spend)
     return spend, F.try_divide(moments.paid, size), F.try_divide(squares, (size - 1.0) * size)

@@ -17,7 +17,15 @@ from offerlens.sources.json_lines import PORTFOLIO_FEED, PROFILE_FEED, Feed
 from offerlens.sources.scratch import materialize
 from offerlens.sources.versioned import KeyedTable, PersonJournal, without_known_lines
 
-_EVENTS = {"person": "string", "event": "string", "time": "int", "id": "string", "amount": "double", "rewarded": "double"}
+_EVENTS = {
+    "person": "string",
+    "event": "string",
+    "time": "int",
+    "id": "string",
+    "amount": "double",
+    "rewarded": "double",
+    "line_id": "bigint",
+}
 _SEGMENTED = schemas.CUSTOMERS | {"previous_segment": "int", "segments": "int"}
 
 
@@ -30,7 +38,7 @@ class CustomerStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._members, self._terms = MemberStore(spark, folder), TermStore(spark, folder)
-        self._events = PersonJournal(spark, f"{folder}/events", _EVENTS | {"line_id": "bigint"})
+        self._events = PersonJournal(spark, f"{folder}/events", _EVENTS)
         self._customers = KeyedTable(spark, f"{folder}/customers", _SEGMENTED, ["person"])
 
     def create(self, campaign: Campaign) -> None:
@@ -73,7 +81,9 @@ class CustomerStore:
         return customers.customer_features(customers.customer_rollup(profiles, runs, customers.customer_spend(events)))
 
 
-def refresh_customer_segments(campaign: Campaign, lines: dict[Feed, DataFrame], folder: str, delivery: str) -> DataFrame:
+def refresh_customer_segments(
+    campaign: Campaign, lines: dict[Feed, DataFrame], folder: str, delivery: str
+) -> DataFrame:
     """Apply the three feeds to the store in `folder`, which starts as the campaign's, and return its customers.
 
     The parsed lines and their quarantine are kept in `<folder>/deliveries/<delivery>`.

@@ -50,7 +50,8 @@ def backtest_segments(campaign: Campaign, output: str, cut: float = propensity.C
         .agg(*[F.sum(step).alias(step) for step in steps])
         .join(members.groupBy("segments").agg(F.count("*").alias("customers")), "segments")
         .select(*segment, "offer_type", "customers", *steps)
-        .withColumns({"response_rate": percent("viewed", "received"), "conversion_rate": percent("completed", "viewed")})
+        .withColumn("response_rate", percent("viewed", "received"))
+        .withColumn("conversion_rate", percent("completed", "viewed"))
         .withColumn("lift", F.try_divide(F.col("completed") / F.col("received"), usual))
     )
     return write_table(validation, output, "segment_validation")
@@ -76,18 +77,23 @@ def plan_next_campaign(campaign: Campaign, output: str) -> DataFrame:
     )
     unexpired = F.col("offer_end_time") > campaign.events.agg(F.max("time")).scalar()
     still_open = campaign.runs.where("offer_received_time > 0 AND completed_binary = 0").where(unexpired)
+    first_free = "get(filter(candidates, c -> open IS NULL OR NOT array_contains(open, c.offer_id)), 0)"
     plan = (
         look_up(members, write_table(candidates, output, "segment_candidates"), "segments")
         .join(still_open.groupBy("person").agg(F.collect_set("id").alias("open")), "person", "left")
-        .selectExpr("*", "get(filter(candidates, c -> open IS NULL OR NOT array_contains(open, c.offer_id)), 0) AS next")
+        .withColumn("next", F.expr(first_free))
         .select("person", "segments", "segments_labeled", "next.*")
     )
     plan = write_table(plan.drop("position"), output, "next_offers")
 
     sends = plan.where("offer_id IS NOT NULL")
     write_table(sends.select("person", "offer_id"), output, "send_lists", partition_by=["offer_id"])
-    totals = ["count(*) AS recipients", "sum(success_rate) AS expected_completions", "sum(expected_reward) AS expected_reward"]
-    write_table(sends.groupBy("offer_id").agg(*map(F.expr, totals)), output, "offer_forecast")
+    forecast = sends.groupBy("offer_id").agg(
+        F.count("*").alias("recipients"),
+        F.sum("success_rate").alias("expected_completions"),
+        F.sum("expected_reward").alias("expected_reward"),
+    )
+    write_table(forecast, output, "offer_forecast")
     return plan
 
 

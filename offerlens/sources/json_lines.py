@@ -177,9 +177,11 @@ def _repeats_a_key(feed: Feed) -> str:
     """Whether a line has a declared key twice. A quick search spares most lines the second parse."""
     outer, inner = ([field.key or field.name for field in fields] for fields in (feed.fields, feed.payload))
     objects = {"line": [*outer, "value"], "get_json_object(line, '$.value')": inner} if inner else {"line": outer}
-    declared = [f"filter(json_object_keys({json}), key -> key IN ({str(keys)[1:-1]}))" for json, keys in objects.items()]
-    suspect = rf'''line RLIKE r'(?s)"({"|".join([*outer, "value", *inner])})".*"\1"|\\u00[2-7]' '''
-    return f"coalesce({suspect} AND ({' OR '.join(f'{keys} != array_distinct({keys})' for keys in declared)}), false)"
+    declared = [f"filter(json_object_keys({json}), k -> k IN ({str(keys)[1:-1]}))" for json, keys in objects.items()]
+    repeated = " OR ".join(f"{keys} != array_distinct({keys})" for keys in declared)
+    # A key that is there twice is either spelt alike twice, or once with an escape.
+    suspect = rf'(?s)"({"|".join([*outer, "value", *inner])})".*"\1"|\\u00[2-7]'
+    return f"coalesce(line RLIKE r'{suspect}' AND ({repeated}), false)"
 
 
 def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:

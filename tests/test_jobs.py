@@ -106,8 +106,8 @@ def test_segmenting_on_chosen_features_without_the_report(spark, golden, golden_
 def test_choosing_the_segment_count_on_the_saved_table(golden_folder, prepared, tmp_path):
     run("sweep-saved", prepared, tmp_path / "saved")
     run("sweep", golden_folder, tmp_path / "raw")
-    saved, raw = (pd.read_parquet(tmp_path / name / "elbow_sweep").set_index("k").sort_index() for name in ("saved", "raw"))
-    pd.testing.assert_frame_equal(saved, raw)
+    saved, raw = (pd.read_parquet(tmp_path / name / "elbow_sweep").set_index("k") for name in ("saved", "raw"))
+    pd.testing.assert_frame_equal(saved.sort_index(), raw.sort_index())
     run("segment-saved", prepared, tmp_path, "--segments", 2)
     assert pd.read_parquet(tmp_path / "fit_summary").inertia[0] == pytest.approx(saved.inertia[2])
 

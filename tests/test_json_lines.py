@@ -73,7 +73,9 @@ def test_every_line_gets_its_verdict(spark, feed, verdicts):
     assert found == [(text, verdict) for verdict, group in verdicts.items() for text in group]
 
 
-@pytest.mark.parametrize(("feed", "record"), [(TRANSCRIPT_FEED, EVENT), (PORTFOLIO_FEED, OFFER), (PROFILE_FEED, {"id": "a"})])
+@pytest.mark.parametrize(
+    ("feed", "record"), [(TRANSCRIPT_FEED, EVENT), (PORTFOLIO_FEED, OFFER), (PROFILE_FEED, {"id": "a"})]
+)
 def test_unknown_keys_may_repeat_on_a_session_with_default_settings(spark, feed, record):
     session = spark.newSession()
     assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

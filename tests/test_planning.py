@@ -47,14 +47,16 @@ def test_the_chosen_segments_get_a_report_only_on_request(golden, tmp_path):
         run("choose", tmp_path, tmp_path / name, "--features", "age", "--counts", 2, 3, "--shortlist", 2, *options)
     plain = tables_in(tmp_path / "plain")
     assert plain == {"segment_counts", "segment_model.json", "segmented_customers"}
-    assert tables_in(tmp_path / "reported") - plain == {"centroid_table", "segment_sizes", "segment_rates", "fit_summary"}
+    report = tables_in(tmp_path / "reported") - plain
+    assert report == {"centroid_table", "segment_sizes", "segment_rates", "fit_summary"}
     assert pd.read_parquet(tmp_path / "plain" / "segmented_customers").segments.nunique() == 2
 
 
 def test_the_backtest_learns_before_the_cut_and_measures_after_it(spark, small_folder, tmp_path):
     for name in ("portfolio", "member_profile", "transcript"):
         rows = pq.read_table(f"{small_folder}/{name}.parquet")
-        pq.write_table(rows.filter(pc.field("time") < 480) if name == "transcript" else rows, tmp_path / f"{name}.parquet")
+        earlier = rows.filter(pc.field("time") < 480) if name == "transcript" else rows
+        pq.write_table(earlier, tmp_path / f"{name}.parquet")
     segments = refined_segments(str(tmp_path))
     offers = stated_result("attribute_offers", small_folder).to_pandas().join(segments, on="person", how="inner")
     later = offers[offers.offer_received_time >= 480]
@@ -74,7 +76,7 @@ def test_members_get_the_best_offer_of_their_kind_that_is_not_still_open(spark,
     folder = request.getfixturevalue(campaign)
     segments, now = refined_segments(folder), pd.read_parquet(f"{folder}/transcript.parquet").time.max()
     offers = stated_result("attribute_offers", folder).to_pandas().join(segments, on="person", how="inner")
-    still_open = offers[(offers.offer_received_time > 0) & (offers.completed_binary == 0) & (offers.offer_end_time > now)]
+    still_open = offers.query(f"offer_received_time > 0 and completed_binary == 0 and offer_end_time > {now}")
     rated = offers.groupby(["segments", "id", "offer_type", "reward"]).completed_after_viewing.agg(["mean", "size"])
     rated = rated.reset_index().sort_values(["mean", "size", "id"], ascending=[False, False, True])
     kinds = {"bogo-type": ["bogo"], "discount-type": ["discount"], "mixed": ["bogo", "discount"], "disinterested": []}
@@ -110,6 +112,6 @@ def test_events_that_arrive_before_their_profile_and_terms_count_once(spark, odd
 
     assigned = SegmentModel.load(spark, str(tmp_path)).assign(features)
     assert_same_table(stored.select("person", "segments"), assigned.select("person", "segments"))
-    newcomers = dict.fromkeys(["n1", "n2", "n3"])
-    assert dict(stored.select("person", "previous_segment").collect()) == refined_segments(odd_folder).to_dict() | newcomers
+    previous = refined_segments(odd_folder).to_dict() | dict.fromkeys(["n1", "n2", "n3"])
+    assert dict(stored.select("person", "previous_segment").collect()) == previous
     assert len(list(tmp_path.glob("deliveries/*/*_feed/status=rejected"))) == 4

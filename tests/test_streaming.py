@@ -65,8 +65,10 @@ def test_ingest_parts_events_from_the_quarantine(spark, odd_folder, tmp_path):
 def test_a_line_that_is_delivered_again_counts_once_across_restarts(spark, tmp_path):
     purchase = '{"person": "p", "event": "transaction", "time": 7, "value": {"amount": 2.5}}'
     for delivery in [[(1, "b"), (1, "a"), (5, "b"), (None, "b")], [(1, "c"), (3, "c"), (None, "c")], [(5, "d")]]:
-        deliver(tmp_path, "transcript_lines", campaigns.table("transcript_lines", [(*row, purchase) for row in delivery]))
-        files = EventIngest(spark, str(tmp_path / "job")).catch_up(stream_input(spark, str(tmp_path), "transcript_lines"))
+        rows = campaigns.table("transcript_lines", [(*origin, purchase) for origin in delivery])
+        deliver(tmp_path, "transcript_lines", rows)
+        job = EventIngest(spark, str(tmp_path / "job"))
+        files = job.catch_up(stream_input(spark, str(tmp_path), "transcript_lines"))
     assert rows_of(files.select("file_name", "lines", "amount")) == [("a", 1, 2.5), ("b", 2, 5), ("c", 2, 5)]
 
 

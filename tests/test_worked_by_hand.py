@@ -210,7 +210,7 @@ GOLDEN = {
     ),
     "incomplete_customers": (
         "true",
-        [(person, *gap) for person in ("p6", "p8") for gap in (("age", "55.5"), ("gender", "F"), ("income", "65000.0"))],
+        [(who, *gap) for who in ("p6", "p8") for gap in (("age", "55.5"), ("gender", "F"), ("income", "65000.0"))],
     ),
     "observation_span": ("true", [(40, 8, 8, 17, date(2013, 8, 5), date(2018, 3, 15), 2013, 2018)]),
     "category_frequencies": (
