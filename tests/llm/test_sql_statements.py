@@ -1,5 +1,7 @@
 """The queries that have a SQL statement return what DuckDB makes of it."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -9,8 +11,8 @@ from tests.compare import assert_same_table
 
 def run_sql(statement: str, folder: str):
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
