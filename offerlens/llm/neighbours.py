@@ -52,7 +52,7 @@ class ForestIndex:
             raise ValueError("Counts must be positive, leaf_size at least 2, and recall above 0 and at most 1")
         rows = _usable(embeddings)
         shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(_parts(rows, shard_rows)))
-        forests = rows.withColumn("shard", shard).groupBy("dimensions", "shard").applyInArrow(
+        forests = rows.distinct().withColumn("shard", shard).groupBy("dimensions", "shard").applyInArrow(
             lambda own: projection_forest.index_shard(own, trees, leaf_size, neighbours, recall, seed),
             projection_forest.FOREST_COLUMNS,
         )
@@ -75,7 +75,7 @@ class ForestIndex:
     def _nearest(self, queries: DataFrame, neighbours: int, search_shard: Callable) -> DataFrame:
         queries = _usable(queries)
         blocks, last_shard = _parts(queries, QUERIES_PER_BLOCK), self.shards.agg(F.max("shard")).first()[0] or 0
-        visits = queries.selectExpr(
+        visits = queries.distinct().selectExpr(
             "*", f"pmod(xxhash64(vec_id, vector), {blocks}) AS block", f"explode(sequence(0L, {last_shard})) AS shard"
         )
         forests = self.shards.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
@@ -95,7 +95,7 @@ class ForestIndex:
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("cast(vec_id AS long) AS vec_id", "cast(embedding AS array<double>) AS vector")
-    return rows.where(_USABLE).distinct().withColumn("dimensions", F.size("vector"))
+    return rows.where(_USABLE).withColumn("dimensions", F.size("vector"))
 
 
 def _parts(rows: DataFrame, rows_per_part: int) -> int:
