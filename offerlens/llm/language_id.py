@@ -78,7 +78,7 @@ class TextModel:
         return cls(languages.tolist() or [UNDETERMINED], np.log(probabilities).astype(np.float32))
 
 
-def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
+def identify_pages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
     """For each row of `pages` (page_id, url, html): its likeliest `language` and that one's `confidence`.
 
     Also returned are page_id, host, the `probabilities` of all languages, and what each kind of evidence says
@@ -91,9 +91,24 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     Ties go to the first language in order of code points. Repeated rows each count and each get a row. An
     empty table gives an empty result.
     """
+    html, host = whole_text("html"), F.regexp_replace(host_of(F.col("url")), r"^.*@|\.?(:\d*)?$", "")
+    declared = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
+    texts = pages.select("page_id", host, F.lower(declared), F.regexp_replace(html, _MARKUP, " "))
+    return _fuse(texts, model, smoothing)
+
+
+def identify_documents(documents: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
+    """The same for plain rows (doc_id, text, source). They declare nothing, and their source is their host."""
+    texts = documents.select("doc_id", whole_text("source"), F.lit(None).cast("string"), whole_text())
+    return _fuse(texts, model, smoothing)
+
+
+def _fuse(texts: DataFrame, model: TextModel, smoothing: float) -> DataFrame:
+    """The result for rows of an id, a host, a declared language and a text."""
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    languages, evidence = F.lit(list(model.languages)), _evidence(pages, model)
+    id_column, languages = texts.columns[0], F.lit(list(model.languages))
+    evidence = _evidence(texts.toDF(id_column, "host", "declared_language", "data"), model)
     rows = _with_site_priors(evidence, model.languages, smoothing)
     rows = _with_declaration_likelihoods(rows, evidence, len(model.languages), smoothing)
     fused = F.zip_with(F.zip_with("text_evidence", "declaration_likelihood", _add_log), "prior", _add_log)
@@ -102,7 +117,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
         return languages[F.array_position(column, F.array_max(column)) - 1]
 
     return rows.withColumn("posterior", _softmax(fused)).select(
-        "page_id",
+        id_column,
         "host",
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),
@@ -113,25 +128,17 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     )
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+def _evidence(texts: DataFrame, model: TextModel) -> DataFrame:
     """What each page says by itself, with the votes that it adds to the counts.
 
     Its `vote` for its sites rests on text and declaration; its `declared_vote`, by which declarations are
     judged, on the text alone. A page that lacks what a vote rests on casts none.
     """
-    html, languages, size = whole_text("html"), F.lit(list(model.languages)), len(model.languages)
-    host = F.regexp_replace(host_of(F.col("url")), r"^.*@|\.?(:\d*)?$", "")
-    declared = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    texts = pages.select(
-        "page_id",
-        host.alias("host"),
-        F.lower(declared).alias("declared_language"),
-        F.regexp_replace(html, _MARKUP, " ").cast("binary").alias("data"),
-    )
-    table = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    languages, size = F.lit(list(model.languages)), len(model.languages)
+    table = texts.sparkSession.sparkContext.broadcast(model.log_probabilities)
     columns = texts.drop("data").schema.toDDL() + ", text_evidence array<double>"
     score = partial(trigrams.score_trigrams, log_probabilities=table)
-    scored = stage(texts.mapInArrow(score, columns), "text-evidence")
+    scored = stage(texts.withColumn("data", F.col("data").cast("binary")).mapInArrow(score, columns), "text-evidence")
 
     name = F.right("host", F.lit(_LONGEST_HOST))
     hints = {

@@ -79,10 +79,16 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's language, under a text model counted from all documents."""
-    model = language_id.TextModel.fit(read_table(spark, folder, "documents"))
-    return language_id.identify_languages(read_table(spark, folder, "pages"), model).drop("probabilities")
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page and every document, under a text model counted from all documents.
+
+    A row has either a page_id or a doc_id.
+    """
+    documents = read_table(spark, folder, "documents")
+    model = language_id.TextModel.fit(documents)
+    of_pages = language_id.identify_pages(read_table(spark, folder, "pages"), model)
+    both = language_id.identify_documents(documents, model).unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns).drop("probabilities")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 
 from offerlens.llm import queries
-from offerlens.llm.language_id import TextModel, identify_languages
-from tests.llm.corpora import documents, in_order, stored_rows, table, with_clashing_columns
+from offerlens.llm.language_id import TextModel, identify_documents, identify_pages
+from tests.llm.corpora import ODD_ROWS, documents, in_order, stored_rows, table, with_clashing_columns
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 SENTENCES = {
@@ -41,7 +41,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
         ("http://" + "a." * 20_000, SENTENCES["fr"] * 5000, "fr"),
     ]
     rows += [(page_id, url, html) for page_id, (url, html, _) in enumerate(cases)] + [rows[0], (None, None, None)]
-    found = identify_languages(with_clashing_columns(table(spark, rows, PAGES)), model).collect()
+    found = identify_pages(with_clashing_columns(table(spark, rows, PAGES)), model).collect()
     by_id = {row.page_id: row for row in found}
 
     assert in_order(row[:1] for row in found) == in_order(row[:1] for row in rows)
@@ -56,13 +56,13 @@ def test_a_prior_worked_by_hand(spark, model):
     # and (3 + 2.5) / 6 on the host.
     rows = [(n, "http://site.test/", SENTENCES["fr"]) for n in range(3)]
     rows += [(10, None, ""), (11, "http://other.test/", ""), (12, "http://site.test/", "")]
-    found = identify_languages(table(spark, rows, PAGES), model, smoothing=3).where("page_id >= 10").orderBy("page_id")
+    found = identify_pages(table(spark, rows, PAGES), model, smoothing=3).where("page_id >= 10").orderBy("page_id")
     assert [row.probabilities["fr"] for row in found.collect()] == pytest.approx([4 / 6, 5 / 6, 5.5 / 6])
 
 
 def test_no_pages_or_no_examples(spark, model):
-    assert identify_languages(table(spark, [], PAGES), model).collect() == []
-    found = identify_languages(table(spark, [(1, None, "text")], PAGES), TextModel.fit(documents(spark, [])))
+    assert identify_pages(table(spark, [], PAGES), model).collect() == []
+    found = identify_pages(table(spark, [(1, None, "text")], PAGES), TextModel.fit(documents(spark, [])))
     assert in_order(found.select("page_id", "language")) == [(1, "und")]
 
 
@@ -74,7 +74,7 @@ def test_hosts_raise_the_accuracy_on_very_short_held_out_texts(spark, medium_fol
         host = f"site-{language if number % 10 else 'en'}.test"
         rows += [(2 * number, f"http://{host}/", text), (2 * number + 1, f"http://{host}/", text.split()[-1][:3])]
         truth[number] = language
-    found = identify_languages(table(spark, rows, PAGES), model).collect()
+    found = identify_pages(table(spark, rows, PAGES), model).collect()
 
     def accuracy(column: str, short: bool) -> float:
         return np.mean([row[column] == truth[row.page_id // 2] for row in found if row.page_id % 2 == short])
@@ -83,6 +83,14 @@ def test_hosts_raise_the_accuracy_on_very_short_held_out_texts(spark, medium_fol
     assert accuracy("language", short=True) > max(0.9, accuracy("text_language", short=True) + 0.05)
 
 
-def test_the_query_gives_every_generated_page_a_language(spark, small_folder):
-    found = queries.page_languages(spark, small_folder).where("language IS NOT NULL AND confidence > 0.25")
-    assert in_order(found.select("page_id")) == in_order(stored_rows(small_folder, "pages", "page_id"))
+def test_a_document_without_text_takes_the_language_of_its_source(spark, model):
+    rows = [*ODD_ROWS, *((100 + n, SENTENCES["fr"], None, "journal") for n in range(9)), (99, None, None, "journal")]
+    found = identify_documents(with_clashing_columns(documents(spark, rows)), model).where("language IS NOT NULL")
+    assert in_order(found.select("doc_id")) == in_order(row[:1] for row in rows)
+    assert found.where("doc_id = 99").first().language == "fr"
+
+
+def test_the_query_gives_every_generated_page_and_document_a_language(spark, small_folder):
+    found = queries.text_languages(spark, small_folder).where("language IS NOT NULL AND confidence > 0.25")
+    for name, id_column in [("pages", "page_id"), ("documents", "doc_id")]:
+        assert in_order(found.select(id_column).dropna()) == in_order(stored_rows(small_folder, name, id_column))
