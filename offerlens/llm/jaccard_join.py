@@ -9,6 +9,7 @@ and a *tile* is one block whose tree is traversed against itself, or two whose t
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from offerlens.llm.kernels import shingles, signature_tree
 from offerlens.llm.staging import Workspace, stage
 from offerlens.operators.skew import look_up
 
-# So many of the most frequent shingles, 12 MB, are sent to all executors and kept out of prefixes and
+# Up to so many of the most frequent shingles, 12 MB, are sent to all executors and kept out of prefixes and
 # shuffles. The list only chooses the order of tokens, and any order gives the same result.
 MAX_FREQUENT_TOKENS = 500_000
 
@@ -110,8 +111,7 @@ class JaccardJoin:
         find_common = partial(shingles.common_tokens, width=self.shingle_words)
         sightings = texts.where("doc_id IS NOT NULL").mapInArrow(find_common, shingles.SIGHTING_COLUMNS)
         counted = sightings.groupBy("token").agg(F.sum("documents").alias("documents"), F.min("hub").alias("hub"))
-        top = work.stage(counted.orderBy(F.desc("documents"), "token").limit(MAX_FREQUENT_TOKENS))
-        columns = [column.to_numpy() for column in top.toArrow().sort_by("token").columns]
+        columns = [column.to_numpy() for column in _commonest(work.stage(counted)).toArrow().sort_by("token").columns]
         frequent = texts.sparkSession.sparkContext.broadcast(columns)
         find_prefixes = partial(shingles.prefixes, frequent=frequent, **self._kernel_options)
         return work.stage(texts.mapInArrow(find_prefixes, shingles.PREFIX_COLUMNS))
@@ -173,6 +173,14 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def _commonest(counted: DataFrame) -> DataFrame:
+    """The tokens of as many bands of frequency, from the top down, as the list has room for. Nothing is sorted."""
+    band = F.floor(16 * F.log2("documents"))
+    bands = sorted(counted.groupBy(band).count().collect(), reverse=True)
+    fitting = sum(total <= MAX_FREQUENT_TOKENS for total in accumulate(size for _, size in bands))
+    return counted.where(band.isin([number for number, _ in bands[:fitting]]))
+
+
 def _bucket_members(prefixes: DataFrame, work: Workspace) -> DataFrame:
     """Rows (doc_id, bucket, n_shingles, single_text) such that similar documents share a bucket.
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from offerlens.llm import queries
+from offerlens.llm import jaccard_join, queries
 from offerlens.llm.jaccard_join import JaccardJoin
 from offerlens.llm.kernels import signature_tree
 from tests.llm import brute_force
@@ -67,8 +67,9 @@ def test_groups_are_exact_whatever_the_block_size(spark, width, percent, block_s
     assert in_order(groups) == in_order(brute_force.near_duplicate_groups(rows, width, percent))
 
 
-@pytest.mark.parametrize("percent", [50, 90])
-def test_prefixes_lose_no_pair_among_texts_of_few_different_words(spark, percent):
+@pytest.mark.parametrize(("percent", "listed"), [(50, 20), (90, 1000)])
+def test_prefixes_lose_no_pair_among_texts_of_few_different_words(spark, monkeypatch, percent, listed):
+    monkeypatch.setattr(jaccard_join, "MAX_FREQUENT_TOKENS", listed)
     draw, words = random.Random(percent), prose(70, 0).split()
     texts = {" ".join(draw.choices(words[: draw.randint(1, 70)], k=draw.randint(1, 150))) for _ in range(150)}
     rows = [(n, f"{text} rare{n // 4}" if n % 2 else text) for n, text in enumerate(sorted(texts))]
