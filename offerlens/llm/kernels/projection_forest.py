@@ -16,6 +16,9 @@ MATCH_COLUMNS = "query_id long, vec_ids array<long>, scores array<double>"
 
 _CALIBRATION_PROBES = 64
 
+# Candidates are scored so many at a time, which keeps their vectors in the processor's cache.
+_ROWS_PER_PRODUCT = 256
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -50,7 +53,7 @@ class Forest:
         lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
         depth = max(0, math.ceil(math.log2(len(vectors) / leaf_size)))
         planes, leaves = zip(*(_grow_tree(lifted, depth, random) for _ in range(trees)), strict=True)
-        return cls(ids, vector_of, vectors, np.array(planes), np.array(leaves, np.int32), trees * 2**depth)
+        return cls(ids, vector_of, vectors, np.float32(planes), np.int32(leaves), trees * 2**depth)
 
     def calibrated(self, neighbours: int, recall: float, random: np.random.Generator) -> Self:
         """Open as many leaves as some of the shard's own vectors need to find `recall` of their true neighbours."""
@@ -77,15 +80,23 @@ class Forest:
             found[next(leaves)] = True
         return np.flatnonzero(found[self.vector_of])
 
+    def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact inner products. Unlike a matrix product, einsum adds up every row alike, so equal vectors tie."""
+        places = self.vector_of[rows]
+        parts = (places[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT))
+        return np.concatenate([np.einsum("ij,j->i", self.vectors.take(part, axis=0), query) for part in parts])
+
     def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """The leaves of all trees from one priority queue, by the squared margins crossed on the way to them."""
         query = query / np.abs(query).max()
         point, first_leaf = np.append(query / np.linalg.norm(query), [0, 1]), self.leaves.shape[1]
+        # For a shard's few thousand nodes, one matrix product costs less than a call for each node visited.
+        margins = memoryview(self.planes @ np.float32(point))
         queue = [(0.0, tree, 1) for tree in range(len(self.planes))]
         while queue:
             crossed, tree, node = heapq.heappop(queue)
             while node < first_leaf:
-                margin = float(self.planes[tree, node].dot(point))
+                margin = margins[tree, node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
             yield self.leaves[tree, node - first_leaf]
@@ -132,7 +143,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Tabl
         forest = Forest.from_bytes(shard["forest"][0].as_py())
         for query_id, query in zip(*_ids_and_vectors(queries), strict=True):
             rows = forest.candidates(query, neighbours + 1)
-            matches.append(_best(query_id, query, forest.ids[rows], forest.vectors[forest.vector_of[rows]], neighbours))
+            matches.append(_best(query_id, forest.ids[rows], forest.scores(query, rows), neighbours))
     return _as_table(matches)
 
 
@@ -141,16 +152,16 @@ def scan_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Table:
     matches = []
     if len(queries) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
-        vectors = forest.vectors[forest.vector_of]
+        every_row = np.arange(len(forest.ids))
         for query_id, query in zip(*_ids_and_vectors(queries), strict=True):
-            matches.append(_best(query_id, query, forest.ids, vectors, neighbours))
+            matches.append(_best(query_id, forest.ids, forest.scores(query, every_row), neighbours))
     return _as_table(matches)
 
 
-def _best(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> dict:
-    """Unlike a matrix product, einsum adds up every row in the same order, so equal vectors tie exactly."""
+def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, count: int) -> dict:
+    """The highest scores of `count` different ids other than the query's; ties go to the smaller id."""
     others = ids != query_id
-    ids, scores, shortlist = ids[others], np.einsum("ij,j->i", vectors, query)[others], count
+    ids, scores, shortlist = ids[others], scores[others], count
     while True:
         bar = np.partition(scores, -shortlist)[-shortlist] if shortlist < len(ids) else -np.inf
         top = np.flatnonzero(scores >= bar)
