@@ -76,7 +76,8 @@ class RepeatFinder:
         with Workspace(documents.sparkSession, "repeats") as work:
             spans = stage(_maximal_runs(self._spans(keyed_bytes(documents), anchor_sizes, work)), "repeated-spans")
         rows = join_findings(packed(documents, key=row_key()), spans, "key", "left")
-        return rows.withColumns({"spans": F.coalesce("spans", F.array()), "data": whole_text("row.text").cast("binary")})
+        data = whole_text("row.text").cast("binary")
+        return rows.withColumns({"spans": F.coalesce("spans", F.array()), "data": data})
 
     def _spans(self, texts: DataFrame, anchor_sizes: list[int], work: Workspace) -> DataFrame:
         """Rows (key, span_start, span_end) that together cover the repeats of `texts` (key, data)."""
@@ -89,8 +90,9 @@ class RepeatFinder:
         crowded = (F.col("anchor_load") > self.merge_bytes) & F.lit(bool(longer_anchors))
         spans = self._merged_spans(contested.where(~crowded))
         spans = spans.union(variants.where("copies > 1").selectExpr("digest", "0", "length"))
-        if not contested.where(crowded).isEmpty():
-            spans = spans.union(self._spans(contested.where(crowded).selectExpr("digest AS key", "data"), longer_anchors, work))
+        to_divide = contested.where(crowded).selectExpr("digest AS key", "data")
+        if not to_divide.isEmpty():
+            spans = spans.union(self._spans(to_divide, longer_anchors, work))
         placed = pieces.join(work.stage(spans), "digest")
         return placed.selectExpr("key", "start + span_start AS span_start", "start + span_end AS span_end")
 
@@ -99,7 +101,7 @@ class RepeatFinder:
         with Workspace(texts.sparkSession, "pieces") as first_pass:
             pieces = first_pass.stage(texts.mapInArrow(cut, with_key(texts, rolling_hash.PIECE_COLUMNS)))
             anchors = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(recurs) AS shared"))
-            return work.stage(join_findings(pieces, first_pass.stage(anchors.where("shared")), "anchor", "inner"))
+            return work.stage(pieces.join(first_pass.stage(anchors.where("shared")), "anchor", "left_semi"))
 
     def _merged_spans(self, pieces: DataFrame) -> DataFrame:
         """Small anchors share buckets that take a quarter of `merge_bytes` on average; others have their own."""
@@ -118,10 +120,12 @@ class RepeatFinder:
 def _contested_pieces(variants: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The bytes of the distinct pieces of each anchor under which some piece has no exact copy."""
     loads = variants.groupBy("anchor").agg(F.sum("length").alias("anchor_load"), F.min("copies").alias("fewest"))
+    # Spark splits a crowded anchor in a join of two stored tables, but not in a join to an aggregate.
+    contested = variants.join(work.stage(loads.where("fewest = 1")), "anchor")
     wanted = F.collect_list(F.struct("place.start", "length", "digest", "anchor", "anchor_load")).alias("wanted")
-    requests = variants.join(loads.where("fewest = 1"), "anchor").groupBy(F.col("place.key").alias("key")).agg(wanted)
-    fetched = F.transform("wanted", lambda piece: piece.withField("data", F.substring("data", piece.start + 1, piece.length)))
-    return join_findings(texts, work.stage(requests), "key", "inner").select(F.inline(fetched)).drop("start").distinct()
+    requests = work.stage(contested.groupBy(F.col("place.key").alias("key")).agg(wanted))
+    fetched = F.transform("wanted", lambda at: at.withField("data", F.substring("data", at.start + 1, at.length)))
+    return join_findings(texts, requests, "key", "inner").select(F.inline(fetched)).drop("start").distinct()
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
