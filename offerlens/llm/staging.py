@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared folder, which outlive the executors that wrote them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.sources.scratch import scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is computed; neither changes a result.
+_WHILE_WRITING = {
+    # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, once on each side, and tasks work through them in small slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,18 +42,19 @@ class Workspace:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_WRITING):
         # By default Parquet buffers a hundred rows before it looks at their size, and a row here may be megabytes.
         rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table again, so Spark may free their disk at once."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
