@@ -135,7 +135,10 @@ def _with_revisited_payloads(contents: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     revisits, stored = contents.where(is_revisit).drop(*_PAYLOAD), contents.where(~is_revisit)
     originals = stored.selectExpr("record_id AS refers_to", "transaction_id AS revisited", *_PAYLOAD)
-    wanted = originals.join(revisits.select("refers_to").distinct(), "refers_to").dropDuplicates(["refers_to"])
+    # Spark splits the revisits of one much copied payload in a join to a stored table, but not to an aggregate.
+    with Workspace(contents.sparkSession, "revisits") as work:
+        referred = join_findings(originals, work.stage(revisits.select("refers_to").distinct()), "refers_to", "inner")
+        wanted = stage(referred.dropDuplicates(["refers_to"]), "revisited-payloads")
     return revisits.join(wanted, "refers_to", "left").unionByName(stored, allowMissingColumns=True)
 
 
