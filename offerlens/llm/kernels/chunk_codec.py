@@ -4,7 +4,6 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
 
 import pyarrow as pa
 import tiktoken
@@ -19,8 +18,12 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # That pattern always splits between these two characters, and what precedes never affects what follows.
 _WORD_END = re.compile(r"\S[ \t\r\n]")
 
-# The quick engine backtracks over unbroken runs, so texts with runs of about this length avoid it.
-_LONG_RUN = 4096
+# The same holds between a letter or digit and one of these marks, which break up texts that have no spaces.
+_MARKS = ",./+，。、"
+
+# Texts are encoded in passages of about so many characters. The quick engine backtracks over unbroken runs, so a
+# passage twice as long goes to the thorough one, which needs some 200 bytes for each character.
+_PASSAGE = 4096
 _FIRST_MARGIN = 8
 _IDS = pa.list_(pa.int32())
 
@@ -46,6 +49,8 @@ class ChunkCodec:
         self._json, self._bytes = tokenizer_json, token_bytes(definition)
         ranks = {data: id_ for id_, data in self._bytes.items() if id_ not in added.values()}
         self._quick = tiktoken.Encoding("chunks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        marks = "".join(mark for mark in _MARKS if mark not in "".join(added))
+        self._safe_cut = re.compile(rf"{_WORD_END.pattern}|[^\W_][ {marks}]")
 
     @cached_property
     def _thorough(self) -> Tokenizer:
@@ -56,10 +61,21 @@ class ChunkCodec:
 
     def encode(self, data: bytes) -> list[int]:
         """The ids of a text that stands alone."""
-        text = data.decode(errors="replace")
-        if all(_WORD_END.search(text, *block) for block in pairwise(range(0, len(text), _LONG_RUN))):
-            return self._quick.encode(text, allowed_special="all")
-        return self._thorough.encode(text, add_special_tokens=False).ids
+        ids = []
+        for passage in self.passages(data.decode(errors="replace")):
+            if len(passage) <= 2 * _PASSAGE:
+                ids += self._quick.encode(passage, allowed_special="all")
+            else:
+                ids += self._thorough.encode(passage, add_special_tokens=False).ids
+        return ids
+
+    def passages(self, text: str, length: int = _PASSAGE) -> Iterator[str]:
+        """Parts of a text whose ids, one after another, are its own. Each ends at the first safe cut past `length`."""
+        start = 0
+        while cut := self._safe_cut.search(text, start + length):
+            yield text[start : cut.start() + 1]
+            start = cut.start() + 1
+        yield text[start:]
 
     def assemble(self, data: bytes, chunks: Iterable[tuple[int, int, list[int]]]) -> list[int]:
         """The ids of a text, given the start, length and ids of some of its chunks, in order."""

@@ -49,6 +49,21 @@ def test_characters_of_all_scripts_are_split_as_the_library_splits_them(codec, l
         assert codec.encode(text.encode()) == expected.ids, f"from U+{ord(text[0]):X} on"
 
 
+@settings(deadline=None, max_examples=500)
+@given(parts=st.lists(st.sampled_from([*AWKWARD, *",./+。²_"]), max_size=80), length=st.integers(0, 9))
+def test_passages_have_the_ids_of_the_whole_text(codec, library, parts, length):
+    text = "".join(parts)
+    assert [id_ for part in codec.passages(text, length) for id_ in library.encode(part).ids] == library.encode(text).ids
+
+
+@pytest.mark.parametrize("unit", ["some words ", "語の文。", "aGk3/x9+"])
+def test_one_unbroken_run_leaves_the_other_passages_of_a_long_text_short(codec, library, unit):
+    text = unit * 10_000 + "x" * 20_000 + unit * 10_000
+    *others, longest = sorted(map(len, codec.passages(text)))
+    assert max(others) < 5000 and longest < 25_000
+    assert codec.encode(text.encode()) == library.encode(text).ids
+
+
 @pytest.mark.parametrize("chunk_bytes", [24, 1024])
 def test_odd_rows_and_near_copies_encode_exactly_and_decode_to_themselves(spark, library, chunk_bytes):
     awkward = "".join(random.Random(0).choices(AWKWARD, k=3000))
