@@ -12,6 +12,9 @@ from offerlens.llm.staging import Workspace
 # A filter travels with the plan of every query that probes it. This much holds some 20 million keys.
 MAX_FILTER_BYTES = 32 * 2**20
 
+# The size of the bitmaps that Spark's `bitmap_construct_agg` makes.
+_BLOCK_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -31,13 +34,12 @@ class BloomFilter:
         places = _places(F.xxhash64(keys[0]), probes, seed, words * 64)
         filled = (
             keys.select(F.explode(places).alias("place"))
-            .groupBy(F.shiftright("place", 6))
-            .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
+            .groupBy(F.expr(f"place div {8 * _BLOCK_BYTES}"))
+            .agg(F.bitmap_construct_agg(F.col("place") % (8 * _BLOCK_BYTES)))
         )
-        bits = bytearray(words * 8)
-        for word, value in filled.collect():
-            bits[word * 8 : word * 8 + 8] = value.to_bytes(8, "little", signed=True)
-        return cls(bytes(bits), probes, seed)
+        blocks, blank = dict(filled.collect()), bytes(_BLOCK_BYTES)
+        bits = b"".join(blocks.get(number, blank) for number in range(math.ceil(words * 8 / _BLOCK_BYTES)))
+        return cls(bits[: words * 8], probes, seed)
 
     def might_contain(self, key: Column) -> Column:
         """False if the key, which must have the type of those put in, is certainly absent. Never null."""

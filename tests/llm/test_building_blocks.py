@@ -1,4 +1,4 @@
-"""Staged tables, joins of findings and connected components."""
+"""Staged tables, Bloom filters, joins of findings and connected components."""
 
 import random
 from itertools import pairwise
@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from offerlens.llm import documents
+from offerlens.llm.bloom import BloomFilter
 from offerlens.llm.components import connected_components
 from offerlens.llm.staging import Workspace, stage
 from tests.llm import brute_force
@@ -23,6 +24,14 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert in_order(lasting) == [(3,), (4,)]
 
 
+def test_a_filter_of_many_blocks_holds_all_its_keys_and_keeps_its_error_rate(spark):
+    keys = spark.range(100_000)
+    bloom = BloomFilter.of(keys.where("id < 50000"), 50_000, 0.01)
+    passing = dict(keys.where(bloom.might_contain(keys.id)).groupBy(keys.id < 50_000).count().collect())
+    assert len(bloom.bits) > 50_000
+    assert passing[True] == 50_000 and passing[False] <= 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_joining_findings_equals_a_plain_join(spark, monkeypatch, how, limit):
