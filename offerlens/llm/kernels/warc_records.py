@@ -28,6 +28,10 @@ SCHEMA = pa.schema(
 )
 
 _BATCH_BYTES = 4 * 2**20
+
+# A header that has not ended after so many bytes counts as damage, which is handed on instead of piling up.
+MAX_HEADER_BYTES = 2**20
+
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]++\r\n)++\r\n")
 _LENGTH = re.compile(rb"\r\n(?i:Content-Length):[ \t]*(\d{1,18})[ \t]*\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -39,7 +43,7 @@ def read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for file, own in groupby(parts, key=lambda part: part[0]):
         for header, block in split_records(data.as_py() for _, data in own):
-            rows.append(_record(file, header, block))
+            rows.append(_record(file, header, block if header else block.removesuffix(BLANK_LINE)))
             size += len(header) + len(block)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, SCHEMA)
@@ -67,6 +71,9 @@ def split_records(parts: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
                 damaged = header.start() or header.end()
                 yield b"", bytes(pending[:damaged])
                 del pending[:damaged]
+        if not header and len(pending) > 2 * MAX_HEADER_BYTES:
+            yield b"", bytes(pending[:-MAX_HEADER_BYTES])
+            del pending[:-MAX_HEADER_BYTES]
     if pending.strip():
         yield b"", bytes(pending)
 

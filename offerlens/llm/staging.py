@@ -42,14 +42,15 @@ class Workspace:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with _settings(rows.sparkSession, _WHILE_WRITING):
+    with using_settings(rows.sparkSession, _WHILE_WRITING):
         # By default Parquet buffers a hundred rows before it looks at their size, and a row here may be megabytes.
         rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Put session settings in force for the actions of a block."""
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():

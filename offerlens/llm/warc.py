@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from offerlens.llm.components import connected_components, relabel
 from offerlens.llm.documents import join_findings
 from offerlens.llm.kernels import warc_records
-from offerlens.llm.staging import Workspace, stage
+from offerlens.llm.staging import Workspace, stage, using_settings
 
 _LINE_END = "\r\n"
 _BLANK_LINE = warc_records.BLANK_LINE.decode()
@@ -15,6 +15,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _CONTENT_TYPES = ("response", "revisit", "resource")
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 
+# Only the lengths of the records before it tell where a record starts, so a file must be read from its beginning.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def write_archives(fetches: DataFrame, folder: str, min_revisit_bytes: int = 1000) -> None:
     """Write a request, a response and a metadata record per fetch, as gzipped WARC 1.1 files in a new folder.
@@ -52,15 +55,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     null. Bytes that form no record, as at the end of a file that was cut short, are the payload of a row
     without a record_type.
 
-    Files named *.gz are streamed, whether compressed whole or record by record. Other files are read in
-    one piece, so they must fit in a task.
+    Files may be plain, or gzipped whole or record by record. All are streamed, so only a record has to fit in
+    a task. Spark would split plain files, so if there are any, the records are read at once into a stored table.
     """
-    file, is_gzip = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
-    streamed = spark.read.text(path, lineSep=_BLANK_LINE).where(is_gzip)
-    streamed = streamed.select(file, F.concat(F.col("value").cast("binary"), F.lit(warc_records.BLANK_LINE)))
-    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select(file, "content")
-    parts = streamed.union(whole).toDF("file", "bytes")
+    part = F.concat(F.col("value").cast("binary"), F.lit(warc_records.BLANK_LINE))
+    parts = spark.read.text(path, lineSep=_BLANK_LINE).select("_metadata.file_path", part.alias("bytes"))
     records = parts.mapInArrow(warc_records.read_records, from_arrow_schema(warc_records.SCHEMA))
+    if not all(file.endswith(".gz") for file in parts.inputFiles()):
+        with using_settings(spark, _ONE_TASK_PER_FILE):
+            records = stage(records, "plain-archives")
     return records.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")})
 
 

@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.llm import warc
-from offerlens.llm.kernels.warc_records import split_records
+from offerlens.llm.kernels.warc_records import MAX_HEADER_BYTES, split_records
+from offerlens.llm.staging import using_settings
 from tests.llm.corpora import in_order, table, with_clashing_columns
 
 FETCHES = pa.schema(
@@ -54,6 +55,21 @@ def test_reading_goes_on_after_damage():
     assert b"".join(header + block + (b"\r\n\r\n" if header else b"") for header, block in found) == data
 
 
+def test_a_long_stretch_of_damage_does_not_pile_up():
+    junk = [b"?" * 100_000] * 100
+    *damaged, (_, block) = split_records([*junk, record("resource", "r", b"fine")])
+    assert block == b"fine" and b"".join(part for _, part in damaged) == b"".join(junk)
+    assert max(len(part) for _, part in damaged) <= 2 * MAX_HEADER_BYTES
+
+
+def test_a_plain_file_larger_than_a_split_is_read_from_its_beginning(spark, tmp_path):
+    blocks = [record("response", "inner", b"\xff" * number) * 3 for number in range(300)]
+    (tmp_path / "long.warc").write_bytes(b"".join(record("resource", "outer", block) for block in blocks))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        found = in_order(warc.read_records(spark, str(tmp_path)).select("record_id", "payload"))
+    assert found == in_order(("<outer>", block) for block in blocks)
+
+
 def test_a_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     large, small, nested = bytes(range(250)) * 4, b"s" * 999, b"\r\n\r\n" + record("response", "inner", b"x")
     payloads = {1: large, 7: large, 3: large, 4: small, 5: small, 6: None, 8: b"", 9: nested, 10: b"\xff\r\n" * 2**20}
