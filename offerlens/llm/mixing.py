@@ -33,8 +33,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weights:
     """The weights of `cycle` dealt in turn to the sources, in order of code points and with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn % len(cycle)])
+        in_turn = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+        return _with_places(sources).withColumn("weight", in_turn).drop("place")
 
     return weigh
 
@@ -104,6 +104,16 @@ def fill_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level = raised
 
 
+def _with_places(sources: DataFrame) -> DataFrame:
+    """Add each source's `place` in the order of names, from 0. There may be one per host, so tasks number ranges."""
+    order = F.asc_nulls_last("source")
+    ranges = stage(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()), "source-ranges")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    firsts = ranges.groupBy("range").count().select("range", before.alias("first"))
+    place = F.col("first") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranges.join(firsts, "range").select(*sources.columns, place.alias("place"))
+
+
 def _cutoffs(sizes: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
     """Per source, the draw below which documents come closest to the words left after the whole epochs."""
 

@@ -6,6 +6,7 @@ import pytest
 
 from offerlens.llm import mixing, queries
 from offerlens.llm.mixing import Mix, named_weights, repeating_weights
+from offerlens.llm.staging import using_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, stored_rows, with_clashing_columns
 
@@ -32,6 +33,14 @@ def test_clamping_one_source_can_lift_another_over_its_cap(spark):
     assert_near_targets(allocation.collect())
 
 
+def test_weights_keep_their_turn_across_the_ranges_of_many_sources(spark):
+    names = [*sorted(f"{letter}{number}" for letter in "aZé～😀" for number in range(401)), None]
+    sources = documents(spark, [(0, "", "en", name) for name in reversed(names)]).select("source")
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = dict(repeating_weights([1, 2, 3])(sources).collect())
+    assert weights == {name: 1 + place % 3 for place, name in enumerate(names)}
+
+
 def test_a_budget_beyond_all_caps_and_sources_without_weight(spark):
     rows = [(1, "a b", "en", "books"), (2, "c d e", "en", "web"), (3, "f", "en", "spam"), (4, "g", "en", None)]
     mix = Mix.plan(documents(spark, rows), named_weights({"books": 5, "web": 1, "spam": -1}), 100, max_epochs=2)
