@@ -12,17 +12,27 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 
-# A text's three-word windows with their positions, sorted so that equal windows are neighbours.
-_SORTED_WINDOWS = """
-sort_array(cast(arrays_zip(
-    slice(words, 1, n_windows), slice(words, 2, n_windows), slice(words, 3, n_windows),
-    slice(sequence(0, n_windows), 1, n_windows)
-) AS array<struct<first: string, second: string, third: string, at: int>>))
+# Each three-word window as one number, a hash above its position. Numbers sort much faster than words.
+_SORTED_HASHES = """
+sort_array(transform(
+    slice(words, 3, size(words)), (third, at) -> shiftleft(bigint(hash(words[at], words[at + 1], third)), 32) | at
+))
+"""
+
+# The windows that share their hash with another, spelt out and sorted so that equal ones are neighbours.
+_SUSPECT_WINDOWS = """
+sort_array(transform(
+    transform(
+        filter(hashes, (own, i) ->
+            shiftright(own ^ get(hashes, i - 1), 32) = 0 OR shiftright(own ^ get(hashes, i + 1), 32) = 0),
+        own -> int(own & 2147483647)),
+    at -> named_struct('first', words[at], 'second', words[at + 1], 'third', words[at + 2], 'at', at)
+))
 """
 
 _WORDS_IN_REPEATED_WINDOWS = """
 size(array_distinct(flatten(transform(
-    filter(sequence(0, n_windows), i -> CASE WHEN i > 0 AND i < n_windows THEN
+    filter(sequence(0, size(windows)), i -> CASE WHEN i > 0 AND i < size(windows) THEN
         windows[i].third = windows[i - 1].third
         AND windows[i].second = windows[i - 1].second
         AND windows[i].first = windows[i - 1].first END),
@@ -63,9 +73,7 @@ def count_texts(documents: DataFrame, carried: Mapping[str, Column], characters:
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         *(F.regexp_count(whole_text(), F.lit(pattern)).alias(name) for name, pattern in characters.items()),
     )
-    windows = parts.withColumn("n_windows", F.greatest(F.size("words") - 2, F.lit(0))).withColumn(
-        "windows", F.expr(_SORTED_WINDOWS)
-    )
+    windows = parts.withColumn("hashes", F.expr(_SORTED_HASHES)).withColumn("windows", F.expr(_SUSPECT_WINDOWS))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),

@@ -7,6 +7,7 @@ import pytest
 from offerlens.llm import queries
 from offerlens.llm.quality_rules import judge_quality, keep_quality
 from offerlens.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from offerlens.llm.text_statistics import count_texts
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, stored_rows, table, with_clashing_columns
 
@@ -36,6 +37,13 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     assert fitted["constant"].precision == pytest.approx(np.eye(3).ravel() * 10_000, abs=0.001)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs have the same 32-bit hash.
+    text = " ".join(f"w{n}" for n in range(300_000))
+    rows = documents(spark, [(1, text), (2, f"{text} w7 w8 w9")])
+    assert in_order(count_texts(rows, {"id": rows.doc_id}, {}).select("id", "n_repeat_words")) == [(1, 0), (2, 6)]
+
+
 def test_odd_rows_and_the_edges_of_the_fixed_limits(spark):
     unique = [f"w{n}" for n in range(50)]
     rows = ODD_ROWS + [
