@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Rows per matrix operation: small enough for the distances to a thousand centres to stay in cache.
 BLOCK_ROWS = 1024
 
+# A silhouette has thousands of cells and goes over their distances several times, so it takes so many at once.
+_CELLS_PER_PRODUCT = 128
+
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
@@ -132,10 +135,13 @@ def _silhouette_sums(
     means: np.ndarray, variances: np.ndarray, members: np.ndarray, points: np.ndarray, groups: np.ndarray
 ) -> np.ndarray:
     """A point's distances to those of a cell count as their root mean square, which its moments give exactly."""
-    squares = points @ (-2 * means.T)
-    squares += squared_norms(means) + variances
-    squares += squared_norms(points)[:, None]
-    distance_sums = np.sqrt(np.maximum(squares, 0, out=squares), out=squares) @ members
+    point_terms = np.column_stack([points, squared_norms(points), np.ones(len(points))])
+    cell_terms = np.column_stack([-2 * means, np.ones(len(means)), squared_norms(means) + variances])
+    distance_sums = np.zeros((len(points), members.shape[1]))
+    for first in range(0, len(means), _CELLS_PER_PRODUCT):
+        cells = slice(first, first + _CELLS_PER_PRODUCT)
+        squares = point_terms @ cell_terms[cells].T
+        distance_sums += np.sqrt(np.abs(squares, out=squares), out=squares) @ members[cells]
     sizes, own = members.sum(axis=0), (np.arange(len(points)), groups)
     within = distance_sums[own] / np.maximum(sizes[groups] - 1, 1)
     distance_sums[own] = np.inf

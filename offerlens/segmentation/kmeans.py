@@ -24,6 +24,9 @@ SUMMARY_CELLS = 2048
 # A fit is settled once no centre would move further than this, in the units of the scaled features.
 TOLERANCE = 0.005
 
+# The share of its last move that a centre carries on with. Centres that creep then settle in far fewer passes.
+MOMENTUM = 0.8
+
 # A relative move this small is noise from the order of summation: no point has changed its centre.
 _STANDSTILL = 1e-13
 
@@ -66,13 +69,18 @@ def fit_kmeans(
         raise ValueError("There are no customers to segment")
     cells, _ = points.condense(SUMMARY_CELLS, seed)
     starts = [_distinct_starts(cells, count, seed, restarts) for count in counts]
-    fits = iter(settle(points, list(chain.from_iterable(starts)), tolerance))
+    fits = iter(settle(points, list(chain.from_iterable(starts)), tolerance, momentum=MOMENTUM))
     winners = [_tightest(list(islice(fits, len(own)))) for own in starts]
     return [_filled_up(points, fit, count, tolerance) for fit, count in zip(winners, counts, strict=True)]
 
 
-def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, steps: int = MAX_STEPS) -> list[Clustering]:
-    """Lloyd's method from each start, until no centre is further than `within` from its members' mean."""
+def settle(
+    points: Points, starts: Sequence[np.ndarray], within: float = 0, steps: int = MAX_STEPS, momentum: float = 0
+) -> list[Clustering]:
+    """Lloyd's method from each start, until no centre is further than `within` from its members' mean.
+
+    After a step that lowered the inertia, centres go past their means by `momentum` times the means' last move.
+    """
     moving, results = dict(enumerate(starts)), {}
     for _ in range(steps):
         if not moving:
@@ -80,11 +88,13 @@ def settle(points: Points, starts: Sequence[np.ndarray], within: float = 0, step
         ends = np.cumsum([len(centres) for centres in moving.values()])
         moments = points.moments(partial(blocks.nearest_moments, list(moving.values())), ends[-1])
         for (start, centres), part in zip(list(moving.items()), np.split(moments, ends[:-1]), strict=True):
-            results[start] = Clustering(centres, Cells.from_moments(part))
-            moving[start] = results[start].means
+            fit, previous = Clustering(centres, Cells.from_moments(part)), results.get(start)
+            results[start], moving[start] = fit, fit.means
             noise = _STANDSTILL * (1 + np.linalg.norm(centres, axis=1))
-            if (np.linalg.norm(moving[start] - centres, axis=1) <= within + noise).all():
+            if (np.linalg.norm(fit.means - centres, axis=1) <= within + noise).all():
                 del moving[start]
+            elif previous and fit.inertia < previous.inertia:
+                moving[start] = fit.means + momentum * (fit.means - previous.means)
     return list(results.values())
 
 

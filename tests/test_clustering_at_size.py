@@ -1,5 +1,7 @@
 """Clustering of far more customers than any summary has cells, against textbook NumPy on all of them."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,6 +53,18 @@ def test_the_winner_is_the_start_that_ends_best_on_all_points(spark, monkeypatch
     assert fit.centres.ravel().tolist() == [0.5, 10, 20]
 
 
+def test_momentum_settles_creeping_centres_as_tightly_in_fewer_passes(spark, monkeypatch):
+    line, start = np.linspace(0, 10, 2000)[:, None], np.linspace(0, 1, 6)[:, None]
+    monkeypatch.setattr(points, "sum_over", passes := Mock(wraps=points.sum_over))
+    with Points.cached(placed(spark, line)) as cached:
+        (plain,) = kmeans.settle(cached, [start], kmeans.TOLERANCE)
+        plain_passes = passes.call_count
+        (quick,) = kmeans.settle(cached, [start], kmeans.TOLERANCE, momentum=kmeans.MOMENTUM)
+    assert passes.call_count - plain_passes < plain_passes / 2
+    assert np.abs(quick.means - quick.centres).max() <= kmeans.TOLERANCE
+    assert quick.inertia <= 1.001 * plain.inertia
+
+
 def test_a_smaller_tolerance_brings_the_silhouette_closer(spark):
     coordinates = np.random.default_rng(0).lognormal(size=(4000, 8))
     labels = (coordinates.sum(axis=1) > 14).astype(int)
