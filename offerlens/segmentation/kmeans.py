@@ -30,6 +30,9 @@ MOMENTUM = 0.8
 # A relative move this small is noise from the order of summation: no point has changed its centre.
 _STANDSTILL = 1e-13
 
+# Inertias whose relative difference is this small count as equal.
+_SAME_INERTIA = 1e-9
+
 # A point this close to a centre coincides with it.
 _SAME_POINT = 1e-9
 
@@ -79,9 +82,10 @@ def settle(
 ) -> list[Clustering]:
     """Lloyd's method from each start, until no centre is further than `within` from its members' mean.
 
-    After a step that lowered the inertia, centres go past their means by `momentum` times the means' last move.
+    Centres go past their means by `momentum` times the means' last move, but only after a step that gave
+    the lowest inertia so far, so they cannot go round in circles.
     """
-    moving, results = dict(enumerate(starts)), {}
+    moving, results, lowest = dict(enumerate(starts)), {}, [np.inf] * len(starts)
     for _ in range(steps):
         if not moving:
             break
@@ -93,15 +97,16 @@ def settle(
             noise = _STANDSTILL * (1 + np.linalg.norm(centres, axis=1))
             if (np.linalg.norm(fit.means - centres, axis=1) <= within + noise).all():
                 del moving[start]
-            elif previous and fit.inertia < previous.inertia:
+            elif previous and fit.inertia < lowest[start] * (1 - _SAME_INERTIA):
                 moving[start] = fit.means + momentum * (fit.means - previous.means)
+            lowest[start] = min(lowest[start], fit.inertia)
     return list(results.values())
 
 
 def _tightest(fits: Sequence[Clustering]) -> Clustering:
     """The first fit whose inertia is the lowest, but for noise from the order of summation."""
     least = min(fit.inertia for fit in fits)
-    return next(fit for fit in fits if fit.inertia <= least * (1 + 1e-9))
+    return next(fit for fit in fits if fit.inertia <= least * (1 + _SAME_INERTIA))
 
 
 def _distinct_starts(cells: Cells, count: int, seed: int, restarts: int) -> list[np.ndarray]:
