@@ -53,7 +53,8 @@ def test_characters_of_all_scripts_are_split_as_the_library_splits_them(codec, l
 @given(parts=st.lists(st.sampled_from([*AWKWARD, *",./+。²_"]), max_size=80), length=st.integers(0, 9))
 def test_passages_have_the_ids_of_the_whole_text(codec, library, parts, length):
     text = "".join(parts)
-    assert [id_ for part in codec.passages(text, length) for id_ in library.encode(part).ids] == library.encode(text).ids
+    ids = [id_ for passage in codec.passages(text, length) for id_ in library.encode(passage).ids]
+    assert ids == library.encode(text).ids
 
 
 @pytest.mark.parametrize("unit", ["some words ", "語の文。", "aGk3/x9+"])
