@@ -1,11 +1,12 @@
 """What sending offers adds: each send day's recipients beside the members who were sent nothing that day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.events import HOURS_PER_DAY, involves_money, is_event
+from offerlens.functions.events import HOURS_PER_DAY, involves_money, is_event, so_far
 from offerlens.functions.numbers import Z_95, cents, or_zero, ratio
 from offerlens.schemas import RECEIVED
+from offerlens.sources.tables import partitions_for
 
 
 def send_uplift(events: DataFrame, profiles: DataFrame, days: int = 7) -> DataFrame:
@@ -40,7 +41,11 @@ def send_uplift(events: DataFrame, profiles: DataFrame, days: int = 7) -> DataFr
 
 
 def _spend_from_each_day(events: DataFrame, profiles: DataFrame, days: int) -> DataFrame:
-    """Per member and day: whether they were `sent` an offer, and the cents `spent` and `paid` from then on."""
+    """Per member and day: whether they were `sent` an offer, and the cents `spent` and `paid` from then on.
+
+    Each member's days are read once, backwards: a day's totals enter a running sum and leave it `days` earlier.
+    Days on which a member was sent nothing and has nothing to sum are left out.
+    """
     daily = (
         events.where(involves_money() | is_event(RECEIVED))
         .groupBy("person", F.floor(F.col("time") / HOURS_PER_DAY).cast("int").alias("own_day"))
@@ -50,11 +55,22 @@ def _spend_from_each_day(events: DataFrame, profiles: DataFrame, days: int) -> D
             or_zero(F.sum(cents("rewarded"))).alias("paid"),
         )
     )
+    partitions = partitions_for(events, profiles)
+    # A semi join would be moved ahead of the shuffle, and then take one of its own with the session's partitions.
+    members = profiles.select("person").repartition(partitions, "person").distinct()
+    entering, leaving = "own_day, sent IS TRUE, spent, paid", f"own_day - {days}, false, -spent, -paid"
+    backwards = Window.partitionBy("person").orderBy(F.desc("last_day"), "sent")
+    sums = {name: F.sum(name).over(so_far(backwards)) for name in ("spent", "paid")}
+    matters = F.expr("sent OR spent != 0 OR paid != 0")
     return (
-        daily.join(profiles, "person", "left_semi")
-        .withColumn("day", F.expr(f"explode(sequence(own_day - {days - 1}, own_day))"))
-        .groupBy("person", "day")
-        .agg(*map(F.expr, ["bool_or(sent AND day = own_day) AS sent", "sum(spent) AS spent", "sum(paid) AS paid"]))
+        daily.repartition(partitions, "person")
+        .selectExpr("person", f"stack(2, {entering}, {leaving}) AS (last_day, sent, spent, paid)")
+        .withColumns({**sums, "first_day": F.lead("last_day").over(backwards) + 1})
+        .where(matters & F.expr("first_day <= last_day"))
+        .join(members, "person")
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .selectExpr("person", "day", "sent AND day = last_day AS sent", "spent", "paid")
+        .where(matters)
     )
 
 
