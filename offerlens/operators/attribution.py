@@ -36,9 +36,13 @@ def _staged(events: DataFrame) -> DataFrame:
     return events.where(is_offer_event()).select(*PAIR, stage.alias("stage"), offer_clock().alias("hour"))
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Tallies from several batches as one."""
-    return tallies.groupBy(*PAIR, "stage", "hour").agg(F.sum("events").alias("events"))
+def add_tallies(tallies: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Tallies from several batches as one. Pairing them in as many `partitions` takes no further shuffle."""
+    return _by_pair(tallies, partitions).groupBy(*PAIR, "stage", "hour").agg(F.sum("events").alias("events"))
+
+
+def _by_pair(tallies: DataFrame, partitions: int | None) -> DataFrame:
+    return tallies.repartition(partitions, *PAIR) if partitions else tallies.repartition(*PAIR)
 
 
 def _events_so_far() -> Column:
@@ -54,7 +58,7 @@ def event_ordinals(events: DataFrame) -> DataFrame:
     return numbered.select(*PAIR, name.alias("event"), "hour", "id_unique")
 
 
-def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES) -> DataFrame:
+def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES, partitions: int | None = None) -> DataFrame:
     """Line up the n-th event of every stage, per person and offer.
 
     Returns runs: the first `ordinal` (from 0), the number of `copies`, and one hour per stage under
@@ -69,7 +73,7 @@ def pair_by_ordinal(tallies: DataFrame, stages: Sequence[str] = TIMES) -> DataFr
         for stage, name in enumerate(stages)
     ]
     return (
-        tallies.repartition(*PAIR)
+        _by_pair(tallies, partitions)
         .withColumn("stop", _events_so_far())
         .select(*PAIR, "stop", F.lead("stop", 1, 0).over(last_first).alias("ordinal"), *hours)
         .where("ordinal < stop")

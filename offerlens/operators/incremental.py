@@ -8,8 +8,9 @@ from offerlens.functions.events import is_offer_event
 from offerlens.operators import attribution
 from offerlens.operators.attribution import PAIR, TIMES
 from offerlens.operators.cleaning import clean_profiles
+from offerlens.operators.skew import narrow_to
 from offerlens.sources.scratch import materialize
-from offerlens.sources.tables import latest_per_key
+from offerlens.sources.tables import latest_per_key, partitions_for
 from offerlens.sources.versioned import AppendTable, KeyedTable, PersonJournal, without_known_lines
 
 
@@ -109,7 +110,8 @@ class OfferStore:
             return
         arrived = self._journal.batches(applied + 1, latest).where("bucket >= 0").select(*attribution.TALLIES)
         if applied < 0:
-            runs = attribution.pair_by_ordinal(attribution.add_tallies(arrived))
+            partitions = partitions_for(arrived)
+            runs = attribution.pair_by_ordinal(attribution.add_tallies(arrived, partitions), partitions=partitions)
         else:
             runs = revised_runs(self._journal.around(arrived, applied).select(*attribution.TALLIES), arrived)
         self._instances.write(attribution.single_instances(runs), latest)
@@ -126,8 +128,10 @@ def revised_runs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     hours. Lining up the old stages next to the new ones finds just those that do not, so one late
     event of a very busy id revises at most one instance per hour of the campaign.
     """
-    touched = earlier.join(arrived.select(PAIR).distinct(), PAIR, "left_semi")
+    partitions = partitions_for(earlier, arrived)
+    (touched,) = narrow_to(arrived.select(PAIR).distinct(), [earlier], partitions)
     now_and_before = touched.withColumn("stage", F.expr(f"explode(array(stage, stage + {len(TIMES)}))"))
     before = [f"{name}_before" for name in TIMES]
-    runs = attribution.pair_by_ordinal(attribution.add_tallies(now_and_before.unionByName(arrived)), [*TIMES, *before])
+    tallies = attribution.add_tallies(now_and_before.unionByName(arrived), partitions)
+    runs = attribution.pair_by_ordinal(tallies, [*TIMES, *before], partitions)
     return runs.where(" OR ".join(f"{name} != {name}_before" for name in TIMES)).drop(*before)

@@ -8,11 +8,13 @@ from offerlens import schemas
 from offerlens.operators import attribution, customers
 from offerlens.operators.cleaning import normalize_events
 from offerlens.operators.missing import Imputer
+from offerlens.operators.skew import narrow_to
 from offerlens.segmentation.audiences import audience
 from offerlens.segmentation.encoding import by_feature
 from offerlens.segmentation.model import FeatureSpace, refine_segments
 from offerlens.session import concurrently
 from offerlens.sources.scratch import materialize
+from offerlens.sources.tables import partitions_for
 from offerlens.sources.versioned import AppendTable, KeyedTable, PersonJournal
 from offerlens.streaming.job import StreamJob
 
@@ -94,10 +96,12 @@ class SegmentDrift(StreamJob):
         """Store the features, gaps and all, of the members who are new or active in this batch."""
         known = self._features.read(as_of=batch - 1).select("person")
         new = self._profiles.select("person").join(known, "person", "left_anti")
-        active = materialize(self._spend.batches(batch, batch).select("person").union(new))
+        active = materialize(self._spend.batches(batch, batch).select("person").union(new).distinct())
         tables = [self._profiles, self._tallies.around(active, batch), self._spend.around(active, batch)]
-        profiles, tallies, spend = (table.join(active, "person", "left_semi") for table in tables)
-        runs = attribution.apply_terms(attribution.pair_by_ordinal(attribution.add_tallies(tallies)), self._portfolio)
+        partitions = partitions_for(*tables)
+        profiles, tallies, spend = narrow_to(active, tables, partitions)
+        pairings = attribution.pair_by_ordinal(attribution.add_tallies(tallies, partitions), partitions=partitions)
+        runs = attribution.apply_terms(pairings, self._portfolio)
         rollup = customers.customer_rollup(profiles, runs, customers.add_spend(spend))
         self._features.write(customers.customer_features(rollup), batch)
 
