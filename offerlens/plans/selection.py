@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.missing import Imputer
 from offerlens.plans.modelling import feature_space, write_segment_report
+from offerlens.segmentation.blocks import nearest_of_each
 from offerlens.segmentation.model import Segmentation
-from offerlens.segmentation.points import nearest_centre
 from offerlens.segmentation.quality import SWEEP_COUNTS, SWEEP_SEED, scored_fits
 from offerlens.sources import delimited
 from offerlens.sources.scratch import materialize
@@ -55,7 +55,7 @@ def choose_segmentation(
         if report:
             write_segment_report(result, output, segmented)
 
-    places = F.array(*(nearest_centre("point", fit.centres) for fit, _ in fits.values())).cast("array<int>")
+    places = nearest_of_each("point", [fit.centres for fit, _ in fits.values()])
     by_count = F.explode(F.map_from_arrays(F.lit(list(fits)).cast("array<int>"), places)).alias("k", "segments")
     # The scores have one row for each of `counts`.
     return placed.select("person", by_count).join(F.broadcast(scores), "k")

@@ -6,6 +6,7 @@ executors need NumPy and Arrow but not this package.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,18 +59,24 @@ def projected(vector: Column, origin: np.ndarray, directions: np.ndarray) -> Col
     return project(vector)
 
 
-def nearest_of_each(point: Column | str, centre_sets: Sequence[np.ndarray]) -> Column:
-    """The point's nearest centre in each of several sets, counting through the centres of all sets."""
-    firsts = np.cumsum([0, *map(len, centre_sets[:-1])])
+def nearest_of_each(point: Column | str, centre_sets: Sequence[np.ndarray], firsts: np.ndarray | int = 0) -> Column:
+    """The point's nearest centre in each of several sets, counting from that set's entry in `firsts`."""
 
     @F.arrow_udf("array<int>")
     def choose(points: pa.Array) -> pa.Array:
-        places = np.column_stack([nearest(_to_numpy(points), centres) for centres in centre_sets])
+        axes, places = _to_numpy(points).T.copy(), np.empty((len(points), len(centre_sets)), int)
+        for number, centres in enumerate(centre_sets):
+            places[:, number] = _squared_gaps(axes, centres).argmin(axis=0)
         return _to_arrow((places + firsts).astype(np.int32))
 
     return choose(point)
 
 
+def _squared_gaps(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre, summed axis by axis as in `points.nearest_centre`, so that ties fall alike."""
+    return np.array([sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in centres])
+
+
 def squared_norms(points: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.einsum("ij,ij->i", points, points)
@@ -97,7 +104,18 @@ def moments(size: int, points: np.ndarray, places: np.ndarray) -> np.ndarray:
 def nearest_moments(centre_sets: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
     """The `moments` of the points nearest to each centre, for one set of centres after another."""
     terms = np.column_stack([np.ones(len(points)), squared_norms(points), points])
-    return np.vstack([np.eye(len(centres))[nearest(points, centres)].T @ terms for centres in centre_sets])
+    centres, ends = np.vstack(centre_sets), np.cumsum([0, *map(len, centre_sets)]).tolist()
+    weights = np.column_stack([-2 * centres, squared_norms(centres)])
+    axes = np.column_stack([points, np.ones(len(points))]).T.copy()
+    return np.vstack([_lowest(weights[first:stop] @ axes) @ terms for first, stop in pairwise(ends)])
+
+
+def _lowest(scores: np.ndarray) -> np.ndarray:
+    """1 at the first lowest score of each column, else 0. Comparing whole rows is much quicker than `argmin`."""
+    lowest = scores == scores.min(axis=0)
+    if np.count_nonzero(lowest) != scores.shape[1]:
+        lowest = np.arange(len(scores))[:, None] == scores.argmin(axis=0)
+    return lowest.astype(float)
 
 
 def landmark_moments(landmarks: Sequence[np.ndarray], points: np.ndarray, groups: np.ndarray) -> np.ndarray:

@@ -100,7 +100,8 @@ class Points:
 
     def under(self, centre_sets: Sequence[np.ndarray]) -> "Points":
         """A view of the same cache in which every point appears once per set, grouped by its nearest centre."""
-        rows = self.rows.withColumn("group", F.explode(blocks.nearest_of_each("point", centre_sets)))
+        firsts = np.cumsum([0, *map(len, centre_sets[:-1])])
+        rows = self.rows.withColumn("group", F.explode(blocks.nearest_of_each("point", centre_sets, firsts)))
         return Points(rows, self.dimensions, sum(map(len, centre_sets)), self.partitions)
 
     @cached_property
