@@ -86,6 +86,18 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert in_order(arrays.select(ByteBpe(PATH).decode(F.col("ids")))) == in_order(zip([*expected, None]))
 
 
+def test_every_id_decodes_as_in_the_library_and_null_and_negative_ones_are_skipped(spark, library):
+    ids = F.expr("array(int(id), null, int(-id - 1), int(id))")
+    decoded = spark.range(50_500).select("id", ByteBpe(PATH).decode(ids).alias("text"))
+    expected = library.decode_batch([[id_, id_] for id_ in range(50_500)], skip_special_tokens=False)
+    assert dict(decoded.collect()) == dict(enumerate(expected))
+
+
+def test_the_text_of_a_plan_does_not_list_the_vocabulary(spark, capsys):
+    spark.range(3).select(ByteBpe(PATH).decode(F.expr("array(int(id))")).alias("text")).explain("formatted")
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_an_empty_table_and_a_tokenizer_of_another_kind(spark):
     assert ByteBpe(PATH).encode(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="byte-level"):

@@ -32,6 +32,14 @@ def test_a_filter_of_many_blocks_holds_all_its_keys_and_keeps_its_error_rate(spa
     assert passing[True] == 50_000 and passing[False] <= 500
 
 
+def test_the_text_of_a_plan_does_not_grow_with_the_findings(spark, capsys):
+    def plan_length(findings: int) -> int:
+        documents.join_findings(spark.range(10**6), spark.range(findings), "id", "left").explain("formatted")
+        return len(capsys.readouterr().out)
+
+    assert plan_length(200_000) < plan_length(10) + 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_joining_findings_equals_a_plain_join(spark, monkeypatch, how, limit):
