@@ -1,6 +1,6 @@
 """Predicates and the clock of flattened events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,6 +54,6 @@ def so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def funnel_event_counts() -> list[Column]:
+def funnel_event_counts(count_if: Callable[[Column], Column] = F.count_if) -> list[Column]:
     """Aggregates: the logged `received`, `viewed` and `completed` events, before attribution."""
-    return [F.count_if(is_event(name)).alias(name.removeprefix("offer ")) for name in OFFER_EVENTS]
+    return [count_if(is_event(name)).alias(name.removeprefix("offer ")) for name in OFFER_EVENTS]

@@ -1,6 +1,6 @@
 """Ratios, rounding and money."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
@@ -61,6 +61,12 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(condition, _column(value))))
 
 
+def count_rows(rows: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: how many rows meet the condition, if one is given. A row with `copies` stands for that many."""
+    counted = F.lit(True) if condition is None else condition
+    return sum_if(counted, "copies") if "copies" in rows.columns else F.count_if(counted)
+
+
 def return_on_cost(revenue: ColumnOrName, cost: ColumnOrName) -> Column:
     """Return on investment in percent; null when nothing was spent."""
     return F.try_divide(_column(revenue) - _column(cost), cost) * 100

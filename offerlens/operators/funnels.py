@@ -1,13 +1,14 @@
 """How far offers and members get from receipt to view to completion, and which rewards were wasted."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.events import funnel_event_counts, is_event
 from offerlens.functions.funnel import Funnel
-from offerlens.functions.numbers import money_sum, percent, sum_if
+from offerlens.functions.numbers import count_rows, money_sum, percent, sum_if
 from offerlens.operators.skew import with_terms
 from offerlens.operators.summaries import side_by_side, stacked_totals
 from offerlens.schemas import OFFER_EVENTS, RECEIVED, REWARDED_TYPES
@@ -140,7 +141,7 @@ def _with_paid_rewards(offers: DataFrame, measures: Mapping[str, Column], events
 def recorded_vs_corrected(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Logged receipts, views and completions beside what is left of them for members after attribution."""
     steps = {name: name.removeprefix("offer ") for name in OFFER_EVENTS}
-    recorded = events.agg(*funnel_event_counts())
+    recorded = events.agg(*funnel_event_counts(partial(count_rows, events)))
     corrected = customers.selectExpr([f"coalesce(sum(offers_{step}), 0) AS offers_{step}" for step in steps.values()])
     rows = ", ".join(f"'{name}', {step}, offers_{step}" for name, step in steps.items())
     return side_by_side(recorded, corrected).selectExpr(f"stack({len(steps)}, {rows}) AS (event, recorded, corrected)")

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from offerlens.functions.events import HOURS_PER_DAY
 from offerlens.functions.funnel import Funnel
+from offerlens.functions.numbers import count_rows
 from offerlens.operators.quantiles import long_form, quantile, rank_values, value_counts
 from offerlens.operators.summaries import side_by_side
 from offerlens.schemas import RATES
@@ -64,7 +65,7 @@ def category_frequencies(events: DataFrame, profiles: DataFrame, offers: DataFra
 
     ranking = Window.partitionBy("field").orderBy(F.desc("frequency"), "category")
     return (
-        frequencies(events, "event", F.count("*"))
+        frequencies(events, "event", count_rows(events))
         .unionByName(frequencies(profiles, "gender", F.count("*")))
         .unionByName(frequencies(offers, "offer_type", Funnel(offers).measure("received")))
         .withColumn("position", F.row_number().over(ranking))

@@ -1,17 +1,30 @@
 """The reporting job: from the saved tables and the raw log to profiles, funnels and financial figures."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.numbers import money_sum
 from offerlens.operators import financials, funnels, profiling
 from offerlens.plans.campaign import Campaign
+from offerlens.session import concurrently
 from offerlens.sources import delimited
 from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import write_tables
 
 
+def _events_by_name(events: DataFrame) -> DataFrame:
+    """One row per event name, with its number of `copies` and all that they `rewarded`."""
+    return events.groupBy("event").agg(F.count("*").alias("copies"), money_sum("rewarded").alias("rewarded"))
+
+
+def _offers_by_outcome(offers: DataFrame) -> DataFrame:
+    """The instances that the offer funnel cannot tell apart as one row with `copies`: a few per catalogue offer."""
+    outcome = ["offer_type", "reward", "viewed_on_time", "completed_binary", "completed_after_viewing"]
+    return offers.groupBy(outcome).agg(F.count("*").alias("copies"))
+
+
 def headline_figures(events: DataFrame, offers: DataFrame, customers: DataFrame) -> DataFrame:
     """The funnels and financial figures as one table of (section, item, measure, value)."""
 
@@ -33,17 +46,22 @@ def write_campaign_report(campaign: Campaign, saved: str, output: str) -> DataFr
     """Write the report's tables into `output` and return the headline figures.
 
     `saved` is the folder with the customer and offer tables; the campaign supplies the raw log and
-    the members' full join dates.
+    the members' full join dates. The log and the offers are added up once, and the report's tables share
+    those totals. Only the observation span, which counts distinct people, goes back to the log.
     """
     spark = campaign.portfolio.sparkSession
     events, profiles = campaign.events, campaign.profiles
-    customers, offers = materialize(delimited.load_customers(spark, saved)), delimited.load_offers(spark, saved)
+    customers, offers = delimited.load_customers(spark, saved), delimited.load_offers(spark, saved)
+    shared = [customers, _events_by_name(events), _offers_by_outcome(offers)]
+    customers, *totals = concurrently(spark, [partial(materialize, rows) for rows in shared])
+    # The totals are a few dozen rows, which in one partition need no further shuffle.
+    event_totals, offer_totals = (rows.coalesce(1) for rows in totals)
     tables = {
-        "headline_figures": headline_figures(events, offers, customers),
+        "headline_figures": headline_figures(event_totals, offer_totals, customers),
         "describe_customers": profiling.describe(customers),
         "customer_histograms": profiling.customer_histograms(customers, profiles),
         "feature_correlations": profiling.correlations(customers),
-        "category_frequencies": profiling.category_frequencies(events, profiles, offers),
+        "category_frequencies": profiling.category_frequencies(event_totals, profiles, offer_totals),
         "observation_span": profiling.observation_span(events, profiles),
     }
     return write_tables(tables, output)["headline_figures"]
