nearest_neighbours: work through the priority queue a level at a time

Symptom: Searching a forest spent most of its time in a Python loop that pushed and popped one tree node at a time.
Evidence: On 51,282 vectors the query took 1,361 CPU seconds a GB (JVM 213, Python 1,128, GC 12), with 19 task seconds in the search stage.
Fix: Keep each query's queue over all trees in arrays, open a whole level at once for 16 queries, and drop nodes that can no longer reach the front; the same leaves come out in the same order.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 256 -> 204 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4049 -> 1712 s, shuffle 10.44 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.37 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 129 -> 197 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,11 +1,10 @@
 """A forest of random-projection trees over one shard of vectors, searched for the largest inner products."""
 
-import heapq
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -16,6 +15,9 @@ MATCH_COLUMNS = "query_id long, vec_ids array<long>, scores array<double>"
 
 _CALIBRATION_PROBES = 64
 
+# So many queries descend the trees together, each with a queue of its own.
+_QUERIES_PER_DESCENT = 16
+
 # Candidates are scored so many at a time, which keeps their vectors in the processor's cache.
 _ROWS_PER_PRODUCT = 256
 
@@ -59,25 +61,34 @@ class Forest:
         """Open as many leaves as some of the shard's own vectors need to find `recall` of their true neighbours."""
         if len(self.vectors) <= 2 * neighbours:
             return self
-        needed = []
-        for probe in random.permutation(len(self.vectors))[:_CALIBRATION_PROBES]:
+        needed, probes = [], random.permutation(len(self.vectors))[:_CALIBRATION_PROBES]
+        for probe, leaves in zip(probes, self.promising_leaves(self.vectors[probes], len(self.vectors)), strict=True):
             scores = self.vectors @ self.vectors[probe]
             scores[probe] = -np.inf
             missing = np.zeros(len(scores), bool)
             missing[np.argpartition(-scores, neighbours)[:neighbours]] = True
-            for opened, leaf in enumerate(self._leaves_by_promise(self.vectors[probe]), 1):
+            for opened, leaf in enumerate(leaves, 1):
                 needed += [opened] * np.count_nonzero(missing[leaf])
                 missing[leaf] = False
                 if not missing.any():
                     break
         return replace(self, leaves_to_visit=int(np.quantile(needed, recall, method="higher")))
 
-    def candidates(self, query: np.ndarray, at_least: int) -> np.ndarray:
-        """The rows in the most promising leaves; more leaves are opened if they are not `at_least` so many."""
-        found, leaves = np.zeros(len(self.vectors), bool), self._leaves_by_promise(query)
-        found[np.concatenate(list(islice(leaves, int(self.leaves_to_visit))))] = True
+    def promising_leaves(self, queries: Iterable[np.ndarray], at_least: int) -> Iterator[np.ndarray]:
+        """For each query its best leaves in order: those to visit, and enough to hold `at_least` so many vectors."""
+        trees, _, width = self.leaves.shape
+        # Some tree supplies its share of the leaves, and no two of those have a vector in common.
+        count = max(int(self.leaves_to_visit), trees * math.ceil(at_least / max(1, width - 1)))
+        for together in batched(queries, _QUERIES_PER_DESCENT):
+            yield from self._leaves_by_promise(together, count)
+
+    def candidates(self, query: np.ndarray, at_least: int, leaves: np.ndarray | None = None) -> np.ndarray:
+        """The rows in the most promising `leaves`; more leaves are opened if they are not `at_least` so many."""
+        leaves = next(self.promising_leaves([query], at_least)) if leaves is None else leaves
+        found, further = np.zeros(len(self.vectors), bool), iter(leaves[self.leaves_to_visit :])
+        found[leaves[: self.leaves_to_visit]] = True
         while np.count_nonzero(found) < min(at_least, len(found)):
-            found[next(leaves)] = True
+            found[next(further)] = True
         return np.flatnonzero(found[self.vector_of])
 
     def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -86,20 +97,26 @@ class Forest:
         parts = (places[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT))
         return np.concatenate([np.einsum("ij,j->i", self.vectors.take(part, axis=0), query) for part in parts])
 
-    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees from one priority queue, by the squared margins crossed on the way to them."""
-        query = query / np.abs(query).max()
-        point, first_leaf = np.append(query / np.linalg.norm(query), [0, 1]), self.leaves.shape[1]
-        # For a shard's few thousand nodes, one matrix product costs less than a call for each node visited.
-        margins = memoryview(self.planes @ np.float32(point))
-        queue = [(0.0, tree, 1) for tree in range(len(self.planes))]
-        while queue:
-            crossed, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = margins[tree, node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            yield self.leaves[tree, node - first_leaf]
+    def _leaves_by_promise(self, queries: Sequence[np.ndarray], count: int) -> Iterator[np.ndarray]:
+        """For each query, the first `count` leaves from one priority queue over all trees.
+
+        A node's priority is the sum of the squared margins crossed on the way to it. Its near child inherits that,
+        so every node leads to a leaf as good as itself. The queue can therefore open all its nodes at once, level
+        by level, and drop all but the best `count`. Ties go by tree, then by the node last `crossed_to`.
+        """
+        trees, first_leaf, _ = self.leaves.shape
+        # For a shard's few thousand nodes, one product per tree costs less than gathering the nodes visited.
+        margins = self.planes[:, None] @ np.float32([_lifted(query) for query in queries])[:, :, None]
+        query, tree = np.arange(len(queries))[:, None], np.tile(np.arange(trees), (len(queries), 1))
+        crossed, node, crossed_to = np.zeros(tree.shape), np.ones_like(tree), np.ones_like(tree)
+        for _ in range(int(math.log2(first_leaf))):
+            margin = margins[tree, query, node, 0].astype(float)
+            child = 2 * node + (margin > 0)
+            near, far = (crossed, tree, child, crossed_to), (crossed + margin * margin, tree, child ^ 1, child ^ 1)
+            queue = [np.hstack(sides) for sides in zip(near, far, strict=True)]
+            crossed, tree, node, crossed_to = _front_of(queue, count)
+        first = query, np.lexsort((crossed_to, tree, crossed))[:, :count]
+        return (self.leaves[own] for own in zip(tree[first], node[first] - first_leaf, strict=True))
 
     def to_bytes(self) -> bytes:
         """The forest as a NumPy archive."""
@@ -113,6 +130,23 @@ class Forest:
         return cls(**np.load(io.BytesIO(data)))
 
 
+def _lifted(query: np.ndarray) -> np.ndarray:
+    """The query as a point on the sphere's equator, followed by a 1 that takes in a plane's cut."""
+    query = query / np.abs(query).max()
+    return np.append(query / np.linalg.norm(query), [0, 1])
+
+
+def _front_of(queue: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """Of arrays with a row per query, the `count` entries that are lowest in the first array, and all that tie."""
+    priority = queue[0]
+    if priority.shape[1] <= count:
+        return queue
+    bar = np.partition(priority, count - 1)[:, [count - 1]]
+    with_ties = (priority <= bar).sum(axis=1).max()
+    front = np.argpartition(priority, with_ties - 1)[:, :with_ties]
+    return [np.take_along_axis(values, front, axis=1) for values in queue]
+
+
 def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
     planes, members = np.zeros((2**depth, points.shape[1] + 1)), {1: np.arange(len(points))}
     for node in range(1, 2**depth):
@@ -141,8 +175,9 @@ def search_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Tabl
     matches = []
     if len(queries) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
-        for query_id, query in zip(*_ids_and_vectors(queries), strict=True):
-            rows = forest.candidates(query, neighbours + 1)
+        ids, vectors = _ids_and_vectors(queries)
+        for query_id, query, leaves in zip(ids, vectors, forest.promising_leaves(vectors, neighbours + 1), strict=True):
+            rows = forest.candidates(query, neighbours + 1, leaves)
             matches.append(_best(query_id, forest.ids[rows], forest.scores(query, rows), neighbours))
     return _as_table(matches)
 

@@ -1,12 +1,16 @@
 """The forest index against brute force. All vectors are made up."""
 
+import heapq
 import math
+from itertools import islice
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from offerlens.llm import neighbours, queries
+from offerlens.llm.kernels import projection_forest
 from offerlens.llm.kernels.projection_forest import Forest
 from offerlens.llm.neighbours import ForestIndex
 from tests.llm.corpora import in_order, stored_rows, table, with_clashing_columns
@@ -28,6 +32,25 @@ def recall_of(found, vectors: np.ndarray, query_ids: range) -> float:
     return hits / len(rows)
 
 
+def leaves_from_a_heap(forest: Forest, query: np.ndarray):
+    """The textbook search, which takes one node at a time from its queue."""
+    query, first_leaf = query / np.abs(query).max(), forest.leaves.shape[1]
+    margins = (forest.planes @ np.float32([*query / np.linalg.norm(query), 0, 1])).tolist()
+    queue = [(0.0, tree, 1) for tree in range(len(margins))]
+    while queue:
+        crossed, tree, node = heapq.heappop(queue)
+        while node < first_leaf:
+            margin = margins[tree][node]
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
+        yield forest.leaves[tree, node - first_leaf].tolist()
+
+
+def rows_and_shard(ids: np.ndarray, vectors: np.ndarray) -> tuple[pa.Table, pa.Table]:
+    rows = pa.table({"vec_id": ids, "vector": vectors.tolist(), "dimensions": [*map(len, vectors)], "shard": ids * 0})
+    return rows, projection_forest.index_shard(rows, trees=16, leaf_size=32, neighbours=20, recall=0.96, seed=0)
+
+
 def test_recall_with_uneven_norms_a_mass_of_copies_and_several_shards_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 50)
     draw = np.random.default_rng(0)
@@ -48,6 +71,25 @@ def test_clustered_vectors_need_only_a_small_part_of_the_shard():
     assert np.mean([len(forest.candidates(query, 21)) for query in vectors[::100]]) < 400
 
 
+@pytest.mark.parametrize("rows", [1, 9, 500])
+@pytest.mark.parametrize("decimals", [0, 9], ids=["tied margins", "distinct margins"])
+def test_leaves_come_in_the_order_of_a_heap(rows, decimals):
+    draw = np.random.default_rng(0)
+    vectors = np.column_stack([draw.normal(size=(rows, 3)).round(decimals), np.ones(rows)])
+    forest = Forest.grow(np.arange(rows), vectors, 5, 4, draw).calibrated(1, 0.5, draw)
+    for at_least in (1, 21, 1000):
+        for query, leaves in zip(vectors[:40], forest.promising_leaves(vectors[:40], at_least), strict=True):
+            assert leaves.tolist() == list(islice(leaves_from_a_heap(forest, query), len(leaves)))
+            assert len(forest.candidates(query, at_least, leaves)) >= min(at_least, rows)
+
+
+def test_queries_descend_the_trees_together():
+    rows, shard = rows_and_shard(np.arange(320), np.random.default_rng(0).normal(size=(320, 8)))
+    with mock.patch.object(Forest, "_leaves_by_promise", autospec=True, side_effect=Forest._leaves_by_promise) as walk:
+        assert len(projection_forest.search_shard(rows, shard, 20)) == 320
+    assert 0 < walk.call_count <= 20
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(1, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (4, [-1, 0]), (4, [-3, 0]), (5, [7]), (None, [9, 9])]
