nearest_neighbours: keep vectors in single precision until the final ranking

Symptom: Forests held single-precision embeddings as doubles, and each query copied thousands of candidates at that width to keep twenty.
Evidence: On 51,282 vectors the query took 1,070 CPU seconds a GB (JVM 217, Python 838, GC 13), with 13 task seconds in the search stage, 116 MB shuffled and 68 MB in the largest task.
Fix: Store vectors as floats where that loses nothing, rule out candidates by a float product with a bound on its rounding error, and score the rest exactly in double precision.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 256 -> 204 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4049 -> 1712 s, shuffle 10.44 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.37 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 129 -> 197 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,7 +3,8 @@
 import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from itertools import batched
 from typing import Self
 
@@ -18,8 +19,11 @@ _CALIBRATION_PROBES = 64
 # So many queries descend the trees together, each with a queue of its own.
 _QUERIES_PER_DESCENT = 16
 
-# Candidates are scored so many at a time, which keeps their vectors in the processor's cache.
-_ROWS_PER_PRODUCT = 256
+# Candidates are scored in parts of this size, which keeps their vectors in the processor's cache.
+_BYTES_PER_PRODUCT = 2**18
+
+# A rough pass ahead of exact scoring pays only with more than so many candidates for each that it must keep.
+_CANDIDATES_PER_CONTENDER = 20
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,7 @@ class Forest:
     The direction starts as the line through two of them, drawn at random, and is then turned to join the
     means of the two halves, which cuts through fewer clusters. Vectors are scaled into the unit ball and
     lifted on to the sphere by one more coordinate, after which the nearest is the one with the largest
-    inner product (Bachrach et al., 2014). Equal vectors are held once.
+    inner product (Bachrach et al., 2014). Equal vectors are held once, in single precision if that loses nothing.
 
     ids, vector_of   every row's id, and the place of its vector among the distinct `vectors`
     planes           by tree and node, a unit normal followed by minus the cut. Node n has children 2n and 2n + 1
@@ -55,15 +59,16 @@ class Forest:
         lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
         depth = max(0, math.ceil(math.log2(len(vectors) / leaf_size)))
         planes, leaves = zip(*(_grow_tree(lifted, depth, random) for _ in range(trees)), strict=True)
-        return cls(ids, vector_of, vectors, np.float32(planes), np.int32(leaves), trees * 2**depth)
+        return cls(ids, vector_of, _narrowed(vectors), np.float32(planes), np.int32(leaves), trees * 2**depth)
 
     def calibrated(self, neighbours: int, recall: float, random: np.random.Generator) -> Self:
         """Open as many leaves as some of the shard's own vectors need to find `recall` of their true neighbours."""
         if len(self.vectors) <= 2 * neighbours:
             return self
-        needed, probes = [], random.permutation(len(self.vectors))[:_CALIBRATION_PROBES]
-        for probe, leaves in zip(probes, self.promising_leaves(self.vectors[probes], len(self.vectors)), strict=True):
-            scores = self.vectors @ self.vectors[probe]
+        needed, vectors = [], np.asarray(self.vectors, float)
+        probes = random.permutation(len(vectors))[:_CALIBRATION_PROBES]
+        for probe, leaves in zip(probes, self.promising_leaves(vectors[probes], len(vectors)), strict=True):
+            scores = vectors @ vectors[probe]
             scores[probe] = -np.inf
             missing = np.zeros(len(scores), bool)
             missing[np.argpartition(-scores, neighbours)[:neighbours]] = True
@@ -91,11 +96,35 @@ class Forest:
             found[next(further)] = True
         return np.flatnonzero(found[self.vector_of])
 
+    def contenders(self, query: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+        """Those of the rows that can hold their best `count` ids, by a fast product and a bound on its rounding."""
+        enough, precision = count * self._most_rows_per_id, np.finfo(np.float32)
+        if len(rows) <= enough * _CANDIDATES_PER_CONTENDER:
+            return rows
+        reach, query = self._extents @ np.abs(query), _narrowed(query)
+        if np.result_type(self.vectors, query) != np.float32 or reach > precision.max / 2:
+            return rows
+        rough = np.concatenate([part @ query for part in self._vectors_in_parts(rows)])
+        # No partial sum exceeds `reach`, so this covers the rounding and underflow of every step, in any order.
+        error = len(query) * (precision.eps * reach + precision.tiny)
+        return rows[rough >= np.partition(rough, -enough)[-enough] - 2 * error]
+
     def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact inner products. Unlike a matrix product, einsum adds up every row alike, so equal vectors tie."""
-        places = self.vector_of[rows]
-        parts = (places[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT))
-        return np.concatenate([np.einsum("ij,j->i", self.vectors.take(part, axis=0), query) for part in parts])
+        parts = self._vectors_in_parts(rows)
+        return np.concatenate([np.einsum("ij,j->i", np.asarray(part, float), query) for part in parts])
+
+    def _vectors_in_parts(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        places, step = self.vector_of[rows], math.ceil(_BYTES_PER_PRODUCT / self.vectors[0].nbytes)
+        return (self.vectors.take(places[start : start + step], axis=0) for start in range(0, len(rows), step))
+
+    @cached_property
+    def _extents(self) -> np.ndarray:
+        return np.maximum(self.vectors.max(axis=0), -self.vectors.min(axis=0)).astype(float)
+
+    @cached_property
+    def _most_rows_per_id(self) -> int:
+        return int(np.unique_counts(self.ids).counts.max())
 
     def _leaves_by_promise(self, queries: Sequence[np.ndarray], count: int) -> Iterator[np.ndarray]:
         """For each query, the first `count` leaves from one priority queue over all trees.
@@ -121,7 +150,7 @@ class Forest:
     def to_bytes(self) -> bytes:
         """The forest as a NumPy archive."""
         archive = io.BytesIO()
-        np.savez(archive, **vars(self))
+        np.savez(archive, **{field.name: getattr(self, field.name) for field in fields(self)})
         return archive.getvalue()
 
     @classmethod
@@ -130,6 +159,13 @@ class Forest:
         return cls(**np.load(io.BytesIO(data)))
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in single precision if that changes none of them."""
+    with np.errstate(over="ignore"):
+        single = values.astype(np.float32)
+    return single if np.array_equal(single, values) else values
+
+
 def _lifted(query: np.ndarray) -> np.ndarray:
     """The query as a point on the sphere's equator, followed by a 1 that takes in a plane's cut."""
     query = query / np.abs(query).max()
@@ -177,7 +213,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Tabl
         forest = Forest.from_bytes(shard["forest"][0].as_py())
         ids, vectors = _ids_and_vectors(queries)
         for query_id, query, leaves in zip(ids, vectors, forest.promising_leaves(vectors, neighbours + 1), strict=True):
-            rows = forest.candidates(query, neighbours + 1, leaves)
+            rows = forest.contenders(query, forest.candidates(query, neighbours + 1, leaves), neighbours + 1)
             matches.append(_best(query_id, forest.ids[rows], forest.scores(query, rows), neighbours))
     return _as_table(matches)
 

@@ -90,6 +90,40 @@ def test_queries_descend_the_trees_together():
     assert 0 < walk.call_count <= 20
 
 
+def test_few_of_many_candidates_need_an_exact_score():
+    vectors = np.random.default_rng(0).normal(size=(2000, 48)).astype(np.float32)
+    rows, shard = rows_and_shard(np.arange(2000), vectors)
+    with mock.patch.object(Forest, "scores", autospec=True, side_effect=Forest.scores) as scores:
+        projection_forest.search_shard(rows.slice(0, 50), shard, 20)
+    assert max(len(call.args[2]) for call in scores.call_args_list) < 30
+
+
+AWKWARD_VALUES = {
+    "ordinary": lambda values: np.float32(values),
+    "exact ties": lambda values: np.sign(values),
+    "ties within rounding": lambda values: np.float32(1 + values * 1e-7),
+    "uneven components": lambda values: np.float32(values**15),
+    "products that overflow": lambda values: np.float32(values * 1e30),
+    "products that underflow": lambda values: np.float32(values * 3e-23),
+    "double precision": lambda values: 1 + values * 1e-12,
+}
+
+
+@pytest.mark.parametrize("rows_per_id", [1, 3])
+@pytest.mark.parametrize("kind", AWKWARD_VALUES)
+def test_the_rough_pass_loses_none_of_the_best_ids(kind, rows_per_id):
+    draw, rows = np.random.default_rng(0), np.arange(1500)
+    ids = rows // rows_per_id
+    vectors = AWKWARD_VALUES[kind](draw.normal(size=(1500, 12))[ids] + draw.normal(size=(1500, 12)) / 100).astype(float)
+    forest = Forest.grow(ids, vectors, 1, 32, draw)
+    for query in vectors[::100]:
+        exact = np.einsum("ij,j->i", vectors, query)
+        bar = np.sort(exact.reshape(-1, rows_per_id).max(axis=1))[-21]
+        kept = forest.contenders(query, rows, 21)
+        assert set(kept) >= set(rows[exact >= bar])
+        assert forest.scores(query, kept).tolist() == exact[kept].tolist()
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(1, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (4, [-1, 0]), (4, [-3, 0]), (5, [7]), (None, [9, 9])]
