@@ -1,5 +1,7 @@
 """Clean profiles, flatten events and put the three inputs side by side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,15 @@ def normalize_events(transcript: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def enrich_events(events: DataFrame, profiles: DataFrame, portfolio: DataFrame) -> DataFrame:
+def enrich_events(
+    events: DataFrame, profiles: DataFrame, portfolio: DataFrame, busy: Sequence[str] | None = None
+) -> DataFrame:
     """Every event with its member's profile, its offer's terms and 0/1 event and type indicators.
 
-    Events of unknown people and offers are kept.
+    Events of unknown people and offers are kept. Those of the `busy` people, by default all who have very
+    many events, are joined without a shuffle.
     """
-    enriched = with_terms(look_up(events, profiles, "person"), portfolio, "offer_type", "duration", "reward")
+    enriched = with_terms(look_up(events, profiles, "person", busy), portfolio, "offer_type", "duration", "reward")
     return enriched.select(
         "person",
         "became_member_on",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.functions.events import involves_money
 from offerlens.operators import attribution, cleaning, customers
 from offerlens.operators.missing import Imputer
+from offerlens.operators.skew import dominant_keys
 from offerlens.session import concurrently
 from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import read_input
@@ -35,6 +36,14 @@ class Campaign:
         campaign.pairings = materialize(self.pairings)
         return campaign
 
+    def probed_once(self) -> "Campaign":
+        """The same campaign with one probe for dominant ids, for jobs that both enrich and pair its events."""
+        campaign = Campaign(self.portfolio, self.member_profile, self.transcript)
+        busy = dominant_keys(self.events, "person")
+        campaign.enriched_events = cleaning.enrich_events(self.events, self.profiles, self.portfolio, busy)
+        campaign.pairings = attribution.pair_events(self.events, busy)
+        return campaign
+
     def imputer(self) -> Imputer:
         """The stand-ins for withheld demographics, which take only the profiles to learn."""
         return Imputer.fit(self.profiles)

@@ -28,7 +28,7 @@ def joint_missingness(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that enrichment, attribution and the rollup neither lose nor multiply rows."""
-    campaign = Campaign.load(spark, folder)
+    campaign = Campaign.load(spark, folder).probed_once()
     return quality.row_reconciliation(
         campaign.events, campaign.enriched_events, campaign.offers, campaign.profiles, campaign.rollup
     )

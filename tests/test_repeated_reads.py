@@ -5,8 +5,9 @@ import math
 import pytest
 
 from offerlens import Campaign
-from offerlens.operators import profiling
+from offerlens.operators import profiling, quality, skew
 from offerlens.plans import preparation, reporting
+from offerlens.queries import checks
 from offerlens.sources import delimited
 from tests import campaigns
 from tests.compare import assert_same_table
@@ -66,3 +67,30 @@ def test_the_report_from_totals_equals_that_from_single_rows(spark, tmp_path, in
     assert_same_table(figures, reporting.headline_figures(campaign.events, offers, customers), tolerance=0)
     frequencies = profiling.category_frequencies(campaign.events, campaign.profiles, offers)
     assert_same_table(spark.read.parquet(f"{folder}/category_frequencies"), frequencies)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """No table is small enough to be broadcast or to go without a probe."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+
+
+def test_reconciliation_probes_a_large_log_once(session, golden_folder, as_if_large):
+    probes = file_scans(session, lambda: checks.row_reconciliation(session, golden_folder))
+    assert ["transcript.parquet" in scan for scan in probes] == [True]
+
+
+@pytest.mark.parametrize(
+    ("inputs", "busy", "passed"), [(UNTIDY, ["p4", "p1"], False), ({}, [], True)], ids=["untidy", "empty"]
+)
+def test_reconciliation_counts_the_same_after_a_shared_probe(
+    spark, tmp_path, monkeypatch, as_if_large, inputs, busy, passed
+):
+    monkeypatch.setattr(skew, "DOMINANT_ROWS", 16)
+    monkeypatch.setattr(skew, "_SIGHTINGS", 16)
+    folder = campaigns.write(tmp_path, **inputs)
+    campaign, counts = Campaign.load(spark, folder), checks.row_reconciliation(spark, folder).first()
+    stages = campaign.events, campaign.enriched_events, campaign.offers, campaign.profiles, campaign.rollup
+    assert skew.dominant_keys(campaign.events, "person") == busy
+    assert counts == quality.row_reconciliation(*stages).first()
+    assert counts.passed == passed
