@@ -51,11 +51,10 @@ def write_campaign_report(campaign: Campaign, saved: str, output: str) -> DataFr
     """
     spark = campaign.portfolio.sparkSession
     events, profiles = campaign.events, campaign.profiles
-    customers, offers = delimited.load_customers(spark, saved), delimited.load_offers(spark, saved)
-    shared = [customers, _events_by_name(events), _offers_by_outcome(offers)]
-    customers, *totals = concurrently(spark, [partial(materialize, rows) for rows in shared])
+    customers, offers = materialize(delimited.load_customers(spark, saved)), delimited.load_offers(spark, saved)
+    steps = [partial(materialize, _events_by_name(events)), partial(materialize, _offers_by_outcome(offers))]
     # The totals are a few dozen rows, which in one partition need no further shuffle.
-    event_totals, offer_totals = (rows.coalesce(1) for rows in totals)
+    event_totals, offer_totals = (totals.coalesce(1) for totals in concurrently(spark, steps))
     tables = {
         "headline_figures": headline_figures(event_totals, offer_totals, customers),
         "describe_customers": profiling.describe(customers),
