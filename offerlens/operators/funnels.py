@@ -149,11 +149,10 @@ def recorded_vs_corrected(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_funnel(customers: DataFrame) -> DataFrame:
     """How many members received, then viewed, then completed an offer, and their share of all members."""
-    return customers.selectExpr(
-        "count(*) AS customers",
-        "count_if(offers_received > 0) AS received",
-        "count_if(offers_viewed > 0) AS viewed",
-        "count_if(offers_completed > 0) AS completed",
+    steps = ("received", "viewed", "completed")
+    return customers.agg(
+        count_rows(customers).alias("customers"),
+        *[count_rows(customers, F.col(f"offers_{step}") > 0).alias(step) for step in steps],
     ).selectExpr(
         "customers",
         "received",

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from offerlens.functions.events import HOURS_PER_DAY
 from offerlens.functions.funnel import Funnel
-from offerlens.functions.numbers import count_rows
+from offerlens.functions.numbers import count_rows, or_zero
 from offerlens.operators.quantiles import long_form, quantile, rank_values, value_counts
 from offerlens.operators.summaries import side_by_side
 from offerlens.schemas import RATES
@@ -34,12 +34,20 @@ def numeric_columns(table: DataFrame) -> list[str]:
 
 
 def observation_span(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Size and span of the study: events, people, days observed, and the range of join dates."""
-    log = events.selectExpr(
-        "count(*) AS events", "count(DISTINCT person) AS people", f"max(time) / {HOURS_PER_DAY} AS experiment_days"
+    """Size and span of the study: events, people, days observed, and the range of join dates.
+
+    Either table may hold totals with `copies`. Totals of events have a number of `people` in place of the person.
+    """
+    people = F.count_distinct("person") if "person" in events.columns else or_zero(F.sum("people"))
+    log = events.agg(
+        count_rows(events).alias("events"),
+        people.alias("people"),
+        F.expr(f"max(time) / {HOURS_PER_DAY} AS experiment_days"),
     )
-    members = profiles.selectExpr(
-        "count(*) AS profiles", "min(became_member_on) AS earliest_member", "max(became_member_on) AS latest_member"
+    members = profiles.agg(
+        count_rows(profiles).alias("profiles"),
+        F.min("became_member_on").alias("earliest_member"),
+        F.max("became_member_on").alias("latest_member"),
     )
     return side_by_side(log, members).selectExpr(
         "events",
@@ -66,7 +74,7 @@ def category_frequencies(events: DataFrame, profiles: DataFrame, offers: DataFra
     ranking = Window.partitionBy("field").orderBy(F.desc("frequency"), "category")
     return (
         frequencies(events, "event", count_rows(events))
-        .unionByName(frequencies(profiles, "gender", F.count("*")))
+        .unionByName(frequencies(profiles, "gender", count_rows(profiles)))
         .unionByName(frequencies(offers, "offer_type", Funnel(offers).measure("received")))
         .withColumn("position", F.row_number().over(ranking))
         .withColumn("after_top", F.col("position") > 1)
@@ -118,12 +126,14 @@ def correlations(table: DataFrame, columns: Sequence[str] = CORRELATED_FEATURES)
 
 
 def histograms(values: DataFrame, bins: int = 10) -> DataFrame:
-    """Equal-width bins, empty ones included, for rows of (feature, value).
+    """Equal-width bins, empty ones included, for rows of (feature, value), each of which may stand for `copies`.
 
     A value on an inner edge goes to the upper bin and the maximum to the last. The range of a
     constant feature is widened by a half each way.
     """
-    counts = value_counts(values, ["feature"])
+    weight = F.col("copies") if "copies" in values.columns else None
+    # Only values that occur set a range, so ranges and bins both come from one pass of counting.
+    counts = value_counts(values, ["feature"], weight).where("copies > 0")
     ranges = counts.groupBy("feature").agg(
         F.expr("min(value) - if(min(value) = max(value), 0.5D, 0) AS lo"),
         F.expr("max(value) + if(min(value) = max(value), 0.5D, 0) AS hi"),
@@ -148,7 +158,10 @@ def histograms(values: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def customer_histograms(customers: DataFrame, profiles: DataFrame, bins: int = 10) -> DataFrame:
-    """Histograms of the join date (in days since 1970), age, income and the seven rates."""
-    join_days = profiles.select(F.unix_date("became_member_on").alias("became_member_on"))
-    features = long_form(customers, ["age", "income", *RATES], "feature")
-    return histograms(long_form(join_days, join_days.columns, "feature").unionByName(features), bins)
+    """Histograms of the join date (in days since 1970), age, income and the seven rates. Profiles may have `copies`."""
+    copies = "copies" if "copies" in profiles.columns else "1L AS copies"
+    join_days = profiles.dropna(subset="became_member_on").selectExpr(
+        "'became_member_on' AS feature", "double(unix_date(became_member_on)) AS value", copies
+    )
+    features = long_form(customers, ["age", "income", *RATES], "feature").withColumn("copies", F.lit(1))
+    return histograms(join_days.unionByName(features), bins)

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.numbers import money_sum
+from offerlens.functions.numbers import cents, money_sum
 from offerlens.operators import financials, funnels, profiling
 from offerlens.plans.campaign import Campaign
 from offerlens.session import concurrently
@@ -13,10 +13,39 @@ from offerlens.sources import delimited
 from offerlens.sources.scratch import materialize
 from offerlens.sources.tables import write_tables
 
+# The kinds of fact that the report takes from an event.
+_NAME, _REWARD, _PERSON, _HOUR = range(4)
+
 
 def _events_by_name(events: DataFrame) -> DataFrame:
-    """One row per event name, with its number of `copies` and all that they `rewarded`."""
-    return events.groupBy("event").agg(F.count("*").alias("copies"), money_sum("rewarded").alias("rewarded"))
+    """The `copies` of each event name, and unnamed rows with the log's `rewarded`, `people` and last `time`.
+
+    One pass adds up all four in long form. Grouping sets would make every person's row carry all the totals.
+    """
+    facts = events.withColumn("cents", cents("rewarded")).selectExpr(
+        f"""stack(4, {_NAME}, event, 1L,
+                     {_REWARD}, '', cents,
+                     {_PERSON}, person, 0L,
+                     {_HOUR}, string(time), 0L) AS (kind, key, amount)"""
+    )
+    return (
+        facts.where("amount IS NOT NULL")
+        .groupBy("kind", "key")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("kind", F.expr(f"if(kind = {_NAME}, key, '') AS name"))
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.expr(f"count(if(kind = {_PERSON}, key, NULL)) AS people"),
+            F.expr(f"max(double(if(kind = {_HOUR}, key, NULL))) AS time"),
+        )
+        .selectExpr(
+            f"if(kind = {_NAME}, name, NULL) AS event",
+            f"if(kind = {_NAME}, amount, 0) AS copies",
+            f"if(kind = {_REWARD}, amount, 0) / 100 AS rewarded",
+            "people",
+            "time",
+        )
+    )
 
 
 def _offers_by_outcome(offers: DataFrame) -> DataFrame:
@@ -25,6 +54,21 @@ def _offers_by_outcome(offers: DataFrame) -> DataFrame:
     return offers.groupBy(outcome).agg(F.count("*").alias("copies"))
 
 
+def _profiles_by_cohort(profiles: DataFrame) -> DataFrame:
+    """The members of one gender who joined on one day as one row with `copies`."""
+    return profiles.groupBy("gender", "became_member_on").agg(F.count("*").alias("copies"))
+
+
+def _customers_by_progress(customers: DataFrame) -> DataFrame:
+    """The customers who reached the same steps of the funnel as one row with `copies` and their sums."""
+    steps = ["offers_received", "offers_viewed", "offers_completed"]
+    return customers.groupBy([(F.col(step) > 0).alias(f"any_{step}") for step in steps]).agg(
+        F.count("*").alias("copies"),
+        *[F.sum(name).alias(name) for name in (*steps, "transactions_num")],
+        *[money_sum(name).alias(name) for name in ("total_amount", "total_rewarded")],
+    )
+
+
 def headline_figures(events: DataFrame, offers: DataFrame, customers: DataFrame) -> DataFrame:
     """The funnels and financial figures as one table of (section, item, measure, value)."""
 
@@ -46,21 +90,27 @@ def write_campaign_report(campaign: Campaign, saved: str, output: str) -> DataFr
     """Write the report's tables into `output` and return the headline figures.
 
     `saved` is the folder with the customer and offer tables; the campaign supplies the raw log and
-    the members' full join dates. The log and the offers are added up once, and the report's tables share
-    those totals. Only the observation span, which counts distinct people, goes back to the log.
+    the members' full join dates. Each input is read and added up once, and the report's tables share
+    those totals. Only the distributions and correlations need the single customers.
     """
     spark = campaign.portfolio.sparkSession
     events, profiles = campaign.events, campaign.profiles
     customers, offers = materialize(delimited.load_customers(spark, saved)), delimited.load_offers(spark, saved)
-    steps = [partial(materialize, _events_by_name(events)), partial(materialize, _offers_by_outcome(offers))]
-    # The totals are a few dozen rows, which in one partition need no further shuffle.
-    event_totals, offer_totals = (totals.coalesce(1) for totals in concurrently(spark, steps))
+    totals = [
+        _profiles_by_cohort(profiles),
+        _events_by_name(events),
+        _offers_by_outcome(offers),
+        _customers_by_progress(customers),
+    ]
+    cohorts, *others = concurrently(spark, [partial(materialize, rows) for rows in totals])
+    # The other totals are a few dozen rows, which in one partition need no further shuffle.
+    event_totals, offer_totals, customer_totals = (rows.coalesce(1) for rows in others)
     tables = {
-        "headline_figures": headline_figures(event_totals, offer_totals, customers),
+        "headline_figures": headline_figures(event_totals, offer_totals, customer_totals),
         "describe_customers": profiling.describe(customers),
-        "customer_histograms": profiling.customer_histograms(customers, profiles),
+        "customer_histograms": profiling.customer_histograms(customers, cohorts),
         "feature_correlations": profiling.correlations(customers),
-        "category_frequencies": profiling.category_frequencies(event_totals, profiles, offer_totals),
-        "observation_span": profiling.observation_span(events, profiles),
+        "category_frequencies": profiling.category_frequencies(event_totals, cohorts, offer_totals),
+        "observation_span": profiling.observation_span(event_totals, cohorts),
     }
     return write_tables(tables, output)["headline_figures"]

@@ -9,6 +9,7 @@ from offerlens.operators import profiling, quality, skew
 from offerlens.plans import preparation, reporting
 from offerlens.queries import checks
 from offerlens.sources import delimited
+from offerlens.sources.scratch import materialize
 from tests import campaigns
 from tests.compare import assert_same_table
 
@@ -26,6 +27,18 @@ UNTIDY = {
     ],
 }
 
+# People named like events and hours, a last hour that is nobody's, and members without gender or join date.
+LOOKALIKES = {
+    "portfolio": campaigns.PORTFOLIO,
+    "member_profile": [("9", None, 30, 20170229, 1.0), ("", "", None, None, None), ("p1", None, 40, 20170101, 2.0)],
+    "transcript": [
+        ("transaction", "transaction", 9, {"amount": 1.0}),
+        ("9", "9", -20, {"reward": 2.5}),
+        ("", "", 9, None),
+        (None, None, 100, None),
+    ],
+}
+
 
 def file_scans(spark, action) -> list[str]:
     """The file scans in the final plans of all queries that the action runs."""
@@ -50,15 +63,16 @@ def session(spark):
     return session
 
 
-def test_the_report_reads_the_saved_offers_once_and_the_log_twice(session, golden_folder, tmp_path):
+def test_the_report_reads_each_input_once(session, golden_folder, tmp_path):
     campaign, folder = Campaign.load(session, golden_folder), str(tmp_path)
     preparation.save_tables(campaign, folder)
     scans = file_scans(session, lambda: reporting.write_campaign_report(campaign, folder, folder))
-    expected = {delimited.OFFER_TABLE: 1, delimited.CUSTOMER_TABLE: 1, "transcript.parquet": 2}
+    inputs = delimited.OFFER_TABLE, delimited.CUSTOMER_TABLE, "transcript.parquet", "member_profile.parquet"
+    expected = dict.fromkeys(inputs, 1)
     assert {name: sum(name in scan for scan in scans) for name in expected} == expected
 
 
-@pytest.mark.parametrize("inputs", [UNTIDY, {}], ids=["untidy", "empty"])
+@pytest.mark.parametrize("inputs", [UNTIDY, LOOKALIKES, {}], ids=["untidy", "lookalikes", "empty"])
 def test_the_report_from_totals_equals_that_from_single_rows(spark, tmp_path, inputs):
     campaign, folder = Campaign.load(spark, campaigns.write(tmp_path, **inputs)), str(tmp_path / "report")
     preparation.save_tables(campaign, folder)
@@ -67,6 +81,16 @@ def test_the_report_from_totals_equals_that_from_single_rows(spark, tmp_path, in
     assert_same_table(figures, reporting.headline_figures(campaign.events, offers, customers), tolerance=0)
     frequencies = profiling.category_frequencies(campaign.events, campaign.profiles, offers)
     assert_same_table(spark.read.parquet(f"{folder}/category_frequencies"), frequencies)
+    span = profiling.observation_span(campaign.events, campaign.profiles)
+    assert_same_table(spark.read.parquet(f"{folder}/observation_span"), span, tolerance=0)
+    histograms = profiling.customer_histograms(customers, campaign.profiles)
+    assert_same_table(spark.read.parquet(f"{folder}/customer_histograms"), histograms, tolerance=0)
+
+
+def test_histograms_read_their_values_once(session, golden_folder):
+    campaign = Campaign.load(session, golden_folder)
+    histograms = profiling.customer_histograms(materialize(campaign.customers), campaign.profiles)
+    assert len(file_scans(session, histograms.collect)) == 1
 
 
 @pytest.fixture
