nearest_neighbours: fetch a candidate once for the queries that share it

Symptom: Every query copied its thousands of candidate vectors for itself, although the queries searched together found mostly the same ones.
Evidence: On 51,282 vectors the query took 1,334 CPU seconds a GB (JVM 259, Python 1,048, GC 19), with 15 task seconds in the search stage.
Fix: The 16 queries that descend the trees together fetch their leaves and candidates with plain takes and share one matrix product; each still ranks only its own candidates, by exact scores.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 256 -> 204 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4049 -> 1712 s, shuffle 10.44 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.37 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 129 -> 197 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,9 +22,6 @@ _QUERIES_PER_DESCENT = 16
 # Candidates are scored in parts of this size, which keeps their vectors in the processor's cache.
 _BYTES_PER_PRODUCT = 2**18
 
-# A rough pass ahead of exact scoring pays only with more than so many candidates for each that it must keep.
-_CANDIDATES_PER_CONTENDER = 20
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -94,19 +91,26 @@ class Forest:
         found[leaves[: self.leaves_to_visit]] = True
         while np.count_nonzero(found) < min(at_least, len(found)):
             found[next(further)] = True
-        return np.flatnonzero(found[self.vector_of])
+        return np.flatnonzero(found.take(self.vector_of))
 
-    def contenders(self, query: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-        """Those of the rows that can hold their best `count` ids, by a fast product and a bound on its rounding."""
-        enough, precision = count * self._most_rows_per_id, np.finfo(np.float32)
-        if len(rows) <= enough * _CANDIDATES_PER_CONTENDER:
-            return rows
-        reach, query = self._extents @ np.abs(query), _narrowed(query)
-        if np.result_type(self.vectors, query) != np.float32 or reach > precision.max / 2:
+    def shortlists(self, queries: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
+        """For each query, those of its candidates that can hold the best `count` ids."""
+        for together in batched(queries, _QUERIES_PER_DESCENT):
+            leaves = self.promising_leaves(together, count)
+            found = [self.candidates(query, count, own) for query, own in zip(together, leaves, strict=True)]
+            for query, rows, rough in zip(together, found, self._rough_scores(together, found), strict=True):
+                yield self.contenders(query, rows, count, rough)
+
+    def contenders(
+        self, query: np.ndarray, rows: np.ndarray, count: int, rough: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Those of the rows that can hold their best `count` ids, by `rough` scores and a bound on their rounding."""
+        rough = self._rough_scores([query], [rows])[0] if rough is None else rough
+        enough, precision, reach = count * self._most_rows_per_id, np.finfo(rough.dtype), self._extents @ np.abs(query)
+        if len(rows) <= enough or reach > precision.max / 2:
             return rows
-        rough = np.concatenate([part @ query for part in self._vectors_in_parts(rows)])
-        # No partial sum exceeds `reach`, so this covers the rounding and underflow of every step, in any order.
-        error = len(query) * (precision.eps * reach + precision.tiny)
+        # No partial sum exceeds `reach`, so this covers every rounding and underflow of a rough and an exact score.
+        error = (len(query) + 1) * (precision.eps * reach + precision.tiny)
         return rows[rough >= np.partition(rough, -enough)[-enough] - 2 * error]
 
     def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -114,6 +118,16 @@ class Forest:
         parts = self._vectors_in_parts(rows)
         return np.concatenate([np.einsum("ij,j->i", np.asarray(part, float), query) for part in parts])
 
+    def _rough_scores(self, queries: Sequence[np.ndarray], candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Fast products of each query with its own candidates. A row that several queries found is fetched once."""
+        wanted, together = np.zeros(len(self.ids), bool), _narrowed(np.stack(queries))
+        for rows in candidates:
+            wanted[rows] = True
+        with np.errstate(over="ignore", invalid="ignore"):
+            products = np.hstack([together @ part.T for part in self._vectors_in_parts(np.flatnonzero(wanted))])
+        place = np.cumsum(wanted) - 1
+        return [own.take(place.take(rows)) for own, rows in zip(products, candidates, strict=True)]
+
     def _vectors_in_parts(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         places, step = self.vector_of[rows], math.ceil(_BYTES_PER_PRODUCT / self.vectors[0].nbytes)
         return (self.vectors.take(places[start : start + step], axis=0) for start in range(0, len(rows), step))
@@ -145,7 +159,8 @@ class Forest:
             queue = [np.hstack(sides) for sides in zip(near, far, strict=True)]
             crossed, tree, node, crossed_to = _front_of(queue, count)
         first = query, np.lexsort((crossed_to, tree, crossed))[:, :count]
-        return (self.leaves[own] for own in zip(tree[first], node[first] - first_leaf, strict=True))
+        all_leaves = self.leaves.reshape(trees * first_leaf, -1)
+        return (all_leaves.take(own, axis=0) for own in tree[first] * first_leaf + node[first] - first_leaf)
 
     def to_bytes(self) -> bytes:
         """The forest as a NumPy archive."""
@@ -212,8 +227,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, neighbours: int) -> pa.Tabl
     if len(queries) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
         ids, vectors = _ids_and_vectors(queries)
-        for query_id, query, leaves in zip(ids, vectors, forest.promising_leaves(vectors, neighbours + 1), strict=True):
-            rows = forest.contenders(query, forest.candidates(query, neighbours + 1, leaves), neighbours + 1)
+        for query_id, query, rows in zip(ids, vectors, forest.shortlists(vectors, neighbours + 1), strict=True):
             matches.append(_best(query_id, forest.ids[rows], forest.scores(query, rows), neighbours))
     return _as_table(matches)
 

@@ -2,6 +2,7 @@
 
 import heapq
 import math
+from dataclasses import replace
 from itertools import islice
 from unittest import mock
 
@@ -124,6 +125,29 @@ def test_the_rough_pass_loses_none_of_the_best_ids(kind, rows_per_id):
         assert forest.scores(query, kept).tolist() == exact[kept].tolist()
 
 
+def test_queries_with_the_same_candidates_fetch_them_once():
+    rows, shard = rows_and_shard(np.arange(2000), np.random.default_rng(0).normal(size=(2000, 48)))
+    with mock.patch.object(Forest, "_vectors_in_parts", autospec=True, side_effect=Forest._vectors_in_parts) as fetch:
+        projection_forest.search_shard(rows.slice(0, 16), shard, 20)
+    assert sum(len(call.args[1]) for call in fetch.call_args_list) < 2000 + 16 * 30
+
+
+@pytest.mark.parametrize("rows_per_id", [1, 3, 900])
+@pytest.mark.parametrize("kind", AWKWARD_VALUES)
+def test_a_query_gets_the_best_of_its_own_candidates_whoever_shares_its_block(kind, rows_per_id):
+    ids = np.arange(900) // rows_per_id
+    vectors = AWKWARD_VALUES[kind](np.random.default_rng(0).normal(size=(900, 12))).astype(float)
+    forest = replace(Forest.grow(ids, vectors, 2, 32, np.random.default_rng(0)), leaves_to_visit=6)
+    block = pa.table({"vec_id": ids[:40], "vector": vectors[:40].tolist()})
+    found = projection_forest.search_shard(block, pa.table({"forest": [forest.to_bytes()]}), 20).to_pylist()
+    for query, match in zip(vectors[:40], found, strict=True):
+        rows, best = forest.candidates(query, 21), {}
+        for loss, vec_id in sorted(zip(-np.einsum("ij,j->i", vectors[rows], query), ids[rows], strict=True)):
+            best.setdefault(vec_id, -loss)
+        best.pop(match["query_id"], None)
+        assert list(zip(match["vec_ids"], match["scores"], strict=True)) == list(best.items())[:20]
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(1, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (4, [-1, 0]), (4, [-3, 0]), (5, [7]), (None, [9, 9])]
