@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.events import is_event, is_purchase
@@ -59,17 +59,31 @@ def joint_missingness(customers: DataFrame) -> DataFrame:
     )
 
 
+def log_counts() -> list[Column]:
+    """Aggregates over events: `transcript_rows`, `sends` and `sends_without_id`."""
+    sent = is_event(RECEIVED)
+    return [
+        F.count("*").alias("transcript_rows"),
+        F.count_if(sent).alias("sends"),
+        F.count_if(sent & F.isnull("id")).alias("sends_without_id"),
+    ]
+
+
 def row_reconciliation(
-    events: DataFrame, enriched: DataFrame, offers: DataFrame, profiles: DataFrame, customers: DataFrame
+    events: DataFrame,
+    enriched: DataFrame,
+    offers: DataFrame,
+    profiles: DataFrame,
+    customers: DataFrame,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Count what each stage really returned, to show that none loses or multiplies rows."""
-    sent = is_event(RECEIVED)
+    """Count what each stage really returned, to show that none loses or multiplies rows.
+
+    The events are not read again if an earlier pass left `subtotals`: the `log_counts` of all their parts.
+    """
+    subtotals = events.agg(*log_counts()) if subtotals is None else subtotals
     counts = side_by_side(
-        events.agg(
-            F.count("*").alias("transcript_rows"),
-            F.count_if(sent).alias("sends"),
-            F.count_if(sent & F.isnull("id")).alias("sends_without_id"),
-        ),
+        subtotals.agg(*[or_zero(F.sum(name)).alias(name) for name in ("transcript_rows", "sends", "sends_without_id")]),
         enriched.selectExpr("count(*) AS enriched_rows"),
         offers.selectExpr(
             "count(*) AS instance_rows",

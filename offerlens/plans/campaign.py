@@ -36,10 +36,13 @@ class Campaign:
         campaign.pairings = materialize(self.pairings)
         return campaign
 
-    def probed_once(self) -> "Campaign":
-        """The same campaign with one probe for dominant ids, for jobs that both enrich and pair its events."""
+    def probed_once(self, sightings: DataFrame | None = None) -> "Campaign":
+        """The same campaign with one probe for dominant ids, for jobs that both enrich and pair its events.
+
+        A job that has probed the log on a pass of its own hands in the `sightings`.
+        """
         campaign = Campaign(self.portfolio, self.member_profile, self.transcript)
-        busy = dominant_keys(self.events, "person")
+        busy = dominant_keys(self.events, "person", sightings)
         campaign.enriched_events = cleaning.enrich_events(self.events, self.profiles, self.portfolio, busy)
         campaign.pairings = attribution.pair_events(self.events, busy)
         return campaign

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import quality
+from offerlens.operators.skew import probe_with_totals
 from offerlens.plans.campaign import Campaign
 from offerlens.sources.json_lines import PROFILE_FEED, accepted_lines, parse_lines
 from offerlens.sources.tables import read_input
@@ -28,9 +29,11 @@ def joint_missingness(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that enrichment, attribution and the rollup neither lose nor multiply rows."""
-    campaign = Campaign.load(spark, folder).probed_once()
+    campaign = Campaign.load(spark, folder)
+    probe = probe_with_totals(campaign.events, "person", quality.log_counts())
+    campaign = campaign.probed_once(probe)
     return quality.row_reconciliation(
-        campaign.events, campaign.enriched_events, campaign.offers, campaign.profiles, campaign.rollup
+        campaign.events, campaign.enriched_events, campaign.offers, campaign.profiles, campaign.rollup, probe
     )
 
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens import Campaign
 from offerlens.operators import profiling, quality, skew
@@ -104,6 +105,20 @@ def test_reconciliation_probes_a_large_log_once(session, golden_folder, as_if_la
     assert ["transcript.parquet" in scan for scan in probes] == [True]
 
 
+def test_reconciliation_counts_the_log_while_it_probes(session, golden_folder, as_if_large):
+    scans = file_scans(session, lambda: checks.row_reconciliation(session, golden_folder).collect())
+    assert sum("transcript.parquet" in scan for scan in scans) == 3
+
+
+def test_a_probe_counts_the_rows_it_passes_over(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(skew, "DOMINANT_ROWS", 500)
+    person = "CASE WHEN id < 2000 THEN 'shared' WHEN id < 4000 THEN NULL WHEN id < 4010 THEN '' ELSE string(id) END"
+    rows = spark.range(10_000).selectExpr(f"{person} AS person")
+    probe = skew.probe_with_totals(rows, "person", [F.count("*").alias("events")])
+    assert probe.agg(F.sum("events")).first()[0] == 10_000
+    assert skew.dominant_keys(rows, "person", probe) == ["shared"]
+
+
 @pytest.mark.parametrize(
     ("inputs", "busy", "passed"), [(UNTIDY, ["p4", "p1"], False), ({}, [], True)], ids=["untidy", "empty"]
 )
